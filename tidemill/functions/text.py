@@ -25,8 +25,17 @@ def column(value: Column | str) -> Column:
 
 
 def trim(text: Column | str) -> Column:
-    """Strip all Unicode white space from both ends; Spark's own ``trim`` strips only blanks."""
-    return F.btrim(column(text), F.lit(WHITESPACE))
+    """Strip all Unicode white space from both ends; Spark's own ``trim`` strips only blanks.
+
+    Searching that many characters costs several times as much as reading the cell. Given a column's name, this
+    therefore passes over the cells whose first and last bytes are visible ASCII, which are nearly all.
+    """
+    if isinstance(text, Column):
+        return F.btrim(text, F.lit(WHITESPACE))
+    cell = quote_name(text)
+    last_byte = f"substring(binary({cell}), -1)"
+    is_bare = f"{cell} >= '!' AND {cell} < '~' AND {last_byte} >= X'21' AND {last_byte} < X'7E'"
+    return F.expr(f"if({is_bare}, {cell}, btrim({cell}, '{WHITESPACE}'))")
 
 
 def normalize_label(text: Column | str) -> Column:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.numbers import parse_decimal, parse_integer
-from tidemill.functions.text import column, quote_name, trim
+from tidemill.functions.text import column, matches, quote_name, trim
 from tidemill.operators.aggregates import repeated_keys
 from tidemill.operators.columns import project, require_columns
 from tidemill.operators.filters import all_filled
@@ -65,45 +68,61 @@ class ConstraintViolation(ValueError):
     """A strict load met rows that its table can't take."""
 
 
-def conform(feed: DataFrame, spec: TableSpec) -> DataFrame:
-    """Test an all-text feed against a table's types and lengths, keeping its cells and adding two columns.
+def conform(feed: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+    """Part an all-text feed into the rows that fit a table's types and lengths, now typed, and the others.
 
-    ``typed`` is the row as the table would store it: numbers are trimmed, with empty text as null, and text is
-    untouched. ``misfits`` lists ``column_name``, ``bad_value`` and ``reason`` for each cell that doesn't fit.
+    Numbers are trimmed, with empty text as null, and text is never changed. The other rows keep their raw cells and
+    gain ``misfits``: the ``column_name``, ``bad_value`` and ``reason`` of each cell that doesn't fit. Columns that
+    the table doesn't declare pass through, and a missing one is an error.
     """
     require_columns(feed, spec.columns)
-    numeric = [field for field in spec.fields if field.data_type != "string"]
-    trimmed = feed.withColumns({f"_text_{field.name}": trim(field.name) for field in numeric})
-    parsed = trimmed.withColumns({f"_value_{field.name}": _parse(f"_text_{field.name}", field) for field in numeric})
-
-    values, misfits = [], []
+    alike = defaultdict(list)
     for field in spec.fields:
-        cell = column(field.name)
-        if field in numeric:
-            value, reason = column(f"_value_{field.name}"), f"not_{field.data_type}"
-            is_misfit = value.isNull() & (column(f"_text_{field.name}") != "")
-        else:
-            value, reason, is_misfit = cell, "too_long", F.expr(_too_long(field))
-        values.append(value.alias(field.name))
-        misfits.append(F.when(is_misfit, F.struct(F.lit(field.name), cell.alias("cell"), F.lit(reason))))
-    listed = F.array_compact(F.array(*misfits)).cast(MISFITS_TYPE)
-    return parsed.select(*map(quote_name, feed.columns), F.struct(*values).alias("typed"), listed.alias("misfits"))
+        if field.data_type != "string" or field.length:
+            alike[field.data_type, field.length].append(field)
+    tests, listings = zip(*map(_misfit_cells, alike.values()), strict=True)
+    has_misfit = reduce(or_, tests)
+
+    numbers = {
+        field.name: F.when(column(field.name) != "", trim(field.name)).try_cast(field.data_type)
+        for field in spec.fields
+        if field.data_type != "string"
+    }
+    misfits = F.concat(*listings)
+    return feed.where(~has_misfit).withColumns(numbers), feed.where(has_misfit).withColumn("misfits", misfits)
+
+
+def _misfit_cells(fields: Sequence[Field]) -> tuple[Column, Column]:
+    """For columns of one type and length, tell whether any cell misfits, and list those that do.
+
+    One test looping over the cells stays small; a copy of it per column outgrows what the JVM will compile.
+    """
+    data_type, length = fields[0].data_type, fields[0].length
+
+    def misfits(cell: Column) -> Column:
+        if data_type == "string":
+            return _is_longer(cell, length)
+        number = parse_decimal(trim(cell)) if data_type == "double" else parse_integer(trim(cell), data_type)
+        return cell.isNotNull() & ~matches(cell, "[0-9]{0,9}") & number.isNull() & (trim(cell) != "")
 
+    def describe(name: Column, cell: Column) -> Column:
+        reason = F.lit("too_long" if data_type == "string" else f"not_{data_type}").alias("reason")
+        return F.when(misfits(cell), F.struct(name.alias("column_name"), cell.alias("bad_value"), reason))
 
-def _parse(text: str, field: Field) -> Column:
-    return parse_decimal(text) if field.data_type == "double" else parse_integer(text, field.data_type)
+    names = [field.name for field in fields]
+    cells = F.array(*map(quote_name, names))
+    return F.exists(cells, misfits), F.array_compact(F.zip_with(F.lit(names), cells, describe))
 
 
-def _too_long(field: Field) -> str:
+def _is_longer(text: Column, length: int) -> Column:
     # The byte length is known at once, and spares nearly all cells the counting of their characters.
-    cell = quote_name(field.name)
-    return f"(octet_length({cell}) > {field.length} AND length({cell}) > {field.length})"
+    return text.isNotNull() & (F.octet_length(text) > length) & (F.length(text) > length)
 
 
 def exceeds_lengths(spec: TableSpec) -> Column:
     """Tell whether any text of a row is longer than the table allows; never null."""
-    tests = [_too_long(field) for field in spec.fields if field.length is not None]
-    return F.expr(f"({' OR '.join(tests) or 'false'}) IS TRUE")
+    tests = [_is_longer(column(field.name), field.length) for field in spec.fields if field.length]
+    return reduce(or_, tests, F.lit(False))
 
 
 def required_violations(df: DataFrame, required: Sequence[str]) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.text import quote_name
-from tidemill.operators.reshape import unpivot_columns
+from tidemill.operators.reshape import stack, unpivot_columns
+from tidemill.runtime import small_frame
 
 # 2^14 registers give a distinct count a standard error of 0.8%, in at most 16 KB.
 SKETCH_PRECISION = 14
@@ -49,16 +50,15 @@ def profile(df: DataFrame) -> DataFrame:
 
 def distinct_profile(df: DataFrame) -> DataFrame:
     """Give each column its exact ``filled_count`` and a HyperLogLog ``distinct_estimate``."""
+    cells = [quote_name(name) for name in df.columns]
+    hashes = [f"if({cell} IS NULL, NULL, xxhash64({cell})) AS {cell}" for cell in cells]
     summaries = [
-        F.expr(
-            f"struct(count({cell}) AS filled, "
-            f"hll_sketch_agg(if({cell} IS NULL, NULL, xxhash64({cell})), {SKETCH_PRECISION}) AS sketch) AS {cell}"
-        )
-        for cell in map(quote_name, df.columns)
+        F.expr(f"struct(count({cell}) AS filled, hll_sketch_agg({cell}, {SKETCH_PRECISION}) AS sketch) AS {cell}")
+        for cell in cells
     ]
+    hashed = df.selectExpr(f"spark_partition_id() % {_MERGE_GROUPS} AS _group", *hashes)
     # One row of nulls keeps the columns of an empty table in the result.
-    blank_row = df.sparkSession.range(1, numPartitions=1).select().unionByName(df, allowMissingColumns=True)
-    grouped = blank_row.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group").agg(*summaries)
+    grouped = stack([hashed, small_frame(df.sparkSession, [(0,)], "_group int")]).groupBy("_group").agg(*summaries)
     return (
         unpivot_columns(grouped, [], df.columns, "column_name", "summary")
         .groupBy("column_name")

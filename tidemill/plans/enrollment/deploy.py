@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from tidemill.operators.aggregates import count_by
 from tidemill.operators.columns import fill_column
+from tidemill.operators.constraints import conform
 from tidemill.operators.joins import join_on
 from tidemill.operators.ordering import order_by_keys
 from tidemill.operators.reshape import stack
 from tidemill.plans.enrollment.accounts import load_clients, load_users
 from tidemill.plans.enrollment.dimensions import load_dimensions
-from tidemill.plans.enrollment.facts import split_feed
 from tidemill.plans.enrollment.merges import merge_terminated_plans, terminated_plans_table
 from tidemill.plans.enrollment.tables import (
     ALL_TABLES,
@@ -66,7 +66,7 @@ def deploy(spark: SparkSession, feeds: Feeds, namespace: str, output: str) -> li
         merge_terminated_plans(feeds.enrollment, statuses, f"{quarantine}/{TERMINATED_PLANS.name}")
         tables[TERMINATED_PLANS].append(order_by_keys(statuses.read(), [TERMINATED_PLANS.primary_key]))
 
-    typed, misfits = split_feed(feeds.enrollment)
+    typed, misfits = conform(feeds.enrollment, FACT)
     dimensions = {dimension: tables[dimension.spec] for dimension in FEED_DIMENSIONS}
     loads = [
         load_accounts,

@@ -18,20 +18,10 @@ from tidemill.sources.parquet_files import write_table
 FEED_SCHEMA = f"{', '.join(f'{name} string' for name in FACT.columns)}, {ARRIVAL} timestamp_ntz"
 
 
-def split_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Part the feed into typed rows and rows with a misfit, which keep their raw cells and list their ``misfits``.
-
-    A feed that lacks one of the fact's columns is an error. Columns beyond them, such as the arrival time, are kept.
-    """
-    judged = conform(feed, FACT)
-    extra = [name for name in feed.columns if name not in FACT.columns]
-    fits = F.size("misfits") == 0
-    return judged.where(fits).select("typed.*", *extra), judged.where(~fits).drop("typed")
-
-
 def type_violations(feed: DataFrame) -> DataFrame:
     """Count the feed rows that hold each distinct misfit cell."""
-    return count_by(conform(feed, FACT).select(F.inline("misfits")), ["column_name", "bad_value", "reason"])
+    _, rejected = conform(feed, FACT)
+    return count_by(rejected.select(F.inline("misfits")), ["column_name", "bad_value", "reason"])
 
 
 class FactStore:
@@ -47,10 +37,10 @@ class FactStore:
         self.quarantine_path = f"{folder}/quarantine"
 
     def load(self, feed: DataFrame, load_name: str) -> None:
-        """Store the rows that fit, and quarantine the others."""
+        """Store the rows that fit and quarantine the others. A feed that lacks one of the 32 columns is an error."""
         if not re.fullmatch(r"[A-Za-z0-9_-]+", load_name):
             raise ValueError(f"{load_name!r} can't name a load: use letters, digits, '_' and '-'")
-        parts = zip(split_feed(feed), (self.fact_path, self.quarantine_path), strict=True)
+        parts = zip(conform(feed, FACT), (self.fact_path, self.quarantine_path), strict=True)
         run_together(self.spark, [partial(write_table, rows, f"{path}/load={load_name}") for rows, path in parts])
 
     def facts(self) -> DataFrame:
