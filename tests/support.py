@@ -19,6 +19,9 @@ class DataFolder:
         for path in Path(folder).glob("*.parquet"):
             self._database.read_parquet(str(path)).create_view(path.stem)
 
+    def replace_table(self, name, df):
+        self._database.from_arrow(df.toArrow()).create_view(name)
+
     def sql(self, statement):
         return pa.table(self._database.sql(statement))
 

@@ -65,7 +65,10 @@ def test_coverage_counts_what_stamping_would_do(spark, any_data):
     groups = {}
     for path, style, status, _ in expected_files(any_data):
         groups.setdefault((path.split("/")[0] if "/" in path else "", style), Counter())[status] += 1
-    expected = [(*key, seen.total(), seen["unchanged"], seen["stamped"], seen["failed"]) for key, seen in groups.items()]
+    expected = [
+        (*key, counts.total(), counts["unchanged"], counts["stamped"], counts["failed"])
+        for key, counts in groups.items()
+    ]
     assert bag(queries.notice_coverage(spark, any_data.folder)) == bag(expected)
 
 

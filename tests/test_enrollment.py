@@ -51,7 +51,8 @@ def test_a_fact_load_is_whole_and_counts_once_per_name(spark, awkward, output):
     assert loaded == [loaded[0], loaded[0], 2 * loaded[0]]
     quarantined = FactStore(spark, output).quarantined().where("load = 'a'").collect()
     assert [(loaded[0] + len(quarantined),)] == awkward.rows("SELECT count(*) FROM enrollment_feed")
-    assert all(row.misfits and all(row[cell.column_name] == cell.bad_value for cell in row.misfits) for row in quarantined)
+    for row in quarantined:
+        assert row.misfits and all(row[cell.column_name] == cell.bad_value for cell in row.misfits)
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -90,7 +91,7 @@ def test_a_strict_load_writes_all_or_nothing(spark, frame, output):
 def test_a_restatement_leaves_other_months_untouched(spark, typical, output):
     feed, table = load_table(spark, typical.folder, "enrollment_feed"), merges.current_enrollment_table(spark, output)
     merges.merge_restatements(feed, table, f"{output}/rejects")
-    assert spark.read.parquet(f"{output}/rejects").count() == feed.count() - feed.dropna(subset=merges.ENROLLMENT_KEY).count()
+    assert bag(spark.read.parquet(f"{output}/rejects")) == bag(feed) - bag(feed.dropna(subset=merges.ENROLLMENT_KEY))
     before = table.version().folders
     merges.merge_restatements(feed.where("plan_year = '2024' AND report_month = 'Mar'"), table, f"{output}/rejects")
     assert [month for month, folders in table.version().folders.items() if folders != before[month]] == ["202403"]

@@ -42,7 +42,8 @@ def test_later_quarters_extend_the_market_sketches(spark, any_data, output):
 
 def test_quantiles_have_the_right_rank(spark, any_data):
     exact = any_data.rows(f"""{QUARTER_TABLES}
-        SELECT refresh_qtr, media_channel, list(impressions) FROM delivered WHERE impressions IS NOT NULL GROUP BY ALL""")
+        SELECT refresh_qtr, media_channel, list(impressions) FROM delivered
+        WHERE impressions IS NOT NULL GROUP BY ALL""")
     estimates = {row[:2]: row for row in media.approx_impression_quantiles(spark, any_data.folder).collect()}
     assert len(estimates) == len(exact)
     for quarter, channel, values in exact:
@@ -77,7 +78,8 @@ def best_of_ten_k_means(points):
 
 
 def assert_good_clusters(rows, stored_means):
-    points, labels = np.array([list(row.flags) for row in rows], dtype=float), np.array([row.cluster_id for row in rows])
+    points = np.array([list(row.flags) for row in rows], dtype=float)
+    labels = np.array([row.cluster_id for row in rows])
     means = {label: points[labels == label].mean(0) for label in set(labels)}
     assert set(labels) <= set(range(8))
     assert len({(row.flags, row.cluster_id) for row in rows}) == len({row.flags for row in rows})
@@ -132,7 +134,7 @@ def test_imputation_beats_the_mean_on_held_out_counties(spark, typical, output):
 
 
 def test_an_estimate_ignores_its_own_cell_and_training_ignores_held_out_counties(spark, typical):
-    prevalence = load_table(spark, typical.folder, "county_prevalence").withColumn("unknown", F.lit(None).cast("double"))
+    prevalence = load_table(spark, typical.folder, "county_prevalence").withColumn("unknown", F.expr("double(NULL)"))
     before = impute_prevalence(prevalence)
     county = before.where("held_out AND cms_data = 'asthma' AND observed IS NOT NULL").first()
     is_county = (F.col("state_name") == county.state_name) & (F.col("county") == county.county)
@@ -148,7 +150,8 @@ def test_every_campaign_gets_a_chapter_that_training_saw(spark, any_data):
     for campaign, chapter in any_data.rows("SELECT campaign_id, chapter FROM campaign_hierarchy"):
         chapters[campaign] |= {(chapter or "").strip()} - {""}
     campaigns = any_data.rows("SELECT DISTINCT campaign_id FROM ad_delivery WHERE campaign_id IS NOT NULL")
-    expected = [(campaign, min(chapters[campaign]) if len(chapters[campaign]) == 1 else None) for (campaign,) in campaigns]
+    known = {campaign: min(names) for campaign, names in chapters.items() if len(names) == 1}
+    expected = [(campaign, known.get(campaign)) for (campaign,) in campaigns]
 
     rows = media.suggest_campaign_chapter(spark, any_data.folder).collect()
     assert bag(row[:2] for row in rows) == bag(expected)

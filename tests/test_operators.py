@@ -97,7 +97,8 @@ def test_rows_are_numbered_across_partitions(frame, within):
 def test_new_members_go_on_from_the_highest_id_of_their_own_table(frame):
     existing = frame("kind string, name string, id bigint", ("x", "b", 1), ("x", None, 5))
     members = frame("kind string, name string", *(("x", name) for name in ("c", "a", "b", "a", None)), ("y", "b"))
-    assert bag(assign_ids(members, existing, ["name"], "id", "kind")) == bag([("x", "a", 6), ("x", "c", 7), ("y", "b", 1)])
+    numbered = assign_ids(members, existing, ["name"], "id", "kind")
+    assert bag(numbered) == bag([("x", "a", 6), ("x", "c", 7), ("y", "b", 1)])
 
 
 def test_conform_types_rows_and_explains_the_others(frame):
@@ -128,7 +129,8 @@ def test_a_warning_leaves_the_gate_open(frame):
         Check(2, "filled", Severity.HOLD, quality.check_not_null(rows, "period", "k", [], "n")),
     ]
     summary = quality.gate(checks, periods)
-    assert bag(summary.where("NOT passed").select("period", "check_no", "violations")) == bag([("a", 1, 2), ("b", 2, 1)])
+    failures = summary.where("NOT passed").select("period", "check_no", "violations")
+    assert bag(failures) == bag([("a", 1, 2), ("b", 2, 1)])
     assert set(bag(summary.select("period", "gate_open"))) == {("a", True), ("b", False), ("c", True)}
 
 

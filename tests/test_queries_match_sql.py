@@ -22,6 +22,10 @@ STATEMENTS = {
     benefits.score_by_condition: benefits_sql.CONDITION_SCORES,
     benefits.score_deduplicated_landscape: benefits_sql.SCORES_LISTED_ONCE,
     benefits.score_input_gaps: benefits_sql.INPUT_GAPS,
+    benefits.suggest_county_spellings: benefits_sql.COUNTY_SPELLINGS,
+    benefits.unweighted_positions: benefits_sql.UNWEIGHTED_POSITIONS,
+    benefits.vbid_shift_impact: benefits_sql.SHIFTED_AND_WRITTEN_SCORES,
+    benefits.score_contributions: benefits_sql.SCORE_LINES,
     benefits.top_plans_per_county: benefits_sql.BEST_PLANS,
     benefits.county_condition_coverage: benefits_sql.CONDITION_COVERAGE,
     benefits.county_position_weights: benefits_sql.POSITION_WEIGHTS,
@@ -52,6 +56,7 @@ STATEMENTS = {
     media.quality_gate_summary: media_sql.GATE_SUMMARY,
     media.extract_null_counts: media_sql.EXTRACT_NULLS,
     media.refresh_reconciliation: media_sql.IMPRESSIONS_BY_FATE,
+    media.null_key_losses: media_sql.NULL_KEY_LOSSES,
     media.weekly_brand_market_impressions: media_sql.BRAND_MARKET_SERIES,
     media.quarter_on_quarter_impressions: media_sql.QUARTERLY_CHANGES,
     media.hierarchy_double_counting: media_sql.DOUBLE_COUNTED_IMPRESSIONS,

@@ -74,7 +74,7 @@ def test_a_period_without_rows_fails(spark, sources, output):
 
 @pytest.mark.parametrize(
     "change",
-    [{"end_date": "2021-9-12"}, {"end_date": "2021-02-30"}, {"end_date": "2020-01-01"}, {"refresh_qtr": ".."}, {"x": 1}],
+    [*({"end_date": day} for day in ("2021-9-12", "2021-09-31", "2020-01-01", None)), {"refresh_qtr": ".."}, {"x": 1}],
 )
 def test_wrong_arguments_fail_before_anything_is_read(spark, output, change):
     outcome = MediaRefresh(spark, MediaSources.from_folder("/no/such/folder"), output).run(**REQUEST | change)
@@ -86,13 +86,14 @@ def test_losses_and_exceptions_are_told_and_both_copies_are_equal(spark, sources
     inputs = sources({"dma": " X "}, {"campaign_target": None, "impressions": 7}, events=["E1", None, None])
     outcome = MediaRefresh(spark, inputs, output).run(**REQUEST)
     assert (outcome.status, outcome.published_rows, outcome.published_impressions) == ("success", 2, 40)
-    assert (outcome.lost_rows, outcome.lost_impressions, outcome.exception_rows) == (1, 7, 1)
+    assert (outcome.lost_rows, outcome.lost_impressions) == (1, 7)
+    assert (outcome.exception_rows, outcome.doubled_impressions) == (1, 20)
 
-    load, review, (exception,) = (csv_rows(f"{output}/{name}/period=FY22Q1") for name in ("load", "review", "exceptions"))
+    folders = ("load", "review", "exceptions", "check_results")
+    load, review, (exception,), results = (csv_rows(f"{output}/{name}/period=FY22Q1") for name in folders)
     assert load == review and list(load[0]) == outcome.rows.columns
     assert len(exception) == 10 and exception["event_key"] == ""
-    warnings = [row for row in csv_rows(f"{output}/check_results/period=FY22Q1") if row["passed"] == "false"]
-    assert [(row["check_name"], row["severity"]) for row in warnings] == [("hierarchy_row_count", "warn")]
+    assert {int(row["check_no"]): row["passed"] for row in results} == dict.fromkeys(range(2, 10), "true")
 
 
 def test_a_quarter_that_loses_all_its_rows_is_still_published(spark, sources, output):

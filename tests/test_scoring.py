@@ -1,8 +1,9 @@
 """The scoring job: a worked example, its inputs as files, and what it writes."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, bag, csv_rows, file_states
+from tests.support import DataFolder, assert_same_table, bag, csv_rows, file_states
 from tests.workbook_builder import sheet_xml, workbook
 from tidemill.cli import main
 from tidemill.plans.benefits import duckdb_sql, queries
@@ -10,18 +11,20 @@ from tidemill.plans.benefits.inputs import ScoringInputs
 from tidemill.plans.benefits.landscape import store_year
 from tidemill.plans.benefits.programmes import SSBCI, UF
 from tidemill.plans.benefits.scoring import score_positions
+from tidemill.plans.uploads.queries import read_benefit_files_as_text
 from tidemill.sources.tables import SCHEMAS
 
 
 @pytest.mark.parametrize("copies", [1, 2])
 def test_a_worked_example(spark, frame, copies):
     filed = [("A", 2024, 1, "101"), ("A", 2024, 2, "100"), ("B", 2023, 1, "111")]
+    sold = [*[("A", "X")] * copies, ("A", "Y"), ("B", "X")]
     sheets = [("uf", idx, f"pos_{place}", None) for place, idx in ((1, 1), (1, 2), (2, 2), (3, 3))]
     sheets += [("main data", idx, None, name) for idx, name in enumerate("abc", start=1)]
     inputs = ScoringInputs.open(
         spark,
         frame(SCHEMAS["plan_benefits"], *((plan, "uf", year, n, mask.ljust(14, "0")) for plan, year, n, mask in filed)),
-        frame(SCHEMAS["plan_landscape"], *[("A", "S", "X", None)] * copies, ("A", "S", "Y", None), ("B", "S", "X", None)),
+        frame(SCHEMAS["plan_landscape"], *((plan, "S", county, None) for plan, county in sold)),
         frame(SCHEMAS["mapping_sheets"], *sheets),
         frame("state_name string, county string, a double, b double, c double", ("S", "X", 10.0, 2.5, 4.0)),
     )
@@ -86,6 +89,19 @@ def test_a_workbook_without_a_sheet_stops_scoring(spark, input_files, tmp_path):
         ScoringInputs.open(spark, **input_files)
 
 
+def test_uploaded_files_score_like_the_same_rows_in_the_table(spark, any_data):
+    uploaded, numbers = DataFolder(any_data.folder), ["plan_year", "pbp_vbid_group_id"]
+    uploaded.replace_table(
+        "plan_benefits",
+        read_benefit_files_as_text(spark, any_data.folder).withColumns(
+            {name: F.expr(f"try_cast(regexp_substr({name}, '[0-9]+') AS int)") for name in numbers}
+        ),
+    )
+    filed = "SELECT coalesce(bid_id, '0') AS bid_id, plan_year FROM plan_benefits"
+    expected = uploaded.sql(f"FROM ({duckdb_sql.YEARLY_TOTALS}) SEMI JOIN ({filed}) USING (bid_id, plan_year)")
+    assert_same_table(queries.score_uploaded_benefits(spark, any_data.folder).toArrow(), expected)
+
+
 def other_years(output, year):
     files = file_states(output)
     return {path: state for path, state in files.items() if "plan_year=" in str(path) and f"={year}" not in str(path)}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, csv_files, csv_rows, file_states
 from tidemill.runtime import run_together, work_folder
 from tidemill.sources.csv_files import read_csv, read_csv_strings, read_written_csv, stage_and_retype, write_csv
+from tidemill.sources.parquet_files import write_table
 from tidemill.sources.publishing import Publisher, write_periods
 from tidemill.sources.versioned import VersionedTable
 
@@ -28,6 +29,15 @@ def test_awkward_text_survives_a_trip_through_csv(spark, frame, output):
     assert bag(read_written_csv(spark, output, table.schema)) == bag(table)
 
 
+@pytest.mark.parametrize("write", [write_csv, write_table])
+def test_a_folder_with_other_files_is_never_replaced(frame, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write(frame("a int", (1,)), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_reading_back_with_other_columns_fails(spark, frame, output):
     write_csv(frame("a int, b int", (1, 2)), output)
     with pytest.raises(SPARK_FAILURE):

@@ -147,7 +147,7 @@ def test_rare_workbook_features_and_damage(frame):
         <row><c r="A7"><v>1</v></c><c r="B7"/></row>"""
     good = workbook({"UF": sheet_xml(["Index"], [1]), "uf": rare, "vbid": ""}, strings)
     # The damaged workbooks are made up for this test.
-    files = {"good": good, "cut": good[:-40], "bad xml": workbook({"uf": "<row>"}), "no strings": workbook({"uf": rare})}
+    files = {"good": good, "cut": good[:-40], "bad xml": workbook({"uf": "<row>"}), "no text": workbook({"uf": rare})}
     reading = read_workbooks(frame("file_path string, file_bytes binary", *files.items()))
 
     rows = [(4, 3, " rich & "), (5, None, "TRUE"), (6, None, "0.1")]

@@ -26,7 +26,7 @@ def written_digits(mask: Column | str) -> Column:
 
 def canonical_digits(mask: Column | str) -> Column:
     """Return the significant digits, as if the mask had passed through a number; empty for zero and non-numbers."""
-    return F.ltrim(written_digits(mask), F.lit("0"))
+    return F.coalesce(F.regexp_extract(trim(mask), rf"\A0*+([0-9]*+){_FRACTION}\z", 1), F.lit(""))
 
 
 def pad_mask(digits: Column | str, width: Column | int) -> Column:

@@ -39,11 +39,6 @@ def narrowest_type(text: Column | str) -> Column:
     return F.coalesce(F.get(F.lit(["bigint", "double", "string"]), F.max(width)), F.lit("string"))
 
 
-def nan_to_null(number: Column | str) -> Column:
-    """Treat NaN as missing, so that it doesn't spread through sums and means."""
-    return F.nanvl(column(number).cast("double"), F.lit(None))
-
-
 def weighted(value: Column | str, weight: Column | str) -> Column:
     """Multiply as doubles; null in either gives null."""
     return column(value).cast("double") * column(weight).cast("double")

@@ -83,15 +83,17 @@ def conform(feed: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     tests, listings = zip(*map(_misfit_cells, alike.values()), strict=True)
     has_misfit = reduce(or_, tests)
 
-    numbers = {
-        field.name: F.when(column(field.name) != "", trim(field.name)).try_cast(field.data_type)
-        for field in spec.fields
-        if field.data_type != "string"
-    }
+    numbers = {field.name: _as_number(field) for field in spec.fields if field.data_type != "string"}
     misfits = F.concat(*listings)
     return feed.where(~has_misfit).withColumns(numbers), feed.where(has_misfit).withColumn("misfits", misfits)
 
 
+def _as_number(field: Field) -> Column:
+    """Cast a cell that is known to fit. Only the few that the cast can't take as they are need trimming."""
+    cell = column(field.name)
+    return F.when(cell != "", F.coalesce(cell.try_cast(field.data_type), trim(cell).try_cast(field.data_type)))
+
+
 def _misfit_cells(fields: Sequence[Field]) -> tuple[Column, Column]:
     """For columns of one type and length, tell whether any cell misfits, and list those that do.
 
@@ -102,8 +104,11 @@ def _misfit_cells(fields: Sequence[Field]) -> tuple[Column, Column]:
     def misfits(cell: Column) -> Column:
         if data_type == "string":
             return _is_longer(cell, length)
-        number = parse_decimal(trim(cell)) if data_type == "double" else parse_integer(trim(cell), data_type)
-        return cell.isNotNull() & ~matches(cell, "[0-9]{0,9}") & number.isNull() & (trim(cell) != "")
+        if data_type == "double":
+            surely_fits, number = r"[0-9]{0,15}+(?:\.[0-9]++)?+", parse_decimal(trim(cell))
+        else:
+            surely_fits, number = r"[0-9]{0,9}+", parse_integer(trim(cell), data_type)
+        return cell.isNotNull() & ~matches(cell, surely_fits) & number.isNull() & (trim(cell) != "")
 
     def describe(name: Column, cell: Column) -> Column:
         reason = F.lit("too_long" if data_type == "string" else f"not_{data_type}").alias("reason")

@@ -4,24 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.text import column
 
-_BUCKETS = 4096
+_BUCKETS = 2**14
 
 
 def held_out(df: DataFrame, keys: Sequence[str], share: float = 0.2) -> Column:
     """Return a test that holds out about ``share`` of the rows of ``df``, chosen by their keys alone.
 
-    Keys are hashed into a fixed number of buckets, and the lowest buckets are held out. The cut is placed by the
-    buckets' real sizes, so that the share is right for a few dozen rows as well as for billions.
+    Keys are hashed into a fixed number of buckets, and the lowest buckets are held out. The cut is their exact
+    percentile, which takes one counter per bucket, so the share is right for a few dozen rows as for billions.
     """
     bucket = F.pmod(F.xxhash64(*map(column, keys)), F.lit(_BUCKETS))
-    sizes = np.zeros(_BUCKETS + 1, dtype=np.int64)
-    for number, size in df.groupBy(bucket).count().collect():
-        sizes[number + 1] = size
-    rows_below = sizes.cumsum()
-    return bucket < int(np.abs(rows_below - share * rows_below[-1]).argmin())
+    (cut,) = df.groupBy(bucket.alias("bucket")).count().agg(F.percentile("bucket", share, F.col("count"))).first()
+    return bucket < (cut or 0)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -143,7 +145,8 @@ def gate(checks: Sequence[Check], scopes: DataFrame) -> DataFrame:
     counts = {f"check_{check.number}": check for check in checks}
     tallies = [check.findings.violations.withColumnRenamed("violations", name) for name, check in counts.items()]
     summed = stack([scopes, *tallies]).groupBy(column(scope)).agg(*(total(name).alias(name) for name in counts))
-    blocking = sum((F.col(name) for name, check in counts.items() if check.severity != Severity.WARN), F.lit(0))
+    blocking = [F.col(name) == 0 for name, check in counts.items() if check.severity != Severity.WARN]
+    gate_open = reduce(and_, blocking, F.lit(True)).alias("gate_open")
     outcomes = [
         F.struct(
             F.lit(check.number).alias("check_no"),
@@ -154,4 +157,4 @@ def gate(checks: Sequence[Check], scopes: DataFrame) -> DataFrame:
         )
         for name, check in counts.items()
     ]
-    return summed.select(column(scope), F.inline(F.array(*outcomes)), (blocking == 0).alias("gate_open"))
+    return summed.select(column(scope), F.inline(F.array(*outcomes)), gate_open)

@@ -6,7 +6,7 @@ for real data, but shares no shortcut with the Spark jobs that it is there to te
 
 from __future__ import annotations
 
-from tidemill.plans.duckdb_sql import trimmed
+from tidemill.plans.duckdb_sql import label, trimmed
 
 _BASE = rf"""
 WITH RECURSIVE
@@ -114,6 +114,41 @@ UNION ALL
 SELECT 'county_without_prevalence', NULL, state_name, county, count(*)
 FROM sold ANTI JOIN county_prevalence USING (state_name, county) GROUP BY state_name, county"""
 
+_LOOSE_COUNTY = f"({label('state_name')}, regexp_replace({label('county')}, ' COUNTY$', ''))"
+COUNTY_SPELLINGS = f"""{_BASE}
+SELECT state_name, county, listing_count, suggested_state, suggested_county, count(*) OVER fitting AS candidates
+FROM (SELECT state_name, county, count(*) AS listing_count, {_LOOSE_COUNTY} AS loose
+      FROM listings ANTI JOIN county_prevalence USING (state_name, county) WHERE plan_year = 2024 GROUP BY ALL)
+JOIN (SELECT DISTINCT state_name AS suggested_state, county AS suggested_county, {_LOOSE_COUNTY} AS loose
+      FROM county_prevalence WHERE state_name IS NOT NULL AND county IS NOT NULL) USING (loose)
+WINDOW fitting AS (PARTITION BY state_name, county)
+QUALIFY row_number() OVER (fitting ORDER BY suggested_state, suggested_county) = 1"""
+
+UNWEIGHTED_POSITIONS = f"""{_BASE}
+SELECT programme, position_no, count(DISTINCT [bid_id]) AS plan_count, count(*) AS benefit_rows
+FROM flags ANTI JOIN (FROM links JOIN conditions USING (cms_data)) USING (programme, position_no)
+WHERE plan_year = 2024 GROUP BY ALL"""
+
+SHIFTED_AND_WRITTEN_SCORES = f"""{_BASE},
+filed AS (
+    SELECT bid_id AS filed_id, plan_year, programme, padded_mask,
+           if(length(written_mask) = 11, written_mask, padded_mask) AS trusted_mask
+    FROM benefits WHERE programme = 'vbid' AND plan_year = 2024
+    QUALIFY bool_or(trusted_mask <> padded_mask) OVER (PARTITION BY bid_id))
+SELECT bid_id, {_worth("padded_mask[position_no] = '1'")} AS score_as_shifted,
+       {_worth("trusted_mask[position_no] = '1'")} AS score_as_written
+FROM shown s JOIN filed f ON f.filed_id IS NOT DISTINCT FROM s.filed_id AND f.plan_year = s.plan_year
+LEFT JOIN links USING (programme)
+LEFT JOIN (SELECT * RENAME (prevalence AS worth) FROM prevalence) USING (state_name, county, cms_data)
+GROUP BY ALL"""
+
+SCORE_LINES = f"""{_BASE}
+SELECT state_name, county, bid_id, programme, position_no, cms_data, count(*) AS hits, prevalence,
+       sum(worth) AS contribution
+FROM hits LEFT JOIN (SELECT state_name, county, cms_data, sum(prevalence) AS prevalence FROM prevalence GROUP BY ALL)
+    USING (state_name, county, cms_data)
+WHERE plan_year = 2024 GROUP BY ALL"""
+
 BEST_PLANS = f"""{_BASE}
 SELECT state_name, county,
        row_number() OVER (counties ORDER BY round(combined_score, 6) DESC, bid_id)::INT AS plan_rank,

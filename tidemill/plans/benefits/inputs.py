@@ -84,15 +84,17 @@ def condition_names(prevalence: DataFrame) -> list[str]:
     return [name for name in prevalence.columns if name not in COUNTY_KEY]
 
 
+def typed_benefits(text: DataFrame) -> DataFrame:
+    """Read the year and the group id of all-text benefit rows as numbers, or null. The mask stays text."""
+    numbers = [parse_identifier(trim(name), "int").alias(name) for name in ("plan_year", "pbp_vbid_group_id")]
+    return text.select("bid_id", "programme", *numbers, "states_mask")
+
+
 def _benefits_from_text(text: DataFrame) -> DataFrame:
     heading = next((name for name in text.columns if name.startswith(MASK_HEADING_PREFIX)), f"{MASK_HEADING_PREFIX}*")
     require_columns(text, ["bid_id", "plan_year", "pbp_vbid_group_id", heading])
-    return text.select(
-        "bid_id",
-        programme_of_heading(F.lit(heading)).alias("programme"),
-        *(parse_identifier(trim(name), "int").alias(name) for name in ("plan_year", "pbp_vbid_group_id")),
-        column(heading).alias("states_mask"),
-    )
+    programme = programme_of_heading(F.lit(heading))
+    return typed_benefits(text.withColumns({"programme": programme, "states_mask": column(heading)}))
 
 
 def _landscape_from_text(text: DataFrame) -> DataFrame:

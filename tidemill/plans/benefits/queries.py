@@ -5,18 +5,22 @@ Jobs that store something write to ``output``, or to a new folder in the cluster
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.operators.filters import filter_equals
+from tidemill.operators.joins import semi_join
 from tidemill.operators.ordering import preview
-from tidemill.plans.benefits import mask_reports, score_reports, scoring
+from tidemill.plans.benefits import gaps, mask_reports, score_reports, scoring
 from tidemill.plans.benefits.designs import cluster_designs
 from tidemill.plans.benefits.imputation import held_out_errors, impute_prevalence
-from tidemill.plans.benefits.inputs import ScoringInputs
-from tidemill.plans.benefits.landscape import CURRENT_YEAR, as_listings, store_history, store_year
+from tidemill.plans.benefits.inputs import ScoringInputs, typed_benefits
+from tidemill.plans.benefits.landscape import CURRENT_YEAR, PLAN_KEY, as_listings, store_history, store_year
 from tidemill.plans.benefits.position_sets import frequent_sets
 from tidemill.plans.benefits.programmes import SSBCI, UF, VBID, Programme, with_padded_masks
 from tidemill.plans.benefits.weights import position_weights
+from tidemill.plans.uploads.feeds import read_benefits
 from tidemill.runtime import materialize, work_folder
 from tidemill.sources.csv_files import stage_and_retype, write_csv
 from tidemill.sources.parquet_files import write_table
@@ -60,7 +64,35 @@ def score_deduplicated_landscape(spark: SparkSession, data_dir: str, year: int =
 def score_input_gaps(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
     """List the plans and counties that silently score zero or drop out because the inputs don't match."""
     benefits = filter_equals(load_table(spark, data_dir, "plan_benefits"), "plan_year", year)
-    return score_reports.input_gaps(_inputs(spark, data_dir, year), benefits)
+    return gaps.input_gaps(_inputs(spark, data_dir, year), benefits)
+
+
+def suggest_county_spellings(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    """Suggest the right spelling for listed counties that score zero only because of how they are written."""
+    return gaps.county_corrections(_inputs(spark, data_dir, year))
+
+
+def unweighted_positions(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    """Find the positions that plans set but that the mapping sheets give no weight in any county."""
+    return gaps.unlinked_positions(_inputs(spark, data_dir, year))
+
+
+def vbid_shift_impact(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    """Show how each plan's VBID score would change if its eleven-position masks were taken as written."""
+    return gaps.widening_impact(_inputs(spark, data_dir, year), VBID)
+
+
+def score_contributions(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    """Trace every score to the positions and conditions that it is made of, line by line."""
+    return score_reports.contributions(_inputs(spark, data_dir, year))
+
+
+def score_uploaded_benefits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Score the benefit files that analysts have handed in, before they are loaded into the benefits table."""
+    files = filter_equals(load_table(spark, data_dir, "uploaded_files"), "feed", "benefits")
+    filed = read_benefits(files).write_reports(output or work_folder(spark, "benefits_uploads"))
+    inputs = replace(ScoringInputs.from_folder(spark, data_dir), benefits=with_padded_masks(typed_benefits(filed)))
+    return scoring.score_totals(replace(inputs, listings=semi_join(inputs.listings, inputs.benefits, PLAN_KEY)))
 
 
 def top_plans_per_county(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR, plans: int = 3) -> DataFrame:

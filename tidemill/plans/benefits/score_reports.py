@@ -1,4 +1,4 @@
-"""Reports that explain, rank and question the scores. Each takes the inputs of one year."""
+"""Reports that explain and rank the scores. Each takes the inputs of one year."""
 
 from __future__ import annotations
 
@@ -7,37 +7,30 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.numbers import total
-from tidemill.functions.text import quote_name
-from tidemill.operators.aggregates import count_by
-from tidemill.operators.columns import fill_column, with_constants
-from tidemill.operators.filters import all_filled
-from tidemill.operators.joins import anti_join, join_on
+from tidemill.functions.numbers import total, weighted
+from tidemill.operators.aggregates import group_sum
+from tidemill.operators.columns import fill_column
+from tidemill.operators.joins import join_on
 from tidemill.operators.ordering import top_rows
-from tidemill.operators.reshape import stack
 from tidemill.plans.benefits.inputs import ScoringInputs, condition_names
 from tidemill.plans.benefits.landscape import COUNTY_KEY
-from tidemill.plans.benefits.scoring import NULL_KEY, listing_scores, plan_profiles
-from tidemill.plans.benefits.weights import compose_maps
-
-
-def county_prevalence(prevalence: DataFrame, aggregate: str) -> DataFrame:
-    """Reduce each county's rows, with ``sum`` or ``avg``, to one ``prevalence`` array in the order of the columns."""
-    values = (f"{aggregate}(nanvl(double({quote_name(name)}), NULL))" for name in condition_names(prevalence))
-    counties = prevalence.where(all_filled(COUNTY_KEY)).groupBy(*COUNTY_KEY)
-    return counties.agg(F.expr(f"array({', '.join(values)}) AS prevalence"))
+from tidemill.plans.benefits.scoring import NULL_KEY, listing_scores, position_hits
+from tidemill.plans.benefits.weights import POSITION_KEY, compose_maps, county_prevalence, long_prevalence
 
 
 def _condition_hits(inputs: ScoringInputs) -> DataFrame:
     """Give one row per plan, programme and link to a named condition, with the ``hits`` of the link's position."""
-    positions = (
-        plan_profiles(inputs.benefits)
-        .select("bid_id", "programme", F.posexplode("hits").alias("place", "hits"))
-        .where("hits > 0")
-        .withColumn("position_no", F.col("place") + 1)
-    )
-    links = compose_maps(inputs.sheets).where("cms_data IS NOT NULL")
-    return join_on(positions, links, ["programme", "position_no"]).select("bid_id", "programme", "cms_data", "hits")
+    links = compose_maps(inputs.sheets).where("cms_data IS NOT NULL").select(*POSITION_KEY, "cms_data")
+    return join_on(position_hits(inputs.benefits), links, POSITION_KEY)
+
+
+def contributions(inputs: ScoringInputs) -> DataFrame:
+    """Spell every score out: one row per county, plan, set position and linked condition, with what it adds."""
+    keys = [*COUNTY_KEY, "bid_id", *POSITION_KEY, "cms_data"]
+    hits = join_on(inputs.listings, _condition_hits(inputs), ["bid_id"]).fillna(NULL_KEY, [*COUNTY_KEY, "bid_id"])
+    prevalence = group_sum(long_prevalence(inputs.prevalence), [*COUNTY_KEY, "cms_data"], "prevalence")
+    lines = join_on(group_sum(hits, keys, "hits"), prevalence, [*COUNTY_KEY, "cms_data"], "left")
+    return lines.withColumn("contribution", F.coalesce(weighted("hits", "prevalence"), F.lit(0.0)))
 
 
 def scores_by_condition(inputs: ScoringInputs) -> DataFrame:
@@ -100,22 +93,3 @@ def best_plans(inputs: ScoringInputs, per_county: int = 3) -> DataFrame:
     plan_counts = known.groupBy(*COUNTY_KEY).agg(F.count_distinct("bid_id").alias("plan_count"))
     ranked = join_on(best, plan_counts, COUNTY_KEY)
     return ranked.select(*COUNTY_KEY, "plan_rank", "bid_id", "combined_score", "plan_count")
-
-
-def input_gaps(inputs: ScoringInputs, benefits: DataFrame) -> DataFrame:
-    """List the plans and counties that score zero, or drop out, only because the inputs don't match.
-
-    ``benefits`` are the year's rows of all programmes, also those that scoring doesn't know.
-    """
-    both_sides = stack([inputs.listings.selectExpr("bid_id", "1 AS listed"), benefits.select("bid_id")])
-    plans = (
-        both_sides.groupBy("bid_id")
-        .agg(F.count("listed").alias("listings"), F.count("*").alias("row_count"))
-        .where("listings IN (0, row_count)")
-        .withColumn("gap", F.expr("if(listings = 0, 'benefits_without_plan', 'plan_without_benefits')"))
-    )
-    counties = anti_join(
-        count_by(inputs.listings, COUNTY_KEY), inputs.prevalence.where(all_filled(COUNTY_KEY)), COUNTY_KEY
-    )
-    gaps = stack([plans, with_constants(counties, {"gap": "county_without_prevalence"})])
-    return gaps.select("gap", "bid_id", *COUNTY_KEY, "row_count")

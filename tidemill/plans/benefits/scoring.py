@@ -46,6 +46,12 @@ def plan_profiles(benefits: DataFrame, programmes: Sequence[Programme] = PROGRAM
     )
 
 
+def position_hits(benefits: DataFrame) -> DataFrame:
+    """Unfold one year's profiles into a row per plan, programme and set position, with its number of ``hits``."""
+    places = plan_profiles(benefits).select("bid_id", "programme", F.posexplode("hits").alias("place", "hits"))
+    return places.where("hits > 0").selectExpr("bid_id", "programme", "place + 1 AS position_no", "hits")
+
+
 def score_listings(
     listings: DataFrame,
     profiles: DataFrame,

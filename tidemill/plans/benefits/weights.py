@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.masks import position_labels
+from tidemill.functions.text import quote_name
 from tidemill.operators.aggregates import count_by, zero_filled
 from tidemill.operators.filters import all_filled, filter_equals
 from tidemill.operators.joins import join_on
@@ -17,6 +18,8 @@ from tidemill.plans.benefits.landscape import COUNTY_KEY
 from tidemill.plans.benefits.programmes import CONDITION_SHEET, MAX_WIDTH, PROGRAMMES, Programme, of_programmes
 from tidemill.runtime import small_frame
 
+POSITION_KEY = ["programme", "position_no"]
+
 
 def compose_maps(sheets: DataFrame, programmes: Sequence[Programme] = PROGRAMMES) -> DataFrame:
     """Join the programmes' sheets to the condition sheet: one row per link from a position to a condition.
@@ -38,6 +41,13 @@ def long_prevalence(prevalence: DataFrame) -> DataFrame:
     return unpivot_rest(prevalence.where(all_filled(COUNTY_KEY)), COUNTY_KEY, "cms_data", "prevalence")
 
 
+def county_prevalence(prevalence: DataFrame, aggregate: str) -> DataFrame:
+    """Reduce each county's rows, with ``sum`` or ``avg``, to one ``prevalence`` array in the order of the columns."""
+    values = (f"{aggregate}(nanvl(double({quote_name(name)}), NULL))" for name in condition_names(prevalence))
+    counties = prevalence.where(all_filled(COUNTY_KEY)).groupBy(*COUNTY_KEY)
+    return counties.agg(F.expr(f"array({', '.join(values)}) AS prevalence"))
+
+
 def county_weights(sheets: DataFrame, prevalence: DataFrame, programmes: Sequence[Programme] = PROGRAMMES) -> DataFrame:
     """Give each county and programme the array of its positions' ``weights``.
 
@@ -62,11 +72,10 @@ def position_weights(sheets: DataFrame, prevalence: DataFrame) -> DataFrame:
     places = of_programmes(unweighted).withColumn("position_no", F.explode(F.sequence(F.lit(1), "width")))
 
     links = compose_maps(sheets).where(F.col("cms_data").isin(condition_names(prevalence)))
-    position = ["programme", "position_no"]
     weights = (
         stack([join_on(long_prevalence(prevalence), links, ["cms_data"]), places])
-        .groupBy(*COUNTY_KEY, *position)
+        .groupBy(*COUNTY_KEY, *POSITION_KEY)
         .agg(F.coalesce(F.sum("prevalence"), F.lit(0.0)).alias("weight"))
     )
-    link_counts = zero_filled(count_by(links, position, "link_count"), all_positions(sheets))
-    return join_on(weights, link_counts, position).select(*COUNTY_KEY, *position, "link_count", "weight")
+    link_counts = zero_filled(count_by(links, POSITION_KEY, "link_count"), all_positions(sheets))
+    return join_on(weights, link_counts, POSITION_KEY).select(*COUNTY_KEY, *POSITION_KEY, "link_count", "weight")

@@ -12,6 +12,11 @@ def trimmed(text: str) -> str:
     return f"trim({text}, {_WHITESPACE})"
 
 
+def label(text: str) -> str:
+    """Trim and upper-case an expression, with ``/`` and ``,`` as ``-``. DuckDB's own upper case of ß isn't SS."""
+    return f"translate(upper(replace({trimmed(text)}, 'ß', 'SS')), '/,', '--')"
+
+
 def total(number: str) -> str:
     """Sum an expression to a bigint that is 0 without values."""
     return f"coalesce(sum({number}), 0)::BIGINT"

@@ -40,11 +40,17 @@ def stored_members(tables: DimensionTables) -> DataFrame:
 
 
 def feed_members(feed: DataFrame, dimensions: Collection[Dimension]) -> DataFrame:
-    """Find the distinct members of all dimensions in one scan, and mark those that are ``too_long`` to store."""
+    """Find the distinct members of all dimensions in one scan, with the ``reason`` why one can't be stored.
+
+    A row without a name shows no member, and is a fault only where the table requires the name.
+    """
     sources = ", ".join(f"'{each.name}', {each.name_source}, {each.code_source or _NO_CODE}" for each in dimensions)
     members = feed.selectExpr(f"stack({len(dimensions)}, {sources}) AS (dimension, member_name, member_code)")
-    too_long = F.coalesce(*(F.when(F.col("dimension") == each.name, exceeds_lengths(each.spec)) for each in dimensions))
-    return members.where("member_name IS NOT NULL").distinct().withColumn("too_long", too_long)
+    dimension, is_named = F.col("dimension"), F.col("member_name").isNotNull()
+    needs_name = dimension.isin([each.name for each in dimensions if "member_name" in each.spec.required_columns])
+    too_long = F.coalesce(*(F.when(dimension == each.name, exceeds_lengths(each.spec)) for each in dimensions))
+    reason = F.when(~is_named, "null_name").when(too_long, "too_long")
+    return members.where(is_named | needs_name).distinct().withColumn("reason", reason)
 
 
 def load_dimensions(feed: DataFrame, tables: DimensionTables, rejects_path: str, load_no: int = 1) -> None:
@@ -53,11 +59,11 @@ def load_dimensions(feed: DataFrame, tables: DimensionTables, rejects_path: str,
     Stored ids never change, so repeating a load, finished or stopped, adds only what is still missing.
     """
     members = materialize(feed_members(feed, tables.keys()))
-    numbered = assign_ids(members.where("NOT too_long"), stored_members(tables), _MEMBER, "member_id", "dimension")
+    numbered = assign_ids(members.where("reason IS NULL"), stored_members(tables), _MEMBER, "member_id", "dimension")
     new = materialize(with_constants(numbered, {"load_no": load_no}))
     grown = {name for (name,) in new.select("dimension").distinct().collect()}
 
-    writes = [partial(write_csv, members.where("too_long").drop("too_long"), rejects_path)]
+    writes = [partial(write_csv, members.where("reason IS NOT NULL"), rejects_path)]
     for dimension, table in tables.items():
         if dimension.name in grown:
             rows = filter_equals(new, "dimension", dimension.name)

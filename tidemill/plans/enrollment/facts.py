@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from tidemill.operators.merge import ARRIVAL
 from tidemill.plans.enrollment.tables import FACT
 from tidemill.runtime import run_together
 from tidemill.sources.parquet_files import write_table
+from tidemill.sources.storage import plain_name
 
 FEED_SCHEMA = f"{', '.join(f'{name} string' for name in FACT.columns)}, {ARRIVAL} timestamp_ntz"
 
@@ -38,10 +38,9 @@ class FactStore:
 
     def load(self, feed: DataFrame, load_name: str) -> None:
         """Store the rows that fit and quarantine the others. A feed that lacks one of the 32 columns is an error."""
-        if not re.fullmatch(r"[A-Za-z0-9_-]+", load_name):
-            raise ValueError(f"{load_name!r} can't name a load: use letters, digits, '_' and '-'")
+        partition = f"load={plain_name(load_name)}"
         parts = zip(conform(feed, FACT), (self.fact_path, self.quarantine_path), strict=True)
-        run_together(self.spark, [partial(write_table, rows, f"{path}/load={load_name}") for rows, path in parts])
+        run_together(self.spark, [partial(write_table, rows, f"{path}/{partition}") for rows, path in parts])
 
     def facts(self) -> DataFrame:
         """Read the typed rows of all loads. ``loaded_at`` is null where a feed came without it."""

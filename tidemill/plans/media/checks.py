@@ -7,7 +7,6 @@ Each function here takes ``placements`` from ``extract`` and the cleaned tables
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,13 +14,13 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.text import trim
 from tidemill.operators import quality
-from tidemill.operators.aggregates import count_by, group_sum, zero_filled
+from tidemill.operators.aggregates import count_by, zero_filled
 from tidemill.operators.columns import rename, trim_strings, with_constants
 from tidemill.operators.quality import Check, Findings, Severity
 from tidemill.operators.reshape import stack
 from tidemill.plans.media.extract import EXTRACT_KEYS
 from tidemill.plans.media.mappings import BRAND_NAME
-from tidemill.plans.media.quarters import QUARTER
+from tidemill.plans.media.quarters import QUARTER, Quarter, quarter_labels
 from tidemill.runtime import materialize, run_together
 from tidemill.sources.csv_files import write_csv
 from tidemill.sources.publishing import write_periods
@@ -77,25 +76,25 @@ def products_keep_row_count(placements: DataFrame, products: DataFrame) -> Check
     return Check(ROW_COUNT_CHECK, "product_map_row_count", Severity.STOP, findings)
 
 
-def brand_names_present(placements: DataFrame, rows: DataFrame, products: DataFrame) -> Check:
-    """Check 9: every row gets a brand name. Only the evidence, the whole extract rows, needs the wide ``rows``."""
+def brand_names_present(rows: DataFrame, products: DataFrame, placements: DataFrame | None = None) -> Check:
+    """Check 9: every one of the ``quarter_rows`` gets a brand name. The evidence is whole extract rows.
+
+    Given ``placements``, the check is decided on those, and the wide rows are read only if evidence is asked for.
+    Otherwise they are read now, once for both.
+    """
     entries = rename(products, {"product_code": "map_code"})
 
-    def unbranded(df: DataFrame, weight: str | None = None) -> Findings:
+    def unbranded(df: DataFrame) -> Findings:
         coded = df.withColumn("map_code", trim("product_code"))
-        return quality.check_enriched(coded, QUARTER, entries, "map_code", BRAND_NAME, weight)
-
-    extract_rows = group_sum(unbranded(rows).evidence, [QUARTER, *EXTRACT_KEYS, "reason"], "impressions")
-    evidence = _cleaned(extract_rows.select(QUARTER, *EXTRACT_KEYS, "impressions", "reason"))
-    findings = Findings(unbranded(placements, "row_count").violations, evidence)
-    return Check(9, "missing_brand_names", Severity.STOP, findings)
-
+        return quality.check_enriched(coded, QUARTER, entries, "map_code", BRAND_NAME, "row_count")
 
-def hierarchy_keeps_row_count(placements: DataFrame, hierarchy: DataFrame) -> Check:
-    """Check 11: adding the hierarchy multiplies no row. It only warns: a campaign may be under several events."""
-    campaigns = placements.where("campaign_id IS NOT NULL")
-    findings = quality.check_row_count(campaigns, QUARTER, hierarchy, ["campaign_id"], "row_count")
-    return Check(11, "hierarchy_row_count", Severity.WARN, findings)
+    offending = unbranded(with_constants(rows, {"row_count": 1})).evidence.groupBy(QUARTER, *EXTRACT_KEYS, "reason")
+    extract = offending.agg(F.sum("impressions").alias("impressions"), F.count("*").alias("violations"))
+    if placements is None:
+        extract = materialize(extract)
+    violations = extract.select(QUARTER, "violations") if placements is None else unbranded(placements).violations
+    evidence = _cleaned(extract.select(QUARTER, *EXTRACT_KEYS, "impressions", "reason"))
+    return Check(9, "missing_brand_names", Severity.STOP, Findings(violations, evidence))
 
 
 def gate_checks(placements: DataFrame, products: DataFrame, quarters: DataFrame) -> list[Check]:
@@ -113,34 +112,37 @@ def gate_checks(placements: DataFrame, products: DataFrame, quarters: DataFrame)
 def join_row_counts(extracts: DataFrame, products: DataFrame, hierarchy: DataFrame, quarters: DataFrame) -> DataFrame:
     """Tell how many rows each quarter's extract has before and after each of the two joins."""
     sizes = materialize(count_by(extracts, [QUARTER, "campaign_id", "product_code"]))
-    checks = {
-        "product_map": products_keep_row_count(sizes, products),
-        "hierarchy": hierarchy_keeps_row_count(sizes, hierarchy),
+    identified = sizes.where("campaign_id IS NOT NULL")
+    lookups = {
+        "product_map": products_keep_row_count(sizes, products).findings,
+        "hierarchy": quality.check_row_count(identified, QUARTER, hierarchy, ["campaign_id"], "row_count"),
     }
-    counts = stack(with_constants(check.findings.evidence, {"lookup_name": name}) for name, check in checks.items())
-    every_pair = quarters.withColumn("lookup_name", F.explode(F.lit(list(checks))))
+    counts = stack(with_constants(findings.evidence, {"lookup_name": name}) for name, findings in lookups.items())
+    every_pair = quarters.withColumn("lookup_name", F.explode(F.lit(list(lookups))))
     return zero_filled(counts, every_pair).withColumn("passed", F.expr("rows_before = rows_after"))
 
 
-def write_evidence(check: Check, output: str, failed_quarters: Sequence[str]) -> None:
+def write_evidence(evidence: DataFrame, output: str, check_name: str, failed_quarters: Sequence[str]) -> None:
     """Write a check's evidence as header CSV to ``<output>/evidence/<check>``, in a folder per failing quarter."""
-    write_periods(check.findings.evidence, f"{output}/evidence/{check.name}", QUARTER, failed_quarters)
+    write_periods(evidence, f"{output}/evidence/{check_name}", QUARTER, failed_quarters)
 
 
-def run_check(check: Check, quarters: DataFrame, output: str) -> DataFrame:
-    """Run one check on its own and return its evidence.
+def run_check(check: Check, quarters: Sequence[Quarter], output: str, editions: DataFrame | None = None) -> DataFrame:
+    """Run one check on its own, write its evidence and return it.
 
-    The evidence is written too, and ``<output>/reports/<check>`` tells which quarters passed.
+    ``<output>/reports/<check>`` tells which of the ``quarters`` passed, or which of the product map's ``editions``
+    if those are given.
     """
-    spark = quarters.sparkSession
-    results = (check.findings.evidence, quality.gate([check], quarters).drop("gate_open"))
+    spark = check.findings.evidence.sparkSession
+    summary = quality.gate([check], quarter_labels(spark, quarters) if editions is None else editions)
+    results = (check.findings.evidence, summary.drop("gate_open"))
     evidence, report = run_together(spark, [partial(materialize, result) for result in results])
-
-    def write_failures() -> None:
-        failed = [row[QUARTER] for row in report.where("NOT passed").collect()]
-        write_evidence(replace(check, findings=replace(check.findings, evidence=evidence)), output, failed)
-
-    run_together(spark, [write_failures, partial(write_csv, report, f"{output}/reports/{check.name}")])
+    failures = report.where(~F.col("passed") & F.col(QUARTER).isin([quarter.label for quarter in quarters]))
+    writes = [
+        partial(write_evidence, evidence, output, check.name, [row[QUARTER] for row in failures.collect()]),
+        partial(write_csv, report, f"{output}/reports/{check.name}"),
+    ]
+    run_together(spark, writes)
     return evidence
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidemill.plans.duckdb_sql import total, trimmed
+from tidemill.plans.duckdb_sql import label, total, trimmed
 
 _TEXT_KEYS = """client_code product_code fiscal_year quarter_month campaign_name media_channel media_subchannel
     campaign_objective campaign_target estimate_description estimate_number product_code_brand_name""".split()
@@ -11,7 +11,7 @@ _ATTRIBUTES = ["event_key", "event_name", "hispanic", "campaign", "chapter", "br
 _IMPRESSIONS = f"{total('impressions')} AS impressions"
 
 IS_AGENCY_ROW = "brand LIKE '%OMD' AND buy NOT LIKE '%BidManager%' AND buy NOT LIKE '%DART%'"
-MARKET = f"translate(upper(replace({trimmed('dma')}, 'ß', 'SS')), '/,', '--')"
+MARKET = label("dma")
 
 
 def _all_trimmed(names: list[str]) -> str:
@@ -168,6 +168,14 @@ FROM dated LEFT JOIN (SELECT DISTINCT edition, map_code FROM products WHERE new_
     ON edition = refresh_qtr AND map_code = {trimmed("product_code")}
 GROUP BY ALL"""
 
+NULL_KEY_LOSSES = f"""{QUARTER_TABLES}
+SELECT refresh_qtr, column_name, count(*) AS row_count, {_IMPRESSIONS},
+       {total("if(null_count = 1, impressions, 0)")} AS recoverable_impressions
+FROM (SELECT refresh_qtr, impressions, COLUMNS({_KEYS}) IS NULL,
+             {" + ".join(f"({key} IS NULL)::INT" for key in _KEYS)} AS null_count FROM delivered)
+UNPIVOT (is_null FOR column_name IN ({", ".join(_KEYS)}))
+WHERE is_null GROUP BY ALL"""
+
 BRAND_MARKET_SERIES = f"""{QUARTER_TABLES}
 SELECT refresh_qtr, bda_start_week, new_bda_brand_names, {MARKET} AS market, {_IMPRESSIONS},
        count(DISTINCT campaign_id) AS campaign_count

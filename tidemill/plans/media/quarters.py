@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemill.operators.filters import within_period
 from tidemill.runtime import small_frame
+from tidemill.sources.storage import plain_name
 
 QUARTER = "refresh_qtr"
 QUARTER_LENGTH = timedelta(weeks=13)
@@ -38,8 +39,7 @@ class Quarter:
     last_day: date
 
     def __post_init__(self) -> None:
-        if not isinstance(self.label, str) or not re.fullmatch(r"[A-Za-z0-9_-]+", self.label):
-            raise ValueError(f"{self.label!r} is not a quarter label such as FY22Q1")
+        plain_name(self.label)
 
 
 def fiscal_quarter(label: str) -> Quarter:

@@ -107,7 +107,8 @@ def check_duplicate_product_codes(spark: SparkSession, data_dir: str, output: st
     """Check 3: find the product codes that an edition of the product map holds more than once."""
     product_map = load_table(spark, data_dir, "product_map")
     check = checks.unique_product_codes(open_products(spark, product_map))
-    return checks.run_check(check, distinct_values(product_map, QUARTER), output or work_folder(spark, check.name))
+    editions = distinct_values(product_map, QUARTER)
+    return checks.run_check(check, HISTORY, output or work_folder(spark, check.name), editions)
 
 
 def check_missing_product_codes(
@@ -154,8 +155,7 @@ def check_missing_brand_names(
     spark: SparkSession, data_dir: str, output: str | None = None, quarters: Quarters = HISTORY
 ) -> DataFrame:
     """Check 9: list the whole extract rows that get no brand name from the product map."""
-    rows = _rows(spark, data_dir, quarters)
-    check = checks.brand_names_present(placements(rows), rows, _products(spark, data_dir, quarters))
+    check = checks.brand_names_present(_rows(spark, data_dir, quarters), _products(spark, data_dir, quarters))
     return _run_check(spark, check, quarters, output)
 
 
@@ -176,6 +176,11 @@ def refresh_reconciliation(spark: SparkSession, data_dir: str, quarters: Quarter
     return reports.reconciliation(_delivery(spark, data_dir), _products(spark, data_dir, quarters), quarters)
 
 
+def null_key_losses(spark: SparkSession, data_dir: str, quarters: Quarters = HISTORY) -> DataFrame:
+    """Tell which key columns' nulls cost each quarter's refresh its impressions, and what fixing each would save."""
+    return reports.losses_by_key(_rows(spark, data_dir, quarters))
+
+
 def weekly_brand_market_impressions(spark: SparkSession, data_dir: str, quarters: Quarters = HISTORY) -> DataFrame:
     """Build the weekly impression series per brand and market, losing nothing to null keys."""
     return reports.brand_market_series(_rows(spark, data_dir, quarters), _products(spark, data_dir, quarters))
@@ -258,7 +263,7 @@ def _hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_check(spark: SparkSession, check: Check, quarters: Quarters, output: str | None) -> DataFrame:
-    return checks.run_check(check, quarter_labels(spark, quarters), output or work_folder(spark, check.name))
+    return checks.run_check(check, quarters, output or work_folder(spark, check.name))
 
 
 def _refresh(spark: SparkSession, data_dir: str, output: str | None, dry_run: bool = False) -> MediaRefresh:

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from enum import StrEnum
 from functools import partial
 from typing import Any
@@ -26,7 +26,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tidemill.operators.filters import filter_equals
-from tidemill.operators.quality import Check, Severity, gate
+from tidemill.operators.quality import Severity, gate
 from tidemill.plans.media import checks, weekly
 from tidemill.plans.media.extract import open_delivery, placements, quarter_rows
 from tidemill.plans.media.mappings import open_hierarchy, open_products
@@ -51,7 +51,10 @@ class Status(StrEnum):
 
 @dataclass(frozen=True)
 class Outcome:
-    """The result of refreshing one quarter. ``rows`` are those handed over for publishing, if it got that far."""
+    """The result of refreshing a quarter, with the first failed check or else the ``rows`` handed over for publishing.
+
+    Delivery rows with a null key are lost, and impressions are doubled where a campaign has several hierarchy rows.
+    """
 
     refresh_qtr: str | None
     status: Status
@@ -62,6 +65,7 @@ class Outcome:
     exception_rows: int = 0
     lost_rows: int = 0
     lost_impressions: int = 0
+    doubled_impressions: int = 0
     rows: DataFrame | None = field(default=None, repr=False, compare=False)
 
 
@@ -124,45 +128,63 @@ class MediaRefresh:
         return [_logged(outcomes[quarter.label]) for quarter in quarters]
 
     def _refresh(self, quarters: Sequence[Quarter]) -> list[Outcome]:
-        delivery = open_delivery(self.spark, self.sources.delivery, *whole_period(quarters))
-        products = open_products(self.spark, self.sources.products, quarters)
-        hierarchy = open_hierarchy(self.spark, self.sources.hierarchy)
-
+        inputs = _Inputs.open(self.spark, self.sources, quarters)
         labels = quarter_labels(self.spark, quarters)
-        all_checks = _all_checks(quarter_rows(delivery, quarters), products, hierarchy, labels)
+        all_checks = [
+            *checks.gate_checks(inputs.placements, inputs.products, labels),
+            checks.products_keep_row_count(inputs.placements, inputs.products),
+            checks.brand_names_present(quarter_rows(inputs.delivery, quarters), inputs.products, inputs.placements),
+        ]
         summary = gate(all_checks, labels)
         results = summary.collect()
         stopped = _stopped_quarters(results)
         passing = [quarter for quarter in quarters if quarter.label not in stopped]
 
-        report = small_frame(self.spark, results, summary.schema)
-        actions = [
-            partial(self._publish, delivery, products, hierarchy, passing),
-            partial(write_periods, report, f"{self.output}/check_results", QUARTER),
-        ]
+        report = small_frame(self.spark, results, summary.schema).repartition(QUARTER)
+        reports = [partial(write_periods, report, f"{self.output}/check_results", QUARTER)]
         for check in all_checks:
             if failed := [row[QUARTER] for row in results if row.check_no == check.number and not row.passed]:
-                actions.append(partial(checks.write_evidence, check, self.output, failed))
-        return [*run_together(self.spark, actions)[0], *stopped.values()]
-
-    def _publish(
-        self, delivery: DataFrame, products: DataFrame, hierarchy: DataFrame, quarters: Sequence[Quarter]
-    ) -> list[Outcome]:
-        if not quarters:
-            return []
-        labels = [quarter.label for quarter in quarters]
-        totals = materialize(weekly.weekly_rows(quarter_rows(delivery, quarters), products, hierarchy))
+                reports.append(partial(checks.write_evidence, check.findings.evidence, self.output, check.name, failed))
+        if not passing:
+            run_together(self.spark, reports)
+            return list(stopped.values())
+
+        (rows, outcomes), *_ = run_together(self.spark, [partial(self._prepare, inputs, passing), *reports])
+        # Publishing comes last: once a quarter is published, nothing of its run can be missing.
+        if not self.dry_run:
+            self.publisher.publish(rows, QUARTER, [quarter.label for quarter in passing])
+        return [*outcomes, *stopped.values()]
+
+    def _prepare(self, inputs: _Inputs, quarters: Sequence[Quarter]) -> tuple[DataFrame, list[Outcome]]:
+        """Build the rows of quarters that passed, write their exception reports and count what they hold."""
+        delivered = quarter_rows(inputs.delivery, quarters)
+        totals = materialize(weekly.weekly_rows(delivered, inputs.products, inputs.hierarchy))
         rows = weekly.publishable(totals)
         exceptions = weekly.exceptions(rows, QUARTER)
         write_exceptions = partial(write_periods, exceptions, f"{self.output}/exceptions", QUARTER, keep_period=False)
-        # Publishing comes last: once a quarter is published, nothing of its run can be missing.
-        tallies, _ = run_together(self.spark, [weekly.tallies(totals).collect, write_exceptions])
-        if not self.dry_run:
-            self.publisher.publish(rows, QUARTER, labels)
+        tallies, _ = run_together(self.spark, [weekly.tallies(totals, inputs.placements).collect, write_exceptions])
+        labels = {quarter.label for quarter in quarters}
+        return rows, [
+            Outcome(status=Status.SUCCESS, rows=filter_equals(rows, QUARTER, tally[QUARTER]), **tally.asDict())
+            for tally in tallies
+            if tally[QUARTER] in labels
+        ]
 
-        outcomes = {label: Outcome(label, Status.SUCCESS, rows=filter_equals(rows, QUARTER, label)) for label in labels}
-        outcomes.update({tally[QUARTER]: replace(outcomes[tally[QUARTER]], **tally.asDict()) for tally in tallies})
-        return list(outcomes.values())
+
+@dataclass(frozen=True)
+class _Inputs:
+    """The opened inputs of a run, and the summary of the delivery that its checks share."""
+
+    delivery: DataFrame
+    products: DataFrame
+    hierarchy: DataFrame
+    placements: DataFrame
+
+    @classmethod
+    def open(cls, spark: SparkSession, sources: MediaSources, quarters: Sequence[Quarter]) -> _Inputs:
+        delivery = open_delivery(spark, sources.delivery, *whole_period(quarters))
+        products, hierarchy = open_products(spark, sources.products, quarters), open_hierarchy(spark, sources.hierarchy)
+        return cls(delivery, products, hierarchy, materialize(placements(quarter_rows(delivery, quarters))))
 
 
 def _requested_quarter(arguments: dict[str, Any]) -> Quarter:
@@ -171,16 +193,6 @@ def _requested_quarter(arguments: dict[str, Any]) -> Quarter:
     return Quarter(arguments["refresh_qtr"], *parse_period(arguments["start_date"], arguments["end_date"]))
 
 
-def _all_checks(rows: DataFrame, products: DataFrame, hierarchy: DataFrame, labels: DataFrame) -> list[Check]:
-    placed = materialize(placements(rows))
-    return [
-        *checks.gate_checks(placed, products, labels),
-        checks.products_keep_row_count(placed, products),
-        checks.brand_names_present(placed, rows, products),
-        checks.hierarchy_keeps_row_count(placed, hierarchy),
-    ]
-
-
 def _stopped_quarters(results: Sequence[Row]) -> dict[str, Outcome]:
     """Give each quarter that may not be published the outcome of its first failed check."""
     stopped: dict[str, Outcome] = {}

@@ -45,6 +45,26 @@ def reconciliation(delivery: DataFrame, products: DataFrame, quarters: Sequence[
     return sum_all_by(groups.selectExpr(QUARTER, fate, "row_count", "impressions"), [QUARTER, "fate"])
 
 
+def losses_by_key(rows: DataFrame) -> DataFrame:
+    """Tell, per quarter, how much delivery each key column loses to its nulls.
+
+    A row with several nulls counts under each. ``recoverable_impressions`` are those of the rows with no other null,
+    which filling this one column would bring back.
+    """
+    names = ", ".join(f"if({key} IS NULL, '{key}', NULL)" for key in EXTRACT_KEYS)
+    return (
+        rows.where(~all_filled(EXTRACT_KEYS))
+        .withColumn("null_keys", F.expr(f"array_compact(array({names}))"))
+        .withColumn("column_name", F.explode("null_keys"))
+        .groupBy(QUARTER, "column_name")
+        .agg(
+            F.count("*").alias("row_count"),
+            total("impressions").alias("impressions"),
+            total(F.when(F.size("null_keys") == 1, F.col("impressions"))).alias("recoverable_impressions"),
+        )
+    )
+
+
 def extract_nulls(extracts: DataFrame, quarters: DataFrame) -> DataFrame:
     """Count the nulls in each column of each quarter's extract."""
     every_pair = quarters.withColumn("column_name", F.explode(F.lit([*EXTRACT_KEYS, "impressions"])))

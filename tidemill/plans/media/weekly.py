@@ -13,6 +13,7 @@ from tidemill.operators.columns import project, trim_strings, with_constants
 from tidemill.operators.filters import all_filled
 from tidemill.operators.joins import enrich_lookup
 from tidemill.operators.quality import exception_report
+from tidemill.operators.reshape import stack
 from tidemill.plans.media.extract import EXTRACT_KEYS
 from tidemill.plans.media.mappings import BRAND_NAME, HIERARCHY_ATTRIBUTES
 from tidemill.plans.media.quarters import QUARTER
@@ -46,15 +47,20 @@ def publishable(weekly: DataFrame) -> DataFrame:
     return project(weekly.where("complete"), PUBLISHED_SCHEMA.names)
 
 
-def tallies(weekly: DataFrame) -> DataFrame:
-    """Count, per quarter, what ``weekly_rows`` publish, what lacks an event, and the delivery lost to null keys."""
-    complete = F.col("complete")
-    return weekly.groupBy(QUARTER).agg(
-        F.count_if(complete).alias("published_rows"),
-        total(F.when(complete, F.col("impressions"))).alias("published_impressions"),
-        F.count_if(complete & F.col("event_key").isNull()).alias("exception_rows"),
-        total(F.when(~complete, F.col("delivery_rows"))).alias("lost_rows"),
-        total(F.when(~complete, F.col("impressions"))).alias("lost_impressions"),
+def tallies(weekly: DataFrame, placements: DataFrame) -> DataFrame:
+    """Reconcile each quarter's ``weekly_rows`` with the delivery that its ``placements`` sum up.
+
+    What is published is what was delivered, less what is lost to null keys, plus what the hierarchy doubles.
+    """
+    kept, lost = F.col("complete"), ~F.col("complete")
+    both = stack([weekly, placements.selectExpr(QUARTER, "impressions AS delivered")])
+    return both.groupBy(QUARTER).agg(
+        F.count_if(kept).alias("published_rows"),
+        total(F.when(kept, F.col("impressions"))).alias("published_impressions"),
+        F.count_if(kept & F.col("event_key").isNull()).alias("exception_rows"),
+        total(F.when(lost, F.col("delivery_rows"))).alias("lost_rows"),
+        total(F.when(lost, F.col("impressions"))).alias("lost_impressions"),
+        (total("impressions") - total("delivered")).alias("doubled_impressions"),
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tidemill.functions.numbers import narrowest_type
 from tidemill.functions.text import MISSING_TOKENS, null_if_missing, quote_name, trim
+from tidemill.sources.storage import Storage
 
 # Quoted cells may hold line breaks, so each file is read by one task. Large tables come as many files.
 READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
@@ -56,6 +57,7 @@ def read_written_csv(spark: SparkSession, paths: str | list[str], schema: str |
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of header CSV files in place of an earlier one. A table without rows leaves its header."""
+    Storage(df.sparkSession).require_replaceable(path)
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 

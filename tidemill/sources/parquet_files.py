@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 
 from tidemill.operators.columns import project
 from tidemill.operators.ordering import order_by_keys
+from tidemill.sources.storage import Storage
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, **options: int | str) -> DataFrame:
     """Write a table in place of an earlier one, and return the stored table."""
-    df.write.mode("overwrite").parquet(path)
+    Storage(df.sparkSession).require_replaceable(path)
+    df.write.mode("overwrite").options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

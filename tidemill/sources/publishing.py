@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemill.functions.text import column
 from tidemill.runtime import run_together
 from tidemill.sources.csv_files import WRITE_OPTIONS, write_csv
-from tidemill.sources.storage import Storage
+from tidemill.sources.storage import Storage, plain_name
 
 _PERIOD = "period"
 
 
 def period_folder(root: str, period: str) -> str:
     """Locate the files of one period."""
-    return f"{root}/{_PERIOD}={period}"
+    return f"{root}/{_PERIOD}={plain_name(period)}"
 
 
 def write_periods(

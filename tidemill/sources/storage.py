@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -10,6 +11,13 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def plain_name(name: object) -> str:
+    """Return a name that is safe in a path and needs no escaping there; anything else is a ``ValueError``."""
+    if not isinstance(name, str) or not re.fullmatch(r"[A-Za-z0-9_-]+", name):
+        raise ValueError(f"{name!r} can't name a folder: use letters, digits, '_' and '-'")
+    return name
+
+
 class Storage:
     """The few file operations that publishing and versioning need, through Hadoop's file system layer."""
 
@@ -29,6 +37,16 @@ class Storage:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def require_replaceable(self, folder: str) -> None:
+        """Raise ``FileExistsError`` unless ``folder`` is new or holds only what a Spark write left there.
+
+        Spark's overwrite mode empties a folder whatever is in it, so a mistyped path must not get that far.
+        """
+        if self.exists(f"{folder}/_SUCCESS"):
+            return
+        if foreign := [name for name in self.names(folder) if not name.startswith("part-")]:
+            raise FileExistsError(f"{folder} holds {foreign[0]}, which is no earlier output, and won't be replaced")
+
     def read_text(self, path: str) -> str:
         """Read a small UTF-8 file."""
         system, location = self._resolve(path)

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.numbers import total
 from tidemill.functions.text import normalize_label, trim
-from tidemill.operators.aggregates import count_and_sum, repeated_keys, sum_all_by
+from tidemill.operators.aggregates import repeated_keys, sum_all_by
 from tidemill.operators.joins import anti_join, join_on
 from tidemill.operators.merge import ARRIVAL, FIRST_ARRIVAL
 from tidemill.operators.ordering import top_rows
 from tidemill.plans.media.extract import agency_rows, quarter_rows
 from tidemill.plans.media.quarters import HISTORY, QUARTER, Quarter
-from tidemill.runtime import cached
 from tidemill.sources.versioned import VersionedTable
 from tidemill.streaming.jobs import StreamJob
 
@@ -39,13 +38,12 @@ def weekly_totals(delivery: DataFrame, output: str) -> StreamJob:
         partition_by=F.trunc("bda_start_week", "quarter").cast("string"),
     )
 
-    def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return sum_all_by(stored.unionByName(changes), keys)
+    def add(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return sum_all_by(stored.unionByName(batch.withColumn("row_count", F.lit(1))), keys)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id > table.version().notes.get("batch_id", -1):
-            with cached(count_and_sum(batch, keys, "impressions")) as changes:
-                table.merge(changes, add, notes={"batch_id": batch_id})
+            table.merge(batch, add, notes={"batch_id": batch_id})
 
     return StreamJob(rows.select(*keys, "impressions").writeStream.foreachBatch(add_batch), output, table.read)
 
@@ -61,7 +59,7 @@ def late_delivery(delivery: DataFrame, output: str, grace_days: int = GRACE_DAYS
         F.max(delay).alias("max_delay_days"),
     )
     table = VersionedTable(delivery.sparkSession, f"{output}/late_delivery", days.schema)
-    writer = days.writeStream.outputMode("complete").foreachBatch(lambda batch, _: table.replace(batch.repartition(1)))
+    writer = days.writeStream.outputMode("complete").foreachBatch(lambda batch, _: table.replace(batch))
     return StreamJob(writer, output, table.read)
 
 
@@ -97,12 +95,11 @@ def buy_conflicts(delivery: DataFrame, output: str, quarters: Sequence[Quarter]
     sightings = VersionedTable(spark, f"{output}/buy_sightings", rows.schema, partition_by=QUARTER)
     conflicts = VersionedTable(spark, f"{output}/conflicts", _conflicts(sightings.read()).schema, partition_by=QUARTER)
 
-    def earliest(seen: DataFrame) -> DataFrame:
-        return seen.groupBy(*keys).agg(F.min(ARRIVAL).alias(ARRIVAL))
+    def keep_earliest(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return stored.unionByName(batch).groupBy(*keys).agg(F.min(ARRIVAL).alias(ARRIVAL))
 
     def add_batch(batch: DataFrame, _: int) -> None:
-        with cached(earliest(batch)) as changes:
-            reached = sightings.merge(changes, lambda stored, new: earliest(stored.unionByName(new)))
+        reached = sightings.merge(batch, keep_earliest)
         conflicts.replace(_conflicts(sightings.read(reached)), reached)
 
     return StreamJob(rows.writeStream.foreachBatch(add_batch), output, conflicts.read)

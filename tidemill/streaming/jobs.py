@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tidemill.sources.parquet_files import write_table
 from tidemill.sources.storage import Storage
 
 
@@ -40,14 +41,14 @@ def arriving_files(spark: SparkSession, folder: str, schema: str | StructType, f
 
 
 def replay_table(spark: SparkSession, path: str, schema: str | StructType, inbox: str, batches: int) -> DataFrame:
-    """Read a stored table as a stream of about ``batches`` batches.
+    """Read a stored table as a stream of at least ``batches`` batches, if it has that many files.
 
     A folder of several files is read where it is. A table of a single file can't be batched, so its rows are first
-    copied to ``inbox`` in that many pieces, once.
+    copied to ``inbox`` in pieces, once.
     """
     table = spark.read.schema(schema).parquet(path)
     if len(table.inputFiles()) == 1:
         if not Storage(spark).exists(f"{inbox}/_SUCCESS"):
-            table.write.mode("overwrite").option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(inbox)
+            write_table(table, inbox, maxRecordsPerFile=math.ceil(table.count() / batches))
         path, table = inbox, spark.read.schema(schema).parquet(inbox)
-    return arriving_files(spark, path, schema, max(math.ceil(len(table.inputFiles()) / batches), 1))
+    return arriving_files(spark, path, schema, files_per_batch=max(len(table.inputFiles()) // batches, 1))
