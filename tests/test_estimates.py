@@ -11,6 +11,7 @@ from tidemill.plans.benefits import queries as benefits
 from tidemill.plans.benefits.designs import cluster_designs
 from tidemill.plans.benefits.duckdb_sql import DECODED_MASKS
 from tidemill.plans.benefits.imputation import impute_prevalence
+from tidemill.plans.benefits.mask_reports import dominant_masks
 from tidemill.plans.benefits.programmes import SSBCI, with_padded_masks
 from tidemill.plans.media import queries as media
 from tidemill.plans.media.duckdb_sql import MARKET, QUARTER_TABLES
@@ -64,6 +65,13 @@ def test_dominant_masks_are_found_with_close_counts(spark, any_data):
         assert abs(row.count_estimate - counts[key]) <= 0.005 * row.programme_rows <= counts[key]
 
 
+def test_dominant_masks_stand_out_from_more_masks_than_the_sketch_holds(spark):
+    mask = "bin(CASE WHEN id % 100 = 0 THEN 0 WHEN id % 250 = 1 THEN 1 ELSE id END) AS states_mask"
+    filed = spark.range(400_000, numPartitions=8).selectExpr("'ssbci' AS programme", mask)
+    (found,) = dominant_masks(with_padded_masks(filed)).collect()
+    assert (found.padded_mask, found.count_estimate) == ("0" * 20, pytest.approx(4000, abs=400))
+
+
 def best_of_ten_k_means(points):
     """Return the least squared error of ten plain k-means++ runs, each to convergence."""
     rng, errors = np.random.default_rng(1), []

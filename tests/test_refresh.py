@@ -67,6 +67,25 @@ def test_a_fault_stops_the_refresh_with_evidence(
     assert sorted(path.name for path in Path(output).iterdir()) == ["check_results", "evidence"]
 
 
+def test_reports_do_not_outlive_their_cause(spark, sources, output):
+    reports = [f"{output}/{name}/period=FY22Q1" for name in ("evidence/campaigns_with_many_buys", "exceptions")]
+    MediaRefresh(spark, sources(events=[]), output, dry_run=True).run(**REQUEST)
+    MediaRefresh(spark, sources({"buy": "other"}), output).run(**REQUEST)
+    assert all(map(csv_rows, reports))
+    assert MediaRefresh(spark, sources(), output).run(**REQUEST).status == "success"
+    assert not any(map(csv_rows, reports))
+
+
+def test_null_keys_can_be_kept(spark, sources, output):
+    outcome = MediaRefresh(spark, sources({"dma": None}), output, keep_null_keys=True).run(**REQUEST)
+    assert (outcome.published_impressions, outcome.lost_impressions, outcome.exception_rows) == (20, 0, 0)
+
+
+def test_a_quarter_can_not_be_asked_for_twice(spark, sources, output):
+    with pytest.raises(ValueError, match="twice"):
+        MediaRefresh(spark, sources(), output).backfill([HISTORY[0], HISTORY[0]])
+
+
 def test_a_period_without_rows_fails(spark, sources, output):
     outcome = MediaRefresh(spark, sources(), output).run(**REQUEST | {"end_date": "2021-06-19"})
     assert (outcome.status, outcome.stopped_at) == ("failed", 2)

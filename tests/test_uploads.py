@@ -3,6 +3,7 @@
 import html
 import io
 import math
+import random
 import re
 import zipfile
 
@@ -103,9 +104,10 @@ def test_file_schemas(spark, any_data):
     assert bag(queries.infer_file_schemas(spark, any_data.folder)) == bag(expected)
 
 
-def test_unusable_files_are_reported_once_each(spark, awkward, output):
+def test_faulty_files_are_reported_once_each(spark, awkward, output):
     queries.read_latin1_product_maps(spark, awkward.folder, output)
     assert sorted(tuple(row.values()) for row in csv_rows(f"{output}/problems")) == [
+        ("inbox/product_map/0", "records of another length: 7"),
         ("inbox/product_map/1", "missing columns: new_bda_brand_names"),
         ("inbox/product_map/2", "unreadable: unexpected end of data"),
     ]
@@ -138,7 +140,7 @@ def test_workbooks(spark, any_data):
 
 
 def test_rare_workbook_features_and_damage(frame):
-    strings = "<si><t>Index</t></si><si><r><t> ri</t></r><r><t>ch &amp; </t></r><rPh><t>hint</t></rPh></si>"
+    strings = "<si><t>Index</t></si><si><r><t> ri</t></r><r><t>ch &amp;_x000D_</t></r><rPh><t>hint</t></rPh></si>"
     rare = """
         <row r="1"><c r="B1" t="str"><v>pos_add_ben</v></c><c r="AA1" t="s"><v>0</v></c></row>
         <row r="4"><c r="A4"><v>9</v></c><c t="s"><v>1</v></c><c r="AA4"><f>1+2</f><v>3.0</v></c></row>
@@ -150,13 +152,28 @@ def test_rare_workbook_features_and_damage(frame):
     files = {"good": good, "cut": good[:-40], "bad xml": workbook({"uf": "<row>"}), "no text": workbook({"uf": rare})}
     reading = read_workbooks(frame("file_path string, file_bytes binary", *files.items()))
 
-    rows = [(4, 3, " rich & "), (5, None, "TRUE"), (6, None, "0.1")]
+    rows = [(4, 3, " rich &\r"), (5, None, "TRUE"), (6, None, "0.1")]
     assert bag(reading.rows) == bag(("good", "uf", *row) for row in rows)
     problems = dict(reading.reports["problems"].collect())
     assert problems.pop("good") == "missing sheets: main data, ssbci"
     assert len(problems) == 3 and all(problem.startswith("unreadable") for problem in problems.values())
 
 
+@pytest.mark.parametrize("feed", ["workbook", "hierarchy"])
+def test_no_damage_to_a_file_stops_the_others(typical, frame, feed):
+    # The damage is made up for this test: a few bytes of a sound file are overwritten at random.
+    ((sound,),) = typical.rows(f"SELECT max(file_bytes) FROM uploaded_files WHERE feed = '{feed}'")
+    rng, files = random.Random(6), [("sound", sound)]
+    for number in range(2000):
+        damaged = bytearray(sound)
+        for place in rng.sample(range(len(sound)), 3):
+            damaged[place] = rng.randrange(256)
+        files.append((str(number), bytes(damaged)))
+    reading = READERS[feed](frame("file_path string, file_bytes binary", *files))
+    assert not reading.rows.where("file_path = 'sound'").isEmpty()
+    assert not reading.reports["problems"].isEmpty()
+
+
 @pytest.mark.parametrize("feed", READERS)
 def test_a_folder_reads_like_the_table(spark, typical, tmp_path, feed):
     files = spark.read.parquet(f"{typical.folder}/uploaded_files.parquet").where(f"feed = '{feed}'")

@@ -22,7 +22,7 @@ from tidemill.plans.corpus import queries as corpus_queries
 from tidemill.plans.enrollment import queries as enrollment_queries
 from tidemill.plans.media import queries as media_queries
 from tidemill.plans.media.quarters import fiscal_quarter
-from tidemill.plans.media.refresh import MediaRefresh, MediaSources, Status
+from tidemill.plans.media.refresh import ARGUMENTS, MediaRefresh, MediaSources, Status
 from tidemill.plans.profiling import queries as profiling_queries
 from tidemill.plans.uploads import queries as upload_queries
 from tidemill.plans.uploads.feeds import READERS
@@ -92,6 +92,7 @@ def _parser() -> ArgumentParser:
     score.add_argument("--current-year", type=int, default=CURRENT_YEAR, help="the year of landscape rows without one")
     score.add_argument("--year", type=int, help="the year to score; by default the current one")
     score.add_argument("--trust-width", action="store_true", help="take a mask of full length as it is written")
+    score.add_argument("--list-once", action="store_true", help="count a repeated landscape row once")
 
     refresh = add_command("refresh", _refresh)
     for name, example in (("start-date", "2021-06-14"), ("end-date", "2021-09-12"), ("refresh-qtr", "FY22Q1")):
@@ -100,6 +101,7 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--products", required=True, help=f"a Latin-1 .csv file, {_TABLE}")
     refresh.add_argument("--hierarchy", required=True, help=f"a .csv file, {_TABLE}")
     refresh.add_argument("--dry-run", action="store_true", help="check and report, but publish nothing")
+    refresh.add_argument("--keep-null-keys", action="store_true", help="also publish rows with a null in a key")
 
     read = add_command("read", _read)
     read.add_argument("feed", choices=READERS)
@@ -136,15 +138,16 @@ def _score(spark: SparkSession, arguments: Namespace) -> None:
     """Score one programme's plans in every county, and write the scores as CSV."""
     sources = (arguments.benefits, arguments.landscape, arguments.sheets, arguments.prevalence)
     inputs = ScoringInputs.open(spark, *sources, arguments.current_year, arguments.trust_width)
+    if arguments.list_once:
+        inputs = inputs.listed_once()
     run_scoring(inputs, _PROGRAMMES[arguments.programme], arguments.year or arguments.current_year, arguments.output)
 
 
 def _refresh(spark: SparkSession, arguments: Namespace) -> int:
     """Check and publish one quarter of impressions, and print the outcome as JSON."""
     sources = MediaSources(arguments.delivery, arguments.products, arguments.hierarchy)
-    outcome = MediaRefresh(spark, sources, arguments.output, arguments.dry_run).run(
-        start_date=arguments.start_date, end_date=arguments.end_date, refresh_qtr=arguments.refresh_qtr
-    )
+    refresh = MediaRefresh(spark, sources, arguments.output, arguments.dry_run, arguments.keep_null_keys)
+    outcome = refresh.run(**{name: getattr(arguments, name) for name in ARGUMENTS})
     print(json.dumps({field.name: getattr(outcome, field.name) for field in fields(outcome) if field.repr}))
     return int(outcome.status != Status.SUCCESS)
 

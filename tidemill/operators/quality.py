@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.numbers import total
 from tidemill.functions.text import column
-from tidemill.operators.aggregates import count_by, duplicate_rows, multi_valued_keys, repeated_keys, sum_complete_keys
+from tidemill.operators.aggregates import duplicate_rows, multi_valued_keys, repeated_keys, sum_complete_keys
 from tidemill.operators.columns import project
 from tidemill.operators.filters import rows_missing
 from tidemill.operators.joins import anti_join, join_on
@@ -105,17 +105,22 @@ def check_mapped(df: DataFrame, scope: str, lookup: DataFrame, key: str, by: Seq
     return Findings(_violations(keys, scope), sum_complete_keys(unmapped, [scope, key, *by], measure))
 
 
-def check_row_count(df: DataFrame, scope: str, lookup: DataFrame, on: Sequence[str], weight: str) -> Findings:
-    """Count the rows that a left join to the lookup would add, without making that join.
+def join_growth(df: DataFrame, scope: str, lookup: DataFrame, on: Sequence[str], weight: str) -> DataFrame:
+    """Give each scope its ``rows_before`` and ``rows_after`` a left join to the lookup, without making that join.
 
-    Each row of ``df`` stands for ``weight`` rows. The evidence has each scope's ``rows_before`` and ``rows_after``.
+    Each row of ``df`` stands for ``weight`` rows, and exact repeats in the lookup count once.
     """
-    matched = join_on(df, count_by(lookup.distinct(), on, "_matches").where("_matches > 1"), on, "left")
-    counts = matched.groupBy(column(scope)).agg(
+    matched = join_on(df, repeated_keys(lookup.distinct(), on), on, "left")
+    return matched.groupBy(column(scope)).agg(
         F.sum(column(weight)).alias("rows_before"),
-        F.sum(column(weight) * F.coalesce("_matches", F.lit(1))).alias("rows_after"),
+        F.sum(column(weight) * F.coalesce("occurrences", F.lit(1))).alias("rows_after"),
     )
-    return Findings(_violations(counts, scope, F.expr("rows_after - rows_before")), counts)
+
+
+def check_row_count(df: DataFrame, scope: str, lookup: DataFrame, on: Sequence[str], weight: str) -> Findings:
+    """Count the rows that a left join to the lookup would add. The evidence is the ``join_growth`` where it does."""
+    grown = join_growth(df, scope, lookup, on, weight).where("rows_after > rows_before")
+    return Findings(_violations(grown, scope, F.expr("rows_after - rows_before")), grown)
 
 
 def check_enriched(

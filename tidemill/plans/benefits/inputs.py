@@ -78,6 +78,10 @@ class ScoringInputs:
             listings=filter_equals(self.listings, "plan_year", year),
         )
 
+    def listed_once(self) -> ScoringInputs:
+        """Drop repeated listings, which would otherwise multiply a plan's score."""
+        return replace(self, listings=self.listings.distinct())
+
 
 def condition_names(prevalence: DataFrame) -> list[str]:
     """List the conditions of a wide prevalence table: all its columns but the county's key."""

@@ -39,11 +39,11 @@ def ranked_masks(benefits: DataFrame) -> DataFrame:
 def dominant_masks(benefits: DataFrame, share: float = 0.01) -> DataFrame:
     """Find the masks on at least ``share`` of a programme's rows, with a frequent-items sketch of fixed size.
 
-    A count is off by less than a twentieth of that share. Masks down to three quarters of it are listed too, so
+    A count is off by less than a tenth of that share. Masks down to three quarters of it are listed too, so
     that none above it can be missed.
     """
     cutoff = 0.75 * share
-    sketch = F.expr(f"approx_top_k(padded_mask, {int(2 / share)}, {int(100 / share)})")
+    sketch = F.expr(f"approx_top_k(padded_mask, {int(2 / share)}, {int(20 / share)})")
     return (
         benefits.groupBy("programme")
         .agg(sketch.alias("masks"), F.count("*").alias("programme_rows"))

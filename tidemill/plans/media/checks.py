@@ -114,17 +114,17 @@ def join_row_counts(extracts: DataFrame, products: DataFrame, hierarchy: DataFra
     sizes = materialize(count_by(extracts, [QUARTER, "campaign_id", "product_code"]))
     identified = sizes.where("campaign_id IS NOT NULL")
     lookups = {
-        "product_map": products_keep_row_count(sizes, products).findings,
-        "hierarchy": quality.check_row_count(identified, QUARTER, hierarchy, ["campaign_id"], "row_count"),
+        "product_map": quality.join_growth(_cleaned(sizes), QUARTER, products, [QUARTER, "product_code"], "row_count"),
+        "hierarchy": quality.join_growth(identified, QUARTER, hierarchy, ["campaign_id"], "row_count"),
     }
-    counts = stack(with_constants(findings.evidence, {"lookup_name": name}) for name, findings in lookups.items())
+    counts = stack(with_constants(growth, {"lookup_name": name}) for name, growth in lookups.items())
     every_pair = quarters.withColumn("lookup_name", F.explode(F.lit(list(lookups))))
     return zero_filled(counts, every_pair).withColumn("passed", F.expr("rows_before = rows_after"))
 
 
-def write_evidence(evidence: DataFrame, output: str, check_name: str, failed_quarters: Sequence[str]) -> None:
-    """Write a check's evidence as header CSV to ``<output>/evidence/<check>``, in a folder per failing quarter."""
-    write_periods(evidence, f"{output}/evidence/{check_name}", QUARTER, failed_quarters)
+def evidence_folder(output: str, check: Check) -> str:
+    """Locate a check's evidence, which is header CSV in a folder per failing quarter."""
+    return f"{output}/evidence/{check.name}"
 
 
 def run_check(check: Check, quarters: Sequence[Quarter], output: str, editions: DataFrame | None = None) -> DataFrame:
@@ -138,8 +138,9 @@ def run_check(check: Check, quarters: Sequence[Quarter], output: str, editions:
     results = (check.findings.evidence, summary.drop("gate_open"))
     evidence, report = run_together(spark, [partial(materialize, result) for result in results])
     failures = report.where(~F.col("passed") & F.col(QUARTER).isin([quarter.label for quarter in quarters]))
+    failed_quarters = [row[QUARTER] for row in failures.collect()]
     writes = [
-        partial(write_evidence, evidence, output, check.name, [row[QUARTER] for row in failures.collect()]),
+        partial(write_periods, evidence, evidence_folder(output, check), QUARTER, failed_quarters),
         partial(write_csv, report, f"{output}/reports/{check.name}"),
     ]
     run_together(spark, writes)

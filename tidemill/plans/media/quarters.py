@@ -69,6 +69,8 @@ def in_quarters(delivery: DataFrame, quarters: Sequence[Quarter]) -> DataFrame:
 
     One scan serves all quarters, and the bounds of the whole period reach that scan.
     """
+    if len({quarter.label for quarter in quarters}) < len(quarters):
+        raise ValueError("a quarter is named twice, which would double its rows")
     rows = within_period(delivery, "bda_start_week", "bda_end_week", *whole_period(quarters))
     label_if_inside = "if(bda_start_week >= DATE '{first_day}' AND bda_end_week <= DATE '{last_day}', '{label}', NULL)"
     labels = ", ".join(label_if_inside.format(**asdict(quarter)) for quarter in quarters)

@@ -17,7 +17,7 @@ Under its output folder, each with a folder per quarter:
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from enum import StrEnum
 from functools import partial
@@ -31,8 +31,8 @@ from tidemill.plans.media import checks, weekly
 from tidemill.plans.media.extract import open_delivery, placements, quarter_rows
 from tidemill.plans.media.mappings import open_hierarchy, open_products
 from tidemill.plans.media.quarters import QUARTER, Quarter, parse_period, quarter_labels, whole_period
-from tidemill.runtime import materialize, run_together, small_frame
-from tidemill.sources.publishing import Publisher, write_periods
+from tidemill.runtime import materialize, run_together
+from tidemill.sources.publishing import Publisher, write_periods, written_periods
 from tidemill.sources.tables import Source, table_path
 
 log = logging.getLogger(__name__)
@@ -83,10 +83,21 @@ class MediaSources:
         return cls(*(table_path(data_dir, name) for name in ("ad_delivery", "product_map", "campaign_hierarchy")))
 
 
+@dataclass(frozen=True)
+class _Inputs:
+    """The opened inputs of a run, and the summary of the delivery that its checks share."""
+
+    delivery: DataFrame
+    products: DataFrame
+    hierarchy: DataFrame
+    placements: DataFrame
+
+
 class MediaRefresh:
     """Refreshes quarters into an output folder.
 
     A ``dry_run`` does everything but write the two published copies, and a ``publisher`` puts them elsewhere.
+    ``keep_null_keys`` publishes the rows with a null in a key, which are otherwise left out.
     """
 
     def __init__(
@@ -95,12 +106,14 @@ class MediaRefresh:
         sources: MediaSources,
         output: str,
         dry_run: bool = False,
+        keep_null_keys: bool = False,
         publisher: Publisher | None = None,
     ) -> None:
         self.spark = spark
         self.sources = sources
         self.output = output
         self.dry_run = dry_run
+        self.keep_null_keys = keep_null_keys
         self.publisher = publisher or Publisher(spark, f"{output}/load", f"{output}/review")
 
     def run(self, /, **arguments: Any) -> Outcome:
@@ -115,7 +128,7 @@ class MediaRefresh:
         return self.backfill([quarter])[0]
 
     def backfill(self, quarters: Sequence[Quarter]) -> list[Outcome]:
-        """Refresh several quarters with two scans of the delivery in all, and return their outcomes in order.
+        """Refresh several quarters in shared scans of the delivery, and return their outcomes in order.
 
         One quarter's outcome never affects another's, and those that are published already are left untouched.
         """
@@ -128,23 +141,9 @@ class MediaRefresh:
         return [_logged(outcomes[quarter.label]) for quarter in quarters]
 
     def _refresh(self, quarters: Sequence[Quarter]) -> list[Outcome]:
-        inputs = _Inputs.open(self.spark, self.sources, quarters)
-        labels = quarter_labels(self.spark, quarters)
-        all_checks = [
-            *checks.gate_checks(inputs.placements, inputs.products, labels),
-            checks.products_keep_row_count(inputs.placements, inputs.products),
-            checks.brand_names_present(quarter_rows(inputs.delivery, quarters), inputs.products, inputs.placements),
-        ]
-        summary = gate(all_checks, labels)
-        results = summary.collect()
-        stopped = _stopped_quarters(results)
+        inputs = self._open(quarters)
+        stopped, reports = self._check(inputs, quarters)
         passing = [quarter for quarter in quarters if quarter.label not in stopped]
-
-        report = small_frame(self.spark, results, summary.schema).repartition(QUARTER)
-        reports = [partial(write_periods, report, f"{self.output}/check_results", QUARTER)]
-        for check in all_checks:
-            if failed := [row[QUARTER] for row in results if row.check_no == check.number and not row.passed]:
-                reports.append(partial(checks.write_evidence, check.findings.evidence, self.output, check.name, failed))
         if not passing:
             run_together(self.spark, reports)
             return list(stopped.values())
@@ -155,36 +154,52 @@ class MediaRefresh:
             self.publisher.publish(rows, QUARTER, [quarter.label for quarter in passing])
         return [*outcomes, *stopped.values()]
 
+    def _open(self, quarters: Sequence[Quarter]) -> _Inputs:
+        delivery = open_delivery(self.spark, self.sources.delivery, *whole_period(quarters))
+        products = open_products(self.spark, self.sources.products, quarters)
+        hierarchy = open_hierarchy(self.spark, self.sources.hierarchy)
+        return _Inputs(delivery, products, hierarchy, materialize(placements(quarter_rows(delivery, quarters))))
+
+    def _check(self, inputs: _Inputs, quarters: Sequence[Quarter]) -> tuple[dict[str, Outcome], list[Callable]]:
+        """Run checks 2 to 9 as one query. Return the quarters that they stop, and the writes that report on them."""
+        labels = quarter_labels(self.spark, quarters)
+        all_checks = [
+            *checks.gate_checks(inputs.placements, inputs.products, labels),
+            checks.products_keep_row_count(inputs.placements, inputs.products),
+            checks.brand_names_present(quarter_rows(inputs.delivery, quarters), inputs.products, inputs.placements),
+        ]
+        summary = materialize(gate(all_checks, labels))
+        results = summary.collect()
+
+        reports = [partial(write_periods, summary, f"{self.output}/check_results", QUARTER)]
+        for check in all_checks:
+            folder = checks.evidence_folder(self.output, check)
+            failed = {row[QUARTER] for row in results if row.check_no == check.number and not row.passed}
+            if due := failed | self._reported_before(folder, quarters):
+                reports.append(partial(write_periods, check.findings.evidence, folder, QUARTER, due))
+        return _stopped_quarters(results), reports
+
     def _prepare(self, inputs: _Inputs, quarters: Sequence[Quarter]) -> tuple[DataFrame, list[Outcome]]:
         """Build the rows of quarters that passed, write their exception reports and count what they hold."""
         delivered = quarter_rows(inputs.delivery, quarters)
-        totals = materialize(weekly.weekly_rows(delivered, inputs.products, inputs.hierarchy))
+        totals = materialize(weekly.weekly_rows(delivered, inputs.products, inputs.hierarchy, self.keep_null_keys))
         rows = weekly.publishable(totals)
-        exceptions = weekly.exceptions(rows, QUARTER)
-        write_exceptions = partial(write_periods, exceptions, f"{self.output}/exceptions", QUARTER, keep_period=False)
+
+        def write_exceptions() -> None:
+            folder = f"{self.output}/exceptions"
+            outdated = self._reported_before(folder, quarters)
+            write_periods(weekly.exceptions(rows, QUARTER), folder, QUARTER, outdated, keep_period=False)
+
         tallies, _ = run_together(self.spark, [weekly.tallies(totals, inputs.placements).collect, write_exceptions])
-        labels = {quarter.label for quarter in quarters}
+        counts = {tally[QUARTER]: tally.asDict() for tally in tallies}
         return rows, [
-            Outcome(status=Status.SUCCESS, rows=filter_equals(rows, QUARTER, tally[QUARTER]), **tally.asDict())
-            for tally in tallies
-            if tally[QUARTER] in labels
+            Outcome(status=Status.SUCCESS, rows=filter_equals(rows, QUARTER, quarter.label), **counts[quarter.label])
+            for quarter in quarters
         ]
 
-
-@dataclass(frozen=True)
-class _Inputs:
-    """The opened inputs of a run, and the summary of the delivery that its checks share."""
-
-    delivery: DataFrame
-    products: DataFrame
-    hierarchy: DataFrame
-    placements: DataFrame
-
-    @classmethod
-    def open(cls, spark: SparkSession, sources: MediaSources, quarters: Sequence[Quarter]) -> _Inputs:
-        delivery = open_delivery(spark, sources.delivery, *whole_period(quarters))
-        products, hierarchy = open_products(spark, sources.products, quarters), open_hierarchy(spark, sources.hierarchy)
-        return cls(delivery, products, hierarchy, materialize(placements(quarter_rows(delivery, quarters))))
+    def _reported_before(self, folder: str, quarters: Sequence[Quarter]) -> set[str]:
+        """Find the quarters that have an earlier run's report, which must be emptied if its cause is gone."""
+        return {quarter.label for quarter in quarters}.intersection(written_periods(self.spark, folder))
 
 
 def _requested_quarter(arguments: dict[str, Any]) -> Quarter:

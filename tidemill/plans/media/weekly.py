@@ -25,17 +25,18 @@ _TYPES = {"bda_end_week": DateType, "bda_start_week": DateType, "campaign_id": L
 PUBLISHED_SCHEMA = StructType([StructField(name, _TYPES.get(name, StringType)()) for name in _COLUMNS])
 
 
-def weekly_rows(rows: DataFrame, products: DataFrame, hierarchy: DataFrame) -> DataFrame:
+def weekly_rows(rows: DataFrame, products: DataFrame, hierarchy: DataFrame, keep_null_keys: bool = False) -> DataFrame:
     """Clean ``quarter_rows``, total them by week, and add the brand name and the hierarchy.
 
-    Cleaning comes first, so the wide rows are shuffled once. Totals with a null key stay for now, marked as not
-    ``complete``, so that what they lose can be told. A campaign with several hierarchy rows is multiplied.
+    Cleaning comes first, so the wide rows are shuffled once. Totals with a null key stay for now, so that what they
+    lose can be told, but count as ``complete`` only with ``keep_null_keys``. A campaign with several hierarchy rows
+    is multiplied.
     """
     cleaned = trim_strings(rows.select(QUARTER, *EXTRACT_KEYS, "impressions"), keep=[QUARTER, "dma"]).withColumns(
         {"dma": normalize_label("dma"), "delivery_rows": F.lit(1)}
     )
     totals = regroup_except(cleaned, ["impressions", "delivery_rows"], keep_null_keys=True)
-    marked = totals.withColumn("complete", all_filled(EXTRACT_KEYS))
+    marked = totals.withColumn("complete", all_filled(EXTRACT_KEYS) | F.lit(keep_null_keys))
     branded = enrich_lookup(marked, products, [QUARTER, "product_code"])
     # An incomplete total gives up its id, so that the hierarchy can't multiply the loss.
     matchable = branded.withColumn("campaign_id", F.when(F.col("complete"), F.col("campaign_id")))

@@ -109,11 +109,17 @@ READERS: Mapping[str, Callable[[DataFrame], Reading]] = {
 
 
 def _checked(blocks: DataFrame, needed: Iterable[Column | str]) -> tuple[DataFrame, DataFrame]:
-    """Parse the files, and part the blocks of the usable ones from the list of the others."""
+    """Parse the files, and return the blocks of the usable ones and a list of problems.
+
+    A record with more or fewer cells than the header is still read, but is listed too: its file may be cut off.
+    """
     absent = F.array_except(F.array(*map(F.lit, needed)), "header")
     parsed = materialize(blocks.withColumn("problem", F.coalesce("problem", _listed("missing columns", absent))))
-    problems = parsed.where("problem IS NOT NULL AND block_no = 0").select("file_path", "problem")
-    return parsed.where("problem IS NULL"), problems
+    uneven = F.expr("filter(records, record -> size(record.cells) != size(header)).row_no").cast("array<string>")
+    problems = parsed.where("problem IS NULL OR block_no = 0").select(
+        "file_path", F.coalesce("problem", _listed("records of another length", uneven)).alias("problem")
+    )
+    return parsed.where("problem IS NULL"), problems.where("problem IS NOT NULL")
 
 
 def _listed(title: str, names: Column) -> Column:

@@ -56,7 +56,7 @@ def read_blocks(files: DataFrame, read_sheets: Callable[..., Iterable[Sheet]], *
             for path, *inputs in zip(*batch.to_pydict().values(), strict=True):
                 try:
                     blocks = [block for sheet in read_sheets(*inputs) for block in _sheet_blocks(path, sheet)]
-                except ValueError as error:
+                except (ValueError, OverflowError) as error:
                     blocks = [_block(file_path=path, block_no=0, problem=f"unreadable: {error}")]
                 yield from blocks
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ def period_folder(root: str, period: str) -> str:
 
 
 def write_periods(
-    df: DataFrame, root: str, period_name: str, periods: Sequence[str] = (), keep_period: bool = True
+    df: DataFrame, root: str, period_name: str, periods: Collection[str] = (), keep_period: bool = True
 ) -> None:
     """Write a folder of header CSV files for each value of the column ``period_name``, all in one pass.
 
@@ -39,6 +39,12 @@ def write_periods(
             write_csv(df.limit(0), period_folder(root, period))
 
 
+def written_periods(spark: SparkSession, root: str) -> list[str]:
+    """List the periods that have a folder under ``root``."""
+    prefix = f"{_PERIOD}="
+    return [name.removeprefix(prefix) for name in Storage(spark).names(root) if name.startswith(prefix)]
+
+
 class Publisher:
     """Publishes each period once to a load location, with an equal copy in a review location.
 
@@ -55,8 +61,7 @@ class Publisher:
 
     def published_periods(self) -> list[str]:
         """List the periods that are published."""
-        prefix = f"{_PERIOD}="
-        return [name.removeprefix(prefix) for name in self._storage.names(self.load_root) if name.startswith(prefix)]
+        return written_periods(self.spark, self.load_root)
 
     def edition(self, period: str) -> str:
         """Return a mark that changes whenever the period is published anew."""

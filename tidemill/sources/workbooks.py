@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import io
 import posixpath
+import re
 import zipfile
 import zlib
 from collections.abc import Collection, Iterator
@@ -85,4 +86,6 @@ def _shown_value(cell: Element, strings: list[str]) -> str | None:
 
 def _text(item: Element) -> str:
     """Join the plain text and the formatted runs of a string, leaving out its phonetic hints."""
-    return "".join(piece.text or "" for path in ("{*}t", "{*}r/{*}t") for piece in item.iterfind(path))
+    text = "".join(piece.text or "" for path in ("{*}t", "{*}r/{*}t") for piece in item.iterfind(path))
+    # Characters that XML can't hold are written as _xHHHH_.
+    return re.sub("_x([0-9A-Fa-f]{4})_", lambda escape: chr(int(escape[1], 16)), text)
