@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from datetime import date, datetime
 
 import pytest
@@ -135,7 +136,7 @@ def test_a_warning_leaves_the_gate_open(frame):
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_components_of_a_long_chain_a_hub_and_a_random_graph(frame):
+def test_components_of_a_long_chain_a_hub_and_a_random_graph(frame, capsys):
     rng = random.Random(5)
     chain = rng.sample(range(-(10**12), 10**12), 600)
     edges = [("chain", a, b) for a, b in zip(chain, chain[1:], strict=False)]
@@ -147,7 +148,12 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(frame):
         merged = members.get((graph, a), {a}) | members.get((graph, b), {b})
         members.update({(graph, node): merged for node in merged})
     expected = [(graph, node, min(nodes)) for (graph, node), nodes in members.items() if node != min(nodes)]
-    assert bag(connected_components(frame("g string, a bigint, b bigint", *edges))) == bag(expected)
+    roots = connected_components(frame("g string, a bigint, b bigint", *edges))
+    assert bag(roots) == bag(expected)
+
+    # A size estimate that grew with each pass would make planning hang on a longer chain.
+    roots.explain("cost")
+    assert re.search(r"sizeInBytes=[0-9.]+ KiB", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("size", [8, 35, 20_000])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.operators.joins import join_on
-from tidemill.runtime import materialize
+from tidemill.runtime import materialize_as_table
 
 _EDGES = "graph string, node bigint, root bigint"
 
@@ -59,7 +59,7 @@ def _is_settled(edges: DataFrame) -> bool:
 
 
 def _collapse(edges: DataFrame) -> DataFrame:
-    return materialize(edges.distinct().mapInPandas(_collapse_batches, _EDGES))
+    return materialize_as_table(edges.distinct().mapInPandas(_collapse_batches, _EDGES))
 
 
 def _collapse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

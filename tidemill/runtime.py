@@ -62,6 +62,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_as_table(df: DataFrame) -> DataFrame:
+    """Do as ``materialize``, but through a Parquet table, which also tells the optimizer the real size.
+
+    A loop of joins needs this. A checkpoint keeps the size estimate of the plan behind it, which each join
+    multiplies, until after a dozen passes planning takes longer than the work.
+    """
+    path = work_folder(df.sparkSession, "intermediate")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the length of a block. What a lost executor held is computed again."""

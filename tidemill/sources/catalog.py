@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemill.functions.text import quote_name
 from tidemill.operators.columns import project
 from tidemill.operators.constraints import Field, TableSpec
+from tidemill.sources.storage import Storage
 
 
 class CatalogTable:
@@ -56,7 +57,7 @@ def create_tables(
     spark: SparkSession, namespace: str, location: str, specs: Sequence[TableSpec]
 ) -> dict[TableSpec, CatalogTable]:
     """Create tables in a namespace, which is made at ``location`` if it is new. If one exists, none is created."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(namespace)} LOCATION {location!r}")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(namespace)} LOCATION {Storage(spark).absolute(location)!r}")
     tables = {spec: CatalogTable(spark, namespace, spec) for spec in specs}
     if existing := [spec.name for spec, table in tables.items() if table.exists()]:
         raise FileExistsError(f"{namespace} already has {', '.join(existing)}")

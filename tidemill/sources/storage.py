@@ -30,6 +30,11 @@ class Storage:
         system, location = self._resolve(path)
         return system.exists(location)
 
+    def absolute(self, path: str) -> str:
+        """Spell a path out in full, with its file system."""
+        system, location = self._resolve(path)
+        return system.makeQualified(location).toString()
+
     def names(self, folder: str) -> list[str]:
         """List a folder in name order, without what Spark treats as hidden. A missing folder is empty."""
         system, location = self._resolve(folder)
