@@ -15,6 +15,7 @@ from tidemill.plans.media import duckdb_sql, queries, warehouse
 from tidemill.plans.media.extract import pull_extract
 from tidemill.plans.media.quarters import HISTORY, fiscal_quarter
 from tidemill.plans.media.refresh import MediaRefresh, MediaSources
+from tidemill.sources.csv_files import write_csv
 from tidemill.sources.tables import SCHEMAS, load_table
 
 REQUEST = {"start_date": "2021-06-14", "end_date": "2021-09-12", "refresh_qtr": "FY22Q1"}
@@ -38,7 +39,7 @@ def sources(frame):
         }
         return MediaSources(
             frame(schema, *((sound | change).values() for change in ({}, *changes))),
-            frame("map_code string, new_bda_brand_names string", *products),
+            frame("billing_code string, new_bda_brand_names string", *products),
             frame(SCHEMAS["campaign_hierarchy"], *((1, event, *"abcdefgh") for event in events)),
         )
 
@@ -183,6 +184,12 @@ def test_an_extract_comes_from_a_named_table_and_needs_real_dates(spark, awkward
         pull_extract(spark, "delivery_facts", "2021-06-14' OR '1' = '1", "2021-09-12")
 
 
+def test_an_extract_comes_from_csv_files_with_the_declared_types(spark, typical, tmp_path):
+    write_csv(load_table(spark, typical.folder, "ad_delivery").drop("loaded_at"), f"{tmp_path}/delivery.csv")
+    extract = pull_extract(spark, f"{tmp_path}/delivery.csv", "2021-06-14", "2021-09-12")
+    assert_same_table(extract.toArrow(), typical.sql(duckdb_sql.FIRST_EXTRACT))
+
+
 def test_a_check_on_its_own_reports_every_quarter(spark, awkward, output):
     evidence = queries.check_campaigns_with_many_buys(spark, awkward.folder, output)
     expected = awkward.rows(f"SELECT refresh_qtr, passed FROM ({duckdb_sql.GATE_SUMMARY}) WHERE check_no = 5")

@@ -1,5 +1,6 @@
 """CSV files, versioned tables, published periods and the shared folder."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -86,7 +87,10 @@ def test_a_failed_write_leaves_a_versioned_table_as_it_was(spark, frame, output)
         table.replace(failing(table.read()), notes={"done": True})
     assert (bag(table.read()), table.version().notes) == (bag([(1,)]), {})
     table.replace(table.read().selectExpr("n + 1 AS n"))
-    assert bag(table.read()) == bag([(2,)])
+    unused = table.unused_folders()
+    for folder in unused:
+        shutil.rmtree(folder)
+    assert len(unused) == 2 and bag(table.read()) == bag([(2,)])
 
 
 def test_a_period_without_rows_loses_its_old_rows_but_keeps_a_header(frame, output):

@@ -13,12 +13,12 @@ from tidemill.operators.columns import with_constants
 from tidemill.operators.filters import all_filled
 from tidemill.operators.joins import anti_join, join_on, semi_join
 from tidemill.operators.reshape import stack
-from tidemill.plans.benefits.inputs import ScoringInputs, condition_names
+from tidemill.plans.benefits.inputs import ScoringInputs
 from tidemill.plans.benefits.landscape import COUNTY_KEY, PLAN_KEY
 from tidemill.plans.benefits.mask_reports import shifted_masks
 from tidemill.plans.benefits.programmes import Programme, with_padded_masks
 from tidemill.plans.benefits.scoring import listing_scores, position_hits
-from tidemill.plans.benefits.weights import POSITION_KEY, compose_maps
+from tidemill.plans.benefits.weights import POSITION_KEY, usable_links
 from tidemill.runtime import materialize
 
 
@@ -63,10 +63,9 @@ def county_corrections(inputs: ScoringInputs) -> DataFrame:
 
 def unlinked_positions(inputs: ScoringInputs) -> DataFrame:
     """Count the plans and benefit rows that set a position which the sheets link to no prevalence column."""
-    usable_links = compose_maps(inputs.sheets).where(F.col("cms_data").isin(condition_names(inputs.prevalence)))
     positions = position_hits(inputs.benefits).groupBy(*POSITION_KEY)
     usage = positions.agg(F.count("*").alias("plan_count"), F.sum("hits").alias("benefit_rows"))
-    return anti_join(usage, usable_links, POSITION_KEY)
+    return anti_join(usage, usable_links(inputs.sheets, inputs.prevalence), POSITION_KEY)
 
 
 def widening_impact(inputs: ScoringInputs, programme: Programme) -> DataFrame:

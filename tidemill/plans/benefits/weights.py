@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.masks import position_labels
+from tidemill.functions.numbers import total
 from tidemill.functions.text import quote_name
-from tidemill.operators.aggregates import count_by, zero_filled
+from tidemill.operators.aggregates import count_by
+from tidemill.operators.columns import fill_column
 from tidemill.operators.filters import all_filled, filter_equals
 from tidemill.operators.joins import join_on
 from tidemill.operators.reshape import pivot_sum, stack, unpivot_rest
 from tidemill.plans.benefits.inputs import condition_names
 from tidemill.plans.benefits.landscape import COUNTY_KEY
 from tidemill.plans.benefits.programmes import CONDITION_SHEET, MAX_WIDTH, PROGRAMMES, Programme, of_programmes
-from tidemill.runtime import small_frame
 
 POSITION_KEY = ["programme", "position_no"]
 
@@ -36,6 +37,11 @@ def compose_maps(sheets: DataFrame, programmes: Sequence[Programme] = PROGRAMMES
     return join_on(positions, conditions, ["idx"], "left")
 
 
+def usable_links(sheets: DataFrame, prevalence: DataFrame) -> DataFrame:
+    """Keep the links of ``compose_maps`` whose condition is a column of the prevalence table."""
+    return compose_maps(sheets).where(F.col("cms_data").isin(condition_names(prevalence)))
+
+
 def long_prevalence(prevalence: DataFrame) -> DataFrame:
     """Give one row per prevalence row and condition, with NaN as null. Rows without a county match nothing."""
     return unpivot_rest(prevalence.where(all_filled(COUNTY_KEY)), COUNTY_KEY, "cms_data", "prevalence")
@@ -59,23 +65,15 @@ def county_weights(sheets: DataFrame, prevalence: DataFrame, programmes: Sequenc
     return wide.select(*COUNTY_KEY, "programme", F.array(*labels).alias("weights"))
 
 
-def all_positions(sheets: DataFrame) -> DataFrame:
-    """List every ``programme`` and ``position_no``, whether or not the sheets have it."""
-    positions = [(each.name, place) for each in PROGRAMMES for place in range(1, each.width + 1)]
-    return small_frame(sheets.sparkSession, positions, "programme string, position_no int")
-
-
 def position_weights(sheets: DataFrame, prevalence: DataFrame) -> DataFrame:
     """List the weight of every position in every county, with the number of links that it adds up."""
+    links = usable_links(sheets, prevalence)
+    linked = join_on(long_prevalence(prevalence), links, ["cms_data"])
+    # These rows add nothing to a weight, but keep the positions that have no link in the result.
     programme = F.explode(F.lit([each.name for each in PROGRAMMES])).alias("programme")
-    unweighted = prevalence.where(all_filled(COUNTY_KEY)).select(*COUNTY_KEY, programme)
-    places = of_programmes(unweighted).withColumn("position_no", F.explode(F.sequence(F.lit(1), "width")))
-
-    links = compose_maps(sheets).where(F.col("cms_data").isin(condition_names(prevalence)))
-    weights = (
-        stack([join_on(long_prevalence(prevalence), links, ["cms_data"]), places])
-        .groupBy(*COUNTY_KEY, *POSITION_KEY)
-        .agg(F.coalesce(F.sum("prevalence"), F.lit(0.0)).alias("weight"))
-    )
-    link_counts = zero_filled(count_by(links, POSITION_KEY, "link_count"), all_positions(sheets))
-    return join_on(weights, link_counts, POSITION_KEY).select(*COUNTY_KEY, *POSITION_KEY, "link_count", "weight")
+    programmes = of_programmes(prevalence.where(all_filled(COUNTY_KEY)).select(*COUNTY_KEY, programme))
+    positions = programmes.withColumn("position_no", F.explode(F.sequence(F.lit(1), "width")))
+
+    weights = stack([linked, positions]).groupBy(*COUNTY_KEY, *POSITION_KEY).agg(total("prevalence").alias("weight"))
+    counted = join_on(weights, count_by(links, POSITION_KEY, "link_count"), POSITION_KEY, "left")
+    return fill_column(counted, "link_count", 0).select(*COUNTY_KEY, *POSITION_KEY, "link_count", "weight")

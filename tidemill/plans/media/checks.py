@@ -1,7 +1,7 @@
 """The numbered checks of the refresh. All run for any number of quarters at once.
 
 Checks 1 (the arguments) and 10 (not published yet) look at no data and belong to the refresh itself.
-Each function here takes ``placements`` from ``extract`` and the cleaned tables from ``mappings``.
+The checks take ``placements`` from ``extract`` and the cleaned tables from ``mappings``.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.text import trim
 from tidemill.operators import quality
-from tidemill.operators.aggregates import count_by, zero_filled
+from tidemill.operators.aggregates import count_by, group_sum, zero_filled
 from tidemill.operators.columns import rename, trim_strings, with_constants
 from tidemill.operators.quality import Check, Findings, Severity
 from tidemill.operators.reshape import stack
@@ -76,25 +76,19 @@ def products_keep_row_count(placements: DataFrame, products: DataFrame) -> Check
     return Check(ROW_COUNT_CHECK, "product_map_row_count", Severity.STOP, findings)
 
 
-def brand_names_present(rows: DataFrame, products: DataFrame, placements: DataFrame | None = None) -> Check:
-    """Check 9: every one of the ``quarter_rows`` gets a brand name. The evidence is whole extract rows.
+def brand_names_present(placements: DataFrame, products: DataFrame, evidence: DataFrame) -> Check:
+    """Check 9: every delivery row gets a brand name. Its ``evidence`` is wider than placements: ``unbranded_rows``."""
+    findings = quality.check_enriched(_cleaned(placements), QUARTER, products, "product_code", BRAND_NAME, "row_count")
+    return Check(9, "missing_brand_names", Severity.STOP, Findings(findings.violations, evidence))
 
-    Given ``placements``, the check is decided on those, and the wide rows are read only if evidence is asked for.
-    Otherwise they are read now, once for both.
-    """
-    entries = rename(products, {"product_code": "map_code"})
 
-    def unbranded(df: DataFrame) -> Findings:
-        coded = df.withColumn("map_code", trim("product_code"))
-        return quality.check_enriched(coded, QUARTER, entries, "map_code", BRAND_NAME, "row_count")
-
-    offending = unbranded(with_constants(rows, {"row_count": 1})).evidence.groupBy(QUARTER, *EXTRACT_KEYS, "reason")
-    extract = offending.agg(F.sum("impressions").alias("impressions"), F.count("*").alias("violations"))
-    if placements is None:
-        extract = materialize(extract)
-    violations = extract.select(QUARTER, "violations") if placements is None else unbranded(placements).violations
-    evidence = _cleaned(extract.select(QUARTER, *EXTRACT_KEYS, "impressions", "reason"))
-    return Check(9, "missing_brand_names", Severity.STOP, Findings(violations, evidence))
+def unbranded_rows(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """List the whole extract rows that get no brand name. Only the offending ``quarter_rows`` are summed up."""
+    coded = rows.withColumn("map_code", trim("product_code"))
+    entries = rename(products, {"product_code": "map_code"})
+    offending = quality.check_enriched(coded, QUARTER, entries, "map_code", BRAND_NAME).evidence
+    extract = group_sum(offending, [QUARTER, *EXTRACT_KEYS, "reason"], "impressions")
+    return _cleaned(extract.select(QUARTER, *EXTRACT_KEYS, "impressions", "reason"))
 
 
 def gate_checks(placements: DataFrame, products: DataFrame, quarters: DataFrame) -> list[Check]:

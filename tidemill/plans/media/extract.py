@@ -7,11 +7,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemill.operators.aggregates import group_sum
 from tidemill.operators.filters import filter_patterns, within_period
 from tidemill.plans.media.quarters import HISTORY, QUARTER, Quarter, in_quarters, parse_period
-from tidemill.sources.tables import Source, open_source
+from tidemill.sources.csv_files import read_csv
+from tidemill.sources.tables import SCHEMAS, Source, is_csv, open_source
 
 # The agency's brands end in its suffix. Buys made through these two platforms are reported elsewhere.
 AGENCY_BRANDS = {"brand": ["%OMD"]}
@@ -40,6 +42,9 @@ EXTRACT_KEYS = [
 
 def open_delivery(spark: SparkSession, source: Source, first_day: date, last_day: date) -> DataFrame:
     """Open the delivery facts. A SQL source may refer to the period as ``:start_date`` and ``:end_date``."""
+    if is_csv(source):
+        declared = StructType.fromDDL(SCHEMAS["ad_delivery"])
+        return read_csv(spark, source, {field.name: field.dataType.simpleString() for field in declared})
     return open_source(spark, source, "ad_delivery", parameters={"start_date": first_day, "end_date": last_day})
 
 

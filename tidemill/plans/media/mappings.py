@@ -38,9 +38,12 @@ STALE_HIERARCHY_COLUMNS = ["buy", "product_code_brand_name"]
 def open_products(spark: SparkSession, source: Source, quarters: Sequence[Quarter] | None = None) -> DataFrame:
     """Open and clean the product map: ``refresh_qtr``, ``product_code`` and the brand name, with repeats kept.
 
-    With ``quarters``, only their editions are read, and a map without editions serves them all.
+    With ``quarters``, only their editions are read, and a map without editions serves them all. A file may head its
+    codes with the name of the system that they come from, as long as that heading alone ends in ``_code``.
     """
     products = drop_blank_rows(trim_headers(open_source(spark, source, "product_map", PRODUCT_ENCODING)), [QUARTER])
+    if len(code_headings := [name for name in products.columns if name.endswith("_code")]) == 1:
+        products = rename(products, {code_headings[0]: "map_code"})
     if quarters is not None:
         labels = [quarter.label for quarter in quarters]
         if QUARTER not in products.columns:

@@ -155,8 +155,9 @@ def check_missing_brand_names(
     spark: SparkSession, data_dir: str, output: str | None = None, quarters: Quarters = HISTORY
 ) -> DataFrame:
     """Check 9: list the whole extract rows that get no brand name from the product map."""
-    check = checks.brand_names_present(_rows(spark, data_dir, quarters), _products(spark, data_dir, quarters))
-    return _run_check(spark, check, quarters, output)
+    products = _products(spark, data_dir, quarters)
+    unbranded = materialize(checks.unbranded_rows(_rows(spark, data_dir, quarters), products))
+    return _run_check(spark, checks.brand_names_present(placements(unbranded), products, unbranded), quarters, output)
 
 
 def quality_gate_summary(spark: SparkSession, data_dir: str, quarters: Quarters = HISTORY) -> DataFrame:

@@ -163,10 +163,11 @@ class MediaRefresh:
     def _check(self, inputs: _Inputs, quarters: Sequence[Quarter]) -> tuple[dict[str, Outcome], list[Callable]]:
         """Run checks 2 to 9 as one query. Return the quarters that they stop, and the writes that report on them."""
         labels = quarter_labels(self.spark, quarters)
+        unbranded = checks.unbranded_rows(quarter_rows(inputs.delivery, quarters), inputs.products)
         all_checks = [
             *checks.gate_checks(inputs.placements, inputs.products, labels),
             checks.products_keep_row_count(inputs.placements, inputs.products),
-            checks.brand_names_present(quarter_rows(inputs.delivery, quarters), inputs.products, inputs.placements),
+            checks.brand_names_present(inputs.placements, inputs.products, unbranded),
         ]
         summary = materialize(gate(all_checks, labels))
         results = summary.collect()

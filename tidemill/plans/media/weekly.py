@@ -28,7 +28,7 @@ PUBLISHED_SCHEMA = StructType([StructField(name, _TYPES.get(name, StringType)())
 def weekly_rows(rows: DataFrame, products: DataFrame, hierarchy: DataFrame, keep_null_keys: bool = False) -> DataFrame:
     """Clean ``quarter_rows``, total them by week, and add the brand name and the hierarchy.
 
-    Cleaning comes first, so the wide rows are shuffled once. Totals with a null key stay for now, so that what they
+    Cleaning comes first, so the wide rows are grouped once. Totals with a null key stay for now, so that what they
     lose can be told, but count as ``complete`` only with ``keep_null_keys``. A campaign with several hierarchy rows
     is multiplied.
     """

@@ -66,7 +66,7 @@ def retype(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
     if open_columns := [name for name in text.columns if name not in types]:
         inferred = text.agg(*(narrowest_type(trim(name)) for name in open_columns)).first()
         types = {**types, **dict(zip(open_columns, inferred, strict=True))}
-    return text.withColumns({name: trim(name).cast(kind) for name, kind in types.items() if kind != "string"})
+    return text.withColumns({name: trim(name).cast(types[name]) for name in text.columns if types[name] != "string"})
 
 
 def stage_and_retype(df: DataFrame, path: str, infer: Collection[str] = ()) -> DataFrame:

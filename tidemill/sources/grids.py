@@ -60,7 +60,9 @@ def read_blocks(files: DataFrame, read_sheets: Callable[..., Iterable[Sheet]], *
                     blocks = [_block(file_path=path, block_no=0, problem=f"unreadable: {error}")]
                 yield from blocks
 
-    return files.select("file_path", "file_bytes", *arguments).mapInArrow(split, from_arrow_schema(_BLOCK))
+    blocks = files.select("file_path", "file_bytes", *arguments).mapInArrow(split, from_arrow_schema(_BLOCK))
+    # One task has to split a file, but the blocks of a large one then go to many.
+    return blocks.repartition("file_path", "block_no")
 
 
 def _sheet_blocks(path: str, sheet: Sheet) -> Iterator[pa.RecordBatch]:

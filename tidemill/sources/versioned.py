@@ -104,6 +104,11 @@ class VersionedTable:
         self.replace(combine(self.read(reached), changes), reached, notes)
         return reached
 
+    def unused_folders(self) -> list[str]:
+        """List the folders of replaced and stopped writes, which may be deleted while nobody reads or writes."""
+        used = {folder.split("/")[1] for folders in self.version().folders.values() for folder in folders}
+        return [f"{self.path}/data/{name}" for name in self._storage.names(f"{self.path}/data") if name not in used]
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows where no reader looks yet, and return the new folder of each partition."""
         folder = f"data/{uuid.uuid4().hex}"
