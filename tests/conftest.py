@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Far from UTC, so that a job which lets the zone touch an arrival time fails.
             "spark.sql.session.timeZone": "Pacific/Auckland",
+            # A join that the optimizer turns into a Cartesian product fails its test.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

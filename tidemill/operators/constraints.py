@@ -190,6 +190,7 @@ def assign_ids(
     """
     key = [table_name, *natural_key]
     unseen = anti_join(project(members, key).distinct(), existing, key)
-    highest = existing.groupBy(column(table_name)).agg(F.max(column(id_name)).alias("_highest"))
-    numbered = join_on(number_rows(unseen, natural_key, id_name, within=[table_name]), highest, [table_name], "left")
-    return numbered.withColumn(id_name, column(id_name) + F.coalesce("_highest", F.lit(0))).drop("_highest")
+    highest = F.lit(0)
+    for table, last_id in existing.groupBy(column(table_name)).agg(F.max(column(id_name))).collect():
+        highest = F.when(column(table_name) == table, last_id).otherwise(highest)
+    return number_rows(unseen, natural_key, id_name, within=[table_name]).withColumn(id_name, column(id_name) + highest)
