@@ -123,6 +123,14 @@ def test_a_quarter_that_loses_all_its_rows_is_still_published(spark, sources, ou
     assert csv_rows(f"{output}/load/period=FY22Q1") == []
 
 
+def test_what_a_killed_run_left_behind_is_neither_published_nor_in_the_way(spark, sources, output):
+    for folder in ("load/_scratch-killed", "review"):
+        Path(output, folder, "period=FY22Q1").mkdir(parents=True)
+        Path(output, folder, "period=FY22Q1/part-0.csv").write_text("half,a\nfile")
+    assert MediaRefresh(spark, sources(), output).run(**REQUEST).status == "success"
+    assert [spark.read.csv(f"{output}/{copy}", header=True).count() for copy in ("load", "review")] == [1, 1]
+
+
 def test_a_restarted_backfill_leaves_published_quarters_untouched(spark, typical, output):
     refresh = MediaRefresh(spark, MediaSources.from_folder(typical.folder), output)
     refresh.run(**REQUEST)

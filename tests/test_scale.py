@@ -57,7 +57,7 @@ def largest_partition(df):
     return max(size for _, size, _ in tasks.agg(F.count("*"), F.max("cells")).collect())
 
 
-def judged_clients(rows):
+def client_outcomes(rows):
     clients = rows.selectExpr("key AS client_id", "text AS client_name", "true AS is_predicted")
     return load_outcomes(clients, CLIENTS, clients.limit(0))
 
@@ -66,7 +66,7 @@ HOT_KEY_OPERATORS = {
     "duplicate_rows": lambda rows: duplicate_rows(rows, ["key"]),
     "enrich_lookup": lambda rows: enrich_lookup(rows, rows.selectExpr("key", "-key AS value"), ["key"]),
     "foreign_key_violations": lambda rows: foreign_key_violations(rows, rows.where("key % 2 = 1"), ["key"]),
-    "load_outcomes": judged_clients,
+    "load_outcomes": client_outcomes,
     "number_rows": lambda rows: number_rows(rows, ["text"], "n", within=["key"]),
 }
 

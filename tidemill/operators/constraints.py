@@ -150,8 +150,8 @@ def primary_key_violations(new: DataFrame, keys: Sequence[str], existing: DataFr
         .when(F.col("existing_rows") > 0, "already_stored")
         .when(F.col("new_rows") > 1, "repeated_in_load")
     )
-    judged = counted.select(*map(quote_name, keys), reason.alias("reason"), "new_rows", "existing_rows")
-    return judged.where("new_rows > 0 AND reason IS NOT NULL")
+    marked = counted.select(*map(quote_name, keys), reason.alias("reason"), "new_rows", "existing_rows")
+    return marked.where("new_rows > 0 AND reason IS NOT NULL")
 
 
 def foreign_key_violations(child: DataFrame, parent: DataFrame, on: Sequence[str]) -> DataFrame:

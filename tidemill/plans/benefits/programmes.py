@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.masks import canonical_digits, position_bits, widen_mask, written_digits
 from tidemill.functions.text import replace_values
 
+# A benefit file heads its masks with this, followed by the programme's suffix.
 MASK_HEADING_PREFIX = "pbp_b19b_states_ehc_"
 
 

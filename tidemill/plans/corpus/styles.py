@@ -29,6 +29,7 @@ class CommentStyle:
         return f"{self.opener} {notice} {self.closer}".rstrip() + "\n"
 
 
+# The kinds of source file that take a notice, by their comment syntax.
 COMMENT_STYLES = (
     CommentStyle("#", ".py .yaml .yml .sh .env .ps1 .rb Dockerfile"),
     CommentStyle("//", ".js .jsx .ts .tsx .cs .php .go .java .kt .c .cpp .h .swift"),

@@ -52,11 +52,11 @@ def merge_users(feed: DataFrame, clients: DataFrame, table: VersionedTable, reje
         .when(exceeds_lengths(USERS), "too_long")
         .when(F.expr("client_id IS NOT NULL AND client_known IS NULL"), "unknown_client")
     )
-    judged = join_on(feed, known, ["client_id"], "left").select(*USERS.columns, ARRIVAL, reason.alias("reason"))
+    marked = join_on(feed, known, ["client_id"], "left").select(*USERS.columns, ARRIVAL, reason.alias("reason"))
     combine = partial(merge_latest, keys=["user_id"], precedence=[ARRIVAL])
     writes = [
-        partial(table.merge, judged.where("reason IS NULL").drop("reason"), combine),
-        partial(write_table, judged.where("reason IS NOT NULL"), rejects_path),
+        partial(table.merge, marked.where("reason IS NULL").drop("reason"), combine),
+        partial(write_table, marked.where("reason IS NOT NULL"), rejects_path),
     ]
     run_together(table.spark, writes)
 

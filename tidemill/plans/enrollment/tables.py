@@ -1,4 +1,4 @@
-"""The twelve declared tables."""
+"""The twelve declared tables, with the names, types and lengths that the warehouse's readers rely on."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from tidemill.operators.constraints import Field, TableSpec
 
+# Monthly enrollment per plan and county. It has no key.
 FACT = TableSpec(
     "TrendsCwWithPredictions",
     (
@@ -85,36 +86,63 @@ class Dimension:
     code_source: str | None = None
 
 
-def _dimension_table(
-    subject: str, name: tuple[str, int], code: tuple[str, int] | None = None, *, required: bool = False
-) -> TableSpec:
-    """Declare a table of an identity key, a name and perhaps a code, each given by its declared name and length."""
-    fields = [
-        Field("member_id", f"{subject}ID", "bigint", required=True),
-        Field("member_name", name[0], length=name[1], required=required),
-    ]
-    if code:
-        fields.append(Field("member_code", code[0], length=code[1]))
-    return TableSpec(f"EnrollmentTrends{subject}", tuple(fields), primary_key="member_id", identity=True)
+def _dimension_table(table: str, key: str, *member_fields: Field) -> TableSpec:
+    """Declare a table of members under an identity key."""
+    fields = (Field("member_id", key, "bigint", required=True), *member_fields)
+    return TableSpec(table, fields, primary_key="member_id", identity=True)
 
 
-COUNTY = Dimension(
-    "county", _dimension_table("County", ("County", 50), ("CountyCode", 10)), "county", "fips_state_county_code"
-)
+def _name(declared_name: str, length: int, required: bool = False) -> Field:
+    return Field("member_name", declared_name, length=length, required=required)
 
-# The dimensions that the enrollment feed fills.
-FEED_DIMENSIONS = (
-    Dimension("state", _dimension_table("State", ("StateName", 50), ("StateCode", 20)), "state_name"),
-    COUNTY,
-    Dimension("ind_group_plans", _dimension_table("IndGroupPlans", ("IndGroupPlans", 50)), "eghp"),
-    Dimension("mapdp", _dimension_table("MAPDP", ("MAPDP", 50)), "offers_part_d"),
-    Dimension("organization", _dimension_table("Organization", ("OrganizationName", 100)), "parent_organization"),
-    Dimension("plan_type", _dimension_table("PlanType", ("PlanType", 50)), "plan_type"),
-    Dimension("snp", _dimension_table("SNP", ("SNP", 50)), "special_needs_plan_type"),
-)
 
+def _code(declared_name: str, length: int) -> Field:
+    return Field("member_code", declared_name, length=length)
+
+
+STATE = Dimension(
+    "state",
+    _dimension_table("EnrollmentTrendsState", "StateID", _name("StateName", 50), _code("StateCode", 20)),
+    name_source="state_name",
+)
 SALES_REGION = Dimension(
-    "sales_region", _dimension_table("SalesRegion", ("SalesRegionName", 50), required=True), "r_name"
+    "sales_region",
+    _dimension_table("EnrollmentTrendsSalesRegion", "SalesRegionID", _name("SalesRegionName", 50, required=True)),
+    name_source="r_name",
+)
+COUNTY = Dimension(
+    "county",
+    _dimension_table("EnrollmentTrendsCounty", "CountyID", _name("County", 50), _code("CountyCode", 10)),
+    name_source="county",
+    code_source="fips_state_county_code",
+)
+IND_GROUP_PLANS = Dimension(
+    "ind_group_plans",
+    _dimension_table("EnrollmentTrendsIndGroupPlans", "IndGroupPlansID", _name("IndGroupPlans", 50)),
+    name_source="eghp",
+)
+MAPDP = Dimension(
+    "mapdp",
+    _dimension_table("EnrollmentTrendsMAPDP", "MAPDPID", _name("MAPDP", 50)),
+    name_source="offers_part_d",
+)
+ORGANIZATION = Dimension(
+    "organization",
+    _dimension_table("EnrollmentTrendsOrganization", "OrganizationID", _name("OrganizationName", 100)),
+    name_source="parent_organization",
 )
+PLAN_TYPE = Dimension(
+    "plan_type",
+    _dimension_table("EnrollmentTrendsPlanType", "PlanTypeID", _name("PlanType", 50)),
+    name_source="plan_type",
+)
+SNP = Dimension(
+    "snp",
+    _dimension_table("EnrollmentTrendsSNP", "SNPID", _name("SNP", 50)),
+    name_source="special_needs_plan_type",
+)
+
+# The dimensions that the enrollment feed fills. Sales regions come from a feed of their own.
+FEED_DIMENSIONS = (STATE, COUNTY, IND_GROUP_PLANS, MAPDP, ORGANIZATION, PLAN_TYPE, SNP)
 
 ALL_TABLES = (FACT, CLIENTS, USERS, *(each.spec for each in (SALES_REGION, *FEED_DIMENSIONS)), TERMINATED_PLANS)

@@ -19,6 +19,7 @@ from tidemill.sources.tables import SCHEMAS, Source, is_csv, open_source
 AGENCY_BRANDS = {"brand": ["%OMD"]}
 EXCLUDED_BUYS = {"buy": ["%BidManager%", "%DART%"]}
 
+# The delivery columns that an extract sums its impressions by.
 EXTRACT_KEYS = [
     "dma",
     "campaign_id",

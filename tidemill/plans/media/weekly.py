@@ -18,6 +18,7 @@ from tidemill.plans.media.extract import EXTRACT_KEYS
 from tidemill.plans.media.mappings import BRAND_NAME, HIERARCHY_ATTRIBUTES
 from tidemill.plans.media.quarters import QUARTER
 
+# The label that tells these impressions from those of other media in the warehouse.
 TACTIC = "DCM"
 
 _COLUMNS = [*sorted([*EXTRACT_KEYS, BRAND_NAME]), "impressions", *HIERARCHY_ATTRIBUTES, "tactic", QUARTER]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import codecs
+import logging
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from tidemill.functions.numbers import narrowest_type
 from tidemill.functions.text import MISSING_TOKENS, null_if_missing, quote_name, trim
 from tidemill.sources.storage import Storage
 
+log = logging.getLogger(__name__)
+
 # Quoted cells may hold line breaks, so each file is read by one task. Large tables come as many files.
 READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
 WRITE_OPTIONS = {
@@ -59,6 +62,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of header CSV files in place of an earlier one. A table without rows leaves its header."""
     Storage(df.sparkSession).require_replaceable(path)
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    log.info("wrote %s", path)
 
 
 def retype(text: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,11 +11,14 @@ from tidemill.operators.columns import project
 from tidemill.operators.ordering import order_by_keys
 from tidemill.sources.storage import Storage
 
+log = logging.getLogger(__name__)
+
 
 def write_table(df: DataFrame, path: str, **options: int | str) -> DataFrame:
     """Write a table in place of an earlier one, and return the stored table."""
     Storage(df.sparkSession).require_replaceable(path)
     df.write.mode("overwrite").options(**options).parquet(path)
+    log.info("wrote %s", path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -26,4 +30,5 @@ def write_clustered(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
 def replace_partitions(df: DataFrame, path: str, partition: str) -> DataFrame:
     """Replace the partitions that ``df`` has rows for, leave the others untouched, and return the stored table."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+    log.info("wrote partitions of %s", path)
     return project(df.sparkSession.read.schema(df.schema).parquet(path), df.columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Sequence
 from functools import partial
 
@@ -12,6 +13,8 @@ from tidemill.runtime import run_together
 from tidemill.sources.csv_files import WRITE_OPTIONS, write_csv
 from tidemill.sources.storage import Storage, plain_name
 
+log = logging.getLogger(__name__)
+
 _PERIOD = "period"
 
 
@@ -33,6 +36,7 @@ def write_periods(
     labelled = df.withColumn(_PERIOD, column(period_name))
     writer = (labelled if keep_period else labelled.drop(period_name)).write.partitionBy(_PERIOD).mode("overwrite")
     writer.options(**WRITE_OPTIONS, partitionOverwriteMode="dynamic").csv(root)
+    log.info("wrote periods under %s", root)
     for period, files in earlier_files.items():
         # Spark names the files of each write afresh, so an unchanged folder got no rows.
         if storage.names(period_folder(root, period)) == files:
@@ -50,7 +54,7 @@ class Publisher:
 
     A period counts as published when its folder is in the load location. It gets there by a single rename, after
     both copies are complete, so a run that stops leaves nothing published and the next one needs no clean-up.
-    The load location must be on a file system that renames a folder in one step.
+    The load location must be on a file system that renames a folder in one step, and take one run at a time.
     """
 
     def __init__(self, spark: SparkSession, load_root: str, review_root: str) -> None:
@@ -83,3 +87,4 @@ class Publisher:
     def commit(self, staging: str, period: str) -> None:
         """Make a staged period visible in the load location."""
         self._storage.rename(period_folder(staging, period), period_folder(self.load_root, period))
+        log.info("published %s", period_folder(self.load_root, period))

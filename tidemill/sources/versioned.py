@@ -8,6 +8,7 @@ read the very table that it replaces. A table takes one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
@@ -22,6 +23,8 @@ from tidemill.operators.columns import project
 from tidemill.runtime import small_frame
 from tidemill.sources.storage import Storage
 
+log = logging.getLogger(__name__)
+
 _PARTITION = "partition"
 _WHOLE_TABLE = ""
 
@@ -89,6 +92,7 @@ class VersionedTable:
             folders[label] = [*folders.get(label, []), folder]
         version = Version(base.number + 1, folders, {**base.notes, **(notes or {})})
         self._storage.create_text(f"{self.path}/versions/{version.number:010}.json", json.dumps(asdict(version)))
+        log.info("wrote version %d of %s", version.number, self.path)
 
     def merge(
         self,
