@@ -6,7 +6,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,11 +80,9 @@ def conform(feed: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     for field in spec.fields:
         if field.data_type != "string" or field.length:
             alike[field.data_type, field.length].append(field)
-    tests, listings = zip(*map(_misfit_cells, alike.values()), strict=True)
-    has_misfit = reduce(or_, tests)
-
+    misfits = F.concat(*map(_misfits, alike.values()))
+    has_misfit = ~reduce(and_, map(_plainly_fits, alike.values())) & (F.size(misfits) > 0)
     numbers = {field.name: _as_number(field) for field in spec.fields if field.data_type != "string"}
-    misfits = F.concat(*listings)
     return feed.where(~has_misfit).withColumns(numbers), feed.where(has_misfit).withColumn("misfits", misfits)
 
 
@@ -94,29 +92,33 @@ def _as_number(field: Field) -> Column:
     return F.when(cell != "", F.coalesce(cell.try_cast(field.data_type), trim(cell).try_cast(field.data_type)))
 
 
-def _misfit_cells(fields: Sequence[Field]) -> tuple[Column, Column]:
-    """For columns of one type and length, tell whether any cell misfits, and list those that do.
+def _plainly_fits(fields: Sequence[Field]) -> Column:
+    """Clear nearly all rows at little cost: text that is short even in bytes, or numbers of a few bare digits."""
+    cells = [quote_name(field.name) for field in fields]
+    if fields[0].data_type == "string":
+        return F.expr(f"greatest(0, {', '.join(f'octet_length({cell})' for cell in cells)})") <= fields[0].length
+    number = r"[0-9]{0,15}+(?:\.[0-9]++)?+" if fields[0].data_type == "double" else r"[0-9]{0,9}+"
+    return matches(F.array_join(F.array(*cells), ",", ""), ",".join([number] * len(cells)))
+
+
+def _misfits(fields: Sequence[Field]) -> Column:
+    """List the cells that don't fit, among columns of one type and length.
 
     One test looping over the cells stays small; a copy of it per column outgrows what the JVM will compile.
     """
     data_type, length = fields[0].data_type, fields[0].length
 
-    def misfits(cell: Column) -> Column:
+    def misfit(name: Column, cell: Column) -> Column:
         if data_type == "string":
-            return _is_longer(cell, length)
-        if data_type == "double":
-            surely_fits, number = r"[0-9]{0,15}+(?:\.[0-9]++)?+", parse_decimal(trim(cell))
+            reason, is_misfit = "too_long", _is_longer(cell, length)
         else:
-            surely_fits, number = r"[0-9]{0,9}+", parse_integer(trim(cell), data_type)
-        return cell.isNotNull() & ~matches(cell, surely_fits) & number.isNull() & (trim(cell) != "")
-
-    def describe(name: Column, cell: Column) -> Column:
-        reason = F.lit("too_long" if data_type == "string" else f"not_{data_type}").alias("reason")
-        return F.when(misfits(cell), F.struct(name.alias("column_name"), cell.alias("bad_value"), reason))
+            number = parse_decimal(trim(cell)) if data_type == "double" else parse_integer(trim(cell), data_type)
+            reason, is_misfit = f"not_{data_type}", number.isNull() & (trim(cell) != "")
+        details = F.struct(name.alias("column_name"), cell.alias("bad_value"), F.lit(reason).alias("reason"))
+        return F.when(is_misfit, details)
 
     names = [field.name for field in fields]
-    cells = F.array(*map(quote_name, names))
-    return F.exists(cells, misfits), F.array_compact(F.zip_with(F.lit(names), cells, describe))
+    return F.array_compact(F.zip_with(F.lit(names), F.array(*map(quote_name, names)), misfit))
 
 
 def _is_longer(text: Column, length: int) -> Column:

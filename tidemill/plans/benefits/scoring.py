@@ -35,10 +35,7 @@ NULL_KEY = "0"
 
 
 def plan_profiles(benefits: DataFrame, programmes: Sequence[Programme] = PROGRAMMES) -> DataFrame:
-    """Reduce benefits to one row per plan, year and programme: its ``benefit_rows``, and its ``hits`` by position.
-
-    This is a single aggregation, so it also runs on a stream.
-    """
+    """Reduce benefits to one row per plan, year and programme: its ``benefit_rows``, and its ``hits`` by position."""
     return (
         benefits.where(F.col("programme").isin([programme.name for programme in programmes]))
         .groupBy(*PLAN_KEY, "programme")

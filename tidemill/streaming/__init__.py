@@ -1,6 +1,6 @@
 """Streaming forms of the batch jobs, built from the same transformations.
 
 No stream has a watermark, because delivery may come months late and every row must count. Each stream keeps its
-checkpoint beside its tables and writes them so that a repeated batch changes nothing. The result therefore doesn't
-depend on arrival order, batch sizes or restarts.
+checkpoint beside its tables and writes them so that a repeated batch changes nothing. But for the last bits of a
+sum of doubles, the result therefore doesn't depend on arrival order, batch sizes or restarts.
 """

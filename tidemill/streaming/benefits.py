@@ -5,50 +5,34 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tidemill.operators.aggregates import count_by, sum_all_by
-from tidemill.operators.joins import anti_join
+from tidemill.operators.aggregates import count_by
 from tidemill.plans.benefits.inputs import ScoringInputs
-from tidemill.plans.benefits.landscape import COUNTY_KEY, LISTING_KEY
+from tidemill.plans.benefits.landscape import COUNTY_KEY, LISTING_KEY, PLAN_KEY
 from tidemill.plans.benefits.scoring import plan_profiles, score_listings
 from tidemill.plans.benefits.weights import county_weights
-from tidemill.runtime import cached, materialize, run_together
+from tidemill.runtime import materialize_as_table, run_together
 from tidemill.sources.versioned import VersionedTable
-from tidemill.streaming.jobs import StreamJob
+from tidemill.streaming.jobs import StreamJob, running_totals
 
 _SCORE_KEY = ["programme", *COUNTY_KEY, "bid_id"]
-
-# ``filed_id`` is the plan id before a null became '0'. It tells whose rows an update replaces.
-_SCHEMA = """
-    programme string, state_name string, county string, bid_id string, filed_id string,
-    pair_count bigint, score double"""
+_SCHEMA = "programme string, state_name string, county string, bid_id string, pair_count bigint, score double"
 
 
 def current_scores(inputs: ScoringInputs, output: str) -> StreamJob:
     """Keep each plan's county scores current. ``inputs`` are those of one year, with the benefits as a stream.
 
-    The streaming state is only each plan's profile, a few whole numbers. A batch rescores the plans that it changed
-    from their full profiles, so no rounding error builds up and a repeated batch writes the same scores.
+    A score is a sum over benefit rows, so each batch is scored on its own and added to the stored scores. The
+    listings and weights are worked out once, when the stream starts.
     """
     spark = inputs.listings.sparkSession
+    static_sides = [count_by(inputs.listings, LISTING_KEY, "copies"), county_weights(inputs.sheets, inputs.prevalence)]
+    listings, weights = run_together(spark, [partial(materialize_as_table, side) for side in static_sides])
+
+    def score(batch: DataFrame) -> DataFrame:
+        scored = score_listings(listings, plan_profiles(batch), weights, how="inner")
+        return scored.selectExpr(*_SCORE_KEY, "copies * benefit_rows AS pair_count", "copies * score AS score")
+
     table = VersionedTable(spark, f"{output}/scores", _SCHEMA, partition_by="programme")
-    static_sides = [
-        count_by(inputs.listings, LISTING_KEY, "copies").withColumn("filed_id", F.col("bid_id")),
-        county_weights(inputs.sheets, inputs.prevalence),
-    ]
-    listings, weights = run_together(spark, [partial(materialize, side) for side in static_sides])
-
-    def rescore(stored: DataFrame, profiles: DataFrame) -> DataFrame:
-        scores = score_listings(listings, profiles, weights, how="inner").selectExpr(
-            *_SCORE_KEY, "filed_id", "copies * benefit_rows AS pair_count", "copies * score AS score"
-        )
-        changed = profiles.selectExpr("programme", "bid_id AS filed_id")
-        return anti_join(stored, changed, changed.columns).unionByName(scores).hint("rebalance")
-
-    def upsert_batch(batch: DataFrame, _: int) -> None:
-        with cached(batch) as profiles:
-            table.merge(profiles, rescore)
-
-    writer = plan_profiles(inputs.benefits).writeStream.outputMode("update").foreachBatch(upsert_batch)
-    return StreamJob(writer, output, lambda: sum_all_by(table.read(), _SCORE_KEY))
+    filed = inputs.benefits.select(*PLAN_KEY, "programme", "position_bits")
+    return StreamJob(running_totals(filed, score, _SCORE_KEY, table), output, table.read)

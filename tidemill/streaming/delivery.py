@@ -3,32 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.numbers import total
 from tidemill.functions.text import normalize_label, trim
-from tidemill.operators.aggregates import repeated_keys, sum_all_by
+from tidemill.operators.aggregates import count_and_sum, repeated_keys
 from tidemill.operators.joins import anti_join, join_on
 from tidemill.operators.merge import ARRIVAL, FIRST_ARRIVAL
 from tidemill.operators.ordering import top_rows
+from tidemill.operators.reshape import stack
 from tidemill.plans.media.extract import agency_rows, quarter_rows
 from tidemill.plans.media.quarters import HISTORY, QUARTER, Quarter
+from tidemill.runtime import materialize
 from tidemill.sources.versioned import VersionedTable
-from tidemill.streaming.jobs import StreamJob
+from tidemill.streaming.jobs import StreamJob, running_totals
 
 # A refresh is run this many days after a week's end.
 GRACE_DAYS = 7
 
 
 def weekly_totals(delivery: DataFrame, output: str) -> StreamJob:
-    """Keep the impressions per week, campaign and market current.
-
-    These totals grow with the delivery and never close, so they live in the stored table and not in streaming
-    state. A batch rewrites only the calendar quarters that it reaches, and the table notes the last batch that it
-    holds, so that none is added twice.
-    """
+    """Keep the impressions per week, campaign and market current, in a table stored by calendar quarter."""
     keys = ["bda_start_week", "campaign_id", "market"]
     rows = agency_rows(delivery).where("bda_start_week IS NOT NULL").withColumn("market", normalize_label("dma"))
     table = VersionedTable(
@@ -37,15 +35,8 @@ def weekly_totals(delivery: DataFrame, output: str) -> StreamJob:
         "bda_start_week date, campaign_id bigint, market string, row_count bigint, impressions bigint",
         partition_by=F.trunc("bda_start_week", "quarter").cast("string"),
     )
-
-    def add(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return sum_all_by(stored.unionByName(batch.withColumn("row_count", F.lit(1))), keys)
-
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > table.version().notes.get("batch_id", -1):
-            table.merge(batch, add, notes={"batch_id": batch_id})
-
-    return StreamJob(rows.select(*keys, "impressions").writeStream.foreachBatch(add_batch), output, table.read)
+    summarize = partial(count_and_sum, keys=keys, measure="impressions")
+    return StreamJob(running_totals(rows.select(*keys, "impressions"), summarize, keys, table), output, table.read)
 
 
 def late_delivery(delivery: DataFrame, output: str, grace_days: int = GRACE_DAYS) -> StreamJob:
@@ -95,11 +86,11 @@ def buy_conflicts(delivery: DataFrame, output: str, quarters: Sequence[Quarter]
     sightings = VersionedTable(spark, f"{output}/buy_sightings", rows.schema, partition_by=QUARTER)
     conflicts = VersionedTable(spark, f"{output}/conflicts", _conflicts(sightings.read()).schema, partition_by=QUARTER)
 
-    def keep_earliest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return stored.unionByName(batch).groupBy(*keys).agg(F.min(ARRIVAL).alias(ARRIVAL))
+    def earliest(*seen: DataFrame) -> DataFrame:
+        return stack(seen).groupBy(*keys).agg(F.min(ARRIVAL).alias(ARRIVAL))
 
     def add_batch(batch: DataFrame, _: int) -> None:
-        reached = sightings.merge(batch, keep_earliest)
+        reached = sightings.merge(materialize(earliest(batch)), earliest)
         conflicts.replace(_conflicts(sightings.read(reached)), reached)
 
     return StreamJob(rows.writeStream.foreachBatch(add_batch), output, conflicts.read)

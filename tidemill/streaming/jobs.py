@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tidemill.operators.aggregates import sum_all_by
+from tidemill.runtime import materialize
 from tidemill.sources.parquet_files import write_table
 from tidemill.sources.storage import Storage
+from tidemill.sources.versioned import VersionedTable
+
+# A large batch comes in several pieces, so that several tasks can read it.
+_ROWS_PER_PIECE = 100_000
 
 
 @dataclass(frozen=True)
@@ -35,13 +41,32 @@ class StreamJob:
         return self.writer.option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger).start()
 
 
+def running_totals(
+    stream: DataFrame, summarize: Callable[[DataFrame], DataFrame], keys: Sequence[str], table: VersionedTable
+) -> DataStreamWriter:
+    """Add the numbers of ``summarize(batch)`` to the table's row of each key, inserting the keys that are new.
+
+    Totals that grow with the data and never close belong in a table, not in streaming state. A batch rewrites only
+    the partitions that it reaches, and the table notes the last batch that it holds, so that none is added twice.
+    """
+
+    def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return sum_all_by(stored.unionByName(changes), keys)
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > table.version().notes.get("batch_id", -1):
+            table.merge(materialize(summarize(batch)), add, notes={"batch_id": batch_id})
+
+    return stream.writeStream.foreachBatch(add_batch)
+
+
 def arriving_files(spark: SparkSession, folder: str, schema: str | StructType, files_per_batch: int) -> DataFrame:
     """Read the Parquet files that appear in a folder as a stream with a declared schema."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def replay_table(spark: SparkSession, path: str, schema: str | StructType, inbox: str, batches: int) -> DataFrame:
-    """Read a stored table as a stream of at least ``batches`` batches, if it has that many files.
+    """Read a stored table as a stream of about ``batches`` batches.
 
     A folder of several files is read where it is. A table of a single file can't be batched, so its rows are first
     copied to ``inbox`` in pieces, once.
@@ -49,6 +74,6 @@ def replay_table(spark: SparkSession, path: str, schema: str | StructType, inbox
     table = spark.read.schema(schema).parquet(path)
     if len(table.inputFiles()) == 1:
         if not Storage(spark).exists(f"{inbox}/_SUCCESS"):
-            write_table(table, inbox, maxRecordsPerFile=math.ceil(table.count() / batches))
+            write_table(table, inbox, maxRecordsPerFile=min(math.ceil(table.count() / batches), _ROWS_PER_PIECE))
         path, table = inbox, spark.read.schema(schema).parquet(inbox)
-    return arriving_files(spark, path, schema, files_per_batch=max(len(table.inputFiles()) // batches, 1))
+    return arriving_files(spark, path, schema, files_per_batch=max(round(len(table.inputFiles()) / batches), 1))
