@@ -57,12 +57,14 @@ STATEMENTS = {
     media.extract_null_counts: media_sql.EXTRACT_NULLS,
     media.refresh_reconciliation: media_sql.IMPRESSIONS_BY_FATE,
     media.null_key_losses: media_sql.NULL_KEY_LOSSES,
+    media.straddling_weeks: media_sql.STRADDLING_SPANS,
     media.weekly_brand_market_impressions: media_sql.BRAND_MARKET_SERIES,
     media.quarter_on_quarter_impressions: media_sql.QUARTERLY_CHANGES,
     media.hierarchy_double_counting: media_sql.DOUBLE_COUNTED_IMPRESSIONS,
     media.market_spellings: media_sql.MARKET_SPELLINGS,
     media.replace_estimate_numbers: media_sql.ESTIMATE_TOTALS,
     media.campaign_attribute_conflicts: media_sql.ATTRIBUTE_CONFLICTS,
+    media.suggest_product_codes: media_sql.SUGGESTED_CODES,
     media.campaign_buy_components: media_sql.CAMPAIGN_TANGLES,
     enrollment.deploy_declared_tables: enrollment_sql.DEPLOYED_TABLES,
     enrollment.load_enrollment_fact: enrollment_sql.FACT_ROWS,

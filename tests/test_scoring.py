@@ -83,6 +83,18 @@ def test_the_command_line_scores_another_year(spark, input_files, output):
     assert any(float(row[SSBCI.total_column]) for row in rows)
 
 
+def test_the_command_line_refuses_the_file_of_another_programme(spark, input_files, output):
+    with pytest.raises(SystemExit, match="no uf rows for 2024"):
+        main(["score", "uf", *(f"--{name}={path}" for name, path in input_files.items()), f"--output={output}"])
+
+
+def test_listing_once_undoes_repeats(spark, awkward):
+    scores = score_positions(ScoringInputs.from_folder(spark, awkward.folder).of_year(2024).listed_once(), UF)
+    once = scores.selectExpr("state_name", "county", "bid_id", f"{UF.total_column} AS score_once")
+    expected = f"SELECT {', '.join(once.columns)} FROM ({duckdb_sql.SCORES_LISTED_ONCE})"
+    assert_same_table(once.toArrow(), awkward.sql(expected))
+
+
 def test_a_workbook_without_a_sheet_stops_scoring(spark, input_files, tmp_path):
     (tmp_path / "mapping.xlsx").write_bytes(workbook({"ssbci": "", "uf": "", "vbid": ""}))
     with pytest.raises(ValueError, match="missing sheets: main data"):

@@ -155,7 +155,7 @@ def test_rare_workbook_features_and_damage(frame):
     rows = [(4, 3, " rich &\r"), (5, None, "TRUE"), (6, None, "0.1")]
     assert bag(reading.rows) == bag(("good", "uf", *row) for row in rows)
     problems = dict(reading.reports["problems"].collect())
-    assert problems.pop("good") == "missing sheets: main data, ssbci"
+    assert problems.pop("good") == "missing sheets: main data, ssbci; missing columns on: vbid"
     assert len(problems) == 3 and all(problem.startswith("unreadable") for problem in problems.values())
 
 

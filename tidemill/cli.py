@@ -13,6 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemill.operators.filters import filter_equals
 from tidemill.plans.benefits import queries as benefit_queries
 from tidemill.plans.benefits.inputs import ScoringInputs
 from tidemill.plans.benefits.landscape import CURRENT_YEAR
@@ -138,9 +139,12 @@ def _score(spark: SparkSession, arguments: Namespace) -> None:
     """Score one programme's plans in every county, and write the scores as CSV."""
     sources = (arguments.benefits, arguments.landscape, arguments.sheets, arguments.prevalence)
     inputs = ScoringInputs.open(spark, *sources, arguments.current_year, arguments.trust_width)
+    year = arguments.year or arguments.current_year
+    if filter_equals(inputs.of_year(year).benefits, "programme", arguments.programme).isEmpty():
+        raise SystemExit(f"{arguments.benefits} has no {arguments.programme} rows for {year}; all scores would be 0")
     if arguments.list_once:
         inputs = inputs.listed_once()
-    run_scoring(inputs, _PROGRAMMES[arguments.programme], arguments.year or arguments.current_year, arguments.output)
+    run_scoring(inputs, _PROGRAMMES[arguments.programme], year, arguments.output)
 
 
 def _refresh(spark: SparkSession, arguments: Namespace) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.text import normalize_label, replace_values, trim
 from tidemill.operators.aggregates import count_and_sum, count_by, distinct_values, sum_all_by
 from tidemill.operators.components import connected_components
-from tidemill.operators.joins import join_on
+from tidemill.operators.joins import anti_join, join_on, semi_join
 from tidemill.operators.reshape import unpivot_columns
 from tidemill.plans.media.quarters import QUARTER
 from tidemill.runtime import materialize
@@ -61,6 +61,32 @@ def attribute_conflicts(delivery: DataFrame) -> DataFrame:
     )
 
 
+def code_corrections(placements: DataFrame, products: DataFrame) -> DataFrame:
+    """Suggest a product code wherever a campaign's code is missing or unmapped, with the ``basis`` of the guess.
+
+    It is a mapped code that differs only in ``letter_case``, or else the mapped code on most rows of the
+    ``same_campaign`` in that quarter; ties go to the least. Without either, both columns are null.
+    """
+    code, campaign = [QUARTER, "product_code"], [QUARTER, "campaign_id"]
+    mapped = distinct_values(products, *code).dropna()
+    trimmed = placements.withColumn("product_code", trim("product_code"))
+    coded = materialize(sum_all_by(trimmed, [*campaign, "product_code"]))
+
+    upper_case = F.upper("product_code").alias("upper_case")
+    by_case = mapped.groupBy(QUARTER, upper_case).agg(F.min("product_code").alias("letter_case"))
+    commonest = F.min(F.struct(-F.col("row_count"), "product_code"))["product_code"].alias("same_campaign")
+    by_campaign = semi_join(coded.where("campaign_id IS NOT NULL"), mapped, code).groupBy(*campaign).agg(commonest)
+
+    unmapped = anti_join(coded, mapped, code).select("*", upper_case)
+    guesses = join_on(join_on(unmapped, by_case, [QUARTER, "upper_case"], "left"), by_campaign, campaign, "left")
+    bases = ["letter_case", "same_campaign"]
+    return guesses.select(
+        *coded.columns,
+        F.coalesce(*bases).alias("suggested_code"),
+        F.coalesce(*(F.when(F.col(basis).isNotNull(), basis) for basis in bases)).alias("basis"),
+    )
+
+
 def campaign_tangles(rows: DataFrame) -> DataFrame:
     """Group each quarter's campaigns that aren't one-to-one with a buy into components linked by shared buys.
 

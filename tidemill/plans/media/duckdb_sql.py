@@ -176,6 +176,12 @@ FROM (SELECT refresh_qtr, impressions, COLUMNS({_KEYS}) IS NULL,
 UNPIVOT (is_null FOR column_name IN ({", ".join(_KEYS)}))
 WHERE is_null GROUP BY ALL"""
 
+STRADDLING_SPANS = f"""{QUARTER_TABLES}
+SELECT bda_start_week, bda_end_week, count(*) AS row_count, {_IMPRESSIONS}
+FROM ad_delivery ANTI JOIN dated USING (bda_start_week, bda_end_week)
+WHERE {IS_AGENCY_ROW} AND bda_end_week >= '2021-06-14' AND bda_start_week <= (SELECT max(last_day) FROM quarters)
+GROUP BY ALL"""
+
 BRAND_MARKET_SERIES = f"""{QUARTER_TABLES}
 SELECT refresh_qtr, bda_start_week, new_bda_brand_names, {MARKET} AS market, {_IMPRESSIONS},
        count(DISTINCT campaign_id) AS campaign_count
@@ -217,6 +223,19 @@ FROM ad_delivery UNPIVOT (cell FOR attribute_name IN (
     buy, campaign_name, campaign_objective, campaign_target, client_code, estimate_number, product_code))
 WHERE campaign_id IS NOT NULL GROUP BY ALL HAVING value_count > 1"""
 
+SUGGESTED_CODES = f"""{QUARTER_TABLES},
+coded AS (SELECT refresh_qtr, campaign_id, product_code, count(*) AS row_count, {_IMPRESSIONS}
+          FROM cleaned GROUP BY ALL),
+sound AS (SELECT * FROM coded SEMI JOIN products ON edition = refresh_qtr AND map_code = product_code)
+SELECT * EXCLUDE (by_case, by_campaign), coalesce(by_case, by_campaign) AS suggested_code,
+       CASE WHEN by_case IS NOT NULL THEN 'letter_case' WHEN by_campaign IS NOT NULL THEN 'same_campaign' END AS basis
+FROM (SELECT *,
+             (SELECT min(map_code) FROM products
+              WHERE edition = c.refresh_qtr AND upper(map_code) = upper(c.product_code)) AS by_case,
+             (SELECT first(s.product_code ORDER BY s.row_count DESC, s.product_code) FROM sound s
+              WHERE s.refresh_qtr = c.refresh_qtr AND s.campaign_id = c.campaign_id) AS by_campaign
+      FROM (FROM coded EXCEPT FROM sound) c)"""
+
 CAMPAIGN_TANGLES = f"""{QUARTER_TABLES},
 pairs AS (SELECT DISTINCT refresh_qtr, campaign_id, buy FROM delivered WHERE campaign_id IS NOT NULL),
 reached AS (

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.operators.filters import within_period
@@ -64,14 +64,18 @@ def quarter_labels(spark: SparkSession, quarters: Sequence[Quarter]) -> DataFram
     return small_frame(spark, [(quarter.label,) for quarter in quarters], f"{QUARTER} string")
 
 
+def quarters_of_row(quarters: Sequence[Quarter]) -> Column:
+    """Give a delivery row an array with each quarter's label if its week lies wholly in that quarter, else null."""
+    if len({quarter.label for quarter in quarters}) < len(quarters):
+        raise ValueError("a quarter is named twice, which would double its rows")
+    label_if_inside = "if(bda_start_week >= DATE '{first_day}' AND bda_end_week <= DATE '{last_day}', '{label}', NULL)"
+    return F.expr(f"array({', '.join(label_if_inside.format(**asdict(quarter)) for quarter in quarters)})")
+
+
 def in_quarters(delivery: DataFrame, quarters: Sequence[Quarter]) -> DataFrame:
     """Label each row with every quarter that its week lies wholly in; a week across a quarter's end is dropped.
 
     One scan serves all quarters, and the bounds of the whole period reach that scan.
     """
-    if len({quarter.label for quarter in quarters}) < len(quarters):
-        raise ValueError("a quarter is named twice, which would double its rows")
     rows = within_period(delivery, "bda_start_week", "bda_end_week", *whole_period(quarters))
-    label_if_inside = "if(bda_start_week >= DATE '{first_day}' AND bda_end_week <= DATE '{last_day}', '{label}', NULL)"
-    labels = ", ".join(label_if_inside.format(**asdict(quarter)) for quarter in quarters)
-    return rows.withColumn(QUARTER, F.expr(f"explode(array({labels}))")).where(F.col(QUARTER).isNotNull())
+    return rows.withColumn(QUARTER, F.explode(quarters_of_row(quarters))).where(F.col(QUARTER).isNotNull())

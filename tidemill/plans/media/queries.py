@@ -182,6 +182,11 @@ def null_key_losses(spark: SparkSession, data_dir: str, quarters: Quarters = HIS
     return reports.losses_by_key(_rows(spark, data_dir, quarters))
 
 
+def straddling_weeks(spark: SparkSession, data_dir: str, quarters: Quarters = HISTORY) -> DataFrame:
+    """Total the impressions that no refresh ever publishes, because their span crosses a quarter's bound."""
+    return reports.straddling_spans(_delivery(spark, data_dir), quarters)
+
+
 def weekly_brand_market_impressions(spark: SparkSession, data_dir: str, quarters: Quarters = HISTORY) -> DataFrame:
     """Build the weekly impression series per brand and market, losing nothing to null keys."""
     return reports.brand_market_series(_rows(spark, data_dir, quarters), _products(spark, data_dir, quarters))
@@ -212,6 +217,11 @@ def campaign_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFram
     return audits.attribute_conflicts(_delivery(spark, data_dir))
 
 
+def suggest_product_codes(spark: SparkSession, data_dir: str, quarters: Quarters = HISTORY) -> DataFrame:
+    """Suggest a product code for the delivery whose missing or unmapped code keeps its quarter from being published."""
+    return audits.code_corrections(placements(_rows(spark, data_dir, quarters)), _products(spark, data_dir, quarters))
+
+
 def campaign_buy_components(spark: SparkSession, data_dir: str, quarters: Quarters = HISTORY) -> DataFrame:
     """Group the campaigns and buys that aren't one-to-one into connected tangles, each to be fixed as a whole."""
     return audits.campaign_tangles(_rows(spark, data_dir, quarters))

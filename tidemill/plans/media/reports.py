@@ -15,9 +15,9 @@ from tidemill.operators.filters import all_filled, fits_patterns
 from tidemill.operators.joins import join_on
 from tidemill.operators.profile import null_counts
 from tidemill.operators.reshape import pivot_sum
-from tidemill.plans.media.extract import AGENCY_BRANDS, EXCLUDED_BUYS, EXTRACT_KEYS
+from tidemill.plans.media.extract import AGENCY_BRANDS, EXCLUDED_BUYS, EXTRACT_KEYS, agency_rows
 from tidemill.plans.media.mappings import BRAND_NAME
-from tidemill.plans.media.quarters import QUARTER, Quarter, in_quarters
+from tidemill.plans.media.quarters import QUARTER, Quarter, in_quarters, quarters_of_row, whole_period
 
 
 def with_brand_names(rows: DataFrame, products: DataFrame) -> DataFrame:
@@ -45,6 +45,14 @@ def reconciliation(delivery: DataFrame, products: DataFrame, quarters: Sequence[
     return sum_all_by(groups.selectExpr(QUARTER, fate, "row_count", "impressions"), [QUARTER, "fate"])
 
 
+def straddling_spans(delivery: DataFrame, quarters: Sequence[Quarter]) -> DataFrame:
+    """Total the agency's delivery of the spans that overlap the quarters but lie wholly in none of them."""
+    first_day, last_day = whole_period(quarters)
+    overlaps = (F.col("bda_end_week") >= first_day) & (F.col("bda_start_week") <= last_day)
+    unplaced = agency_rows(delivery).where(overlaps & F.array_max(quarters_of_row(quarters)).isNull())
+    return count_and_sum(unplaced, ["bda_start_week", "bda_end_week"], "impressions")
+
+
 def losses_by_key(rows: DataFrame) -> DataFrame:
     """Tell, per quarter, how much delivery each key column loses to its nulls.
 

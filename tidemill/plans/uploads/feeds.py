@@ -19,7 +19,7 @@ from tidemill.plans.benefits.programmes import CONDITION_SHEET, MASK_HEADING_PRE
 from tidemill.plans.media.mappings import HIERARCHY_HEADINGS, PRODUCT_COLUMNS, PRODUCT_ENCODING, STALE_HIERARCHY_COLUMNS
 from tidemill.runtime import materialize, run_together
 from tidemill.sources.csv_files import write_csv
-from tidemill.sources.grids import cell_at, csv_blocks, records
+from tidemill.sources.grids import cell_at, csv_blocks, header_place, records
 from tidemill.sources.workbooks import sheet_blocks
 
 COUNTY_HEADINGS = {"state_name": "State", "county": "County"}
@@ -85,7 +85,7 @@ def read_prevalence(files: DataFrame) -> Reading:
 def read_workbooks(files: DataFrame) -> Reading:
     """Read the condition sheet and the three programme sheets of mapping workbooks.
 
-    A workbook that lacks a sheet is reported, and its other sheets are still read.
+    A workbook that lacks a sheet or a heading is reported, and what it has is still read.
     """
     blocks = materialize(sheet_blocks(files, SHEETS))
     label = F.when(F.col("sheet") == CONDITION_SHEET, "CMS data").otherwise("pos_add_ben")
@@ -94,9 +94,14 @@ def read_workbooks(files: DataFrame) -> Reading:
         .select("file_path", "sheet", "row_no", parse_integer("idx").alias("idx"), "label")
         .where("idx IS NOT NULL OR label IS NOT NULL")
     )
-    absent_sheets = F.array_except(F.lit(list(SHEETS)), F.collect_set("sheet"))
-    problem = F.coalesce(F.max("problem"), _listed("missing sheets", absent_sheets)).alias("problem")
-    return Reading(rows, {"problems": blocks.groupBy("file_path").agg(problem).where("problem IS NOT NULL")})
+    lacks_heading = F.least(header_place("Index"), header_place(label)) < 0
+    sheet_problems = F.concat_ws(
+        "; ",
+        _listed("missing sheets", F.array_except(F.lit(list(SHEETS)), F.collect_set("sheet"))),
+        _listed("missing columns on", F.sort_array(F.collect_set(F.when(lacks_heading, F.col("sheet"))))),
+    )
+    problems = blocks.groupBy("file_path").agg(F.coalesce(F.max("problem"), sheet_problems).alias("problem"))
+    return Reading(rows, {"problems": problems.where("problem != ''")})
 
 
 READERS: Mapping[str, Callable[[DataFrame], Reading]] = {
