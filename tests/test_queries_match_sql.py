@@ -91,5 +91,7 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_sql(spark, any_data, query):
-    assert_same_table(query(spark, any_data.folder).toArrow(), any_data.sql(STATEMENTS[query]))
+def test_query_matches_sql(spark, any_data, empty, query):
+    expected = any_data.sql(STATEMENTS[query])
+    assert expected.num_rows > 0 or any_data is empty, "these tables give the query nothing to find"
+    assert_same_table(query(spark, any_data.folder).toArrow(), expected)

@@ -112,7 +112,8 @@ def _parser() -> ArgumentParser:
     run = commands.add_parser("run", help="Run a query on a folder of Parquet tables; 'run --help' lists them.")
     queries = run.add_subparsers(required=True, metavar="QUERY")
     for name, query in all_queries().items():
-        options = queries.add_parser(name, help=query.__doc__.replace("%", "%%"), description=query.__doc__)
+        summary = query.__doc__.splitlines()[0].replace("%", "%%")
+        options = queries.add_parser(name, help=summary, description=query.__doc__)
         options.set_defaults(command=partial(_run, query))
         options.add_argument("data_dir")
         options.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of showing its start")

@@ -28,67 +28,110 @@ from tidemill.sources.tables import load_table
 
 
 def score_ssbci(spark: SparkSession, data_dir: str, output: str | None = None, year: int = CURRENT_YEAR) -> DataFrame:
-    """Score every plan in every county by the prevalence of the conditions in its 20-position SSBCI masks."""
+    """Weigh each plan's 20 SSBCI positions by local prevalence, to compare plans within a county.
+
+    One row per county and plan of ``year``, with a score per position and their total. A plan without benefits scores
+    0. Writes ``ssbci_scores`` and ``ssbci_non_numeric_masks`` as CSV.
+    """
     return _score(spark, data_dir, SSBCI, year, output)
 
 
 def score_uf(spark: SparkSession, data_dir: str, output: str | None = None, year: int = CURRENT_YEAR) -> DataFrame:
-    """Score every plan in every county by the prevalence of the conditions in its 14-position UF masks."""
+    """Weigh each plan's 14 UF positions by local prevalence, to compare plans within a county.
+
+    One row per county and plan of ``year``, with a score per position and their total. A plan without benefits scores
+    0. Writes ``uf_scores`` and ``uf_non_numeric_masks`` as CSV.
+    """
     return _score(spark, data_dir, UF, year, output)
 
 
 def score_vbid(spark: SparkSession, data_dir: str, output: str | None = None, year: int = CURRENT_YEAR) -> DataFrame:
-    """Score every plan in every county by the prevalence of the conditions in its 11-position VBID masks."""
+    """Weigh each plan's 11 VBID positions by local prevalence, to compare plans within a county.
+
+    One row per county and plan of ``year``, with a score per position and their total. Older masks of ten positions are
+    widened first. Writes ``vbid_scores`` and ``vbid_non_numeric_masks`` as CSV.
+    """
     return _score(spark, data_dir, VBID, year, output)
 
 
 def score_all_years(
     spark: SparkSession, data_dir: str, output: str | None = None, year: int | None = None
 ) -> DataFrame:
-    """Store the totals of all three programmes for every plan, county and year; ``year`` rescores only that one."""
+    """Keep one table of all three programmes' totals, to follow a plan from year to year.
+
+    One row per county, plan and year, stored by year in ``score_totals``. All years use today's prevalence. Given a
+    ``year``, only that one is scored again.
+    """
     inputs = ScoringInputs.from_folder(spark, data_dir)
     path = f"{output or work_folder(spark, 'score_totals')}/score_totals"
     return scoring.store_score_totals(inputs if year is None else inputs.of_year(year), path)
 
 
 def score_by_condition(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
-    """Break each plan's scores down by the chronic condition that they come from."""
+    """Show which conditions a plan owes its score to.
+
+    One row per programme, plan and condition, summed over the plan's counties. ``hit_count`` tells how often the
+    condition was counted.
+    """
     return score_reports.scores_by_condition(_inputs(spark, data_dir, year))
 
 
 def score_deduplicated_landscape(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
-    """Show how much repeated landscape listings inflate each plan's UF score."""
+    """Show how much repeated landscape rows inflate each plan's UF score.
+
+    One row per county and plan, with its ``listing_count`` and its score both as listed and as if listed once.
+    """
     return scoring.score_repeats(_inputs(spark, data_dir, year), UF).drop("plan_year")
 
 
 def score_input_gaps(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
-    """List the plans and counties that silently score zero or drop out because the inputs don't match."""
+    """Find the plans and counties that score zero, or not at all, only because one input lacks them.
+
+    One row per kind of ``gap`` and plan or county, with the number of input rows that it affects.
+    """
     benefits = filter_equals(load_table(spark, data_dir, "plan_benefits"), "plan_year", year)
     return gaps.input_gaps(_inputs(spark, data_dir, year), benefits)
 
 
 def suggest_county_spellings(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
-    """Suggest the right spelling for listed counties that score zero only because of how they are written."""
+    """Suggest the right spelling for listed counties that score zero only because of how they are written.
+
+    One row per such county. Letter case, padding and a trailing word County are overlooked.
+    """
     return gaps.county_corrections(_inputs(spark, data_dir, year))
 
 
 def unweighted_positions(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
-    """Find the positions that plans set but that the mapping sheets give no weight in any county."""
+    """Find the positions that plans set but that the mapping sheets give no weight in any county.
+
+    One row per programme and such position, with the numbers of plans and benefit rows that set it.
+    """
     return gaps.unlinked_positions(_inputs(spark, data_dir, year))
 
 
 def vbid_shift_impact(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
-    """Show how each plan's VBID score would change if its eleven-position masks were taken as written."""
+    """Show how each plan's VBID score would change if its eleven-position masks were taken as written.
+
+    One row per listed plan that has a shifted mask, with both scores summed over its counties.
+    """
     return gaps.widening_impact(_inputs(spark, data_dir, year), VBID)
 
 
 def score_contributions(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
-    """Trace every score to the positions and conditions that it is made of, line by line."""
+    """Trace every score to the positions and conditions that it is made of, line by line.
+
+    One row per county, plan, programme, set position and condition. ``contribution`` is ``hits`` times the county's
+    ``prevalence``. A null plan id stays null here.
+    """
     return score_reports.contributions(_inputs(spark, data_dir, year))
 
 
 def score_uploaded_benefits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Score the benefit files that analysts have handed in, before they are loaded into the benefits table."""
+    """Score the benefit files that analysts have handed in, before they are loaded into the benefits table.
+
+    The columns are those of ``score_all_years``, for the plans and years that the files name. Files that can't be used
+    are listed in ``problems``.
+    """
     files = filter_equals(load_table(spark, data_dir, "uploaded_files"), "feed", "benefits")
     filed = read_benefits(files).write_reports(output or work_folder(spark, "benefits_uploads"))
     inputs = replace(ScoringInputs.from_folder(spark, data_dir), benefits=with_padded_masks(typed_benefits(filed)))
@@ -96,72 +139,121 @@ def score_uploaded_benefits(spark: SparkSession, data_dir: str, output: str | No
 
 
 def top_plans_per_county(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR, plans: int = 3) -> DataFrame:
-    """Rank each county's plans by their combined score and keep the best three."""
+    """Name the three plans that fit each county best over all programmes.
+
+    Ties go to the lesser plan id, and ``plan_count`` tells how many plans competed. Listings without a state, county or
+    plan id take no part.
+    """
     return score_reports.best_plans(_inputs(spark, data_dir, year), plans)
 
 
 def county_condition_coverage(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
-    """Set each condition's prevalence in a county against the number of plans there that target it."""
+    """Show where a condition is common but few plans target it.
+
+    One row per listed county and condition: its mean ``prevalence``, the county's ``plan_count``, and how many of those
+    plans flag the condition in any programme.
+    """
     return score_reports.condition_coverage(_inputs(spark, data_dir, year))
 
 
 def county_position_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each mask position its prevalence weight in every county."""
+    """Show what each mask position is worth in each county, to check the mapping workbook.
+
+    One row per county, programme and position. ``weight`` adds up the prevalence of the position's ``link_count``
+    conditions.
+    """
     prevalence = load_table(spark, data_dir, "county_prevalence")
     return position_weights(load_table(spark, data_dir, "mapping_sheets"), prevalence)
 
 
 def decode_benefit_masks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pad every benefit mask to its programme's width and decode it into one flag column per position."""
+    """Turn masks into flag columns that other tools can filter and sum.
+
+    One row per benefit row of the three programmes, with its ``padded_mask`` and ``pos_1`` to ``pos_20``. A flag is
+    null beyond the programme's width and for digits other than 0 and 1.
+    """
     return mask_reports.decoded_masks(_benefits(spark, data_dir))
 
 
 def mask_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and rank each programme's masks, before and after padding."""
+    """Rank each programme's masks by how often they occur, both as filed and as padded.
+
+    One row per programme, ``stage`` and mask. Comparing the two stages shows how many spellings padding merges.
+    """
     return mask_reports.ranked_masks(_benefits(spark, data_dir))
 
 
 def approx_frequent_masks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the masks on about 1% or more of each programme's rows, in one pass with bounded memory."""
+    """Find the masks on about 1% or more of each programme's rows, in one pass with bounded memory.
+
+    One row per such padded mask, with a ``count_estimate`` and the exact ``programme_rows``.
+    """
     return mask_reports.dominant_masks(_benefits(spark, data_dir))
 
 
 def mask_width_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per programme and year, the masks that are missing, short, full, too long or hold odd digits."""
+    """Tell how well-formed the masks of each programme and year are, before they are scored.
+
+    Every row counts as null, non-numeric, short, of full width or too long, by its significant digits. ``odd_digits``
+    counts the masks that hold a digit above 1.
+    """
     return mask_reports.width_audit(_benefits(spark, data_dir))
 
 
 def vbid_shifted_masks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the eleven-position VBID masks that the widening rule shifts one place to the left."""
+    """List the VBID masks that are scored one place too far left because they start with a zero.
+
+    One row per such benefit row, with the mask as written and as scored.
+    """
     return mask_reports.shifted_masks(_benefits(spark, data_dir), VBID)
 
 
 def benefit_changes_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the positions that each plan added, dropped and kept from one year to the next."""
+    """Show how each plan's benefits changed since the year before.
+
+    One row per plan, programme and year that follows a year with benefits, with the numbers of positions ``added``,
+    ``dropped`` and ``kept``.
+    """
     return mask_reports.yearly_changes(_benefits(spark, data_dir))
 
 
 def frequent_position_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sets of positions that at least 5% of a programme's benefit rows flag together."""
+    """Find the conditions that are usually offered together.
+
+    One row per programme and set of positions that at least 5% of its benefit rows hold, with that share as
+    ``support``.
+    """
     return frequent_sets(_benefits(spark, data_dir))
 
 
 def cluster_plan_benefits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Group plans into eight benefit designs by their SSBCI flags, and store the designs' means."""
+    """Sort plans into at most eight typical SSBCI designs.
+
+    One row per plan and year, with its ``flags``, its ``cluster_id`` and how far it is from its design. The designs are
+    stored in ``cluster_means``.
+    """
     designs = cluster_designs(_benefits(spark, data_dir), SSBCI)
     write_table(designs.means, f"{output or work_folder(spark, 'designs')}/cluster_means")
     return designs.plans
 
 
 def impute_county_prevalence(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Estimate each prevalence value from the county's other conditions, and report the held-out error."""
+    """Fill the gaps in county prevalence from each county's other conditions.
+
+    One row per county and condition, with the ``observed`` value, if any, beside the ``estimate``. How far to trust
+    each condition's estimates is in ``held_out_errors``.
+    """
     imputed = materialize(impute_prevalence(load_table(spark, data_dir, "county_prevalence")))
     write_csv(held_out_errors(imputed), f"{output or work_folder(spark, 'imputation')}/held_out_errors")
     return imputed
 
 
 def stack_landscape_years(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the earlier landscapes by year and add the current one, which has no year and another key name."""
+    """Keep the landscapes of all years in one table under the same columns.
+
+    One row per landscape row, stored by year in ``listings``. The current file gets its year, and loading it again
+    replaces only that year.
+    """
     listings = as_listings(load_table(spark, data_dir, "plan_landscape"))
     path = f"{output or work_folder(spark, 'landscape')}/listings"
     store_history(listings, path)
@@ -169,18 +261,27 @@ def stack_landscape_years(spark: SparkSession, data_dir: str, output: str | None
 
 
 def stage_and_retype_benefits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stage the benefits as CSV and read them back typed, with every mask digit intact."""
+    """Pass the benefits through CSV, as a hand-over does, without losing a digit of any mask.
+
+    Returns the rows as read back from ``staged_benefits``. Only empty text and tokens such as NA change, to null.
+    """
     path = f"{output or work_folder(spark, 'staging')}/staged_benefits"
     return stage_and_retype(load_table(spark, data_dir, "plan_benefits"), path)
 
 
 def plan_lookup(spark: SparkSession, data_dir: str, bid_id: str = "H10000_001_0") -> DataFrame:
-    """Look up all benefit rows of one plan by its exact id."""
+    """Show everything that one plan has filed, in all programmes and years.
+
+    The id must match exactly, and the rows are returned as they are.
+    """
     return filter_equals(load_table(spark, data_dir, "plan_benefits"), "bid_id", bid_id)
 
 
 def preview_benefits(spark: SparkSession, data_dir: str, rows: int = 2) -> DataFrame:
-    """Show the first two rows of each programme's file, the same on every run."""
+    """Give a repeatable glimpse of each programme's file.
+
+    The first ``rows`` rows of each programme, by plan, year, group and mask.
+    """
     order = ["bid_id", "plan_year", "pbp_vbid_group_id", "states_mask"]
     return preview(load_table(spark, data_dir, "plan_benefits"), rows, order, within=["programme"])
 

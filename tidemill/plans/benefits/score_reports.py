@@ -24,12 +24,23 @@ def _condition_hits(inputs: ScoringInputs) -> DataFrame:
     return join_on(position_hits(inputs.benefits), links, POSITION_KEY)
 
 
+def _of_condition(values: str, inputs: ScoringInputs) -> Column:
+    """Pick a row's condition from an array in the order of the prevalence columns; null if it is none of them."""
+    column_no = F.array_position(F.lit(condition_names(inputs.prevalence)), F.col("cms_data"))
+    return F.get(values, (column_no - 1).cast("int"))
+
+
 def contributions(inputs: ScoringInputs) -> DataFrame:
-    """Spell every score out: one row per county, plan, set position and linked condition, with what it adds."""
-    keys = [*COUNTY_KEY, "bid_id", *POSITION_KEY, "cms_data"]
-    hits = join_on(inputs.listings, _condition_hits(inputs), ["bid_id"]).fillna(NULL_KEY, [*COUNTY_KEY, "bid_id"])
-    prevalence = group_sum(long_prevalence(inputs.prevalence), [*COUNTY_KEY, "cms_data"], "prevalence")
-    lines = join_on(group_sum(hits, keys, "hits"), prevalence, [*COUNTY_KEY, "cms_data"], "left")
+    """Spell every score out: one row per county, plan, set position and linked condition, with what it adds.
+
+    Both sides are reduced first, so the many lines themselves need no shuffle.
+    """
+    line = ["bid_id", *POSITION_KEY, "cms_data"]
+    listings = count_by(inputs.listings.fillna(NULL_KEY, COUNTY_KEY), [*COUNTY_KEY, "bid_id"], "copies")
+    located = join_on(listings, county_prevalence(inputs.prevalence, "sum"), COUNTY_KEY, "left")
+    lines = join_on(located, group_sum(_condition_hits(inputs), line, "hits"), ["bid_id"]).select(
+        *COUNTY_KEY, *line, F.expr("copies * hits AS hits"), _of_condition("prevalence", inputs).alias("prevalence")
+    )
     return lines.withColumn("contribution", F.coalesce(weighted("hits", "prevalence"), F.lit(0.0)))
 
 
@@ -46,7 +57,7 @@ def scores_by_condition(inputs: ScoringInputs) -> DataFrame:
         .groupBy("bid_id")
         .agg(F.count("*").alias("listings"), F.expr(f"array({sums}) AS reach"))
     )
-    reached = F.get("reach", (F.array_position(F.lit(conditions), F.col("cms_data")) - 1).cast("int"))
+    reached = _of_condition("reach", inputs)
     return (
         fill_column(join_on(_condition_hits(inputs), reach, ["bid_id"]), "bid_id", NULL_KEY)
         .groupBy("programme", "bid_id", "cms_data")

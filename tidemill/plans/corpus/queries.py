@@ -18,20 +18,31 @@ from tidemill.sources.tables import load_table
 def stamp_corpus(
     spark: SparkSession, data_dir: str, output: str | None = None, notice: str = DEFAULT_NOTICE
 ) -> DataFrame:
-    """Add the notice to every source file and notebook that lacks it, and tell what happened to each file."""
+    """Put the notice on every source file and notebook that doesn't carry it yet.
+
+    One row per file, with its ``status`` and ``new_text``. The input is left as it is: the new corpus is written to
+    ``stamped_files``, and what went wrong to ``failed_files``.
+    """
     return _stamp_and_store(load_table(spark, data_dir, "source_files"), notice, output)
 
 
 def stamp_notebooks(
     spark: SparkSession, data_dir: str, output: str | None = None, notice: str = DEFAULT_NOTICE
 ) -> DataFrame:
-    """Set the licence in the metadata of every notebook that has none, keeping all else."""
+    """Put the notice into the metadata of the notebooks alone.
+
+    One row per ``.ipynb`` file, stored as ``stamp_corpus`` does. A notebook that has a licence entry keeps it, whatever
+    it says.
+    """
     notebooks = load_table(spark, data_dir, "source_files").where(F.col("file_path").endswith(".ipynb"))
     return _stamp_and_store(notebooks, notice, output)
 
 
 def notice_coverage(spark: SparkSession, data_dir: str, notice: str = DEFAULT_NOTICE) -> DataFrame:
-    """Count the files of each repository that carry or lack the notice, changing nothing."""
+    """Show how far each repository is from carrying the notice everywhere, before stamping it.
+
+    One row per repository and comment style, with the numbers of files that have the notice, lack it or can't take it.
+    """
     return coverage(stamp_files(load_table(spark, data_dir, "source_files"), notice))
 
 

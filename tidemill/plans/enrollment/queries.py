@@ -47,7 +47,10 @@ SECOND_LOAD = datetime(2024, 1, 1)
 def deploy_declared_tables(
     spark: SparkSession, data_dir: str, output: str | None = None, namespace: str | None = None
 ) -> DataFrame:
-    """Create the twelve declared tables in ``namespace``, or in a new one, fill them from the feeds and list them."""
+    """Set up the whole warehouse: create its twelve tables and make their first load.
+
+    They go into ``namespace``, or into a new one. One row per table, with its key and its number of rows.
+    """
     namespace = namespace or f"enrollment_{uuid.uuid4().hex[:12]}"
     tables = deploy(spark, Feeds.from_folder(spark, data_dir), namespace, output or work_folder(spark, "deployment"))
     return describe(spark, tables)
@@ -56,14 +59,22 @@ def deploy_declared_tables(
 def load_enrollment_fact(
     spark: SparkSession, data_dir: str, output: str | None = None, load_name: str = "initial"
 ) -> DataFrame:
-    """Load the text feed into the typed fact table, quarantine the rows that don't fit, and return the table."""
+    """Turn the all-text enrollment feed into typed facts, without letting a bad cell fail the load.
+
+    Returns the stored table ``fact``; rows with a misfit are in ``quarantine``. Running a ``load_name`` again replaces
+    that load, and a new name adds to the table.
+    """
     store = FactStore(spark, output or work_folder(spark, "enrollment"))
     store.load(project(_feed(spark, data_dir), FACT.columns), load_name)
     return project(store.facts(), FACT.columns)
 
 
 def load_enrollment_dimensions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fill the seven dimensions of the enrollment feed, with identity numbers, and return their members."""
+    """Number the states, counties, organizations and plan attributes that the feed mentions.
+
+    One row per dimension and member. Each dimension is a table of its own, and members that are too long are listed in
+    ``rejected_members``.
+    """
     output = output or work_folder(spark, "dimensions")
     tables = dimension_tables(spark, output, FEED_DIMENSIONS)
     load_dimensions(_feed(spark, data_dir), tables, f"{output}/rejected_members/load=1")
@@ -73,7 +84,10 @@ def load_enrollment_dimensions(spark: SparkSession, data_dir: str, output: str |
 def extend_county_dimension(
     spark: SparkSession, data_dir: str, output: str | None = None, since: datetime = SECOND_LOAD
 ) -> DataFrame:
-    """Add newly seen counties to a stored dimension, continuing its numbers and keeping every old id."""
+    """Grow the county dimension over two loads, without ever renumbering a county.
+
+    Returns the stored table, in which ``load_no`` tells when each county was added.
+    """
     output = output or work_folder(spark, "dimensions")
     tables = dimension_tables(spark, output, [COUNTY])
     for load_no, feed in enumerate(split_at(_feed(spark, data_dir), since), start=1):
@@ -82,14 +96,22 @@ def extend_county_dimension(
 
 
 def load_client_orgs(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
-    """Load clients under their primary key and length limit, and tell the outcome of every feed row."""
+    """Load the clients that have a unique id and a name that fits.
+
+    Returns every feed row with its ``outcome``; all but the ``loaded`` ones go to ``quarantine``. With ``strict``, any
+    such row fails the load instead.
+    """
     output = output or work_folder(spark, "accounts")
     feed = load_table(spark, data_dir, "client_orgs")
     return accounts.load_clients(feed, _account_table(spark, output, CLIENTS), f"{output}/quarantine", strict)
 
 
 def load_users(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
-    """Load the clients, if they aren't yet, and then the users, and tell the outcome of every user row."""
+    """Load the users that have a unique id, names that fit and a known client.
+
+    Clients are loaded first unless they are stored already. Returns every feed row with its ``outcome``, and takes
+    ``strict`` as ``load_client_orgs`` does.
+    """
     output = output or work_folder(spark, "accounts")
     clients, users = _account_table(spark, output, CLIENTS), _account_table(spark, output, USERS)
     if clients.is_new():
@@ -101,7 +123,11 @@ def load_users(spark: SparkSession, data_dir: str, output: str | None = None, st
 def upsert_users(
     spark: SparkSession, data_dir: str, output: str | None = None, since: datetime = SECOND_LOAD
 ) -> DataFrame:
-    """Merge later user changes into the stored users, keeping one current row each and all constraints."""
+    """Keep each user's latest valid details in ``current_users``.
+
+    One row per user, with the ``merge_action`` of the second load. Rows that break a constraint go to
+    ``invalid_users``.
+    """
     output = output or work_folder(spark, "users")
     table = merges.current_users_table(spark, f"{output}/current_users")
     clients = load_table(spark, data_dir, "client_orgs")
@@ -113,7 +139,11 @@ def upsert_users(
 def upsert_terminated_plans(
     spark: SparkSession, data_dir: str, output: str | None = None, since: datetime = SECOND_LOAD
 ) -> DataFrame:
-    """Keep the terminated-plan list current, without letting late rows for old months overwrite newer ones."""
+    """Keep track of which plans are terminated, going by the latest month reported.
+
+    One row per plan, stored in ``plan_statuses``. Rows that can't be read are counted in the log and kept in
+    ``unusable_statuses``.
+    """
     output = output or work_folder(spark, "terminated_plans")
     table = merges.terminated_plans_table(spark, f"{output}/plan_statuses")
     for load_no, feed in enumerate(split_at(_feed(spark, data_dir), since), start=1):
@@ -125,7 +155,11 @@ def upsert_terminated_plans(
 def merge_enrollment_restatements(
     spark: SparkSession, data_dir: str, output: str | None = None, since: datetime = SECOND_LOAD
 ) -> DataFrame:
-    """Merge restated enrollment into a stored table, leaving one current row per plan, county and month."""
+    """Let corrected enrollment figures take the place of those that they restate.
+
+    One row per plan, county and month, stored in full in ``current_enrollment``. Rows without a whole key go to
+    ``null_keys``.
+    """
     output = output or work_folder(spark, "restatements")
     table = merges.current_enrollment_table(spark, f"{output}/current_enrollment")
     for load_no, feed in enumerate(split_at(_feed(spark, data_dir), since), start=1):
@@ -134,7 +168,10 @@ def merge_enrollment_restatements(
 
 
 def write_clustered_enrollment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the feed in plan and county order, and tell how many rows, counties and files each plan has."""
+    """Sort the feed by plan and county on disk, which makes looking up a plan cheap.
+
+    Writes ``clustered_enrollment``. One row per plan, with its numbers of rows, counties and files.
+    """
     path = f"{output or work_folder(spark, 'clustered')}/clustered_enrollment"
     stored = write_clustered(_feed(spark, data_dir), path, ["key_cp_id", "fips_state_county_code"])
     return stored.groupBy("key_cp_id").agg(
@@ -145,29 +182,44 @@ def write_clustered_enrollment(spark: SparkSession, data_dir: str, output: str |
 
 
 def enrollment_type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which values of the feed don't fit the declared types and lengths, and how often."""
+    """Tell the feed's sender which values keep rows out of the fact table.
+
+    One row per column and ``bad_value``, with the ``reason`` and the number of rows that hold it.
+    """
     return type_violations(_feed(spark, data_dir))
 
 
 def repeated_enrollment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return every feed row whose plan, county and month occur more than once."""
+    """Show the feed rows that would make a plan's enrollment in a county and month count more than once.
+
+    Every occurrence is listed, with the number of ``occurrences`` of its key.
+    """
     return duplicate_rows(project(_feed(spark, data_dir), [*ENROLLMENT_KEY, "enrollments", ARRIVAL]), ENROLLMENT_KEY)
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str, since: datetime = SECOND_LOAD) -> DataFrame:
-    """Find the user ids that would break the primary key if the later rows were appended to the earlier ones."""
+    """Foresee which user ids would make appending the rows from ``since`` on fail.
+
+    One row per such id, with the ``reason`` and its numbers of new and existing rows.
+    """
     existing, new = split_at(load_table(spark, data_dir, "user_details"), since)
     return constraints.primary_key_violations(new, [USERS.primary_key], existing)
 
 
 def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the users whose client doesn't exist."""
+    """Find the user rows that name a client whom the client feed doesn't have.
+
+    A user without a client is fine.
+    """
     users = project(load_table(spark, data_dir, "user_details"), USERS.columns)
     return constraints.foreign_key_violations(users, load_table(spark, data_dir, "client_orgs"), [CLIENTS.primary_key])
 
 
 def required_value_violations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Check the required columns of the client, user and sales-region feeds, and write the offending rows."""
+    """Tell whether the client, user and sales-region feeds fill the columns that may not be null.
+
+    One row per required column. The offending rows are written to ``evidence``, by table.
+    """
     output = output or work_folder(spark, "required_values")
     required = {
         "client_orgs": CLIENTS.required_columns,

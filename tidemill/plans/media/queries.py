@@ -1,6 +1,7 @@
 """The media jobs, run on the tables of a data folder.
 
-Jobs that store something write to ``output``, or to a new folder in the cluster's shared folder.
+Jobs that store something write to ``output``, or to a new folder in the cluster's shared folder. A check that is
+run on its own writes its ``evidence`` there for each failing quarter, and a list of all outcomes under ``reports``.
 """
 
 from __future__ import annotations
@@ -37,28 +38,43 @@ def media_extract(
     start_date: date | str = FIRST_QUARTER.first_day,
     end_date: date | str = FIRST_QUARTER.last_day,
 ) -> DataFrame:
-    """Pull one period of the agency's impressions from the delivery facts, summed over seventeen keys."""
+    """Take the agency's raw impressions of one period out of the delivery facts.
+
+    One row per combination of the seventeen keys, which are neither cleaned nor checked. Only weeks that lie wholly in
+    the period count.
+    """
     return pull_extract(spark, table_path(data_dir, "ad_delivery"), start_date, end_date)
 
 
 def media_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, quarter: Quarter = FIRST_QUARTER
 ) -> DataFrame:
-    """Check, clean, enrich and publish one quarter of impressions; no rows result if a check stops it."""
+    """Check one quarter's delivery and, if it passes, publish its clean weekly impressions.
+
+    Returns the published rows, or none if a check stops the run or the quarter was published before. ``MediaRefresh``
+    tells why, and its module lists what is written.
+    """
     return _refreshed_rows(_refresh(spark, data_dir, output), quarter)
 
 
 def hierarchy_exceptions(
     spark: SparkSession, data_dir: str, output: str | None = None, quarter: Quarter = FIRST_QUARTER
 ) -> DataFrame:
-    """Report the rows of a quarter's refresh whose campaign has no event key, without publishing the quarter."""
+    """Tell the hierarchy's keepers which campaigns of a quarter still need an event.
+
+    One row per refreshed row without an event key, also written to ``exceptions``. This is a dry run of the refresh and
+    publishes nothing.
+    """
     return weekly.exceptions(_refreshed_rows(_refresh(spark, data_dir, output, dry_run=True), quarter))
 
 
 def media_refresh_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None, quarters: Quarters = HISTORY
 ) -> DataFrame:
-    """Refresh the whole history, publishing the quarters that pass and telling where the others stopped."""
+    """Refresh many quarters in one run, each on its own merits.
+
+    One row per quarter, with its ``status``, the check that it ``stopped_at`` and what was published.
+    """
     rows = [
         (each.refresh_qtr, each.status.value, each.stopped_at, each.published_rows, each.published_impressions)
         for each in _refresh(spark, data_dir, output).backfill(quarters)
@@ -68,14 +84,21 @@ def media_refresh_backfill(
 
 
 def media_refresh_restart(spark: SparkSession, data_dir: str, quarter: Quarter = FIRST_QUARTER) -> DataFrame:
-    """Rehearse wrong, stopped and repeated calls of the refresh, to show that a quarter is published once and whole."""
+    """Rehearse wrong, stopped and repeated refreshes, to see that each quarter is published once.
+
+    One row per call, with its status and what the load location holds afterwards.
+    """
     return rehearse_restart(spark, MediaSources.from_folder(data_dir), quarter)
 
 
 def load_published_quarters(
     spark: SparkSession, data_dir: str, output: str | None = None, quarters: Quarters = HISTORY
 ) -> DataFrame:
-    """Publish the history, load each published quarter once into a typed table, and total it by brand and estimate."""
+    """Publish the history and bring the published files into the warehouse.
+
+    Each quarter is stored once in the typed table ``impressions``. Returns that table's totals by quarter, brand and
+    estimate.
+    """
     refresh = _refresh(spark, data_dir, output)
     refresh.backfill(quarters)
     table = warehouse.impressions_table(spark, f"{refresh.output}/impressions")
@@ -95,7 +118,11 @@ def reload_late_quarters(
     quarters: Quarters = HISTORY,
     since: datetime = datetime(2022, 10, 1),
 ) -> DataFrame:
-    """Store the extracts as they stood at ``since``, then replace only the quarters that later rows have reached."""
+    """Bring stored extracts up to date with late delivery, rebuilding no more than needed.
+
+    A new ``extracts`` table is first filled with what had arrived before ``since``. One row per quarter tells its
+    ``late_rows`` and its impressions before and after.
+    """
     delivery = _delivery(spark, data_dir)
     table = warehouse.extracts_table(spark, f"{output or work_folder(spark, 'extracts')}/extracts")
     if table.is_new():
@@ -104,7 +131,10 @@ def reload_late_quarters(
 
 
 def check_duplicate_product_codes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Check 3: find the product codes that an edition of the product map holds more than once."""
+    """Check 3: show where the product map gives a code more than one row.
+
+    One row per occurrence of a trimmed code that repeats within its edition.
+    """
     product_map = load_table(spark, data_dir, "product_map")
     check = checks.unique_product_codes(open_products(spark, product_map))
     editions = distinct_values(product_map, QUARTER)
@@ -114,7 +144,10 @@ def check_duplicate_product_codes(spark: SparkSession, data_dir: str, output: st
 def check_missing_product_codes(
     spark: SparkSession, data_dir: str, output: str | None = None, quarters: Quarters = HISTORY
 ) -> DataFrame:
-    """Check 4: show the campaigns and buys that delivered impressions without a product code."""
+    """Check 4: show whose impressions came without a product code.
+
+    One row per quarter, campaign and trimmed buy. Rows without a campaign fail the check but can't be shown.
+    """
     uncoded = materialize(placements(rows_missing(_rows(spark, data_dir, quarters), "product_code")))
     return _run_check(spark, checks.product_codes_present(uncoded), quarters, output)
 
@@ -122,27 +155,39 @@ def check_missing_product_codes(
 def check_campaigns_with_many_buys(
     spark: SparkSession, data_dir: str, output: str | None = None, quarters: Quarters = HISTORY
 ) -> DataFrame:
-    """Check 5: show the impressions of campaigns that ran under more than one buy in a quarter."""
+    """Check 5: show the delivery of campaigns that have several buys in a quarter.
+
+    One row per quarter, campaign, product code and trimmed buy, with the campaign's ``buy_count``.
+    """
     return _run_check(spark, checks.one_buy_per_campaign(_placements(spark, data_dir, quarters)), quarters, output)
 
 
 def check_buys_with_many_campaigns(
     spark: SparkSession, data_dir: str, output: str | None = None, quarters: Quarters = HISTORY
 ) -> DataFrame:
-    """Check 6: show the impressions of buys that several campaigns share in a quarter."""
+    """Check 6: show the delivery of buys that serve several campaigns in a quarter.
+
+    One row per quarter, campaign, product code and trimmed buy, with the buy's ``campaign_count``.
+    """
     return _run_check(spark, checks.one_campaign_per_buy(_placements(spark, data_dir, quarters)), quarters, output)
 
 
 def check_unmapped_product_codes(
     spark: SparkSession, data_dir: str, output: str | None = None, quarters: Quarters = HISTORY
 ) -> DataFrame:
-    """Check 7: show the delivered product codes that the quarter's product map lacks."""
+    """Check 7: show which codes have to be added to each quarter's product map.
+
+    One row per quarter, trimmed code and buy, with the impressions at stake.
+    """
     check = checks.product_codes_mapped(_placements(spark, data_dir, quarters), _products(spark, data_dir, quarters))
     return _run_check(spark, check, quarters, output)
 
 
 def check_join_row_counts(spark: SparkSession, data_dir: str, quarters: Quarters = HISTORY) -> DataFrame:
-    """Check 8: tell whether adding the product map or the hierarchy would change a quarter's number of rows."""
+    """Check 8: foresee whether either mapping would multiply a quarter's rows.
+
+    One row per quarter and ``lookup_name``, with the extract's ``rows_before`` and ``rows_after`` the join.
+    """
     return checks.join_row_counts(
         quarterly_extracts(_rows(spark, data_dir, quarters)),
         _products(spark, data_dir, quarters),
@@ -154,95 +199,152 @@ def check_join_row_counts(spark: SparkSession, data_dir: str, quarters: Quarters
 def check_missing_brand_names(
     spark: SparkSession, data_dir: str, output: str | None = None, quarters: Quarters = HISTORY
 ) -> DataFrame:
-    """Check 9: list the whole extract rows that get no brand name from the product map."""
+    """Check 9: show in full the extract rows that would be published without a brand.
+
+    The ``reason`` is ``unmapped`` if the product map lacks the code, and ``null_name`` if it has no name for it.
+    """
     products = _products(spark, data_dir, quarters)
     unbranded = materialize(checks.unbranded_rows(_rows(spark, data_dir, quarters), products))
     return _run_check(spark, checks.brand_names_present(placements(unbranded), products, unbranded), quarters, output)
 
 
 def quality_gate_summary(spark: SparkSession, data_dir: str, quarters: Quarters = HISTORY) -> DataFrame:
-    """Give the outcome of checks 2 to 7 for every quarter, and tell whether its refresh may pass the gate."""
+    """Show at a glance which quarters are ready to be refreshed, without writing any report.
+
+    One row per quarter and each of checks 2 to 7, with its ``violations``. ``gate_open`` tells that only warnings, if
+    anything, are left.
+    """
     labels = quarter_labels(spark, quarters)
     gated = checks.gate_checks(_placements(spark, data_dir, quarters), _products(spark, data_dir, quarters), labels)
     return gate(gated, labels).drop("check_name")
 
 
 def extract_null_counts(spark: SparkSession, data_dir: str, quarters: Quarters = HISTORY) -> DataFrame:
-    """Count the nulls in each column of every quarter's extract."""
+    """Show how complete each column of each quarter's extract is.
+
+    One row per quarter and column, also for quarters without delivery.
+    """
     return reports.extract_nulls(quarterly_extracts(_rows(spark, data_dir, quarters)), quarter_labels(spark, quarters))
 
 
 def refresh_reconciliation(spark: SparkSession, data_dir: str, quarters: Quarters = HISTORY) -> DataFrame:
-    """Account for every raw impression: filtered out, without a brand name, lost to a null key, or kept."""
+    """Explain the difference between a quarter's raw impressions and those that a refresh keeps.
+
+    One row per quarter and ``fate``: ``other_brand``, ``excluded_buy``, ``no_brand_name``, ``null_key`` or ``kept``.
+    Together they make the raw total.
+    """
     return reports.reconciliation(_delivery(spark, data_dir), _products(spark, data_dir, quarters), quarters)
 
 
 def null_key_losses(spark: SparkSession, data_dir: str, quarters: Quarters = HISTORY) -> DataFrame:
-    """Tell which key columns' nulls cost each quarter's refresh its impressions, and what fixing each would save."""
+    """Tell which key columns' nulls cost each quarter's refresh its impressions, and what fixing each would save.
+
+    One row per quarter and key column that has nulls.
+    """
     return reports.losses_by_key(_rows(spark, data_dir, quarters))
 
 
 def straddling_weeks(spark: SparkSession, data_dir: str, quarters: Quarters = HISTORY) -> DataFrame:
-    """Total the impressions that no refresh ever publishes, because their span crosses a quarter's bound."""
+    """Total the impressions that no refresh ever publishes, because their span crosses a quarter's bound.
+
+    One row per span of first and last day.
+    """
     return reports.straddling_spans(_delivery(spark, data_dir), quarters)
 
 
 def weekly_brand_market_impressions(spark: SparkSession, data_dir: str, quarters: Quarters = HISTORY) -> DataFrame:
-    """Build the weekly impression series per brand and market, losing nothing to null keys."""
+    """Give modellers a complete weekly series of impressions for each brand and market.
+
+    One row per quarter, week, brand and cleaned market, with its ``campaign_count``. An unknown brand or market is a
+    null group, so the series adds up to the agency's delivery.
+    """
     return reports.brand_market_series(_rows(spark, data_dir, quarters), _products(spark, data_dir, quarters))
 
 
 def quarter_on_quarter_impressions(spark: SparkSession, data_dir: str, quarters: Quarters = HISTORY) -> DataFrame:
-    """Compare each product's impressions with those of the quarter before."""
+    """Spot products whose delivery jumped or vanished from one quarter to the next.
+
+    One row per product and quarter, 0 where it had none. ``relative_change`` is null if there was nothing before.
+    """
     return reports.quarterly_changes(_rows(spark, data_dir, quarters), quarters)
 
 
 def hierarchy_double_counting(spark: SparkSession, data_dir: str, quarters: Quarters = HISTORY) -> DataFrame:
-    """Show the campaigns whose several hierarchy rows multiply their impressions."""
+    """Show how many impressions are published twice or more because of the hierarchy.
+
+    One row per quarter and campaign with several distinct hierarchy rows, with its ``extra_impressions``.
+    """
     return reports.double_counting(_rows(spark, data_dir, quarters), _hierarchy(spark, data_dir))
 
 
 def market_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every spelling of a market with the label that cleaning gives it."""
+    """Show which spellings of a market the refresh merges into one.
+
+    One row per spelling in the whole delivery, with its cleaned ``market`` and how many spellings share that.
+    """
     return audits.spellings_of_markets(_delivery(spark, data_dir))
 
 
 def replace_estimate_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the placeholder estimate number JAS by 999, and total the impressions per estimate."""
+    """Total the delivery by estimate as the warehouse will number it, with JAS as 999.
+
+    One row per client and trimmed estimate number. ``replaced_rows`` counts those that had the placeholder.
+    """
     return audits.estimate_totals(_delivery(spark, data_dir))
 
 
 def campaign_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the campaigns with several values of an attribute that they should have only once."""
+    """Find campaigns whose rows disagree about their name, buy, client, product or the like.
+
+    One row per campaign and attribute with several values, over the whole delivery.
+    """
     return audits.attribute_conflicts(_delivery(spark, data_dir))
 
 
 def suggest_product_codes(spark: SparkSession, data_dir: str, quarters: Quarters = HISTORY) -> DataFrame:
-    """Suggest a product code for the delivery whose missing or unmapped code keeps its quarter from being published."""
+    """Suggest a product code for the delivery whose missing or unmapped code keeps its quarter from being published.
+
+    One row per quarter, campaign and such code, with the ``suggested_code`` and its ``basis``, if there is one.
+    """
     return audits.code_corrections(placements(_rows(spark, data_dir, quarters)), _products(spark, data_dir, quarters))
 
 
 def campaign_buy_components(spark: SparkSession, data_dir: str, quarters: Quarters = HISTORY) -> DataFrame:
-    """Group the campaigns and buys that aren't one-to-one into connected tangles, each to be fixed as a whole."""
+    """Tell which campaigns are tangled up through shared buys and so have to be corrected together.
+
+    One row per quarter and campaign that isn't one-to-one with a buy. ``component_id`` is the least campaign id of its
+    tangle.
+    """
     return audits.campaign_tangles(_rows(spark, data_dir, quarters))
 
 
 def approx_campaigns_per_market(
     spark: SparkSession, data_dir: str, output: str | None = None, quarters: Quarters = HISTORY
 ) -> DataFrame:
-    """Store a mergeable sketch per market and quarter, and estimate distinct campaigns from all stored sketches."""
+    """Estimate how many campaigns reach each market, without rescanning earlier quarters.
+
+    Sketches of ``quarters`` are added to ``market_sketches``. One row per market and stored quarter, and one for
+    ``ALL`` of them, typically within 1%.
+    """
     path = f"{output or work_folder(spark, 'market_sketches')}/market_sketches"
     stored = replace_partitions(sketches.market_sketches(_rows(spark, data_dir, quarters)), path, QUARTER)
     return sketches.campaigns_per_market(stored)
 
 
 def approx_impression_quantiles(spark: SparkSession, data_dir: str, quarters: Quarters = HISTORY) -> DataFrame:
-    """Estimate the quantiles of impressions per row by quarter and channel, to spot a load that looks wrong."""
+    """Show the usual size of a delivery row, so that a load in the wrong unit stands out.
+
+    One row per quarter and channel, with approximate ``p50``, ``p90`` and ``p99`` and the exact maximum.
+    """
     return sketches.impression_quantiles(_rows(spark, data_dir, quarters))
 
 
 def suggest_campaign_chapter(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn chapters from classified campaigns, report the held-out accuracy and write suggestions for the rest."""
+    """Propose a business line for the campaigns that nobody has classified yet.
+
+    One row per delivered campaign. The proposals are written to ``suggested_chapters``, and how often the model is
+    right to ``held_out_accuracy``.
+    """
     output = output or work_folder(spark, "chapters")
     suggestions = materialize(chapters.suggest_chapters(_delivery(spark, data_dir), _hierarchy(spark, data_dir)))
     files = {

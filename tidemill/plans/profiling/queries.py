@@ -26,12 +26,18 @@ FACT_FEEDS = ("ad_delivery", "enrollment_feed")
 
 
 def profile_inputs(spark: SparkSession, data_dir: str, tables: Sequence[str] = JOB_INPUTS) -> DataFrame:
-    """Report the rows, columns, types and filled cells of all inputs of the scoring and refresh jobs."""
+    """Give a first look at the inputs of scoring and the refresh: their sizes, types and gaps.
+
+    One row per table and column. Null and NaN count as missing.
+    """
     return _per_table(spark, data_dir, tables, profile)
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str, tables: Sequence[str] = FACT_FEEDS) -> DataFrame:
-    """Estimate the number of distinct values in every column of the two fact feeds."""
+    """Tell keys from categories in the two large feeds, by about how many values each column has.
+
+    One row per table and column, with its exact ``filled_count`` and a ``distinct_estimate`` typically within 1%.
+    """
     return _per_table(spark, data_dir, tables, distinct_profile)
 
 

@@ -15,32 +15,53 @@ from tidemill.sources.tables import load_table
 
 
 def read_workbook_sheets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read the four named sheets of every condition-mapping workbook into one table."""
+    """Gather the condition and position sheets of all uploaded workbooks.
+
+    One row per file, sheet and filled sheet row, with its ``idx`` and ``label``. Broken workbooks and missing sheets
+    are listed in ``problems``.
+    """
     return _read_feed(spark, data_dir, "workbook", output)
 
 
 def read_latin1_product_maps(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read and trim the Latin-1 product maps, with their accented brand names intact."""
+    """Gather the uploaded product maps, which come in Latin-1.
+
+    One row per record that isn't blank, with its cells trimmed. Faulty files are listed in ``problems``.
+    """
     return _read_feed(spark, data_dir, "product_map", output)
 
 
 def read_hierarchy_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read the campaign hierarchy files into distinct clean rows with numeric ids."""
+    """Gather the uploaded campaign hierarchies, cleaned as the refresh needs them.
+
+    One row per file and distinct record. Records with a bad id go to ``quarantine``, and faulty files to ``problems``.
+    """
     return _read_feed(spark, data_dir, "hierarchy", output)
 
 
 def read_benefit_files_as_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read the benefit files as text, so that leading zeros and twenty-digit masks survive."""
+    """Gather the uploaded benefit files exactly as they were written.
+
+    One row per record, all as text, since a numeric reading would damage the masks. Faulty files are listed in
+    ``problems``.
+    """
     return _read_feed(spark, data_dir, "benefits", output)
 
 
 def read_prevalence_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read wide prevalence files, whose condition columns differ, into one long table."""
+    """Gather the uploaded prevalence files, whichever conditions each of them has.
+
+    One row per record and condition. Cells that can't be read are null and listed in ``not_numbers``, and faulty files
+    in ``problems``.
+    """
     return _read_feed(spark, data_dir, "prevalence", output)
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the columns and types of every uploaded CSV file."""
+    """Show how the columns of uploaded CSV files drift, and which codes must be read as text.
+
+    One row per file and column, with the narrowest type that holds its cells.
+    """
     return file_schemas(load_table(spark, data_dir, "uploaded_files"))
 
 

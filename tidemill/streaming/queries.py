@@ -33,7 +33,10 @@ _QUARTER_COLUMNS = ("campaign_id", "brand", "buy", "bda_start_week", "bda_end_we
 def stream_weekly_impressions(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep weekly impression totals per campaign and market current, late rows included."""
+    """Follow each campaign's weekly impressions by market without waiting for the refresh.
+
+    One row per week, campaign and cleaned market, stored in ``weekly_totals``. A row counts however late it comes.
+    """
     output = output or work_folder(spark, "weekly_impressions")
     rows = _replay(spark, data_dir, "ad_delivery", output, batches, (*_QUARTER_COLUMNS, "dma", "impressions"))
     return delivery.weekly_totals(rows, output).catch_up()
@@ -42,7 +45,10 @@ def stream_weekly_impressions(
 def stream_unmapped_product_codes(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Warn about missing and unmapped product codes while delivery arrives, before the refresh is due."""
+    """Catch missing and unmapped product codes on arrival, while there is time to fix them.
+
+    The rows are appended to ``unmapped_rows``. Returns one row per quarter and code, with its first arrival.
+    """
     output = output or work_folder(spark, "unmapped_codes")
     columns = (*_QUARTER_COLUMNS, "product_code", "impressions", ARRIVAL)
     rows = _replay(spark, data_dir, "ad_delivery", output, batches, columns)
@@ -52,7 +58,11 @@ def stream_unmapped_product_codes(
 def stream_campaign_buy_conflicts(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Watch for campaigns that gain a second buy within a quarter, and tell since when."""
+    """Catch the moment at which a campaign starts to fail the one-buy check.
+
+    One row per quarter and campaign with several buys, stored in ``conflicts``. ``conflict_at`` is the first arrival of
+    its second buy.
+    """
     output = output or work_folder(spark, "buy_conflicts")
     rows = _replay(spark, data_dir, "ad_delivery", output, batches, (*_QUARTER_COLUMNS, ARRIVAL))
     return delivery.buy_conflicts(rows, output).catch_up()
@@ -61,7 +71,10 @@ def stream_campaign_buy_conflicts(
 def stream_late_delivery(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Count, per day of arrival, the rows that come more than a week after their week's end."""
+    """Measure how much delivery a refresh misses if it runs a week after the week's end.
+
+    One row per day of arrival, stored in ``late_delivery``, with its late rows and the longest delay.
+    """
     output = output or work_folder(spark, "late_delivery")
     rows = _replay(spark, data_dir, "ad_delivery", output, batches, ("bda_end_week", "impressions", ARRIVAL))
     return delivery.late_delivery(rows, output).catch_up()
@@ -70,7 +83,11 @@ def stream_late_delivery(
 def stream_benefit_scores(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = BATCHES, year: int = CURRENT_YEAR
 ) -> DataFrame:
-    """Keep each plan's county scores current while benefit rows are still being filed."""
+    """Show provisional scores during the filing season.
+
+    One row per programme, county and plan that has filed so far, stored in ``scores``. Once all rows are in, they equal
+    the batch totals.
+    """
     output = output or work_folder(spark, "benefit_scores")
     filed = with_padded_masks(_replay(spark, data_dir, "plan_benefits", output, batches))
     inputs = replace(ScoringInputs.from_folder(spark, data_dir), benefits=filed)
@@ -80,7 +97,11 @@ def stream_benefit_scores(
 def stream_enrollment_load(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Load arriving enrollment rows into the typed fact table exactly once, quarantining those that don't fit."""
+    """Feed the fact table and its quarantine continuously.
+
+    Each batch is loaded as ``load_enrollment_fact`` would. Returns one row per day of arrival, counted from what is
+    stored.
+    """
     output = output or work_folder(spark, "enrollment_load")
     feed = replay_table(spark, table_path(data_dir, "enrollment_feed"), FEED_SCHEMA, f"{output}/inbox", batches)
     return loads.enrollment_load(feed, output).catch_up()
@@ -89,7 +110,10 @@ def stream_enrollment_load(
 def stream_stamp_files(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = BATCHES, notice: str = DEFAULT_NOTICE
 ) -> DataFrame:
-    """Stamp the notice on source files and notebooks as they arrive, each exactly once."""
+    """Stamp new files as they are added to the corpus.
+
+    Each is treated as ``stamp_corpus`` would and appended once to ``stamped_files``, which is returned.
+    """
     output = output or work_folder(spark, "stamped_files")
     stored = loads.stamped_corpus(_replay(spark, data_dir, "source_files", output, batches), notice, output).catch_up()
     return stored.select("file_path", "status", "new_text")
