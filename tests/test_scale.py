@@ -18,6 +18,7 @@ from tidemill.plans.benefits.scoring import listing_scores, score_positions
 from tidemill.plans.corpus.stamping import stamp_files
 from tidemill.plans.enrollment.tables import CLIENTS
 from tidemill.plans.media import queries as media
+from tidemill.runtime import materialize
 from tidemill.sources.parquet_files import write_clustered
 from tidemill.sources.tables import load_table
 
@@ -94,6 +95,8 @@ def test_a_widely_sold_plan_with_many_groups_costs_their_sum_not_their_product(s
     count, keys = 200_000, ["'H1' AS bid_id", "2024 AS plan_year"]
     filed = spark.range(count).selectExpr(*keys, "'uf' AS programme", "id AS pbp_vbid_group_id", "'1' AS states_mask")
     sold = spark.range(count).selectExpr(*keys, "'S' AS state_name", "string(id) AS county")
+    # Stored, the keys are data; as literals, the optimizer would fold the join away.
+    filed, sold = materialize(filed), materialize(sold)
     inputs = replace(ScoringInputs.from_folder(spark, typical.folder), benefits=with_padded_masks(filed), listings=sold)
     assert score_positions(inputs, UF).where(F.col("pbp_vbid_group_id") == sum(range(count))).count() == count
 

@@ -2,6 +2,7 @@
 
 import shutil
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -9,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import bag, csv_files, csv_rows, file_states
-from tidemill.runtime import run_together, work_folder
+from tidemill.runtime import run_together, shared_folder, work_folder
 from tidemill.sources.csv_files import read_csv, read_csv_strings, read_written_csv, stage_and_retype, write_csv
 from tidemill.sources.parquet_files import write_table
 from tidemill.sources.publishing import Publisher, write_periods
@@ -123,6 +124,26 @@ def test_work_folders_are_new_and_lie_in_the_shared_folder(spark, tmp_path):
     assert first != second and first.is_relative_to(tmp_path)
 
 
+def test_only_a_local_session_may_do_without_a_shared_folder():
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        session.sparkContext.master = master
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_folder(session)
+    session.sparkContext.master = "local[2]"
+    folder = shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
+def test_of_two_writers_that_start_from_one_version_the_slower_fails(spark, frame, output, monkeypatch):
+    slower, faster = VersionedTable(spark, output, "n int"), VersionedTable(spark, output, "n int")
+    monkeypatch.setattr(slower, "version", Mock(return_value=slower.version()))
+    faster.append(frame("n int", (1,)))
+    with pytest.raises(FileExistsError):
+        slower.append(frame("n int", (2,)))
+    assert bag(faster.read()) == bag([(1,)])
+
+
 def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
     ended = []
     with pytest.raises(ZeroDivisionError):

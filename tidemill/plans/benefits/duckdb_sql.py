@@ -143,7 +143,7 @@ LEFT JOIN (SELECT * RENAME (prevalence AS worth) FROM prevalence) USING (state_n
 GROUP BY ALL"""
 
 SCORE_LINES = f"""{_BASE}
-SELECT state_name, county, bid_id, programme, position_no, cms_data, count(*) AS hits, prevalence,
+SELECT state_name, county, filed_id AS bid_id, programme, position_no, cms_data, count(*) AS hits, prevalence,
        sum(worth) AS contribution
 FROM hits LEFT JOIN (SELECT state_name, county, cms_data, sum(prevalence) AS prevalence FROM prevalence GROUP BY ALL)
     USING (state_name, county, cms_data)

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.numbers import total, weighted
-from tidemill.operators.aggregates import group_sum
+from tidemill.operators.aggregates import count_by, group_sum
 from tidemill.operators.columns import fill_column
 from tidemill.operators.joins import join_on
 from tidemill.operators.ordering import top_rows
 from tidemill.plans.benefits.inputs import ScoringInputs, condition_names
 from tidemill.plans.benefits.landscape import COUNTY_KEY
 from tidemill.plans.benefits.scoring import NULL_KEY, listing_scores, position_hits
-from tidemill.plans.benefits.weights import POSITION_KEY, compose_maps, county_prevalence, long_prevalence
+from tidemill.plans.benefits.weights import POSITION_KEY, compose_maps, county_prevalence
 
 
 def _condition_hits(inputs: ScoringInputs) -> DataFrame:
