@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import parquet_files
+from tests.support import bag, parquet_files
 from tidemill.operators.aggregates import duplicate_rows
 from tidemill.operators.constraints import foreign_key_violations, load_outcomes
 from tidemill.operators.joins import enrich_lookup
@@ -77,9 +77,19 @@ def test_a_hot_key_is_spread_over_many_tasks(hot, name):
     assert largest_partition(HOT_KEY_OPERATORS[name](hot)) < ROWS / 10
 
 
+def test_group_totals_are_exact_and_spread_without_adaptive_execution(hot, settings, monkeypatch):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    # With room for one hot group, the second largest has to go through the window.
+    monkeypatch.setattr("tidemill.operators.aggregates._MAX_HOT_GROUPS", 1)
+    copies = hot.selectExpr("CASE WHEN key = 0 THEN NULL WHEN key < 3000 THEN 1 ELSE key END AS key")
+    repeats = duplicate_rows(copies, ["key"])
+    assert bag(repeats) == {(None, ROWS // 3): ROWS // 3, (1, 2000): 2000}
+    assert largest_partition(repeats) < ROWS / 10
+
+
 def test_a_hot_county_is_scored_by_many_tasks(spark, typical, hot):
     listings = hot.selectExpr("'S' AS state_name", "string(key) AS county", "text AS bid_id", "2024 AS plan_year")
-    inputs = replace(ScoringInputs.from_folder(spark, typical.folder), listings=listings)
+    inputs = replace(ScoringInputs.from_folder(spark, typical.folder), listings=materialize(listings))
     assert largest_partition(listing_scores(inputs)) < ROWS / 10
 
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -14,6 +14,9 @@ from tidemill.operators.columns import project
 from tidemill.operators.filters import all_filled
 from tidemill.operators.joins import join_on
 
+_HOT_GROUP_ROWS = 1_000
+_MAX_HOT_GROUPS = 10_000
+
 
 def group_sum(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
     """Sum a measure as SQL does: null keys form groups, and a group without values gives null."""
@@ -74,9 +77,27 @@ def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return count_by(df, keys, "occurrences").where("occurrences > 1")
 
 
-def duplicate_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Return every row whose key repeats, with the key's ``occurrences``.
+def with_group_totals(df: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+    """Give every row the named aggregates of its whole group, however large; null keys form groups.
 
-    Counts are joined back because a window would gather all rows of a hot key in one task.
+    A plain window would gather a hot key's rows in one task. The totals of the largest groups, at most a fixed number
+    of them, are therefore aggregated and broadcast, and their rows are salted by the partition that they came from.
+    The window serves all other groups, none of which can be larger than those.
     """
-    return join_on(df, repeated_keys(df, keys), keys)
+    hot_totals = [aggregate.alias(f"_hot_{name}") for name, aggregate in totals.items()]
+    groups = df.groupBy(*map(quote_name, keys)).agg(F.count("*").alias("_size"), *hot_totals)
+    hot = groups.where(F.col("_size") >= _HOT_GROUP_ROWS).orderBy(F.desc("_size")).limit(_MAX_HOT_GROUPS)
+
+    is_hot = F.col("_size").isNotNull()
+    salted = join_on(df, F.broadcast(hot), keys, "left").withColumn("_salt", F.when(is_hot, F.spark_partition_id()))
+    group = Window.partitionBy(*map(quote_name, keys), "_salt")
+    results = [
+        F.when(is_hot, column(f"_hot_{name}")).otherwise(aggregate.over(group)).alias(name)
+        for name, aggregate in totals.items()
+    ]
+    return salted.select(*map(quote_name, df.columns), *results)
+
+
+def duplicate_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Return every row whose key repeats, with the key's ``occurrences``."""
+    return with_group_totals(df, keys, {"occurrences": F.count("*")}).where("occurrences > 1")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.numbers import parse_decimal, parse_integer
 from tidemill.functions.text import column, matches, quote_name, trim
-from tidemill.operators.aggregates import repeated_keys
+from tidemill.operators.aggregates import with_group_totals
 from tidemill.operators.columns import project, require_columns
 from tidemill.operators.filters import all_filled
 from tidemill.operators.joins import anti_join, join_on
@@ -143,7 +143,8 @@ def primary_key_violations(new: DataFrame, keys: Sequence[str], existing: DataFr
     Each has its ``new_rows``, its ``existing_rows`` and the first ``reason`` that applies: ``null_key``,
     ``already_stored`` or ``repeated_in_load``.
     """
-    both = project(new, keys).withColumn("_new", F.lit(True)).unionByName(project(existing, keys), True)
+    arriving = project(new, keys).withColumn("_new", F.lit(True))
+    both = arriving.unionByName(project(existing, keys), allowMissingColumns=True)
     counted = both.groupBy(*map(quote_name, keys)).agg(
         F.count("_new").alias("new_rows"), F.count_if(F.col("_new").isNull()).alias("existing_rows")
     )
@@ -168,11 +169,12 @@ def load_outcomes(feed: DataFrame, spec: TableSpec, stored: DataFrame, parents:
     ``too_long``, ``unknown_<parent>`` (a foreign key that ``parents`` lacks), or else ``loaded``.
     """
     key = [spec.primary_key]
-    all_keys = project(feed, key).unionByName(project(stored, key)).dropna()
-    rows = join_on(project(feed, spec.columns), repeated_keys(all_keys, key), key, "left")
+    arriving = project(feed, spec.columns).withColumn("_new", F.lit(True))
+    all_rows = arriving.unionByName(project(stored, key), allowMissingColumns=True)
+    rows = with_group_totals(all_rows, key, {"occurrences": F.count("*")}).where("_new")
     outcome = (
         F.when(~all_filled(key), "null_key")
-        .when(F.col("occurrences").isNotNull(), "duplicate_key")
+        .when(F.col("occurrences") > 1, "duplicate_key")
         .when(exceeds_lengths(spec), "too_long")
     )
     if spec.parent:

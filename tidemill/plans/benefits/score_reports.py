@@ -15,13 +15,15 @@ from tidemill.operators.ordering import top_rows
 from tidemill.plans.benefits.inputs import ScoringInputs, condition_names
 from tidemill.plans.benefits.landscape import COUNTY_KEY
 from tidemill.plans.benefits.scoring import NULL_KEY, listing_scores, position_hits
-from tidemill.plans.benefits.weights import POSITION_KEY, compose_maps, county_prevalence
+from tidemill.plans.benefits.weights import POSITION_KEY, compose_maps, county_prevalence, usable_links
+from tidemill.runtime import materialize_as_table
 
 
 def _condition_hits(inputs: ScoringInputs) -> DataFrame:
     """Give one row per plan, programme and link to a named condition, with the ``hits`` of the link's position."""
     links = compose_maps(inputs.sheets).where("cms_data IS NOT NULL").select(*POSITION_KEY, "cms_data")
-    return join_on(position_hits(inputs.benefits), links, POSITION_KEY)
+    # The sheets may name any number of conditions. Once the links are stored, Spark knows if they can be broadcast.
+    return join_on(position_hits(inputs.benefits), materialize_as_table(links), POSITION_KEY)
 
 
 def _of_condition(values: str, inputs: ScoringInputs) -> Column:
@@ -69,8 +71,9 @@ def condition_coverage(inputs: ScoringInputs) -> DataFrame:
     """Set each condition's mean prevalence in a county against the number of plans there that target it."""
     conditions = condition_names(inputs.prevalence)
     places = range(len(conditions))
+    links = F.broadcast(usable_links(inputs.sheets, inputs.prevalence))
     targeted = (
-        _condition_hits(inputs)
+        join_on(position_hits(inputs.benefits), links, POSITION_KEY)
         .withColumn("place", F.array_position(F.lit(conditions), F.col("cms_data")) - 1)
         .groupBy("bid_id")
         .agg(F.expr(f"array({', '.join(f'bool_or(place = {place})' for place in places)}) AS targets"))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.masks import position_labels
-from tidemill.functions.numbers import total
+from tidemill.functions.numbers import weighted
 from tidemill.functions.text import quote_name
-from tidemill.operators.aggregates import count_by
+from tidemill.operators.aggregates import count_by, group_sum, sum_complete_keys
 from tidemill.operators.columns import fill_column
 from tidemill.operators.filters import all_filled, filter_equals
 from tidemill.operators.joins import join_on
@@ -37,9 +37,13 @@ def compose_maps(sheets: DataFrame, programmes: Sequence[Programme] = PROGRAMMES
     return join_on(positions, conditions, ["idx"], "left")
 
 
-def usable_links(sheets: DataFrame, prevalence: DataFrame) -> DataFrame:
-    """Keep the links of ``compose_maps`` whose condition is a column of the prevalence table."""
-    return compose_maps(sheets).where(F.col("cms_data").isin(condition_names(prevalence)))
+def usable_links(sheets: DataFrame, prevalence: DataFrame, programmes: Sequence[Programme] = PROGRAMMES) -> DataFrame:
+    """Give each position and prevalence column that the sheets link their ``link_count``.
+
+    That is at most a row per position and column, whatever the sheets hold, so the result is safe to broadcast.
+    """
+    links = compose_maps(sheets, programmes).where(F.col("cms_data").isin(condition_names(prevalence)))
+    return count_by(links, [*POSITION_KEY, "pos_add_ben", "cms_data"], "link_count")
 
 
 def long_prevalence(prevalence: DataFrame) -> DataFrame:
@@ -54,26 +58,33 @@ def county_prevalence(prevalence: DataFrame, aggregate: str) -> DataFrame:
     return counties.agg(F.expr(f"array({', '.join(values)}) AS prevalence"))
 
 
+def _linked_prevalence(prevalence: DataFrame, links: DataFrame) -> DataFrame:
+    """Give the ``weight`` that each prevalence value adds to each position that is linked to its condition."""
+    linked = join_on(long_prevalence(prevalence), F.broadcast(links), ["cms_data"])
+    return linked.withColumn("weight", weighted("prevalence", "link_count"))
+
+
 def county_weights(sheets: DataFrame, prevalence: DataFrame, programmes: Sequence[Programme] = PROGRAMMES) -> DataFrame:
     """Give each county and programme the array of its positions' ``weights``.
 
     Pivoting this small side is what spares the large side from being unpivoted into a row per position.
     """
     labels = position_labels(max(programme.width for programme in programmes))
-    linked = join_on(long_prevalence(prevalence), compose_maps(sheets, programmes), ["cms_data"])
-    wide = pivot_sum(linked, [*COUNTY_KEY, "programme"], "pos_add_ben", "prevalence", labels)
+    linked = _linked_prevalence(prevalence, usable_links(sheets, prevalence, programmes))
+    wide = pivot_sum(linked, [*COUNTY_KEY, "programme"], "pos_add_ben", "weight", labels)
     return wide.select(*COUNTY_KEY, "programme", F.array(*labels).alias("weights"))
 
 
 def position_weights(sheets: DataFrame, prevalence: DataFrame) -> DataFrame:
     """List the weight of every position in every county, with the number of links that it adds up."""
     links = usable_links(sheets, prevalence)
-    linked = join_on(long_prevalence(prevalence), links, ["cms_data"])
+    link_counts = F.broadcast(group_sum(links, POSITION_KEY, "link_count"))
     # These rows add nothing to a weight, but keep the positions that have no link in the result.
     programme = F.explode(F.lit([each.name for each in PROGRAMMES])).alias("programme")
     programmes = of_programmes(prevalence.where(all_filled(COUNTY_KEY)).select(*COUNTY_KEY, programme))
     positions = programmes.withColumn("position_no", F.explode(F.sequence(F.lit(1), "width")))
 
-    weights = stack([linked, positions]).groupBy(*COUNTY_KEY, *POSITION_KEY).agg(total("prevalence").alias("weight"))
-    counted = join_on(weights, count_by(links, POSITION_KEY, "link_count"), POSITION_KEY, "left")
-    return fill_column(counted, "link_count", 0).select(*COUNTY_KEY, *POSITION_KEY, "link_count", "weight")
+    keys = [*COUNTY_KEY, *POSITION_KEY]
+    weights = sum_complete_keys(stack([_linked_prevalence(prevalence, links), positions]), keys, "weight")
+    counted = fill_column(join_on(weights, link_counts, POSITION_KEY, "left"), "link_count", 0)
+    return counted.select(*keys, "link_count", "weight")

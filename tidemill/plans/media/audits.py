@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.text import normalize_label, replace_values, trim
-from tidemill.operators.aggregates import count_and_sum, count_by, distinct_values, sum_all_by
+from tidemill.operators.aggregates import count_and_sum, distinct_values, sum_all_by, with_group_totals
 from tidemill.operators.components import connected_components
 from tidemill.operators.joins import anti_join, join_on, semi_join
 from tidemill.operators.reshape import unpivot_columns
@@ -32,7 +32,7 @@ def spellings_of_markets(delivery: DataFrame) -> DataFrame:
     """List each spelling of a market with its cleaned label, and how many spellings share that label."""
     totals = count_and_sum(delivery, ["dma"], "impressions")
     spellings = materialize(totals.withColumn("market", normalize_label("dma")))
-    counted = join_on(spellings, count_by(spellings, ["market"], "spelling_count"), ["market"])
+    counted = with_group_totals(spellings, ["market"], {"spelling_count": F.count("*")})
     return counted.select("dma", "market", "row_count", "impressions", "spelling_count")
 
 
@@ -105,9 +105,6 @@ def campaign_tangles(rows: DataFrame) -> DataFrame:
             QUARTER, "campaign_id", "coalesce(root, campaign_id) AS component_id", "buys"
         )
     )
-    tangles = (
-        members.groupBy(QUARTER, "component_id")
-        .agg(F.count("*").alias("campaign_count"), F.sum("buys").alias("buy_count"))
-        .where("campaign_count > 1 OR buy_count > 1")
-    )
-    return join_on(members.drop("buys"), tangles, [QUARTER, "component_id"])
+    sizes = {"campaign_count": F.count("*"), "buy_count": F.sum("buys")}
+    sized = with_group_totals(members, [QUARTER, "component_id"], sizes)
+    return sized.where("campaign_count > 1 OR buy_count > 1").drop("buys")
