@@ -77,6 +77,13 @@ def test_reports_do_not_outlive_their_cause(spark, sources, output):
     assert not any(map(csv_rows, reports))
 
 
+def test_a_dry_run_reports_on_a_published_quarter_without_touching_it(spark, sources, output):
+    MediaRefresh(spark, sources(), output).run(**REQUEST)
+    files = file_states(f"{output}/load") | file_states(f"{output}/review")
+    assert MediaRefresh(spark, sources(events=[]), output, dry_run=True).run(**REQUEST).exception_rows == 1
+    assert file_states(f"{output}/load") | file_states(f"{output}/review") == files
+
+
 def test_null_keys_can_be_kept(spark, sources, output):
     outcome = MediaRefresh(spark, sources({"dma": None}), output, keep_null_keys=True).run(**REQUEST)
     assert (outcome.published_impressions, outcome.lost_impressions, outcome.exception_rows) == (20, 0, 0)

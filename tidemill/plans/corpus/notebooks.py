@@ -14,21 +14,22 @@ from pyspark.sql import functions as F
 LICENCE_KEY = "license"
 
 
-def stamp_json(text: Column, notice: str, key: str = LICENCE_KEY) -> Column:
+def stamp_json(text: Column, notice: str, key: str = LICENCE_KEY, dry_run: bool = False) -> Column:
     """Give a struct of the ``stamped_text`` of a notebook that lacks ``metadata.<key>``, or the ``reason`` it is bad.
 
-    Both are null for a notebook that has the key already, with any value, and for null text.
+    Both are null for a notebook that has the key already, with any value, and for null text. A ``dry_run`` leaves
+    the stamped text empty, since writing it out costs several times as much as reading the notebook.
     """
     result_type = pa.struct({"stamped_text": pa.string(), "reason": pa.string()})
 
     @F.arrow_udf("stamped_text string, reason string")
     def stamp(texts: pa.Array) -> pa.Array:
-        return pa.array([_stamp_notebook(each, notice, key) for each in texts.to_pylist()], result_type)
+        return pa.array([_stamp_notebook(each, notice, key, dry_run) for each in texts.to_pylist()], result_type)
 
     return stamp(text)
 
 
-def _stamp_notebook(text: str | None, notice: str, key: str) -> tuple[str | None, str | None]:
+def _stamp_notebook(text: str | None, notice: str, key: str, dry_run: bool) -> tuple[str | None, str | None]:
     if text is None:
         return None, None
     try:
@@ -44,7 +45,7 @@ def _stamp_notebook(text: str | None, notice: str, key: str) -> tuple[str | None
                 notebook["metadata"] = {key: notice}
             case _:
                 return None, "not a JSON object"
-        rewritten = json.dumps(notebook, indent=4, ensure_ascii=False)
+        rewritten = "" if dry_run else json.dumps(notebook, indent=4, ensure_ascii=False)
     except (ValueError, RecursionError) as error:
         return None, f"not valid JSON: {error}"
     # Half a surrogate pair is valid in JSON but not in UTF-8, so it has to stay escaped.

@@ -43,7 +43,7 @@ def notice_coverage(spark: SparkSession, data_dir: str, notice: str = DEFAULT_NO
 
     One row per repository and comment style, with the numbers of files that have the notice, lack it or can't take it.
     """
-    return coverage(stamp_files(load_table(spark, data_dir, "source_files"), notice))
+    return coverage(stamp_files(load_table(spark, data_dir, "source_files"), notice, dry_run=True))
 
 
 def _stamp_and_store(files: DataFrame, notice: str, output: str | None) -> DataFrame:

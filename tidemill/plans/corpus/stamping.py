@@ -24,14 +24,16 @@ def stamp_files(
     notice: str,
     styles: Sequence[CommentStyle] = COMMENT_STYLES,
     skip: Collection[str] = SKIPPED_NAMES,
+    dry_run: bool = False,
 ) -> DataFrame:
     """Give each file its ``comment_style``, its ``new_text`` and a ``status``; a second pass changes nothing.
 
-    The status is ``stamped``, ``unchanged``, ``skipped``, or ``failed`` with a ``reason``.
+    The status is ``stamped``, ``unchanged``, ``skipped``, or ``failed`` with a ``reason``. A ``dry_run`` tells only
+    that, without the new text.
     """
     text, style = F.col("file_text"), F.col("comment_style")
     # Only the text of notebooks is sent to Python.
-    notebook = stamp_json(F.when(style == NOTEBOOK, text), notice)
+    notebook = stamp_json(F.when(style == NOTEBOOK, text), notice, dry_run=dry_run)
     unreadable = F.when((style != NO_STYLE) & text.isNull(), "the file couldn't be read")
     attempted = (
         classify_files(files, styles, skip)
@@ -45,8 +47,8 @@ def stamp_files(
         .when(F.col("stamped_text").isNotNull(), "stamped")
         .otherwise("unchanged")
     )
-    new_text = F.coalesce("stamped_text", text)
-    return attempted.select("file_path", "comment_style", status.alias("status"), new_text.alias("new_text"), "reason")
+    new_text = [] if dry_run else [F.coalesce("stamped_text", text).alias("new_text")]
+    return attempted.select("file_path", "comment_style", status.alias("status"), *new_text, "reason")
 
 
 def failed_files(stamped: DataFrame) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from tidemill.operators.aggregates import count_by
 from tidemill.operators.constraints import LOADED, ConstraintViolation, TableSpec, load_outcomes
 from tidemill.operators.ordering import order_by_keys
 from tidemill.plans.enrollment.tables import CLIENTS, USERS
-from tidemill.runtime import materialize, run_together
+from tidemill.runtime import materialize
 from tidemill.sources.catalog import CatalogTable
 from tidemill.sources.parquet_files import write_table
 from tidemill.sources.versioned import VersionedTable
@@ -39,9 +37,7 @@ def _load(outcomes: DataFrame, spec: TableSpec, table: Table, quarantine: str, s
     rejected = outcomes.where(~is_loaded)
     if strict and (violations := sorted(count_by(rejected, ["outcome"]).collect())):
         raise ConstraintViolation(f"{spec.name}: " + ", ".join(f"{rows} {outcome}" for outcome, rows in violations))
-    writes = [
-        partial(table.append, order_by_keys(outcomes.where(is_loaded), [spec.primary_key])),
-        partial(write_table, rejected, f"{quarantine}/{spec.name}"),
-    ]
-    run_together(outcomes.sparkSession, writes)
+    # The table comes last: once it has the rows, running the load again would take them all for duplicates.
+    write_table(rejected, f"{quarantine}/{spec.name}")
+    table.append(order_by_keys(outcomes.where(is_loaded), [spec.primary_key]))
     return outcomes

@@ -96,8 +96,8 @@ class _Inputs:
 class MediaRefresh:
     """Refreshes quarters into an output folder.
 
-    A ``dry_run`` does everything but write the two published copies, and a ``publisher`` puts them elsewhere.
-    ``keep_null_keys`` publishes the rows with a null in a key, which are otherwise left out.
+    A ``dry_run`` checks and reports, even on a published quarter, but publishes nothing. ``keep_null_keys`` publishes
+    the rows with a null in a key, which are otherwise left out. A ``publisher`` can put the two copies elsewhere.
     """
 
     def __init__(
@@ -135,6 +135,7 @@ class MediaRefresh:
         outcomes = {
             label: Outcome(label, Status.FAILED, checks.UNPUBLISHED_CHECK, "the quarter's load copy exists")
             for label in self.publisher.published_periods()
+            if not self.dry_run
         }
         if unpublished := [quarter for quarter in quarters if quarter.label not in outcomes]:
             outcomes.update({outcome.refresh_qtr: outcome for outcome in self._refresh(unpublished)})
