@@ -66,6 +66,15 @@ def test_a_single_file_is_replayed_in_batches_and_only_once(spark, awkward, outp
         assert finished_batches(output) == [0, 1, 2, 3]
 
 
+def test_a_folder_that_grows_from_one_file_counts_that_file_once(spark, awkward, tmp_path, output):
+    folder = tmp_path / "ad_delivery.parquet"
+    folder.mkdir()
+    for number, piece in enumerate(shuffled_pieces(awkward, "ad_delivery", 2)):
+        pq.write_table(piece, folder / f"{number}.parquet")
+        totals = queries.stream_weekly_impressions(spark, str(tmp_path), output)
+    assert_same_table(totals.toArrow(), awkward.sql(duckdb_sql.WEEKLY_TOTALS))
+
+
 def test_a_running_stream_keeps_its_table_current(spark, awkward, tmp_path, output):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

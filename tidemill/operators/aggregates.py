@@ -1,4 +1,4 @@
-"""Sums, counts and repeats. All aggregate within each task before they shuffle, so a hot key costs one row a task."""
+"""Sums, counts and repeats. Each task aggregates before the shuffle, so no one task gets all rows of a hot key."""
 
 from __future__ import annotations
 

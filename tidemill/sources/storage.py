@@ -30,6 +30,11 @@ class Storage:
         system, location = self._resolve(path)
         return system.exists(location)
 
+    def is_file(self, path: str) -> bool:
+        """Tell whether there is a file, and not a folder, at ``path``."""
+        system, location = self._resolve(path)
+        return system.exists(location) and system.getFileStatus(location).isFile()
+
     def absolute(self, path: str) -> str:
         """Spell a path out in full, with its file system."""
         system, location = self._resolve(path)

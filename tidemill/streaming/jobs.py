@@ -68,12 +68,14 @@ def arriving_files(spark: SparkSession, folder: str, schema: str | StructType, f
 def replay_table(spark: SparkSession, path: str, schema: str | StructType, inbox: str, batches: int) -> DataFrame:
     """Read a stored table as a stream of about ``batches`` batches.
 
-    A folder of several files is read where it is. A table of a single file can't be batched, so its rows are first
-    copied to ``inbox`` in pieces, once.
+    A folder is read where it is, so a later run takes in the files that were added. A table that is a single file
+    can't be batched, so its rows are first copied to ``inbox`` in pieces, once.
     """
-    table = spark.read.schema(schema).parquet(path)
-    if len(table.inputFiles()) == 1:
-        if not Storage(spark).exists(f"{inbox}/_SUCCESS"):
+    storage, reader = Storage(spark), spark.read.schema(schema)
+    if storage.is_file(path):
+        if not storage.exists(f"{inbox}/_SUCCESS"):
+            table = reader.parquet(path)
             write_table(table, inbox, maxRecordsPerFile=min(math.ceil(table.count() / batches), _ROWS_PER_PIECE))
-        path, table = inbox, spark.read.schema(schema).parquet(inbox)
-    return arriving_files(spark, path, schema, files_per_batch=max(round(len(table.inputFiles()) / batches), 1))
+        path = inbox
+    file_count = len(reader.parquet(path).inputFiles())
+    return arriving_files(spark, path, schema, files_per_batch=max(round(file_count / batches), 1))
