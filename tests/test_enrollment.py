@@ -113,8 +113,7 @@ def test_a_late_row_for_an_old_month_does_not_revive_a_plan(spark, frame, output
 @pytest.mark.usefixtures("many_partitions")
 def test_clustered_files_hold_separate_key_ranges(spark, any_data, output):
     plans = queries.write_clustered_enrollment(spark, any_data.folder, output).collect()
-    expected = "SELECT key_cp_id, count(*), count(DISTINCT fips_state_county_code) FROM enrollment_feed GROUP BY 1"
-    assert bag(row[:3] for row in plans) == bag(any_data.rows(expected))
+    assert bag(row[:3] for row in plans) == bag(any_data.rows(duckdb_sql.PLAN_SIZES))
 
     files = parquet_files(output, "key_cp_id", "fips_state_county_code")
     keys = [[(value is not None, value) for value in row] for file in files for row in file]

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from tests.support import bag, csv_rows
 from tidemill.plans.benefits import queries as benefits
 from tidemill.plans.benefits.designs import cluster_designs
-from tidemill.plans.benefits.duckdb_sql import DECODED_MASKS
+from tidemill.plans.benefits.duckdb_sql import PADDED_MASKS, PLAN_FLAGS
 from tidemill.plans.benefits.imputation import impute_prevalence
 from tidemill.plans.benefits.mask_reports import dominant_masks
 from tidemill.plans.benefits.programmes import SSBCI, with_padded_masks
 from tidemill.plans.media import queries as media
-from tidemill.plans.media.duckdb_sql import MARKET, QUARTER_TABLES
+from tidemill.plans.media.duckdb_sql import EXACT_CAMPAIGNS_PER_MARKET, IMPRESSIONS_BY_CHANNEL
 from tidemill.plans.media.quarters import HISTORY
 from tidemill.plans.profiling.queries import approx_distinct_profile
 from tidemill.sources.tables import SCHEMAS, load_table
@@ -33,18 +33,14 @@ def test_distinct_values_per_column(spark, any_data):
 
 
 def test_later_quarters_extend_the_market_sketches(spark, any_data, output):
-    exact = any_data.rows(f"""{QUARTER_TABLES}
-        SELECT {MARKET} AS market, coalesce(refresh_qtr, 'ALL'), count(*), count(DISTINCT campaign_id) FROM delivered
-        WHERE dma IS NOT NULL AND campaign_id IS NOT NULL GROUP BY market, ROLLUP (refresh_qtr)""")
+    exact = any_data.rows(EXACT_CAMPAIGNS_PER_MARKET)
     media.approx_campaigns_per_market(spark, any_data.folder, output, HISTORY[:5])
     estimates = media.approx_campaigns_per_market(spark, any_data.folder, output, HISTORY[4:]).collect()
     assert {row[:2]: row[2:] for row in estimates} == {row[:2]: (row[2], about(row[3])) for row in exact}
 
 
 def test_quantiles_have_the_right_rank(spark, any_data):
-    exact = any_data.rows(f"""{QUARTER_TABLES}
-        SELECT refresh_qtr, media_channel, list(impressions) FROM delivered
-        WHERE impressions IS NOT NULL GROUP BY ALL""")
+    exact = any_data.rows(IMPRESSIONS_BY_CHANNEL)
     estimates = {row[:2]: row for row in media.approx_impression_quantiles(spark, any_data.folder).collect()}
     assert len(estimates) == len(exact)
     for quarter, channel, values in exact:
@@ -56,7 +52,7 @@ def test_quantiles_have_the_right_rank(spark, any_data):
 
 
 def test_dominant_masks_are_found_with_close_counts(spark, any_data):
-    counts = Counter(any_data.rows(f"SELECT programme, padded_mask FROM ({DECODED_MASKS})"))
+    counts = Counter(any_data.rows(PADDED_MASKS))
     sizes = Counter(programme for programme, _ in counts.elements())
     found = {row[:2]: row for row in benefits.approx_frequent_masks(spark, any_data.folder).collect()}
     assert {key for key, count in counts.items() if count >= 0.01 * sizes[key[0]]} <= found.keys()
@@ -99,10 +95,7 @@ def assert_good_clusters(rows, stored_means):
 
 def test_plans_are_clustered_as_well_as_by_ten_k_means_runs(spark, any_data, output):
     rows = benefits.cluster_plan_benefits(spark, any_data.folder, output).collect()
-    flags = " || ".join(f"count(DISTINCT 1) FILTER (pos_{place} = 1)" for place in range(1, 21))
-    expected = f"""SELECT bid_id, plan_year, '' || {flags} FROM ({DECODED_MASKS})
-                   WHERE programme = 'ssbci' AND bid_id IS NOT NULL AND plan_year IS NOT NULL GROUP BY ALL"""
-    assert bag(row[:3] for row in rows) == bag(any_data.rows(expected))
+    assert bag(row[:3] for row in rows) == bag(any_data.rows(PLAN_FLAGS))
     assert_good_clusters(rows, spark.read.parquet(f"{output}/cluster_means").collect())
 
 

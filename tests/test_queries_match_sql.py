@@ -85,7 +85,7 @@ STATEMENTS = {
     streaming.stream_unmapped_product_codes: streaming_sql.UNMAPPED_CODES,
     streaming.stream_campaign_buy_conflicts: streaming_sql.BUY_CONFLICTS,
     streaming.stream_late_delivery: streaming_sql.LATE_ROWS_BY_DAY,
-    streaming.stream_benefit_scores: benefits_sql.MATCHED_PAIR_SCORES,
+    streaming.stream_benefit_scores: streaming_sql.MATCHED_PAIR_SCORES,
     streaming.stream_enrollment_load: streaming_sql.LOADED_ROWS_BY_DAY,
 }
 

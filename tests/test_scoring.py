@@ -109,8 +109,7 @@ def test_uploaded_files_score_like_the_same_rows_in_the_table(spark, any_data):
             {name: F.expr(f"try_cast(regexp_substr({name}, '[0-9]+') AS int)") for name in numbers}
         ),
     )
-    filed = "SELECT coalesce(bid_id, '0') AS bid_id, plan_year FROM plan_benefits"
-    expected = uploaded.sql(f"FROM ({duckdb_sql.YEARLY_TOTALS}) SEMI JOIN ({filed}) USING (bid_id, plan_year)")
+    expected = uploaded.sql(duckdb_sql.TOTALS_OF_FILED_PLANS)
     assert_same_table(queries.score_uploaded_benefits(spark, any_data.folder).toArrow(), expected)
 
 

@@ -7,7 +7,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_table
-from tidemill.plans.benefits.duckdb_sql import MATCHED_PAIR_SCORES
 from tidemill.plans.corpus.queries import stamp_corpus
 from tidemill.sources.tables import SCHEMAS
 from tidemill.streaming import duckdb_sql, queries
@@ -19,7 +18,7 @@ STREAMS = {
     queries.stream_unmapped_product_codes: ("ad_delivery", duckdb_sql.UNMAPPED_CODES),
     queries.stream_campaign_buy_conflicts: ("ad_delivery", duckdb_sql.BUY_CONFLICTS),
     queries.stream_late_delivery: ("ad_delivery", duckdb_sql.LATE_ROWS_BY_DAY),
-    queries.stream_benefit_scores: ("plan_benefits", MATCHED_PAIR_SCORES),
+    queries.stream_benefit_scores: ("plan_benefits", duckdb_sql.MATCHED_PAIR_SCORES),
     queries.stream_enrollment_load: ("enrollment_feed", duckdb_sql.LOADED_ROWS_BY_DAY),
     queries.stream_stamp_files: ("source_files", None),
 }

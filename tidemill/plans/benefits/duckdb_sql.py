@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from tidemill.plans.duckdb_sql import label, trimmed
 
-_BASE = rf"""
+SCORING_TABLES = rf"""
 WITH RECURSIVE
 programmes(programme, width) AS (VALUES ('ssbci', 20), ('uf', 14), ('vbid', 11)),
 positions AS (SELECT programme, unnest(range(1, width + 1))::INT AS position_no FROM programmes),
@@ -62,7 +62,7 @@ def _worth(condition: str) -> str:
 def _position_scores(programme: str, width: int) -> str:
     ours = f"programme = '{programme}'"
     positions = ", ".join(f"{_worth(f'{ours} AND position_no = {i}')} AS pos_{i}" for i in range(1, width + 1))
-    return f"""{_BASE},
+    return f"""{SCORING_TABLES},
     group_ids AS (
         SELECT state_name, county, bid_id, plan_year, sum(pbp_vbid_group_id) AS id_sum
         FROM (SELECT DISTINCT * EXCLUDE (filed_id, is_first_copy) FROM pairs WHERE {ours}) GROUP BY ALL)
@@ -76,32 +76,29 @@ SSBCI_SCORES = _position_scores("ssbci", 20)
 UF_SCORES = _position_scores("uf", 14)
 VBID_SCORES = _position_scores("vbid", 11)
 
-YEARLY_TOTALS = f"""{_BASE}
+YEARLY_TOTALS = f"""{SCORING_TABLES}
 SELECT state_name, county, bid_id, plan_year,
        {_worth("programme = 'ssbci'")} AS no_of_chronic_states_ssbci,
        {_worth("programme = 'uf'")} AS no_of_chronic_states_uf,
        {_worth("programme = 'vbid'")} AS no_of_chronic_states_vbid
 FROM scored GROUP BY ALL"""
 
-MATCHED_PAIR_SCORES = f"""{_BASE}
-SELECT * REPLACE (coalesce(score, 0) AS score)
-FROM (SELECT programme, state_name, county, bid_id, count(*) AS pair_count
-      FROM pairs WHERE plan_year = 2024 GROUP BY ALL)
-LEFT JOIN (SELECT programme, state_name, county, bid_id, sum(worth) AS score
-           FROM hits WHERE plan_year = 2024 GROUP BY ALL) USING (programme, state_name, county, bid_id)"""
+TOTALS_OF_FILED_PLANS = f"""
+FROM ({YEARLY_TOTALS})
+SEMI JOIN (SELECT coalesce(bid_id, '0') AS bid_id, plan_year FROM plan_benefits) USING (bid_id, plan_year)"""
 
-CONDITION_SCORES = f"""{_BASE}
+CONDITION_SCORES = f"""{SCORING_TABLES}
 SELECT programme, bid_id, cms_data, count(*) AS hit_count, sum(worth) AS score
 FROM hits WHERE plan_year = 2024 GROUP BY ALL"""
 
-SCORES_LISTED_ONCE = f"""{_BASE}
+SCORES_LISTED_ONCE = f"""{SCORING_TABLES}
 SELECT state_name, county, bid_id, listing_count,
        {_worth("programme = 'uf'")} AS score_as_listed, {_worth("programme = 'uf' AND is_first_copy")} AS score_once
 FROM scored JOIN (SELECT state_name, county, bid_id, plan_year, count(*) AS listing_count FROM shown GROUP BY ALL)
     USING (state_name, county, bid_id, plan_year)
 WHERE plan_year = 2024 GROUP BY ALL"""
 
-INPUT_GAPS = f"""{_BASE},
+INPUT_GAPS = f"""{SCORING_TABLES},
 sold AS (SELECT * FROM listings WHERE plan_year = 2024),
 filed AS (SELECT * FROM plan_benefits WHERE plan_year = 2024)
 SELECT 'plan_without_benefits' AS gap, bid_id, NULL::VARCHAR AS state_name, NULL::VARCHAR AS county,
@@ -115,7 +112,7 @@ SELECT 'county_without_prevalence', NULL, state_name, county, count(*)
 FROM sold ANTI JOIN county_prevalence USING (state_name, county) GROUP BY state_name, county"""
 
 _LOOSE_COUNTY = f"({label('state_name')}, regexp_replace({label('county')}, ' COUNTY$', ''))"
-COUNTY_SPELLINGS = f"""{_BASE}
+COUNTY_SPELLINGS = f"""{SCORING_TABLES}
 SELECT state_name, county, listing_count, suggested_state, suggested_county, count(*) OVER fitting AS candidates
 FROM (SELECT state_name, county, count(*) AS listing_count, {_LOOSE_COUNTY} AS loose
       FROM listings ANTI JOIN county_prevalence USING (state_name, county) WHERE plan_year = 2024 GROUP BY ALL)
@@ -124,12 +121,12 @@ JOIN (SELECT DISTINCT state_name AS suggested_state, county AS suggested_county,
 WINDOW fitting AS (PARTITION BY state_name, county)
 QUALIFY row_number() OVER (fitting ORDER BY suggested_state, suggested_county) = 1"""
 
-UNWEIGHTED_POSITIONS = f"""{_BASE}
+UNWEIGHTED_POSITIONS = f"""{SCORING_TABLES}
 SELECT programme, position_no, count(DISTINCT [bid_id]) AS plan_count, count(*) AS benefit_rows
 FROM flags ANTI JOIN (FROM links JOIN conditions USING (cms_data)) USING (programme, position_no)
 WHERE plan_year = 2024 GROUP BY ALL"""
 
-SHIFTED_AND_WRITTEN_SCORES = f"""{_BASE},
+SHIFTED_AND_WRITTEN_SCORES = f"""{SCORING_TABLES},
 filed AS (
     SELECT bid_id AS filed_id, plan_year, programme, padded_mask,
            if(length(written_mask) = 11, written_mask, padded_mask) AS trusted_mask
@@ -142,14 +139,14 @@ LEFT JOIN links USING (programme)
 LEFT JOIN (SELECT * RENAME (prevalence AS worth) FROM prevalence) USING (state_name, county, cms_data)
 GROUP BY ALL"""
 
-SCORE_LINES = f"""{_BASE}
+SCORE_LINES = f"""{SCORING_TABLES}
 SELECT state_name, county, filed_id AS bid_id, programme, position_no, cms_data, count(*) AS hits, prevalence,
        sum(worth) AS contribution
 FROM hits LEFT JOIN (SELECT state_name, county, cms_data, sum(prevalence) AS prevalence FROM prevalence GROUP BY ALL)
     USING (state_name, county, cms_data)
 WHERE plan_year = 2024 GROUP BY ALL"""
 
-BEST_PLANS = f"""{_BASE}
+BEST_PLANS = f"""{SCORING_TABLES}
 SELECT state_name, county,
        row_number() OVER (counties ORDER BY round(combined_score, 6) DESC, bid_id)::INT AS plan_rank,
        bid_id, combined_score, count(*) OVER counties AS plan_count
@@ -158,7 +155,7 @@ FROM (SELECT state_name, county, bid_id, {_worth("true")} AS combined_score FROM
 WINDOW counties AS (PARTITION BY state_name, county)
 QUALIFY plan_rank <= 3"""
 
-CONDITION_COVERAGE = f"""{_BASE},
+CONDITION_COVERAGE = f"""{SCORING_TABLES},
 sold AS (SELECT DISTINCT state_name, county, bid_id FROM listings WHERE plan_year = 2024 AND COLUMNS(*) IS NOT NULL),
 targets AS (
     SELECT DISTINCT bid_id, cms_data, true AS covers FROM flags JOIN links USING (programme, position_no)
@@ -170,7 +167,7 @@ LEFT JOIN (SELECT state_name, county, cms_data, avg(prevalence) AS prevalence FR
     USING (state_name, county, cms_data)
 GROUP BY ALL"""
 
-POSITION_WEIGHTS = f"""{_BASE},
+POSITION_WEIGHTS = f"""{SCORING_TABLES},
 places AS (
     SELECT *, unnest((SELECT list(positions) FROM positions), recursive := true)
     FROM (SELECT DISTINCT state_name, county FROM county_prevalence) WHERE COLUMNS(*) IS NOT NULL)
@@ -186,16 +183,26 @@ _FLAGS = ", ".join(
     f"CASE WHEN {i} <= width AND padded_mask[{i}] IN ('0', '1') THEN padded_mask[{i}]::INT END AS pos_{i}"
     for i in range(1, 21)
 )
-DECODED_MASKS = f"{_BASE} SELECT bid_id, programme, plan_year, pbp_vbid_group_id, padded_mask, {_FLAGS} FROM benefits"
+DECODED_MASKS = f"""{SCORING_TABLES}
+SELECT bid_id, programme, plan_year, pbp_vbid_group_id, padded_mask, {_FLAGS} FROM benefits"""
 
-RANKED_MASKS = f"""{_BASE}
+PADDED_MASKS = f"{SCORING_TABLES} SELECT programme, padded_mask FROM benefits"
+
+PLAN_FLAGS = f"""{SCORING_TABLES}
+SELECT bid_id, plan_year, string_agg(flag, '' ORDER BY position_no) AS flags
+FROM (SELECT bid_id, plan_year, position_no, max(if(padded_mask[position_no] = '1', '1', '0')) AS flag
+      FROM benefits JOIN positions USING (programme)
+      WHERE programme = 'ssbci' AND bid_id IS NOT NULL AND plan_year IS NOT NULL GROUP BY ALL)
+GROUP BY bid_id, plan_year"""
+
+RANKED_MASKS = f"""{SCORING_TABLES}
 SELECT *, row_number() OVER (PARTITION BY programme, stage ORDER BY row_count DESC, mask_text) AS frequency_rank
 FROM (SELECT programme, 'raw' AS stage, coalesce(states_mask, '0') AS mask_text, count(*) AS row_count
       FROM benefits GROUP BY ALL
       UNION ALL
       SELECT programme, 'padded', padded_mask, count(*) FROM benefits GROUP BY ALL)"""
 
-WIDTH_AUDIT = f"""{_BASE}
+WIDTH_AUDIT = f"""{SCORING_TABLES}
 SELECT programme, plan_year, count(*) AS row_count,
        count(*) FILTER (states_mask IS NULL) AS null_masks,
        count(states_mask) FILTER (written_mask IS NULL) AS non_numeric,
@@ -205,13 +212,13 @@ SELECT programme, plan_year, count(*) AS row_count,
        count(written_mask) FILTER (regexp_matches(digits, '[2-9]')) AS odd_digits
 FROM benefits GROUP BY ALL"""
 
-SHIFTED_MASKS = f"""{_BASE}
+SHIFTED_MASKS = f"""{SCORING_TABLES}
 SELECT *, len([i FOR i IN range(1, 12) IF written_mask[i] <> scored_mask[i]])::INT AS positions_changed
 FROM (SELECT bid_id, plan_year, pbp_vbid_group_id, written_mask, written_mask[2:] || '0' AS scored_mask
       FROM benefits WHERE programme = 'vbid' AND length(written_mask) = 11 AND written_mask[1] = '0' AND digits <> '0')
 """
 
-YEARLY_CHANGES = f"""{_BASE},
+YEARLY_CHANGES = f"""{SCORING_TABLES},
 held AS (
     SELECT bid_id, programme, plan_year,
            coalesce(list(DISTINCT position_no) FILTER (padded_mask[position_no] = '1'), []) AS places
@@ -222,7 +229,7 @@ FROM (SELECT a.bid_id, a.programme, a.plan_year, a.places AS this, b.places AS l
       FROM held a
       JOIN held b ON a.bid_id = b.bid_id AND a.programme = b.programme AND a.plan_year = b.plan_year::BIGINT + 1)"""
 
-FREQUENT_SETS = f"""{_BASE},
+FREQUENT_SETS = f"""{SCORING_TABLES},
 masks AS (
     SELECT programme, padded_mask, count(*) AS copies, sum(count(*)) OVER (PARTITION BY programme) AS programme_rows
     FROM benefits GROUP BY programme, padded_mask),
@@ -237,7 +244,7 @@ SELECT programme, array_to_string(places, ',') AS position_set, len(places)::INT
        sum(copies)::BIGINT AS row_count, sum(copies) / min(programme_rows) AS support
 FROM subsets WHERE len(places) > 0 GROUP BY programme, places"""
 
-STACKED_LISTINGS = f"{_BASE} SELECT * FROM listings"
+STACKED_LISTINGS = f"{SCORING_TABLES} SELECT * FROM listings"
 
 _PRESENT = "CASE WHEN {0} NOT IN ('', 'NA', 'N/A', 'n/a', '#N/A', 'NULL', 'null', 'NaN', 'nan') THEN {0} END AS {0}"
 STAGED_BENEFITS = f"""

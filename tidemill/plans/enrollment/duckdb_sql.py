@@ -102,6 +102,10 @@ FROM enrollment_feed WHERE COLUMNS({_KEY.split(", ")}) IS NOT NULL
 WINDOW versions AS (PARTITION BY {_KEY})
 QUALIFY row_number() OVER (versions ORDER BY loaded_at DESC, enrollments DESC) = 1"""
 
+PLAN_SIZES = """
+SELECT key_cp_id, count(*) AS row_count, count(DISTINCT fips_state_county_code) AS county_count
+FROM enrollment_feed GROUP BY ALL"""
+
 REPEATED_ROWS = f"""
 SELECT {_KEY}, enrollments, loaded_at, count(*) OVER (PARTITION BY {_KEY}) AS occurrences
 FROM enrollment_feed QUALIFY occurrences > 1"""

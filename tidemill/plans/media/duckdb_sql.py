@@ -249,3 +249,12 @@ SELECT * FROM members
 JOIN (SELECT refresh_qtr, component_id, count(DISTINCT campaign_id) AS campaign_count, count(DISTINCT buy) AS buy_count
       FROM members JOIN pairs USING (refresh_qtr, campaign_id) GROUP BY ALL) USING (refresh_qtr, component_id)
 WHERE campaign_count > 1 OR buy_count > 1"""
+
+EXACT_CAMPAIGNS_PER_MARKET = f"""{QUARTER_TABLES}
+SELECT {MARKET} AS market, coalesce(refresh_qtr, 'ALL') AS period, count(*) AS row_count,
+       count(DISTINCT campaign_id) AS campaign_count
+FROM delivered WHERE dma IS NOT NULL AND campaign_id IS NOT NULL GROUP BY market, ROLLUP (refresh_qtr)"""
+
+IMPRESSIONS_BY_CHANNEL = f"""{QUARTER_TABLES}
+SELECT refresh_qtr, media_channel, list(impressions) AS impressions
+FROM delivered WHERE impressions IS NOT NULL GROUP BY ALL"""

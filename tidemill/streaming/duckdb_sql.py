@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tidemill.plans.benefits.duckdb_sql import SCORING_TABLES
 from tidemill.plans.duckdb_sql import total
 from tidemill.plans.enrollment.duckdb_sql import TYPED_FEED
 from tidemill.plans.media.duckdb_sql import IS_AGENCY_ROW, MARKET, QUARTER_TABLES
@@ -28,6 +29,13 @@ SELECT load_day, count(*) AS row_count, count(*) FILTER (delay > 7) AS late_rows
 FROM (SELECT loaded_at::DATE AS load_day, load_day - bda_end_week AS delay, impressions FROM ad_delivery)
 GROUP BY ALL"""
 
+MATCHED_PAIR_SCORES = f"""{SCORING_TABLES}
+SELECT * REPLACE (coalesce(score, 0) AS score)
+FROM (SELECT programme, state_name, county, bid_id, count(*) AS pair_count
+      FROM pairs WHERE plan_year = 2024 GROUP BY ALL)
+LEFT JOIN (SELECT programme, state_name, county, bid_id, sum(worth) AS score
+           FROM hits WHERE plan_year = 2024 GROUP BY ALL) USING (programme, state_name, county, bid_id)"""
+
 LOADED_ROWS_BY_DAY = f"""{TYPED_FEED}
 SELECT loaded_at::DATE AS load_day, count(*) FILTER (fits) AS loaded_rows,
        count(*) FILTER (NOT fits) AS quarantined_rows, coalesce(sum(enrollments) FILTER (fits), 0) AS enrollments
