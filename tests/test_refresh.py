@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tests.support import assert_same_table, bag, csv_files, csv_rows, file_states
 from tidemill.cli import main
-from tidemill.plans.media import duckdb_sql, queries, warehouse
+from tidemill.plans.media import duckdb_sql, queries, warehouse, weekly
 from tidemill.plans.media.extract import pull_extract
 from tidemill.plans.media.quarters import HISTORY, fiscal_quarter
 from tidemill.plans.media.refresh import MediaRefresh, MediaSources
@@ -84,6 +84,19 @@ def test_a_dry_run_reports_on_a_published_quarter_without_touching_it(spark, sou
     assert file_states(f"{output}/load") | file_states(f"{output}/review") == files
 
 
+def test_an_edit_of_the_product_map_after_the_checks_does_not_count(spark, sources, tmp_path, output, monkeypatch):
+    products, weekly_rows = tmp_path / "products.csv", weekly.weekly_rows
+    products.write_text("map_code,new_bda_brand_names\nP1,Checked\n")
+
+    def edit_first(*arguments):
+        products.write_text("map_code,new_bda_brand_names\nP1,A\nP1,BB\n")
+        return weekly_rows(*arguments)
+
+    monkeypatch.setattr(weekly, "weekly_rows", edit_first)
+    outcome = MediaRefresh(spark, replace(sources(), products=str(products)), output).run(**REQUEST)
+    assert [row.new_bda_brand_names for row in outcome.rows.collect()] == ["Checked"]
+
+
 def test_null_keys_can_be_kept(spark, sources, output):
     outcome = MediaRefresh(spark, sources({"dma": None}), output, keep_null_keys=True).run(**REQUEST)
     assert (outcome.published_impressions, outcome.lost_impressions, outcome.exception_rows) == (20, 0, 0)

@@ -159,7 +159,10 @@ class MediaRefresh:
         delivery = open_delivery(self.spark, self.sources.delivery, *whole_period(quarters))
         products = open_products(self.spark, self.sources.products, quarters)
         hierarchy = open_hierarchy(self.spark, self.sources.hierarchy)
-        return _Inputs(delivery, products, hierarchy, materialize(placements(quarter_rows(delivery, quarters))))
+        # The hand-kept product map is pinned, so that an edit during the run can't slip past the checks.
+        shared = (products, placements(quarter_rows(delivery, quarters)))
+        pinned_products, summary = run_together(self.spark, [partial(materialize, table) for table in shared])
+        return _Inputs(delivery, pinned_products, hierarchy, summary)
 
     def _check(self, inputs: _Inputs, quarters: Sequence[Quarter]) -> tuple[dict[str, Outcome], list[Callable]]:
         """Run checks 2 to 9 as one query. Return the quarters that they stop, and the writes that report on them."""
