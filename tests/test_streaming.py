@@ -74,6 +74,13 @@ def test_a_folder_that_grows_from_one_file_counts_that_file_once(spark, awkward,
     assert_same_table(totals.toArrow(), awkward.sql(duckdb_sql.WEEKLY_TOTALS))
 
 
+def test_a_small_state_gets_few_stores_and_the_session_keeps_its_setting(spark, awkward, output, settings):
+    settings({"spark.sql.shuffle.partitions": "2000"})
+    queries.stream_late_delivery(spark, awkward.folder, output)
+    assert len(list(Path(output, "checkpoint/state/0").glob("[0-9]*"))) == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+
+
 def test_a_running_stream_keeps_its_table_current(spark, awkward, tmp_path, output):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

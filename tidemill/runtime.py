@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -32,6 +33,20 @@ def build_session(app_name: str = "tidemill", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    usual = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if usual is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, usual)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

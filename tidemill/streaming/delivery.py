@@ -17,7 +17,7 @@ from tidemill.operators.ordering import top_rows
 from tidemill.operators.reshape import stack
 from tidemill.plans.media.extract import agency_rows, quarter_rows
 from tidemill.plans.media.quarters import HISTORY, QUARTER, Quarter
-from tidemill.runtime import materialize
+from tidemill.runtime import materialize, session_setting
 from tidemill.sources.versioned import VersionedTable
 from tidemill.streaming.jobs import StreamJob, running_totals
 
@@ -51,7 +51,9 @@ def late_delivery(delivery: DataFrame, output: str, grace_days: int = GRACE_DAYS
     )
     table = VersionedTable(delivery.sparkSession, f"{output}/late_delivery", days.schema)
     writer = days.writeStream.outputMode("complete").foreachBatch(lambda batch, _: table.replace(batch))
-    return StreamJob(writer, output, table.read)
+    # Each shuffle partition gets a state store with files of its own; thousands of them would dwarf so small a state.
+    few_state_stores = partial(session_setting, delivery.sparkSession, "spark.sql.shuffle.partitions", "4")
+    return StreamJob(writer, output, table.read, start_settings=few_state_stores)
 
 
 def unmapped_codes(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +23,15 @@ _ROWS_PER_PIECE = 100_000
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream with its sink, the ``output`` folder that holds its checkpoint, and a way to read its result."""
+    """A stream with its sink, the ``output`` folder that holds its checkpoint, and a way to read its result.
+
+    A stream copies the session's settings when it starts, so ``start_settings`` can give it some of its own.
+    """
 
     writer: DataStreamWriter
     output: str
     result: Callable[[], DataFrame]
+    start_settings: Callable[[], AbstractContextManager] = nullcontext
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived since the last run, stop, and return the result."""
@@ -38,7 +43,8 @@ class StreamJob:
         return self._start(processingTime=interval)
 
     def _start(self, **trigger: bool | str) -> StreamingQuery:
-        return self.writer.option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger).start()
+        with self.start_settings():
+            return self.writer.option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger).start()
 
 
 def running_totals(
