@@ -1,6 +1,6 @@
 """Equi-joins in which null keys match each other, as the keepers of the mapping files expect.
 
-No join here forces a broadcast: Spark broadcasts a side when its size is under the session's threshold and
+Unless the caller marks a bounded side, Spark broadcasts one only when it is under the session's threshold, and
 shuffles both otherwise. A shuffled join is on the null-safe form of the keys, so each side reaches it through an
 exchange of its own, even if it was just grouped by those keys. That is the shape in which adaptive execution
 splits a hot key of the left side over many tasks. Keep the large side on the left.

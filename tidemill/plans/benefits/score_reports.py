@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.numbers import total, weighted
-from tidemill.operators.aggregates import count_by, group_sum
+from tidemill.operators.aggregates import group_sum
 from tidemill.operators.columns import fill_column
 from tidemill.operators.joins import join_on
 from tidemill.operators.ordering import top_rows
 from tidemill.plans.benefits.inputs import ScoringInputs, condition_names
 from tidemill.plans.benefits.landscape import COUNTY_KEY
-from tidemill.plans.benefits.scoring import NULL_KEY, listing_scores, position_hits
+from tidemill.plans.benefits.scoring import NULL_KEY, distinct_listings, listing_scores, position_hits
 from tidemill.plans.benefits.weights import POSITION_KEY, compose_maps, county_prevalence, usable_links
 from tidemill.runtime import materialize_as_table
 
@@ -38,7 +38,7 @@ def contributions(inputs: ScoringInputs) -> DataFrame:
     Both sides are reduced first, so the many lines themselves need no shuffle.
     """
     line = ["bid_id", *POSITION_KEY, "cms_data"]
-    listings = count_by(inputs.listings.fillna(NULL_KEY, COUNTY_KEY), [*COUNTY_KEY, "bid_id"], "copies")
+    listings = distinct_listings(inputs.listings.fillna(NULL_KEY, COUNTY_KEY))
     located = join_on(listings, county_prevalence(inputs.prevalence, "sum"), COUNTY_KEY, "left")
     lines = join_on(located, group_sum(_condition_hits(inputs), line, "hits"), ["bid_id"]).select(
         *COUNTY_KEY, *line, F.expr("copies * hits AS hits"), _of_condition("prevalence", inputs).alias("prevalence")

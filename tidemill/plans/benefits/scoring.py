@@ -49,6 +49,11 @@ def position_hits(benefits: DataFrame) -> DataFrame:
     return places.where("hits > 0").selectExpr("bid_id", "programme", "place + 1 AS position_no", "hits")
 
 
+def distinct_listings(listings: DataFrame) -> DataFrame:
+    """Reduce repeated listings to one with its number of ``copies``, so that each is joined only once."""
+    return count_by(listings, LISTING_KEY, "copies")
+
+
 def score_listings(
     listings: DataFrame,
     profiles: DataFrame,
@@ -56,20 +61,23 @@ def score_listings(
     programmes: Sequence[Programme] = PROGRAMMES,
     how: str = "left",
 ) -> DataFrame:
-    """Give each listing its ``score`` in each programme that its plan has benefits in.
+    """Give each of the ``distinct_listings`` its score in each programme that its plan has benefits in.
 
-    With a left join, a listing without any benefits stays, with a null programme and a score of 0.
+    ``score`` is that of all its copies, and ``score_once`` that of one. With a left join, a listing without any
+    benefits stays, with a null programme and scores of 0.
     """
     matched = join_on(listings, profiles, PLAN_KEY, how).fillna(NULL_KEY, [*COUNTY_KEY, "bid_id"])
     products = " + ".join(f"hits[{place}] * weights[{place}]" for place in range(_widest(programmes)))
     weighted = join_on(matched, weights, [*COUNTY_KEY, "programme"], "left")
-    return weighted.withColumn("score", F.expr(f"coalesce({products}, 0D)")).drop("hits", "weights")
+    scored = weighted.withColumn("score_once", F.expr(f"coalesce({products}, 0D)")).drop("hits", "weights")
+    return scored.withColumn("score", F.col("copies") * F.col("score_once"))
 
 
 def listing_scores(inputs: ScoringInputs, programmes: Sequence[Programme] = PROGRAMMES) -> DataFrame:
     """Apply ``score_listings`` to a whole set of inputs."""
     weights = county_weights(inputs.sheets, inputs.prevalence, programmes)
-    return score_listings(inputs.listings, plan_profiles(inputs.benefits, programmes), weights, programmes)
+    profiles = plan_profiles(inputs.benefits, programmes)
+    return score_listings(distinct_listings(inputs.listings), profiles, weights, programmes)
 
 
 def score_totals(inputs: ScoringInputs) -> DataFrame:
@@ -85,13 +93,11 @@ def store_score_totals(inputs: ScoringInputs, path: str) -> DataFrame:
 
 def score_repeats(inputs: ScoringInputs, programme: Programme) -> DataFrame:
     """Set a plan's score beside the score that it would have if the landscape listed it only once."""
-    distinct_listings = count_by(inputs.listings, LISTING_KEY, "copies")
-    weights = county_weights(inputs.sheets, inputs.prevalence, [programme])
-    scored = score_listings(distinct_listings, plan_profiles(inputs.benefits, [programme]), weights, [programme])
-    return scored.groupBy(*LISTING_KEY).agg(
+    plans = listing_scores(inputs, [programme]).groupBy(*LISTING_KEY)
+    return plans.agg(
         F.sum("copies").alias("listing_count"),
-        F.sum(F.col("copies") * F.col("score")).alias("score_as_listed"),
-        F.sum("score").alias("score_once"),
+        F.sum("score").alias("score_as_listed"),
+        F.sum("score_once").alias("score_once"),
     )
 
 

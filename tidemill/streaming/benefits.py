@@ -6,10 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tidemill.operators.aggregates import count_by
 from tidemill.plans.benefits.inputs import ScoringInputs
-from tidemill.plans.benefits.landscape import COUNTY_KEY, LISTING_KEY, PLAN_KEY
-from tidemill.plans.benefits.scoring import plan_profiles, score_listings
+from tidemill.plans.benefits.landscape import COUNTY_KEY, PLAN_KEY
+from tidemill.plans.benefits.scoring import distinct_listings, plan_profiles, score_listings
 from tidemill.plans.benefits.weights import county_weights
 from tidemill.runtime import materialize_as_table, run_together
 from tidemill.sources.versioned import VersionedTable
@@ -26,12 +25,12 @@ def current_scores(inputs: ScoringInputs, output: str) -> StreamJob:
     listings and weights are worked out once, when the stream starts.
     """
     spark = inputs.listings.sparkSession
-    static_sides = [count_by(inputs.listings, LISTING_KEY, "copies"), county_weights(inputs.sheets, inputs.prevalence)]
+    static_sides = [distinct_listings(inputs.listings), county_weights(inputs.sheets, inputs.prevalence)]
     listings, weights = run_together(spark, [partial(materialize_as_table, side) for side in static_sides])
 
     def score(batch: DataFrame) -> DataFrame:
         scored = score_listings(listings, plan_profiles(batch), weights, how="inner")
-        return scored.selectExpr(*_SCORE_KEY, "copies * benefit_rows AS pair_count", "copies * score AS score")
+        return scored.selectExpr(*_SCORE_KEY, "copies * benefit_rows AS pair_count", "score")
 
     table = VersionedTable(spark, f"{output}/scores", _SCHEMA, partition_by="programme")
     filed = inputs.benefits.select(*PLAN_KEY, "programme", "position_bits")
