@@ -1,10 +1,12 @@
 """Streams that are fed out of order, stopped and made to repeat a batch must still end with the batch result."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_same_table
 from tidemill.plans.corpus.queries import stamp_corpus
@@ -74,6 +76,13 @@ def test_a_folder_that_grows_from_one_file_counts_that_file_once(spark, awkward,
     assert_same_table(totals.toArrow(), awkward.sql(duckdb_sql.WEEKLY_TOTALS))
 
 
+def test_a_lost_checkpoint_stops_the_stream_instead_of_spoiling_its_totals(spark, awkward, output):
+    queries.stream_weekly_impressions(spark, awkward.folder, output)
+    shutil.rmtree(f"{output}/checkpoint")
+    with pytest.raises(StreamingQueryException, match="ahead of the stream's checkpoint"):
+        queries.stream_weekly_impressions(spark, awkward.folder, output)
+
+
 def test_a_small_state_gets_few_stores_and_the_session_keeps_its_setting(spark, awkward, output, settings):
     settings({"spark.sql.shuffle.partitions": "2000"})
     queries.stream_late_delivery(spark, awkward.folder, output)

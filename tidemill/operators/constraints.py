@@ -69,7 +69,7 @@ class ConstraintViolation(ValueError):
 
 
 def conform(feed: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
-    """Part an all-text feed into the rows that fit a table's types and lengths, now typed, and the others.
+    """Split an all-text feed into the rows that fit a table's types and lengths, now typed, and the others.
 
     Numbers are trimmed, with empty text as null, and text is never changed. The other rows keep their raw cells and
     gain ``misfits``: the ``column_name``, ``bad_value`` and ``reason`` of each cell that doesn't fit. Columns that

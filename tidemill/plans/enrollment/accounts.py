@@ -27,7 +27,7 @@ def load_clients(feed: DataFrame, clients: Table, quarantine: str, strict: bool
 
 
 def load_users(feed: DataFrame, users: Table, clients: Table, quarantine: str, strict: bool = False) -> DataFrame:
-    """Do for users what ``load_clients`` does. A user's client, if any, must be in ``clients`` already."""
+    """Load users as ``load_clients`` loads clients. A user's client, if any, must be in ``clients`` already."""
     return _load(load_outcomes(feed, USERS, users.read(), clients.read()), USERS, users, quarantine, strict)
 
 

@@ -77,7 +77,7 @@ def products_keep_row_count(placements: DataFrame, products: DataFrame) -> Check
 
 
 def brand_names_present(placements: DataFrame, products: DataFrame, evidence: DataFrame) -> Check:
-    """Check 9: every delivery row gets a brand name. Its ``evidence`` is wider than placements: ``unbranded_rows``."""
+    """Check 9: every delivery row gets a brand name. Its ``evidence`` needs whole rows, from ``unbranded_rows``."""
     findings = quality.check_enriched(_cleaned(placements), QUARTER, products, "product_code", BRAND_NAME, "row_count")
     return Check(9, "missing_brand_names", Severity.STOP, Findings(findings.violations, evidence))
 

@@ -75,7 +75,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(df: DataFrame) -> DataFrame:
-    """Do as ``materialize``, but through a Parquet table, which also tells the optimizer the real size.
+    """Like ``materialize``, but through a Parquet table, which also tells the optimizer the real size.
 
     A loop of joins needs this. A checkpoint keeps the size estimate of the plan behind it, which each join
     multiplies, until after a dozen passes planning takes longer than the work.

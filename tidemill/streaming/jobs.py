@@ -60,7 +60,10 @@ def running_totals(
         return sum_all_by(stored.unionByName(changes), keys)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > table.version().notes.get("batch_id", -1):
+        last_added = table.version().notes.get("batch_id", -1)
+        if batch_id < last_added:
+            raise RuntimeError(f"{table.path} is ahead of the stream's checkpoint; start again in a new output folder")
+        if batch_id > last_added:
             table.merge(materialize(summarize(batch)), add, notes={"batch_id": batch_id})
 
     return stream.writeStream.foreachBatch(add_batch)
