@@ -81,6 +81,13 @@ def test_a_versioned_table_replaces_only_the_named_partitions(spark, frame, outp
     assert files.items() <= file_states(output).items()
 
 
+def test_an_open_table_sees_what_another_writer_adds(spark, frame, output):
+    reader, writer = VersionedTable(spark, output, "n int"), VersionedTable(spark, output, "n int")
+    for number in range(2):
+        writer.append(frame("n int", (number,)))
+    assert bag(reader.read()) == bag([(0,), (1,)])
+
+
 def test_a_failed_write_leaves_a_versioned_table_as_it_was(spark, frame, output):
     table = VersionedTable(spark, output, "n int")
     table.append(frame("n int", (1,)))

@@ -170,7 +170,8 @@ def merge_enrollment_restatements(
 def write_clustered_enrollment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Sort the feed by plan and county on disk, which makes looking up a plan cheap.
 
-    Writes ``clustered_enrollment``. One row per plan, with its numbers of rows, counties and files.
+    Writes ``clustered_enrollment``. One row per plan, with its numbers of rows, counties and files. Where one file ends
+    and the next begins may differ from run to run.
     """
     path = f"{output or work_folder(spark, 'clustered')}/clustered_enrollment"
     stored = write_clustered(_feed(spark, data_dir), path, ["key_cp_id", "fips_state_county_code"])

@@ -53,13 +53,16 @@ class VersionedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition = None if partition_by is None else column(partition_by)
         self._storage = Storage(spark)
+        # Versions are listed only once; a stream that has written thousands then just looks for the next.
+        self._last_seen = max((int(name.split(".")[0]) for name in self._storage.names(f"{path}/versions")), default=0)
 
     def version(self) -> Version:
         """Return the current version."""
-        names = self._storage.names(f"{self.path}/versions")
-        if not names:
+        while self._storage.exists(self._version_file(self._last_seen + 1)):
+            self._last_seen += 1
+        if self._last_seen == 0:
             return Version()
-        return Version(**json.loads(self._storage.read_text(f"{self.path}/versions/{names[-1]}")))
+        return Version(**json.loads(self._storage.read_text(self._version_file(self._last_seen))))
 
     def is_new(self) -> bool:
         """Tell whether the table has never been written."""
@@ -91,7 +94,7 @@ class VersionedTable:
         for label, folder in self._write(project(rows, self.schema.names)).items():
             folders[label] = [*folders.get(label, []), folder]
         version = Version(base.number + 1, folders, {**base.notes, **(notes or {})})
-        self._storage.create_text(f"{self.path}/versions/{version.number:010}.json", json.dumps(asdict(version)))
+        self._storage.create_text(self._version_file(version.number), json.dumps(asdict(version)))
         log.info("wrote version %d of %s", version.number, self.path)
 
     def merge(
@@ -113,6 +116,9 @@ class VersionedTable:
         used = {folder.split("/")[1] for folders in self.version().folders.values() for folder in folders}
         return [f"{self.path}/data/{name}" for name in self._storage.names(f"{self.path}/data") if name not in used]
 
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010}.json"
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows where no reader looks yet, and return the new folder of each partition."""
         folder = f"data/{uuid.uuid4().hex}"
