@@ -37,6 +37,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return current
 
 
+def as_stars(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Reduce the pairs that a task holds to as few as connect the same nodes: each node with the least of its piece."""
+    nodes, ends = np.unique(edges, return_inverse=True)
+    roots = nodes[_least_connected(len(nodes), ends)]
+    return nodes[nodes != roots], roots[nodes != roots]
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least of itself and its neighbours."""
     least = edges.groupBy("graph", F.col("node").alias("root")).agg(F.min("root").alias("least"))
@@ -66,9 +73,8 @@ def _collapse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
     """Replace a task's edges by stars around the least node of each piece that they connect."""
     for held in batched(batches, _BATCHES_IN_MEMORY):
         for graph, edges in pd.concat(held).groupby("graph"):
-            nodes, ends = np.unique(edges[["node", "root"]].to_numpy(), return_inverse=True)
-            stars = pd.DataFrame({"graph": graph, "node": nodes, "root": nodes[_least_connected(len(nodes), ends)]})
-            yield stars[stars["node"] != stars["root"]]
+            nodes, roots = as_stars(edges[["node", "root"]].to_numpy())
+            yield pd.DataFrame({"graph": graph, "node": nodes, "root": roots})
 
 
 def _least_connected(node_count: int, ends: np.ndarray) -> np.ndarray:
