@@ -25,7 +25,7 @@ _LEAST_SECONDS = 0.005
 
 def words(text: Column) -> Column:
     """Split a text into words."""
-    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+    return F.array_remove(F.split(text, r"\s"), "")
 
 
 def word_chars(word_list: Column) -> Column:
@@ -46,26 +46,36 @@ def duplicate_lines(text: Column) -> Column:
 def repeated_words(word_list: Column, width: int = REPEAT_WINDOW) -> Column:
     """Count the words that lie in a window of ``width`` words which the text has more than once.
 
-    Sorting brings equal windows together, so a very long text costs n log n.
+    Most texts have no two windows of equal hash, which settles them. In the others each window becomes one number, with
+    its hash in the high digits and its start in the low ones. Sorting those brings equal windows together, so a very
+    long text costs n log n, and neighbours are then compared word by word.
     """
 
-    def windows(whole: Column) -> Column:
-        def window(at: Column) -> Column:
-            return F.struct(F.array_join(F.slice(whole, at, width), " ").alias("words"), at.alias("at"))
+    def windows_of(whole: Column) -> Column:
+        count = F.greatest(F.size(whole) - width + 1, F.lit(0))
+        return F.arrays_zip(*(F.slice(whole, place + 1, count) for place in range(width)))
 
-        return F.when(F.size(whole) > width, F.transform(F.sequence(F.lit(1), F.size(whole) - width + 1), window))
+    def repeated_starts(windows: Column) -> Column:
+        count = F.size(windows)
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            return window["words"].isin(F.get(ordered, place - 1)["words"], F.get(ordered, place + 1)["words"])
+        def pair(key: Column, following: Column) -> Column:
+            starts = [(each % count).cast("int") for each in (key, following)]
+            return F.when((following - key < count) & (windows[starts[0]] == windows[starts[1]]), F.array(*starts))
 
-        return F.sort_array(F.filter(ordered, has_twin)["at"])
+        def twins(keys: Column) -> Column:
+            return F.array_compact(F.zip_with(F.slice(keys, 1, count - 1), F.slice(keys, 2, count - 1), pair))
+
+        def if_any(hashes: Column) -> Column:
+            keys = F.transform(hashes, lambda value, start: F.call_function("div", value, count) * count + start)
+            return F.when(F.size(F.array_distinct(hashes)) < count, F.flatten(once(F.sort_array(keys), twins)))
+
+        return once(F.transform(windows, lambda window: F.shiftrightunsigned(F.xxhash64(window), 2)), if_any)
 
     def covered(starts: Column) -> Column:
         new_words = F.transform(starts, lambda at, place: F.least(at - F.get(starts, place - 1), F.lit(width)))
         return F.aggregate(new_words, F.lit(0).cast("long"), lambda total, more: total + more)
 
-    starts = once(F.sort_array(once(word_list, windows)), repeated_starts)
+    starts = F.sort_array(once(once(word_list, windows_of), repeated_starts))
     return F.coalesce(once(starts, covered), F.lit(0))
 
 
@@ -95,7 +105,14 @@ def _odd_word_length(word_list: Column) -> Column:
 
 
 def _mostly_not_words(word_list: Column) -> Column:
-    return F.size(F.filter(word_list, lambda word: word.rlike(r"\p{L}"))) < 0.6 * F.size(word_list)
+    # The cheap test for a leading a to z spares most words the pattern.
+    lettered = F.filter(word_list, lambda word: ((word >= "a") & (word < "{")) | word.rlike(r"\p{L}"))
+    return F.size(lettered) < 0.6 * F.size(word_list)
+
+
+def _stutters(word_list: Column) -> Column:
+    echoes = F.filter(word_list, lambda word, place: word == F.get(word_list, place - 1))
+    return F.size(echoes) > 0.4 * F.size(word_list)
 
 
 @dataclass(frozen=True)
@@ -111,9 +128,10 @@ STYLE_RULES = (
     Rule("capitals", lambda text, _: _matches(text, r"\p{Lu}") > 0.3 * F.length(text)),
     Rule("word_length", lambda _, word_list: _odd_word_length(word_list)),
     Rule("not_words", lambda _, word_list: _mostly_not_words(word_list)),
+    Rule("stutter", lambda _, word_list: _stutters(word_list)),
     Rule("duplicate_lines", lambda text, _: duplicate_lines(text) > 0.4 * F.size(_filled_lines(text))),
     Rule("bullet_lines", lambda text, _: _lines_like(text, r"^\s*[-*•]\s", 0.9)),
-    Rule("cut_off_lines", lambda text, _: _lines_like(text, r"(\.\.\.|…)\s*$", 0.3)),
+    Rule("cut_off_lines", lambda text, _: _lines_like(text, r"(?s)^.*+(?<=(\.{3}|…)\s{0,8})", 0.3)),
 )
 RULES = (
     Rule("too_short", lambda _, word_list: _too_short(_count(word_list))),
