@@ -27,12 +27,15 @@ OFFENDING_SCORE = 0.5
 TRAINING_DOCUMENTS, TRAINING_HITS, MAX_CUES = 20_000, 1_000_000, 4096
 
 _SENTENCE_END = r"[.!?]+\s+|\n"
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = (4, 5, 6, 7)
 _WIDE_PUNCTUATION = "«»‘’“”„¡¿…–—"
 
 # The logit of a sentence before its cues are added. A sentence without cues scores 0, so length alone is no offence.
 _SENTENCE_BIAS = -6.0
-_STEPS, _LEARNING_RATE, _SPARSITY = 600, 0.3, 1.0
+_STEPS, _LEARNING_RATE = 400, 0.2
+
+# A cue's strength is the log-likelihood ratio of its labels against chance. Weaker features are taken for accidents.
+_LEAST_STRENGTH = 8.0
 
 _ASSESSMENT = "score double, sentences array<struct<number: int, text: string, score: double>>"
 
@@ -97,11 +100,11 @@ def train_toxicity_model(
 
     with staging(docs.sparkSession) as stage:
         sample = stage(examples.agg(F.max("text").alias("text")))
-        cues = _likely_cues(sample, max_cues)
+        cues, strengths = _likely_cues(sample, max_cues)
         bags = stage(_bags(sample, cues))
         hits_so_far = bags.select("draw", F.sum(F.size("cues")).over(Window.orderBy("draw")).alias("hits"))
         fitting = bags.join(hits_so_far.where(F.col("hits") <= max_hits), "draw", "left_semi")
-        weights, leak = _fit_noisy_or(fitting.toArrow().sort_by("draw"), len(cues))
+        weights, leak = _fit_noisy_or(fitting.toArrow().sort_by("draw"), _LEAST_STRENGTH / strengths)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], leak)
 
 
@@ -152,14 +155,19 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"feature": features, "toxic": toxic, "clean": clean})
 
 
-def _likely_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
-    """Pick features of several toxic documents that are at least four times as common there as in clean ones."""
-    all_toxic, all_clean = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+def _likely_cues(sample: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
+    """Give the strongest features that are over four times as common in toxic documents, and their strengths."""
+    all_toxic, all_clean = (n + 1 for n in sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first())
     counted = sample.mapInArrow(_count_features, "feature bigint, toxic bigint, clean bigint")
     features = counted.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    lift = (F.col("toxic") / (all_toxic + 1)) / ((F.col("clean") + 0.5) / (all_clean + 1))
-    best = features.where((F.col("toxic") > 1) & (lift >= 4)).orderBy(F.desc(F.col("toxic") * F.log(lift)), "feature")
-    return np.sort(best.limit(max_cues).toArrow()["feature"].to_numpy())
+
+    toxic, clean = F.col("toxic"), F.col("clean")
+    spread = (toxic + clean) / (all_toxic + all_clean)
+    strength = toxic * F.log(toxic / all_toxic / spread) + clean * F.log(F.greatest(clean, F.lit(1)) / all_clean / spread)
+    leaning = features.where(toxic / all_toxic > 4 * clean / all_clean).select("feature", strength.alias("strength"))
+    strong = leaning.where(F.col("strength") >= _LEAST_STRENGTH).orderBy(F.desc("strength"), "feature")
+    cues = strong.limit(max_cues).toArrow().sort_by("feature")
+    return cues["feature"].to_numpy(), cues["strength"].to_numpy()
 
 
 def _bags(sample: DataFrame, cues: np.ndarray) -> DataFrame:
@@ -181,19 +189,19 @@ def _hazards(evidence: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, _SENTENCE_BIAS + evidence) - np.logaddexp(0, _SENTENCE_BIAS)
 
 
-def _fit_noisy_or(bags: pa.Table, n_cues: int) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(bags: pa.Table, penalties: np.ndarray) -> tuple[np.ndarray, float]:
     """Maximise the likelihood of the labels with Adam; return weights of at least 0 and the leak.
 
-    A penalty of log(1 + weight) drives a cue to 0 once others explain its documents, and hardly weakens a needed one.
+    Each unit of a cue's weight costs its penalty, so a doubtful cue falls to 0 once surer ones explain its documents.
     """
-    toxic = bags["toxic"].to_numpy()
+    toxic, n_cues = bags["toxic"].to_numpy(), len(penalties)
     cues, hits = flatten(bags["cues"].combine_chunks())
     pairs = np.column_stack([owners(hits), bags["sentences"].combine_chunks().flatten().to_numpy()])
     instances, sentence = np.unique(pairs, axis=0, return_inverse=True)
     cue, sentence, document = cues.to_numpy(), sentence.ravel(), instances[:, 0]
 
     # The last parameter is the logarithm of the leak.
-    parameters = np.append(np.ones(n_cues), -5.0)
+    parameters = np.append(np.full(n_cues, -_SENTENCE_BIAS), -5.0)
     mean, square = np.zeros((2, n_cues + 1))
     for step in range(1, _STEPS + 1):
         weights, leak = parameters[:-1], np.exp(parameters[-1])
@@ -201,7 +209,7 @@ def _fit_noisy_or(bags: pa.Table, n_cues: int) -> tuple[np.ndarray, float]:
         hazard = leak + np.bincount(document, _hazards(evidence), len(toxic))
         by_hazard = np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
         by_evidence = by_hazard[document] / (1 + np.exp(-_SENTENCE_BIAS - evidence))
-        by_weight = np.bincount(cue, by_evidence[sentence], n_cues) + _SPARSITY / (1 + weights)
+        by_weight = np.bincount(cue, by_evidence[sentence], n_cues) + penalties
         gradient = np.append(by_weight, leak * by_hazard.sum())
 
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
