@@ -1,7 +1,9 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
@@ -63,8 +65,43 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def data_dir(tmp_path):
+    """Write small tables into a data folder, in place of earlier ones of their names, and give its path."""
+
+    def write(**tables):
+        (tmp_path / "data").mkdir(exist_ok=True)
+        for name, df in tables.items():
+            pq.write_table(df.toArrow(), tmp_path / "data" / f"{name}.parquet")
+        return str(tmp_path / "data")
+
+    return write
+
+
+@pytest.fixture
+def scans_of(spark, settings):
+    """List the columns and pushed filters of each scan of a table, in the statements run since the test began."""
+    settings({"spark.sql.maxMetadataStringLength": "5000"})
+
+    def statements():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        found = store.executionsList(max(store.executionsCount() - 100, 0), 100)
+        return {each.executionId(): each for each in map(found.apply, range(found.size()))}
+
+    def scans(table):
+        plans = [each.physicalPlanDescription() for number, each in statements().items() if number > last]
+        nodes = [set(re.findall(rf"Location: .*/{table}\.parquet.*\n((?:.+\n)+)", plan)) for plan in plans]
+        return [node for of_plan in nodes for node in of_plan]
+
+    last = max(statements(), default=-1)
+    return scans
+
+
 @pytest.fixture(scope="session")
 def typical():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return DataFolder(f"{os.environ['TEST_DATA_DIR']}/sf0.01")
 
 

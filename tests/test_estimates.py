@@ -107,6 +107,21 @@ def test_clusters_of_many_distinct_designs_do_not_depend_on_partitioning(frame):
     assert_good_clusters(first.plans.collect(), first.means.collect())
 
 
+def test_rare_designs_get_their_clusters_when_all_common_ones_lie_in_one(spark, frame, data_dir, output):
+    rng = np.random.default_rng(3)
+    common = np.repeat(np.arange(1100), 3)
+    rare = np.concatenate([high << 11 | rng.choice(2048, 1400, replace=False) for high in (15, 51, 85, 240, 300, 455, 510)])
+    masks = [(str(n), "ssbci", 2024, 1, f"{mask:b}") for n, mask in enumerate([*common, *rare])]
+    folder = data_dir(plan_benefits=frame(SCHEMAS["plan_benefits"], *masks))
+    rows = benefits.cluster_plan_benefits(spark, folder, output).collect()
+    assert len({row.flags for row in rows}) > 10_000
+    means = spark.read.parquet(f"{output}/cluster_means").collect()
+    assert_good_clusters(rows, means)
+
+    points, centres = np.array([list(row.flags) for row in rows], float), np.array([row.mean for row in means])
+    assert [row.squared_distance for row in rows] == pytest.approx(((points[:, None] - centres) ** 2).sum(2).min(1))
+
+
 def test_every_county_gets_an_estimate_of_every_condition(spark, any_data):
     values = defaultdict(list)
     for row in any_data.sql("FROM county_prevalence WHERE state_name IS NOT NULL AND county IS NOT NULL").to_pylist():

@@ -1,16 +1,20 @@
 """Grouping plans into benefit designs by k-means on the positions that they flag.
 
 Plans with equal flags are one weighted point, so after a single scan the work depends on the number of distinct
-designs and not on the number of plans. Spark ML's k-means isn't used because its seeding ignores weights and depends
-on the partitioning; here the sums are integers, and a rerun gives the same clusters.
+designs and not on the number of plans. Several runs are seeded by k-means++ and advance side by side, each pass over
+all points, until none changes; only their centres reach the driver. Spark ML's k-means isn't used because its seeding
+ignores weights and depends on the partitioning; here draws come from hashes and sums are integers, so a rerun gives
+the same clusters.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidemill.operators.aggregates import count_by
@@ -20,12 +24,6 @@ from tidemill.plans.benefits.landscape import PLAN_KEY
 from tidemill.plans.benefits.programmes import Programme
 from tidemill.runtime import materialize, small_frame
 
-_SEED_POINTS = 1024
-_SEED_TRIALS = 24
-_SEED_STEPS = 12
-_MAX_PASSES = 30
-_MIN_IMPROVEMENT = 1e-3
-
 
 @dataclass(frozen=True)
 class Designs:
@@ -35,78 +33,118 @@ class Designs:
     means: DataFrame
 
 
-def cluster_designs(benefits: DataFrame, programme: Programme, clusters: int = 8) -> Designs:
-    """Split the plans of a programme into at most ``clusters`` designs. A plan flags what any of its groups does."""
+def cluster_designs(benefits: DataFrame, programme: Programme, clusters: int = 8, runs: int = 10) -> Designs:
+    """Split the plans of a programme into at most ``clusters`` designs, by the best of ``runs`` converged runs.
+
+    A plan flags what any of its groups does.
+    """
     width = programme.width
     rows = filter_equals(benefits, "programme", programme.name).where(all_filled(PLAN_KEY))
     plans = materialize(rows.groupBy(*PLAN_KEY).agg(F.bit_or("position_bits").alias("bits")))
-    points = materialize(count_by(plans, ["bits"], "weight")).withColumn(
-        "point", F.expr(f"transform(sequence(0, {width - 1}), i -> getbit(bits, i))")
-    )
+    points = materialize(count_by(plans, ["bits"], "weight"))
 
-    assigned, summary = _lloyd(points, _starting_centres(points, width, clusters))
-    means = small_frame(benefits.sparkSession, summary, "cluster_id int, plan_count bigint, mean array<double>")
-    placed = join_on(assigned, means, ["cluster_id"]).select(
-        "bits",
-        F.array_join(F.col("point").cast("array<string>"), "").alias("flags"),
-        "cluster_id",
-        _squared_distance(F.col("mean")).alias("squared_distance"),
+    seeds = _seeds(points, clusters, runs)
+    finished = _lloyd(points, {run: _flags(np.array(bits), width) for run, bits in enumerate(seeds) if bits})
+    best = min(finished, key=_squared_error, default=[])
+    centres = np.array([_mean(cluster) for cluster in best])
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nearest, distance = _nearest(_flags(batch["bits"].to_numpy(), width), centres)
+            yield pa.record_batch({"bits": batch["bits"], "cluster_id": nearest, "squared_distance": distance})
+
+    digits = F.concat(*(F.getbit("bits", F.lit(position)).cast("string") for position in range(width)))
+    placed = points.selectExpr("bigint(bits) AS bits").mapInArrow(
+        place, "bits bigint, cluster_id int, squared_distance double"
     )
+    placed = placed.select("bits", digits.alias("flags"), "cluster_id", "squared_distance")
+    summary = [(number, cluster.plans, _mean(cluster)) for number, cluster in enumerate(best)]
+    means = small_frame(benefits.sparkSession, summary, "cluster_id int, plan_count bigint, mean array<double>")
     return Designs(join_on(plans, placed, ["bits"]).drop("bits"), means)
 
 
-def _lloyd(points: DataFrame, centres: np.ndarray) -> tuple[DataFrame, list[tuple]]:
-    """Move the centres to their clusters' means over all points, until a pass hardly lowers the squared error.
+def _seeds(points: DataFrame, clusters: int, runs: int) -> list[list[int]]:
+    """Draw each run's next seed with odds of its weight times its squared distance to the run's seeds so far."""
 
-    Return the points with their last ``cluster_id``, and the id, size and exact mean of each of those clusters.
-    """
-    sums = ", ".join(f"sum(weight * point[{place}])" for place in range(centres.shape[1]))
-    for _ in range(_MAX_PASSES):
-        assigned = points.withColumn("cluster_id", _nearest(centres))
-        found = assigned.groupBy("cluster_id").agg(F.sum("weight"), F.expr(f"array({sums})")).collect()
-        summary = [(cluster, size, np.array(flagged) / size) for cluster, size, flagged in sorted(found)]
-        # Flags are 0 or 1, so a cluster's variance in each position follows from its mean.
-        error = sum(size * (mean * (1 - mean)).sum() for _, size, mean in summary)
-        gain = sum(size * ((mean - centres[cluster]) ** 2).sum() for cluster, size, mean in summary)
-        if gain <= _MIN_IMPROVEMENT * error:
+    def draw(run: int, chosen: list[int]) -> Column:
+        distances = [F.bit_count(F.col("bits").bitwiseXOR(seed)) for seed in chosen]
+        odds = F.col("weight") * F.array_min(F.array(*distances or [F.lit(1)]))
+        uniform = (F.shiftrightunsigned(F.xxhash64("bits", F.lit(run), F.lit(len(chosen))), 11) + 1) / 2.0**53
+        return F.min(F.when(odds > 0, F.struct(-F.log(uniform) / odds, "bits")))["bits"]
+
+    seeds: list[list[int]] = [[] for _ in range(runs)]
+    for _ in range(clusters):
+        drawn = points.agg(*(draw(run, chosen) for run, chosen in enumerate(seeds))).first()
+        if None in tuple(drawn):
             break
-        centres = np.array([mean for _, _, mean in summary])
-    return assigned, summary
+        seeds = [[*chosen, seed] for chosen, seed in zip(seeds, drawn, strict=True)]
+    return seeds
 
 
-def _squared_distance(centre: Column) -> Column:
-    squares = F.zip_with("point", centre, lambda flag, mean: (flag - mean) * (flag - mean))
-    return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+def _lloyd(points: DataFrame, running: dict[int, np.ndarray]) -> Iterator[list[Row]]:
+    """Move each run's centres to their clusters' means, and yield its clusters once they no longer move.
 
+    A centre that is left without points moves to the point that lies farthest from its own.
+    """
+    visited = set()
+    while running:
+        visited |= {(run, centres.tobytes()) for run, centres in running.items()}
+        found = sorted(_cluster_sums(points, running).collect())
+        for run, centres in list(running.items()):
+            clusters = [cluster for cluster in found if cluster.run == run]
+            moved = np.array([_mean(cluster) for cluster in clusters])
+            strays = sorted((cluster.farthest for cluster in clusters), reverse=True)
+            spare = np.resize([stray.bits for stray in strays], len(centres) - len(clusters))
+            running[run] = np.vstack([moved, _flags(spare, centres.shape[1])])
+            if (run, running[run].tobytes()) in visited:
+                del running[run]
+                yield clusters
+
+
+def _cluster_sums(points: DataFrame, running: Mapping[int, np.ndarray]) -> DataFrame:
+    """Give each cluster of each run its ``plans``, how many of them have each flag, and its ``farthest`` point."""
+    width = next(iter(running.values())).shape[1]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            bits, weights = batch["bits"].to_numpy().astype(np.int64), batch["weight"].to_numpy()
+            flags = _flags(bits, width)
+            for run, centres in running.items():
+                nearest, distance = _nearest(flags, centres)
+                is_member = nearest == np.unique(nearest)[:, None]
+                farthest = np.where(is_member, distance, -1).argmax(axis=1)
+                sums = {
+                    "run": np.full(len(is_member), run),
+                    "cluster": nearest[farthest],
+                    "plans": is_member @ weights,
+                    "flagged": list(((is_member * weights) @ flags).astype(np.int64)),
+                    "distance": distance[farthest],
+                    "bits": np.where(is_member & (distance == distance[farthest, None]), bits, -1).max(axis=1),
+                }
+                yield pa.record_batch(sums)
+
+    schema = "run bigint, cluster int, plans bigint, flagged array<bigint>, distance double, bits bigint"
+    by_cluster = points.mapInArrow(add_up, schema).groupBy("run", "cluster")
+    return by_cluster.agg(
+        F.sum("plans").alias("plans"),
+        F.expr(f"array({', '.join(f'sum(flagged[{place}])' for place in range(width))}) AS flagged"),
+        F.max(F.struct("distance", "bits")).alias("farthest"),
+    )
 
-def _nearest(centres: np.ndarray) -> Column:
-    literal = F.from_json(F.lit(str(centres.tolist())), "array<array<double>>")
-    candidates = F.transform(literal, lambda centre, number: F.struct(_squared_distance(centre), number.alias("id")))
-    return F.array_min(candidates)["id"]
 
+def _flags(bits: np.ndarray, width: int) -> np.ndarray:
+    return (bits[:, None] >> np.arange(width) & 1).astype(float)
 
-def _starting_centres(points: DataFrame, width: int, clusters: int) -> np.ndarray:
-    """Choose where to start: the best of several weighted k-means++ trials on the most common points."""
-    common = points.orderBy(F.desc("weight"), F.xxhash64("bits")).select("point", "weight").take(_SEED_POINTS)
-    if not common:
-        return np.zeros((1, width))
-    flags, weights = (np.array(values, dtype=float) for values in zip(*common, strict=True))
-    random = np.random.default_rng(0)
-    trials = [_trial(flags, weights, min(clusters, len(flags)), random) for _ in range(_SEED_TRIALS)]
-    return min(trials, key=lambda centres: weights @ _distances(flags, centres).min(axis=1))
 
+def _nearest(flags: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distances = np.column_stack([((flags - centre) ** 2).sum(axis=1) for centre in centres])
+    return distances.argmin(axis=1).astype(np.int32), distances.min(axis=1)
 
-def _trial(flags: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    centres, odds = flags[:0], weights
-    for _ in range(clusters):
-        centres = np.vstack([centres, random.choice(flags, p=odds / odds.sum())])
-        odds = weights * _distances(flags, centres).min(axis=1)
-    for _ in range(_SEED_STEPS):
-        nearest = _distances(flags, centres).argmin(axis=1)
-        members = (nearest == np.unique(nearest)[:, None]) * weights
-        centres = members @ flags / members.sum(axis=1, keepdims=True)
-    return centres
+
+def _mean(cluster: Row) -> np.ndarray:
+    return np.array(cluster.flagged) / cluster.plans
 
 
-def _distances(flags: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return flags @ (1 - 2 * centres).T + (centres**2).sum(axis=1)
+def _squared_error(clusters: list[Row]) -> float:
+    # Flags are 0 or 1, so a cluster's variance in each position follows from its mean.
+    return sum(cluster.plans * (_mean(cluster) * (1 - _mean(cluster))).sum() for cluster in clusters)
