@@ -13,7 +13,7 @@ from tidemill.operators import aggregates, columns, filters, joins, ordering, qu
 from tidemill.operators.components import connected_components
 from tidemill.operators.constraints import Field, TableSpec, assign_ids, conform
 from tidemill.operators.holdout import held_out
-from tidemill.operators.merge import merge_latest
+from tidemill.operators.merge import as_versions, latest_versions
 from tidemill.operators.quality import Check, Severity
 
 
@@ -118,7 +118,7 @@ def test_merging_is_the_same_in_any_order_and_when_repeated(frame):
     for order in ([0, 1], [1, 0, 1, 0]):
         stored = frame(f"{schema}, first_loaded_at timestamp_ntz")
         for number in order:
-            stored = merge_latest(stored, loads[number], ["k"], ["loaded_at"])
+            stored = latest_versions(stored.unionByName(as_versions(loads[number])), ["k"], ["loaded_at"])
         assert bag(stored) == bag([(1, None, late, early), (2, "b", late, late)])
 
 
@@ -148,7 +148,7 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(frame, capsys):
         merged = members.get((graph, a), {a}) | members.get((graph, b), {b})
         members.update({(graph, node): merged for node in merged})
     expected = [(graph, node, min(nodes)) for (graph, node), nodes in members.items() if node != min(nodes)]
-    roots = connected_components(frame("g string, a bigint, b bigint", *edges))
+    roots = connected_components(frame("g string, a bigint, b bigint", *edges).repartition(8), edges_per_task=300)
     assert bag(roots) == bag(expected)
 
     # A size estimate that grew with each pass would make planning hang on a longer chain.

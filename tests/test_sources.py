@@ -1,6 +1,8 @@
 """CSV files, versioned tables, published periods and the shared folder."""
 
+import random
 import shutil
+from collections import Counter
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -9,12 +11,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import bag, csv_files, csv_rows, file_states
-from tidemill.runtime import run_together, shared_folder, work_folder
+from tests.support import bag, csv_files, csv_rows, file_states, parquet_files
+from tidemill.operators.aggregates import sum_all_by
+from tidemill.runtime import run_together, shared_folder, small_frame, work_folder
 from tidemill.sources.csv_files import read_csv, read_csv_strings, read_written_csv, stage_and_retype, write_csv
 from tidemill.sources.parquet_files import write_table
 from tidemill.sources.publishing import Publisher, write_periods
-from tidemill.sources.versioned import VersionedTable
+from tidemill.sources.versioned import FoldedTable, VersionedTable
 
 SPARK_FAILURE = (PySparkException, Py4JJavaError)
 
@@ -156,3 +159,16 @@ def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [lambda: 1 / 0, lambda: ended.append(spark.range(3).count())])
     assert ended == [3]
+
+
+def test_upserts_write_little_more_than_what_they_change(spark, output):
+    table = FoldedTable(spark, output, "key bigint, n bigint", lambda rows: sum_all_by(rows, ["key"]))
+    rng, expected = random.Random(8), Counter()
+    for number in range(30):
+        keys = rng.sample(range(10_000), 500)
+        expected.update(keys)
+        table.upsert(small_frame(spark, [(key, 1) for key in keys], table.schema), notes={"batch": number})
+    assert dict(table.read().collect()) == expected
+    assert table.version().notes == {"batch": 29} and len(table.version().folders[""]) <= 8
+    # Rewriting the table each time would take ten times the changed rows.
+    assert sum(map(len, parquet_files(output, "key"))) < 3 * 30 * 500

@@ -8,12 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_table
+from tests.support import assert_same_table, bag
 from tidemill.plans.corpus.queries import stamp_corpus
 from tidemill.sources.tables import SCHEMAS
 from tidemill.streaming import duckdb_sql, queries
 from tidemill.streaming.delivery import late_delivery
-from tidemill.streaming.jobs import arriving_files
+from tidemill.streaming.jobs import arriving_files, replay_table
 
 STREAMS = {
     queries.stream_weekly_impressions: ("ad_delivery", duckdb_sql.WEEKLY_TOTALS),
@@ -76,6 +76,41 @@ def test_a_folder_that_grows_from_one_file_counts_that_file_once(spark, awkward,
     assert_same_table(totals.toArrow(), awkward.sql(duckdb_sql.WEEKLY_TOTALS))
 
 
+def test_a_folder_of_one_file_is_batched_like_a_single_file(spark, awkward, tmp_path, output):
+    (tmp_path / "ad_delivery.parquet").mkdir()
+    shutil.copy(f"{awkward.folder}/ad_delivery.parquet", tmp_path / "ad_delivery.parquet/only.parquet")
+    queries.stream_late_delivery(spark, str(tmp_path), output)
+    assert finished_batches(output) == [0, 1, 2]
+
+
+@pytest.mark.parametrize("names", [["ad_delivery.parquet"], [f"ad_delivery.parquet/{n}.parquet" for n in (1, 2)]])
+def test_a_file_that_changed_after_it_was_streamed_is_refused(spark, awkward, tmp_path, output, names):
+    rows = pq.read_table(f"{awkward.folder}/ad_delivery.parquet")
+    for name in names:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        pq.write_table(rows[:10], tmp_path / name)
+    queries.stream_late_delivery(spark, str(tmp_path), output, batches=1)
+    pq.write_table(rows[:400], tmp_path / names[0])
+    with pytest.raises(RuntimeError, match=f"{names[0]} has changed"):
+        queries.stream_late_delivery(spark, str(tmp_path), output)
+
+
+def test_a_batch_does_not_grow_with_the_table(spark, tmp_path, output):
+    spark.range(0, 1200, numPartitions=12).write.parquet(str(tmp_path / "table"))
+    limit, sizes = 2 * max(path.stat().st_size for path in (tmp_path / "table").glob("*.parquet")), []
+    stream = replay_table(spark, str(tmp_path / "table"), "id bigint", f"{output}/inbox", batches=2, batch_bytes=limit)
+    writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    writer.trigger(availableNow=True).start(checkpointLocation=f"{output}/checkpoint").awaitTermination()
+    assert sizes == [200] * 6
+
+
+def test_the_evidence_of_unmapped_codes_holds_whole_rows_as_they_came(spark, typical, output):
+    summary = queries.stream_unmapped_product_codes(spark, typical.folder, output).collect()
+    delivery = spark.read.parquet(f"{typical.folder}/ad_delivery.parquet")
+    evidence = bag(spark.read.parquet(f"{output}/unmapped_rows").select(*delivery.columns))
+    assert evidence <= bag(delivery) and evidence.total() == sum(row.row_count for row in summary) > 0
+
+
 def test_a_lost_checkpoint_stops_the_stream_instead_of_spoiling_its_totals(spark, awkward, output):
     queries.stream_weekly_impressions(spark, awkward.folder, output)
     shutil.rmtree(f"{output}/checkpoint")
@@ -93,7 +128,7 @@ def test_a_small_state_gets_few_stores_and_the_session_keeps_its_setting(spark,
 def test_a_running_stream_keeps_its_table_current(spark, awkward, tmp_path, output):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    job = late_delivery(arriving_files(spark, str(inbox), SCHEMAS["ad_delivery"], files_per_batch=1), output)
+    job = late_delivery(arriving_files(spark, str(inbox), SCHEMAS["ad_delivery"]), output)
     running, arrived = job.follow("100 milliseconds"), 0
     try:
         for number, piece in enumerate(shuffled_pieces(awkward, "ad_delivery", 2)):

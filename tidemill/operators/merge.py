@@ -25,20 +25,24 @@ def split_at(df: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
     return df.where(arrived_before(moment)), df.where(~arrived_before(moment))
 
 
-def merge_latest(stored: DataFrame, arrivals: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
-    """Merge arriving versions into the stored rows, leaving one row per key.
+def as_versions(arrivals: DataFrame) -> DataFrame:
+    """Prepare arriving rows for ``latest_versions``: so far, each is the first of its key."""
+    return arrivals.withColumn(FIRST_ARRIVAL, F.col(ARRIVAL))
+
+
+def latest_versions(versions: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """Reduce versions to one row per key.
 
     The row that is greatest in ``precedence``, and then in its other columns, wins whole; null is lowest.
-    Each row also keeps the key's ``first_loaded_at``. Being a maximum and a minimum, the merge gives the same
+    Each row also keeps the key's ``first_loaded_at``. Being a maximum and a minimum, this gives the same
     table whatever the order of the loads and however often one is repeated.
     """
-    rest = [name for name in arrivals.columns if name not in (*keys, *precedence)]
-    versions = arrivals.withColumn(FIRST_ARRIVAL, F.col(ARRIVAL)).unionByName(stored)
+    rest = [name for name in versions.columns if name not in (*keys, *precedence, FIRST_ARRIVAL)]
     merged = versions.groupBy(*map(quote_name, keys)).agg(
         F.max(F.struct(*map(quote_name, [*precedence, *rest]))).alias("_latest"),
         F.min(FIRST_ARRIVAL).alias(FIRST_ARRIVAL),
     )
-    return project(merged.select("*", "_latest.*"), stored.columns)
+    return project(merged.select("*", "_latest.*"), versions.columns)
 
 
 def merge_action(since: datetime) -> Column:

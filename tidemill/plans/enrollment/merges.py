@@ -17,12 +17,12 @@ from tidemill.operators.columns import project
 from tidemill.operators.constraints import exceeds_lengths
 from tidemill.operators.filters import all_filled
 from tidemill.operators.joins import join_on
-from tidemill.operators.merge import ARRIVAL, FIRST_ARRIVAL, merge_latest
+from tidemill.operators.merge import ARRIVAL, FIRST_ARRIVAL, as_versions, latest_versions
 from tidemill.plans.enrollment.facts import FEED_SCHEMA
 from tidemill.plans.enrollment.tables import FACT, TERMINATED_PLANS, USERS
-from tidemill.runtime import run_together
+from tidemill.runtime import materialize_as_table, run_together
 from tidemill.sources.parquet_files import write_table
-from tidemill.sources.versioned import VersionedTable
+from tidemill.sources.versioned import FoldedTable, VersionedTable
 
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
@@ -39,12 +39,13 @@ def report_period() -> Column:
     return (100 * year + month).cast("int")
 
 
-def current_users_table(spark: SparkSession, path: str) -> VersionedTable:
+def current_users_table(spark: SparkSession, path: str) -> FoldedTable:
     """Open the table of current users."""
-    return VersionedTable(spark, path, f"{USERS.schema}, {_ARRIVALS}")
+    latest = partial(latest_versions, keys=["user_id"], precedence=[ARRIVAL])
+    return FoldedTable(spark, path, f"{USERS.schema}, {_ARRIVALS}", latest)
 
 
-def merge_users(feed: DataFrame, clients: DataFrame, table: VersionedTable, rejects_path: str) -> None:
+def merge_users(feed: DataFrame, clients: DataFrame, table: FoldedTable, rejects_path: str) -> None:
     """Merge user changes: the latest row of a user wins whole. Rows that break a constraint are set aside."""
     known = distinct_values(clients, "client_id").withColumn("client_known", F.lit(True))
     reason = (
@@ -53,20 +54,20 @@ def merge_users(feed: DataFrame, clients: DataFrame, table: VersionedTable, reje
         .when(F.expr("client_id IS NOT NULL AND client_known IS NULL"), "unknown_client")
     )
     marked = join_on(feed, known, ["client_id"], "left").select(*USERS.columns, ARRIVAL, reason.alias("reason"))
-    combine = partial(merge_latest, keys=["user_id"], precedence=[ARRIVAL])
     writes = [
-        partial(table.merge, marked.where("reason IS NULL").drop("reason"), combine),
+        partial(table.upsert, as_versions(marked.where("reason IS NULL").drop("reason"))),
         partial(write_table, marked.where("reason IS NOT NULL"), rejects_path),
     ]
     run_together(table.spark, writes)
 
 
-def terminated_plans_table(spark: SparkSession, path: str) -> VersionedTable:
+def terminated_plans_table(spark: SparkSession, path: str) -> FoldedTable:
     """Open the terminated-plan list. It keeps the month of each status, so that older news can't overwrite it."""
-    return VersionedTable(spark, path, f"{TERMINATED_PLANS.schema}, period int, {_ARRIVALS}")
+    latest = partial(latest_versions, keys=["bid_id"], precedence=["period", ARRIVAL, "is_terminated"])
+    return FoldedTable(spark, path, f"{TERMINATED_PLANS.schema}, period int, {_ARRIVALS}", latest)
 
 
-def merge_terminated_plans(feed: DataFrame, table: VersionedTable, rejects_path: str) -> int:
+def merge_terminated_plans(feed: DataFrame, table: FoldedTable, rejects_path: str) -> int:
     """Give each plan the status of its latest month and arrival, and return the number of unusable rows."""
     statuses = feed.withColumns({"bid_id": F.col("key_cp_id"), "period": report_period()})
     usable = (
@@ -76,8 +77,7 @@ def merge_terminated_plans(feed: DataFrame, table: VersionedTable, rejects_path:
     )
     arrivals = statuses.where(usable).selectExpr("bid_id", "int(is_terminated) AS is_terminated", "period", ARRIVAL)
     unusable = statuses.where(~usable).select("key_cp_id", "plan_year", "report_month", "is_terminated", ARRIVAL)
-    combine = partial(merge_latest, keys=["bid_id"], precedence=["period", ARRIVAL, "is_terminated"])
-    writes = [partial(table.merge, arrivals, combine), lambda: write_table(unusable, rejects_path).count()]
+    writes = [partial(table.upsert, as_versions(arrivals)), lambda: write_table(unusable, rejects_path).count()]
     return run_together(table.spark, writes)[1]
 
 
@@ -89,7 +89,10 @@ def current_enrollment_table(spark: SparkSession, path: str) -> VersionedTable:
 
 def merge_restatements(feed: DataFrame, table: VersionedTable, rejects_path: str) -> None:
     """Merge enrollment rows, rewriting only the months that they reach. Rows with a null key are set aside."""
-    rows, keyed = project(feed, [*FACT.columns, ARRIVAL]), all_filled(ENROLLMENT_KEY)
-    combine = partial(merge_latest, keys=ENROLLMENT_KEY, precedence=[ARRIVAL, "enrollments"])
-    writes = [partial(table.merge, rows.where(keyed), combine), partial(write_table, rows.where(~keyed), rejects_path)]
+    rows, keyed = materialize_as_table(project(feed, [*FACT.columns, ARRIVAL])), all_filled(ENROLLMENT_KEY)
+    latest = partial(latest_versions, keys=ENROLLMENT_KEY, precedence=[ARRIVAL, "enrollments"])
+    writes = [
+        partial(table.merge_partitions, as_versions(rows.where(keyed)), latest),
+        partial(write_table, rows.where(~keyed), rejects_path),
+    ]
     run_together(table.spark, writes)

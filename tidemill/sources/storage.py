@@ -7,17 +7,32 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import Any
+from urllib.parse import quote
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
+def is_plain_name(name: object) -> bool:
+    """Tell whether a name is safe in a path and needs no escaping there."""
+    return isinstance(name, str) and re.fullmatch(r"[A-Za-z0-9_-]+", name) is not None
+
+
 def plain_name(name: object) -> str:
-    """Return a name that is safe in a path and needs no escaping there; anything else is a ``ValueError``."""
-    if not isinstance(name, str) or not re.fullmatch(r"[A-Za-z0-9_-]+", name):
+    """Return a name that ``is_plain_name``; anything else is a ``ValueError``."""
+    if not is_plain_name(name):
         raise ValueError(f"{name!r} can't name a folder: use letters, digits, '_' and '-'")
     return name
 
 
+def file_system(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Open the Arrow file system of a path that ``Storage.absolute`` spelled out, and give the path within it.
+
+    This is how a task reaches files that Spark's readers can't. It covers local folders, HDFS, S3 and GCS.
+    """
+    return pyarrow.fs.FileSystem.from_uri(quote(re.sub(r"^s3a:", "s3:", location), safe="/:@"))
+
+
 class Storage:
     """The few file operations that publishing and versioning need, through Hadoop's file system layer."""
 
@@ -30,10 +45,10 @@ class Storage:
         system, location = self._resolve(path)
         return system.exists(location)
 
-    def is_file(self, path: str) -> bool:
-        """Tell whether there is a file, and not a folder, at ``path``."""
+    def size(self, path: str) -> int:
+        """Count the bytes of a file, or of all files under a folder."""
         system, location = self._resolve(path)
-        return system.exists(location) and system.getFileStatus(location).isFile()
+        return system.getContentSummary(location).getLength()
 
     def absolute(self, path: str) -> str:
         """Spell a path out in full, with its file system."""

@@ -27,6 +27,10 @@ log = logging.getLogger(__name__)
 
 _PARTITION = "partition"
 _WHOLE_TABLE = ""
+_MAX_LAYERS = 8
+
+# Reduces rows to one per key, with the same result if it was applied to some of them before.
+type Fold = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -72,10 +76,7 @@ class VersionedTable:
         """Return the table, or some partitions, as it is now; later writes don't change the result."""
         stored = self.version().folders
         labels = stored if partitions is None else partitions
-        paths = [f"{self.path}/{folder}" for label in labels for folder in stored.get(label, [])]
-        if not paths:
-            return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._read_folders([folder for label in labels for folder in stored.get(label, [])])
 
     def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Add rows to the table."""
@@ -91,25 +92,15 @@ class VersionedTable:
         base = self.version()
         replaced = base.folders if partitions is None else partitions
         folders = {label: kept for label, kept in base.folders.items() if label not in replaced}
-        for label, folder in self._write(project(rows, self.schema.names)).items():
+        for label, folder in self._write(rows).items():
             folders[label] = [*folders.get(label, []), folder]
-        version = Version(base.number + 1, folders, {**base.notes, **(notes or {})})
-        self._storage.create_text(self._version_file(version.number), json.dumps(asdict(version)))
-        log.info("wrote version %d of %s", version.number, self.path)
+        self._commit(base, folders, notes)
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        notes: Mapping[str, Any] | None = None,
-    ) -> list[str]:
-        """Replace the partitions that ``changes`` reach by ``combine(their stored rows, changes)``, and list them."""
-        if self._partition is None:
-            reached = [_WHOLE_TABLE]
-        else:
-            reached = [label for (label,) in changes.select(self._partition).distinct().collect()]
-        self.replace(combine(self.read(reached), changes), reached, notes)
-        return reached
+    def merge_partitions(self, changes: DataFrame, fold: Fold) -> None:
+        """Fold ``changes`` into the partitions that they reach, and leave the files of all others alone."""
+        reached = [label for (label,) in changes.select(self._partition).distinct().collect()]
+        merged = fold(self.read(reached).unionByName(changes)).withColumn(_PARTITION, self._partition)
+        self.replace(merged.hint("rebalance", _PARTITION), reached)
 
     def unused_folders(self) -> list[str]:
         """List the folders of replaced and stopped writes, which may be deleted while nobody reads or writes."""
@@ -119,12 +110,53 @@ class VersionedTable:
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010}.json"
 
+    def _read_folders(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return small_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _commit(self, base: Version, folders: dict[str, list[str]], notes: Mapping[str, Any] | None) -> None:
+        version = Version(base.number + 1, folders, {**base.notes, **(notes or {})})
+        self._storage.create_text(self._version_file(version.number), json.dumps(asdict(version)))
+        log.info("wrote version %d of %s", version.number, self.path)
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows where no reader looks yet, and return the new folder of each partition."""
-        folder = f"data/{uuid.uuid4().hex}"
+        rows, folder = project(rows, self.schema.names), f"data/{uuid.uuid4().hex}"
         if self._partition is None:
             rows.write.parquet(f"{self.path}/{folder}")
             return {_WHOLE_TABLE: folder}
         rows.withColumn(_PARTITION, self._partition).write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
         written = self._storage.names(f"{self.path}/{folder}")
         return {unquote(name.removeprefix(f"{_PARTITION}=")): f"{folder}/{name}" for name in written}
+
+
+class FoldedTable(VersionedTable):
+    """A table of one row per key, in which an upsert costs what its changes cost and not what the table holds.
+
+    Each upsert adds a layer with the changed keys only, and a read folds the layers. Once there are too many, the
+    newest are folded into one, together with any older layer that is no larger than they are. A row is therefore
+    rewritten only a few times, however long the table lives.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, fold: Fold) -> None:
+        super().__init__(spark, path, schema)
+        self._fold = fold
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Return the current row of every key."""
+        return project(self._fold(self.layers(partitions)), self.schema.names)
+
+    def layers(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Return the rows as they are stored, so that some keys can be picked before the fold."""
+        return super().read(partitions)
+
+    def upsert(self, changes: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+        """Fold ``changes`` into the table, and store ``notes`` in the same step."""
+        self.append(self._fold(changes), notes)
+        base = self.version()
+        if len(layers := base.folders[_WHOLE_TABLE]) > _MAX_LAYERS:
+            sizes = [self._storage.size(f"{self.path}/{layer}") for layer in layers]
+            first = next((n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :])), len(sizes) - 2)
+            folded = self._write(self._fold(self._read_folders(layers[first:])))
+            self._commit(base, {_WHOLE_TABLE: [*layers[:first], *folded.values()]}, None)

@@ -6,12 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tidemill.operators.aggregates import sum_all_by
 from tidemill.plans.benefits.inputs import ScoringInputs
 from tidemill.plans.benefits.landscape import COUNTY_KEY, PLAN_KEY
 from tidemill.plans.benefits.scoring import distinct_listings, plan_profiles, score_listings
 from tidemill.plans.benefits.weights import county_weights
 from tidemill.runtime import materialize_as_table, run_together
-from tidemill.sources.versioned import VersionedTable
+from tidemill.sources.versioned import FoldedTable
 from tidemill.streaming.jobs import StreamJob, running_totals
 
 _SCORE_KEY = ["programme", *COUNTY_KEY, "bid_id"]
@@ -32,6 +33,6 @@ def current_scores(inputs: ScoringInputs, output: str) -> StreamJob:
         scored = score_listings(listings, plan_profiles(batch), weights, how="inner")
         return scored.selectExpr(*_SCORE_KEY, "copies * benefit_rows AS pair_count", "score")
 
-    table = VersionedTable(spark, f"{output}/scores", _SCHEMA, partition_by="programme")
+    table = FoldedTable(spark, f"{output}/scores", _SCHEMA, partial(sum_all_by, keys=_SCORE_KEY))
     filed = inputs.benefits.select(*PLAN_KEY, "programme", "position_bits")
-    return StreamJob(running_totals(filed, score, _SCORE_KEY, table), output, table.read)
+    return StreamJob(running_totals(filed, score, table), output, table.read)

@@ -10,33 +10,36 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.numbers import total
 from tidemill.functions.text import normalize_label, trim
-from tidemill.operators.aggregates import count_and_sum, repeated_keys
-from tidemill.operators.joins import anti_join, join_on
+from tidemill.operators.aggregates import repeated_keys, sum_all_by
+from tidemill.operators.joins import anti_join, join_on, semi_join
 from tidemill.operators.merge import ARRIVAL, FIRST_ARRIVAL
 from tidemill.operators.ordering import top_rows
-from tidemill.operators.reshape import stack
 from tidemill.plans.media.extract import agency_rows, quarter_rows
 from tidemill.plans.media.quarters import HISTORY, QUARTER, Quarter
 from tidemill.runtime import materialize, session_setting
-from tidemill.sources.versioned import VersionedTable
+from tidemill.sources.versioned import FoldedTable, VersionedTable
 from tidemill.streaming.jobs import StreamJob, running_totals
 
 # A refresh is run this many days after a week's end.
 GRACE_DAYS = 7
 
+_CAMPAIGN = [QUARTER, "campaign_id"]
+_CONFLICTS = f"""{QUARTER} string, campaign_id bigint, buy_count bigint, first_buy string, second_buy string,
+    conflict_at timestamp_ntz, batch_id bigint"""
+
 
 def weekly_totals(delivery: DataFrame, output: str) -> StreamJob:
-    """Keep the impressions per week, campaign and market current, in a table stored by calendar quarter."""
+    """Keep the impressions per week, campaign and market current in a stored table."""
     keys = ["bda_start_week", "campaign_id", "market"]
     rows = agency_rows(delivery).where("bda_start_week IS NOT NULL").withColumn("market", normalize_label("dma"))
-    table = VersionedTable(
+    table = FoldedTable(
         delivery.sparkSession,
         f"{output}/weekly_totals",
         "bda_start_week date, campaign_id bigint, market string, row_count bigint, impressions bigint",
-        partition_by=F.trunc("bda_start_week", "quarter").cast("string"),
+        partial(sum_all_by, keys=keys),
     )
-    summarize = partial(count_and_sum, keys=keys, measure="impressions")
-    return StreamJob(running_totals(rows.select(*keys, "impressions"), summarize, keys, table), output, table.read)
+    counted = rows.select(*keys, F.lit(1).alias("row_count"), "impressions")
+    return StreamJob(running_totals(counted, lambda batch: batch, table), output, table.read)
 
 
 def late_delivery(delivery: DataFrame, output: str, grace_days: int = GRACE_DAYS) -> StreamJob:
@@ -59,15 +62,18 @@ def late_delivery(delivery: DataFrame, output: str, grace_days: int = GRACE_DAYS
 def unmapped_codes(
     delivery: DataFrame, products: DataFrame, output: str, quarters: Sequence[Quarter] = HISTORY
 ) -> StreamJob:
-    """Append rows whose product code is missing or unmapped to an evidence table; the result sums it up by code."""
-    key = [QUARTER, "product_code"]
-    rows = quarter_rows(delivery, quarters).withColumn("product_code", trim("product_code"))
-    offending = anti_join(rows, products.where("product_code IS NOT NULL"), key)
+    """Append rows whose product code is missing or unmapped to an evidence table; the result sums it up by code.
+
+    The rows are stored as they came, with their quarter and the ``trimmed_code`` that was looked up.
+    """
+    rows = quarter_rows(delivery, quarters).withColumn("trimmed_code", trim("product_code"))
+    mapped = products.where("product_code IS NOT NULL").withColumnRenamed("product_code", "trimmed_code")
+    offending = anti_join(rows, mapped, [QUARTER, "trimmed_code"])
     path = f"{output}/unmapped_rows"
 
     def summary() -> DataFrame:
         evidence = delivery.sparkSession.read.schema(offending.schema).parquet(path)
-        return evidence.groupBy(*key).agg(
+        return evidence.groupBy(QUARTER, F.col("trimmed_code").alias("product_code")).agg(
             F.count("*").alias("row_count"),
             total("impressions").alias("impressions"),
             F.min(ARRIVAL).alias(FIRST_ARRIVAL),
@@ -80,30 +86,36 @@ def buy_conflicts(delivery: DataFrame, output: str, quarters: Sequence[Quarter]
     """Keep a list of the campaigns that have gained a second buy within a quarter.
 
     A stored table remembers when each campaign's buys were first seen. Merging a minimum twice changes nothing, so
-    a batch may be repeated, and a row that turns up out of order still moves its buy forward.
+    a batch may be repeated, and a row that turns up out of order still moves its buy forward. A batch writes its own
+    sightings, and works out the conflicts of its own campaigns only.
     """
     spark = delivery.sparkSession
-    keys = [QUARTER, "campaign_id", "buy"]
+    keys = [*_CAMPAIGN, "buy"]
     rows = quarter_rows(delivery, quarters).where("campaign_id IS NOT NULL").select(*keys, ARRIVAL)
-    sightings = VersionedTable(spark, f"{output}/buy_sightings", rows.schema, partition_by=QUARTER)
-    conflicts = VersionedTable(spark, f"{output}/conflicts", _conflicts(sightings.read()).schema, partition_by=QUARTER)
 
-    def earliest(*seen: DataFrame) -> DataFrame:
-        return stack(seen).groupBy(*keys).agg(F.min(ARRIVAL).alias(ARRIVAL))
+    def earliest(seen: DataFrame) -> DataFrame:
+        return seen.groupBy(*keys).agg(F.min(ARRIVAL).alias(ARRIVAL))
+
+    def newest(found: DataFrame) -> DataFrame:
+        return found.groupBy(*_CAMPAIGN).agg(F.max_by(F.struct("*"), "batch_id").alias("row")).select("row.*")
+
+    sightings = FoldedTable(spark, f"{output}/buy_sightings", rows.schema, earliest)
+    conflicts = FoldedTable(spark, f"{output}/conflicts", _CONFLICTS, newest)
 
-    def add_batch(batch: DataFrame, _: int) -> None:
-        reached = sightings.merge(materialize(earliest(batch)), earliest)
-        conflicts.replace(_conflicts(sightings.read(reached)), reached)
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        seen = materialize(earliest(batch))
+        sightings.upsert(seen)
+        reached = earliest(semi_join(sightings.layers(), seen, _CAMPAIGN))
+        conflicts.upsert(_conflicts(reached).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
-    return StreamJob(rows.writeStream.foreachBatch(add_batch), output, conflicts.read)
+    return StreamJob(rows.writeStream.foreachBatch(add_batch), output, lambda: conflicts.read().drop("batch_id"))
 
 
 def _conflicts(sightings: DataFrame) -> DataFrame:
-    campaign = [QUARTER, "campaign_id"]
-    first_two = top_rows(sightings, 2, [ARRIVAL, "buy"], campaign, "buy_no").groupBy(*campaign).agg(
+    first_two = top_rows(sightings, 2, [ARRIVAL, "buy"], _CAMPAIGN, "buy_no").groupBy(*_CAMPAIGN).agg(
         F.min_by("buy", "buy_no").alias("first_buy"),
         F.max_by("buy", "buy_no").alias("second_buy"),
         F.max(ARRIVAL).alias("conflict_at"),
     )
-    buy_counts = repeated_keys(sightings, campaign).withColumnRenamed("occurrences", "buy_count")
-    return join_on(buy_counts, first_two, campaign)
+    buy_counts = repeated_keys(sightings, _CAMPAIGN).withColumnRenamed("occurrences", "buy_count")
+    return join_on(buy_counts, first_two, _CAMPAIGN)

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tidemill.operators.aggregates import sum_all_by
 from tidemill.runtime import materialize
 from tidemill.sources.parquet_files import write_table
 from tidemill.sources.storage import Storage
-from tidemill.sources.versioned import VersionedTable
+from tidemill.sources.versioned import FoldedTable, VersionedTable
+
+# A batch takes in at most this many bytes of files, or one file if that is larger.
+BATCH_BYTES = 16 << 30
+
+_SOURCE_FILES = "path string, length bigint, modified bigint"
 
 # A large batch comes in several pieces, so that several tasks can read it.
 _ROWS_PER_PIECE = 100_000
@@ -48,43 +53,58 @@ class StreamJob:
 
 
 def running_totals(
-    stream: DataFrame, summarize: Callable[[DataFrame], DataFrame], keys: Sequence[str], table: VersionedTable
+    stream: DataFrame, contributions: Callable[[DataFrame], DataFrame], table: FoldedTable
 ) -> DataStreamWriter:
-    """Add the numbers of ``summarize(batch)`` to the table's row of each key, inserting the keys that are new.
+    """Upsert ``contributions(batch)`` into a table that sums them by key.
 
-    Totals that grow with the data and never close belong in a table, not in streaming state. A batch rewrites only
-    the partitions that it reaches, and the table notes the last batch that it holds, so that none is added twice.
+    Totals that grow with the data and never close belong in a table, not in streaming state. A batch writes only the
+    keys that it changes, and the table notes the last batch that it holds, so that none is added twice.
     """
 
-    def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return sum_all_by(stored.unionByName(changes), keys)
-
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         last_added = table.version().notes.get("batch_id", -1)
         if batch_id < last_added:
             raise RuntimeError(f"{table.path} is ahead of the stream's checkpoint; start again in a new output folder")
         if batch_id > last_added:
-            table.merge(materialize(summarize(batch)), add, notes={"batch_id": batch_id})
+            table.upsert(contributions(batch), notes={"batch_id": batch_id})
 
     return stream.writeStream.foreachBatch(add_batch)
 
 
-def arriving_files(spark: SparkSession, folder: str, schema: str | StructType, files_per_batch: int) -> DataFrame:
+def arriving_files(
+    spark: SparkSession, folder: str, schema: str | StructType, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Read the Parquet files that appear in a folder as a stream with a declared schema."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
-def replay_table(spark: SparkSession, path: str, schema: str | StructType, inbox: str, batches: int) -> DataFrame:
-    """Read a stored table as a stream of about ``batches`` batches.
+def replay_table(
+    spark: SparkSession, path: str, schema: str | StructType, inbox: str, batches: int, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Read a stored table as a stream of about ``batches`` batches, or of more if they would exceed ``batch_bytes``.
 
-    A folder is read where it is, so a later run takes in the files that were added. A table that is a single file
-    can't be batched, so its rows are first copied to ``inbox`` in pieces, once.
+    A later run takes in the files that were added. The size and time of each file are noted under ``inbox``, and a
+    ``RuntimeError`` tells that one has changed or gone, since its rows can't be taken back. A table that starts as a
+    single file can't be batched, so its files are copied to ``inbox`` in pieces; any other is read where it is.
     """
-    storage, reader = Storage(spark), spark.read.schema(schema)
-    if storage.is_file(path):
-        if not storage.exists(f"{inbox}/_SUCCESS"):
-            table = reader.parquet(path)
-            write_table(table, inbox, maxRecordsPerFile=min(math.ceil(table.count() / batches), _ROWS_PER_PIECE))
-        path = inbox
-    file_count = len(reader.parquet(path).inputFiles())
-    return arriving_files(spark, path, schema, files_per_batch=max(round(file_count / batches), 1))
+    noted = VersionedTable(spark, f"{inbox}/source_files", _SOURCE_FILES)
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    files = materialize(listing.selectExpr("path", "length", "unix_millis(modificationTime) AS modified"))
+    version, added = noted.version(), files
+    if version.number:
+        if changed := noted.read().exceptAll(files).first():
+            raise RuntimeError(f"{changed.path} has changed since it was streamed; start again in a new output folder")
+        added = files.exceptAll(noted.read())
+
+    file_count, size = added.agg(F.count("*"), F.sum("length")).first()
+    in_pieces = version.notes.get("in_pieces", file_count == 1)
+    if file_count:
+        if in_pieces:
+            pieces = f"{inbox}/pieces/load-{version.number}"
+            rows = spark.read.schema(schema).parquet(*(file.path for file in added.toLocalIterator()))
+            write_table(rows, pieces, maxRecordsPerFile=min(math.ceil(rows.count() / batches), _ROWS_PER_PIECE))
+            size = Storage(spark).size(pieces)
+        noted.append(added, notes={"in_pieces": in_pieces, "added_bytes": size})
+
+    share = math.ceil(noted.version().notes.get("added_bytes", batches * batch_bytes) / batches)
+    return arriving_files(spark, f"{inbox}/pieces/*" if in_pieces else path, schema, min(share, batch_bytes))

@@ -1,7 +1,8 @@
 """The streams, fed from the tables of a data folder in several batches and run until they have caught up.
 
 Each keeps its tables and checkpoint in ``output``, or in a new folder in the cluster's shared folder. Run again with
-the same ``output``, it resumes where it stopped.
+the same ``output``, it resumes where it stopped and takes in added files; it fails if a file that it has read was
+changed. No batch is larger than ``jobs.BATCH_BYTES``, so a large table takes more than ``batches``.
 """
 
 from __future__ import annotations
@@ -47,11 +48,10 @@ def stream_unmapped_product_codes(
 ) -> DataFrame:
     """Catch missing and unmapped product codes on arrival, while there is time to fix them.
 
-    The rows are appended to ``unmapped_rows``. Returns one row per quarter and code, with its first arrival.
+    The whole rows are appended to ``unmapped_rows``. Returns one row per quarter and code, with its first arrival.
     """
     output = output or work_folder(spark, "unmapped_codes")
-    columns = (*_QUARTER_COLUMNS, "product_code", "impressions", ARRIVAL)
-    rows = _replay(spark, data_dir, "ad_delivery", output, batches, columns)
+    rows = _replay(spark, data_dir, "ad_delivery", output, batches)
     return delivery.unmapped_codes(rows, open_products(spark, table_path(data_dir, "product_map")), output).catch_up()
 
 
