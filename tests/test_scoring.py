@@ -1,14 +1,17 @@
 """The scoring job: a worked example, its inputs as files, and what it writes."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import DataFolder, assert_same_table, bag, csv_rows, file_states
 from tests.workbook_builder import sheet_xml, workbook
 from tidemill.cli import main
+from tidemill.operators.aggregates import sum_all_by
 from tidemill.plans.benefits import duckdb_sql, queries
 from tidemill.plans.benefits.inputs import ScoringInputs
-from tidemill.plans.benefits.landscape import store_year
+from tidemill.plans.benefits.landscape import LISTING_KEY
 from tidemill.plans.benefits.programmes import SSBCI, UF
 from tidemill.plans.benefits.scoring import score_positions
 from tidemill.plans.uploads.queries import read_benefit_files_as_text
@@ -110,7 +113,34 @@ def test_uploaded_files_score_like_the_same_rows_in_the_table(spark, any_data):
         ),
     )
     expected = uploaded.sql(duckdb_sql.TOTALS_OF_FILED_PLANS)
-    assert_same_table(queries.score_uploaded_benefits(spark, any_data.folder).toArrow(), expected)
+    over_all_files = sum_all_by(queries.score_uploaded_benefits(spark, any_data.folder), LISTING_KEY)
+    assert_same_table(over_all_files.toArrow(), expected)
+
+
+def test_each_submission_is_scored_alone_and_unlisted_plans_are_reported(spark, frame, data_dir, output):
+    header, mask = "bid_id,Year,pbp_vbid_group_id,pbp_b19b_states_ehc_uf\n", "1".ljust(14, "0")
+    files = {"one": f"A,2024,1,{mask}\nB,2024,1,{mask}", "two": f"A,2024,1,{mask}\nA,2024,2,{mask}\nA,next,1,{mask}"}
+    folder = data_dir(
+        uploaded_files=frame(SCHEMAS["uploaded_files"], *((n, "benefits", (header + t).encode()) for n, t in files.items())),
+        plan_benefits=frame(SCHEMAS["plan_benefits"]),
+        plan_landscape=frame(SCHEMAS["plan_landscape"], ("A", "S", "X", None)),
+        mapping_sheets=frame(SCHEMAS["mapping_sheets"], ("uf", 1, "pos_1", None), ("main data", 1, None, "a")),
+        county_prevalence=frame("state_name string, county string, a double", ("S", "X", 10.0)),
+    )
+    scores = queries.score_uploaded_benefits(spark, folder, output).select("file_path", "bid_id", UF.total_column)
+    assert bag(scores) == bag([("one", "A", 10.0), ("two", "A", 20.0)])
+    unlisted = [row.values() for row in csv_rows(f"{output}/unlisted_plans")]
+    assert bag(unlisted) == bag([("one", "B", "2024", "1"), ("two", "A", "", "1")])
+
+
+def test_cells_of_csv_inputs_that_are_no_numbers_are_reported(spark, input_files, output):
+    Path(input_files["prevalence"]).write_text("State,County,copd\nS,X,12%\nS,Y,12%\nS,Z,NA\nT,X, 3.5\n")
+    filed = "bid_id,Year,pbp_vbid_group_id,pbp_b19b_states_ehc_ssbci\nA,2024,1,1\nA,CY24,1,1\n"
+    Path(input_files["benefits"]).write_text(filed)
+    main(["score", "ssbci", *(f"--{name}={path}" for name, path in input_files.items()), f"--output={output}"])
+    assert bag(row.values() for row in csv_rows(f"{output}/ssbci_unreadable_cells")) == bag(
+        [("plan_benefits", "plan_year", "CY24", "1"), ("county_prevalence", "copd", "12%", "2")]
+    )
 
 
 def other_years(output, year):
@@ -128,9 +158,21 @@ def test_rescoring_a_year_replaces_only_that_year(spark, typical, awkward, outpu
     assert_same_table(table.where("plan_year = 2023").toArrow(), expected)
 
 
-def test_adding_the_current_year_again_replaces_it(spark, typical, frame, output):
-    schema = queries.stack_landscape_years(spark, typical.folder, output).schema
+def test_a_year_that_has_left_the_input_keeps_no_scores(spark, typical, empty, output):
+    before = queries.score_all_years(spark, typical.folder, output).where("plan_year != 2024").count()
+    assert queries.score_all_years(spark, empty.folder, output, year=2024).count() == before > 0
+    assert queries.score_all_years(spark, empty.folder, output).isEmpty()
+
+
+def test_adding_the_current_year_again_replaces_it_and_nothing_else(spark, frame, data_dir, output):
+    def stacked(*plans, **options):
+        landscape = frame(SCHEMAS["plan_landscape"], *((plan, "S", "X", year) for plan, year in plans))
+        table = queries.stack_landscape_years(spark, data_dir(plan_landscape=landscape), output, **options)
+        return sorted(map(tuple, table.select("bid_id", "plan_year").collect()))
+
+    assert stacked(("A", 2023), ("B", None), ("C", 2024)) == [("A", 2023), ("B", 2024), ("C", 2024)]
     files = other_years(output, 2024)
-    table = store_year(frame(schema, ("S", "X", "A", 2024)), f"{output}/listings")
-    assert bag(table.where("plan_year = 2024")) == bag([("S", "X", "A", 2024)])
+    assert stacked(("A", 2023), ("D", None)) == [("A", 2023), ("D", 2024)]
+    assert stacked(("A", 2023)) == [("A", 2023)]
     assert files and other_years(output, 2024) == files
+    assert stacked(("E", 2022), reload_history=True) == [("E", 2022)]

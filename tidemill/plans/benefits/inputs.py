@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.numbers import parse_decimal, parse_identifier
 from tidemill.functions.text import column, trim
+from tidemill.operators.aggregates import count_by
 from tidemill.operators.columns import rename, require_columns
 from tidemill.operators.filters import filter_equals
+from tidemill.operators.reshape import stack
 from tidemill.plans.benefits.landscape import COUNTY_KEY, CURRENT_YEAR, as_listings
 from tidemill.plans.benefits.programmes import (
     CONDITION_SHEET,
@@ -25,16 +27,22 @@ from tidemill.sources.tables import Source, is_csv, open_source, table_path
 
 _TABLES = ("plan_benefits", "plan_landscape", "mapping_sheets", "county_prevalence")
 _FILE_HEADINGS = {"State": "state_name", "County": "county", "Year": "plan_year"}
+_BENEFIT_NUMBERS = ("plan_year", "pbp_vbid_group_id")
 
 
 @dataclass(frozen=True)
 class ScoringInputs:
-    """Benefit rows with padded masks, plan listings, the stacked mapping sheets and wide county prevalence."""
+    """Benefit rows with padded masks, plan listings, the stacked mapping sheets and wide county prevalence.
+
+    If benefits or prevalence come as CSV, ``unreadable_cells`` counts the cells that gave no number and so count as
+    missing, by ``input``, ``column_name`` and ``bad_value``.
+    """
 
     benefits: DataFrame
     listings: DataFrame
     sheets: DataFrame
     prevalence: DataFrame
+    unreadable_cells: DataFrame | None = None
 
     @classmethod
     def open(
@@ -52,17 +60,26 @@ class ScoringInputs:
         ``current_year`` is the year of the landscape rows that have none. For ``trust_width``, see
         ``with_padded_masks``.
         """
-
-        def opened(source: Source, table: str, from_text: Callable[[DataFrame], DataFrame]) -> DataFrame:
-            df = open_source(spark, source, table)
-            return from_text(rename(df, _FILE_HEADINGS)) if is_csv(source) else df
+        sources = {"plan_benefits": benefits, "plan_landscape": landscape, "county_prevalence": prevalence}
+        tables = {name: open_source(spark, source, name) for name, source in sources.items()}
+        texts = {name: rename(tables[name], _FILE_HEADINGS) for name, source in sources.items() if is_csv(source)}
+        unreadable = []
+        if (text := texts.get("plan_benefits")) is not None:
+            tables["plan_benefits"] = _benefits_from_text(text)
+            unreadable.append(_unreadable(text, "plan_benefits", _BENEFIT_NUMBERS, _whole_number))
+        if (text := texts.get("plan_landscape")) is not None:
+            tables["plan_landscape"] = _landscape_from_text(text)
+        if (text := texts.get("county_prevalence")) is not None:
+            tables["county_prevalence"] = _prevalence_from_text(text)
+            unreadable.append(_unreadable(text, "county_prevalence", condition_names(text), _decimal_number))
 
         is_workbook = isinstance(sheets, str) and sheets.lower().endswith(".xlsx")
         return cls(
-            with_padded_masks(opened(benefits, "plan_benefits", _benefits_from_text), trust_width),
-            as_listings(opened(landscape, "plan_landscape", _landscape_from_text), current_year),
+            with_padded_masks(tables["plan_benefits"], trust_width),
+            as_listings(tables["plan_landscape"], current_year),
             _sheets_from_workbook(spark, sheets) if is_workbook else open_source(spark, sheets, "mapping_sheets"),
-            opened(prevalence, "county_prevalence", _prevalence_from_text),
+            tables["county_prevalence"],
+            stack(unreadable) if unreadable else None,
         )
 
     @classmethod
@@ -90,15 +107,29 @@ def condition_names(prevalence: DataFrame) -> list[str]:
 
 def typed_benefits(text: DataFrame) -> DataFrame:
     """Read the year and the group id of all-text benefit rows as numbers, or null. The mask stays text."""
-    numbers = [parse_identifier(trim(name), "int").alias(name) for name in ("plan_year", "pbp_vbid_group_id")]
-    return text.select("bid_id", "programme", *numbers, "states_mask")
+    return text.withColumns({name: _whole_number(name) for name in _BENEFIT_NUMBERS})
+
+
+def _whole_number(name: str) -> Column:
+    return parse_identifier(trim(name), "int")
+
+
+def _decimal_number(name: str) -> Column:
+    return parse_decimal(trim(name))
+
+
+def _unreadable(text: DataFrame, table: str, names: Sequence[str], parse: Callable[[str], Column]) -> DataFrame:
+    cells = text.unpivot([], [column(name) for name in names], "column_name", "bad_value")
+    bad = cells.where(F.col("bad_value").isNotNull() & parse("bad_value").isNull())
+    return count_by(bad.withColumn("input", F.lit(table)), ["input", "column_name", "bad_value"])
 
 
 def _benefits_from_text(text: DataFrame) -> DataFrame:
     heading = next((name for name in text.columns if name.startswith(MASK_HEADING_PREFIX)), f"{MASK_HEADING_PREFIX}*")
     require_columns(text, ["bid_id", "plan_year", "pbp_vbid_group_id", heading])
     programme = programme_of_heading(F.lit(heading))
-    return typed_benefits(text.withColumns({"programme": programme, "states_mask": column(heading)}))
+    named = text.select("bid_id", programme.alias("programme"), *_BENEFIT_NUMBERS, column(heading).alias("states_mask"))
+    return typed_benefits(named)
 
 
 def _landscape_from_text(text: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemill.operators.columns import fill_column, project, rename
 from tidemill.operators.filters import filter_equals
-from tidemill.sources.parquet_files import replace_partitions
+from tidemill.sources.parquet_files import replace_partitions, stored_partitions
 
 CURRENT_YEAR = 2024
 
@@ -21,11 +21,15 @@ def as_listings(landscape: DataFrame, current_year: int = CURRENT_YEAR) -> DataF
     return project(fill_column(rename(landscape, {"key_segment1": "bid_id"}), "plan_year", current_year), LISTING_KEY)
 
 
-def store_history(listings: DataFrame, path: str, current_year: int = CURRENT_YEAR) -> DataFrame:
-    """Store all years but the current one, by year, and return the stored table."""
-    return replace_partitions(listings.where(F.col("plan_year") != current_year), path, "plan_year")
+def store_listings(
+    listings: DataFrame, path: str, current_year: int = CURRENT_YEAR, reload_history: bool = False
+) -> DataFrame:
+    """Put the current year in place of an earlier load of it, and return the whole table, which is stored by year.
 
-
-def store_year(listings: DataFrame, path: str, year: int = CURRENT_YEAR) -> DataFrame:
-    """Add a year to the stored table, in place of an earlier load of that year, and return the whole table."""
-    return replace_partitions(filter_equals(listings, "plan_year", year), path, "plan_year")
+    The other years are stored before the current one is first added, and after that only with ``reload_history``.
+    """
+    stored = set(stored_partitions(listings.sparkSession, path, "plan_year"))
+    if reload_history or str(current_year) not in stored:
+        history = listings.where(F.col("plan_year") != current_year)
+        replace_partitions(history, path, "plan_year", stored - {str(current_year)})
+    return replace_partitions(filter_equals(listings, "plan_year", current_year), path, "plan_year", [current_year])

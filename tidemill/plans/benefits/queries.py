@@ -9,14 +9,15 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemill.operators.aggregates import count_by
 from tidemill.operators.filters import filter_equals
-from tidemill.operators.joins import semi_join
+from tidemill.operators.joins import anti_join
 from tidemill.operators.ordering import preview
 from tidemill.plans.benefits import gaps, mask_reports, score_reports, scoring
 from tidemill.plans.benefits.designs import cluster_designs
 from tidemill.plans.benefits.imputation import held_out_errors, impute_prevalence
 from tidemill.plans.benefits.inputs import ScoringInputs, typed_benefits
-from tidemill.plans.benefits.landscape import CURRENT_YEAR, PLAN_KEY, as_listings, store_history, store_year
+from tidemill.plans.benefits.landscape import CURRENT_YEAR, PLAN_KEY, as_listings, store_listings
 from tidemill.plans.benefits.position_sets import frequent_sets
 from tidemill.plans.benefits.programmes import SSBCI, UF, VBID, Programme, with_padded_masks
 from tidemill.plans.benefits.weights import position_weights
@@ -64,7 +65,7 @@ def score_all_years(
     """
     inputs = ScoringInputs.from_folder(spark, data_dir)
     path = f"{output or work_folder(spark, 'score_totals')}/score_totals"
-    return scoring.store_score_totals(inputs if year is None else inputs.of_year(year), path)
+    return scoring.store_score_totals(inputs, path, year)
 
 
 def score_by_condition(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
@@ -129,13 +130,17 @@ def score_contributions(spark: SparkSession, data_dir: str, year: int = CURRENT_
 def score_uploaded_benefits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score the benefit files that analysts have handed in, before they are loaded into the benefits table.
 
-    The columns are those of ``score_all_years``, for the plans and years that the files name. Files that can't be used
-    are listed in ``problems``.
+    Each file is a submission of its own: one row per file, county, plan and year, with the totals of
+    ``score_all_years``. Plans that match no listing, as with an unreadable year, are counted in ``unlisted_plans``, and
+    files that can't be used are listed in ``problems``.
     """
+    output = output or work_folder(spark, "benefits_uploads")
     files = filter_equals(load_table(spark, data_dir, "uploaded_files"), "feed", "benefits")
-    filed = read_benefits(files).write_reports(output or work_folder(spark, "benefits_uploads"))
-    inputs = replace(ScoringInputs.from_folder(spark, data_dir), benefits=with_padded_masks(typed_benefits(filed)))
-    return scoring.score_totals(replace(inputs, listings=semi_join(inputs.listings, inputs.benefits, PLAN_KEY)))
+    filed = typed_benefits(read_benefits(files).write_reports(output))
+    inputs = replace(ScoringInputs.from_folder(spark, data_dir), benefits=with_padded_masks(filed))
+    named_plans = count_by(filed, ["file_path", *PLAN_KEY])
+    write_csv(anti_join(named_plans, inputs.listings, PLAN_KEY), f"{output}/unlisted_plans")
+    return scoring.score_submissions(inputs)
 
 
 def top_plans_per_county(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR, plans: int = 3) -> DataFrame:
@@ -248,16 +253,17 @@ def impute_county_prevalence(spark: SparkSession, data_dir: str, output: str | N
     return imputed
 
 
-def stack_landscape_years(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stack_landscape_years(
+    spark: SparkSession, data_dir: str, output: str | None = None, reload_history: bool = False
+) -> DataFrame:
     """Keep the landscapes of all years in one table under the same columns.
 
-    One row per landscape row, stored by year in ``listings``. The current file gets its year, and loading it again
-    replaces only that year.
+    One row per landscape row, stored by year in ``listings``. The current file gets its year. Running again replaces
+    only that year, unless ``reload_history`` is set.
     """
     listings = as_listings(load_table(spark, data_dir, "plan_landscape"))
     path = f"{output or work_folder(spark, 'landscape')}/listings"
-    store_history(listings, path)
-    return store_year(listings, path)
+    return store_listings(listings, path, reload_history=reload_history)
 
 
 def stage_and_retype_benefits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

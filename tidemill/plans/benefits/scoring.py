@@ -28,17 +28,22 @@ from tidemill.plans.benefits.programmes import PROGRAMMES, Programme
 from tidemill.plans.benefits.weights import county_weights
 from tidemill.runtime import materialize, run_together
 from tidemill.sources.csv_files import write_csv
-from tidemill.sources.parquet_files import replace_partitions
+from tidemill.sources.parquet_files import replace_partitions, stored_partitions
 
 # What the output shows for a null state, county or plan id.
 NULL_KEY = "0"
 
 
-def plan_profiles(benefits: DataFrame, programmes: Sequence[Programme] = PROGRAMMES) -> DataFrame:
-    """Reduce benefits to one row per plan, year and programme: its ``benefit_rows``, and its ``hits`` by position."""
+def plan_profiles(
+    benefits: DataFrame, programmes: Sequence[Programme] = PROGRAMMES, within: Sequence[str] = ()
+) -> DataFrame:
+    """Reduce benefits to one row per plan, year and programme: its ``benefit_rows``, and its ``hits`` by position.
+
+    Rows that differ in the columns ``within`` are kept apart.
+    """
     return (
         benefits.where(F.col("programme").isin([programme.name for programme in programmes]))
-        .groupBy(*PLAN_KEY, "programme")
+        .groupBy(*within, *PLAN_KEY, "programme")
         .agg(F.count("*").alias("benefit_rows"), _hits(_widest(programmes)).alias("hits"))
     )
 
@@ -82,13 +87,23 @@ def listing_scores(inputs: ScoringInputs, programmes: Sequence[Programme] = PROG
 
 def score_totals(inputs: ScoringInputs) -> DataFrame:
     """Give each county, plan and year its total in all three programmes, in one pass over the inputs."""
-    names = {programme.name: programme.total_column for programme in PROGRAMMES}
-    return pivot_sum(listing_scores(inputs), LISTING_KEY, "programme", "score", list(names)).withColumnsRenamed(names)
+    return _totals_by(listing_scores(inputs), LISTING_KEY)
+
 
+def score_submissions(inputs: ScoringInputs) -> DataFrame:
+    """Give the totals of each ``file_path`` among the benefits on its own, for the listed plans that it names."""
+    weights = county_weights(inputs.sheets, inputs.prevalence)
+    profiles = plan_profiles(inputs.benefits, within=["file_path"])
+    scores = score_listings(distinct_listings(inputs.listings), profiles, weights, how="inner")
+    return _totals_by(scores, ["file_path", *LISTING_KEY])
 
-def store_score_totals(inputs: ScoringInputs, path: str) -> DataFrame:
-    """Store the totals by year and return the whole table. Only the years among the inputs are replaced."""
-    return replace_partitions(score_totals(inputs), path, "plan_year")
+
+def store_score_totals(inputs: ScoringInputs, path: str, year: int | None = None) -> DataFrame:
+    """Score one year, or all, in place of what was stored for it, and return the whole table."""
+    if year is not None:
+        return replace_partitions(score_totals(inputs.of_year(year)), path, "plan_year", [year])
+    stored_years = stored_partitions(inputs.listings.sparkSession, path, "plan_year")
+    return replace_partitions(score_totals(inputs), path, "plan_year", stored_years)
 
 
 def score_repeats(inputs: ScoringInputs, programme: Programme) -> DataFrame:
@@ -137,6 +152,7 @@ def run_scoring(inputs: ScoringInputs, programme: Programme, year: int, output:
 
     They are written to ``<output>/<programme>_scores`` as header CSV in key order, in place of earlier output.
     Benefit rows whose mask isn't numeric, and so set nothing, go to ``<output>/<programme>_non_numeric_masks``.
+    If an input is a CSV file, its cells that should be numbers and aren't go to ``<programme>_unreadable_cells``.
     """
     inputs = inputs.of_year(year)
     unreadable = non_numeric_masks(filter_equals(inputs.benefits, "programme", programme.name))
@@ -146,8 +162,15 @@ def run_scoring(inputs: ScoringInputs, programme: Programme, year: int, output:
         write_csv(order_by_keys(scores, LISTING_KEY), f"{output}/{programme.name}_scores")
         return scores
 
-    write_report = partial(write_csv, unreadable, f"{output}/{programme.name}_non_numeric_masks")
-    return run_together(unreadable.sparkSession, [write_scores, write_report])[0]
+    writes = [write_scores, partial(write_csv, unreadable, f"{output}/{programme.name}_non_numeric_masks")]
+    if inputs.unreadable_cells is not None:
+        writes.append(partial(write_csv, inputs.unreadable_cells, f"{output}/{programme.name}_unreadable_cells"))
+    return run_together(unreadable.sparkSession, writes)[0]
+
+
+def _totals_by(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    names = {programme.name: programme.total_column for programme in PROGRAMMES}
+    return pivot_sum(scores, keys, "programme", "score", list(names)).withColumnsRenamed(names)
 
 
 def _widest(programmes: Sequence[Programme]) -> int:

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.operators.columns import project
 from tidemill.operators.ordering import order_by_keys
@@ -14,10 +14,10 @@ from tidemill.sources.storage import Storage
 log = logging.getLogger(__name__)
 
 
-def write_table(df: DataFrame, path: str, **options: int | str) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), **options: int | str) -> DataFrame:
     """Write a table in place of an earlier one, and return the stored table."""
     Storage(df.sparkSession).require_replaceable(path)
-    df.write.mode("overwrite").options(**options).parquet(path)
+    df.write.mode("overwrite").options(**options).partitionBy(*partition_by).parquet(path)
     log.info("wrote %s", path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -27,8 +27,23 @@ def write_clustered(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     return write_table(order_by_keys(df, keys), path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition: str) -> DataFrame:
-    """Replace the partitions that ``df`` has rows for, leave the others untouched, and return the stored table."""
+def stored_partitions(spark: SparkSession, path: str, partition: str) -> list[str]:
+    """List, as text, the values of a partition column that have a folder under ``path``."""
+    prefix = f"{partition}="
+    return [name.removeprefix(prefix) for name in Storage(spark).names(path) if name.startswith(prefix)]
+
+
+def replace_partitions(df: DataFrame, path: str, partition: str, values: Collection[int | str]) -> DataFrame:
+    """Replace the partitions of ``values`` and those that ``df`` has rows for, and return the stored table.
+
+    One of ``values`` that gets no rows is left empty. The files of all other partitions are untouched.
+    """
+    storage = Storage(df.sparkSession)
+    earlier_files = {folder: storage.names(folder) for folder in (f"{path}/{partition}={value}" for value in values)}
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
     log.info("wrote partitions of %s", path)
+    for folder, files in earlier_files.items():
+        # Spark names the files of each write afresh, so an unchanged folder got no rows.
+        if storage.names(folder) == files:
+            write_table(df.drop(partition).limit(0), folder)
     return project(df.sparkSession.read.schema(df.schema).parquet(path), df.columns)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemill.functions.text import column
 from tidemill.runtime import run_together
 from tidemill.sources.csv_files import WRITE_OPTIONS, write_csv
+from tidemill.sources.parquet_files import stored_partitions
 from tidemill.sources.storage import Storage, plain_name
 
 log = logging.getLogger(__name__)
@@ -34,19 +35,20 @@ def write_periods(
     storage = Storage(df.sparkSession)
     earlier_files = {period: storage.names(period_folder(root, period)) for period in periods}
     labelled = df.withColumn(_PERIOD, column(period_name))
-    writer = (labelled if keep_period else labelled.drop(period_name)).write.partitionBy(_PERIOD).mode("overwrite")
+    if not keep_period:
+        labelled = labelled.drop(period_name)
+    writer = labelled.write.partitionBy(_PERIOD).mode("overwrite")
     writer.options(**WRITE_OPTIONS, partitionOverwriteMode="dynamic").csv(root)
     log.info("wrote periods under %s", root)
     for period, files in earlier_files.items():
         # Spark names the files of each write afresh, so an unchanged folder got no rows.
         if storage.names(period_folder(root, period)) == files:
-            write_csv(df.limit(0), period_folder(root, period))
+            write_csv(labelled.drop(_PERIOD).limit(0), period_folder(root, period))
 
 
 def written_periods(spark: SparkSession, root: str) -> list[str]:
     """List the periods that have a folder under ``root``."""
-    prefix = f"{_PERIOD}="
-    return [name.removeprefix(prefix) for name in Storage(spark).names(root) if name.startswith(prefix)]
+    return stored_partitions(spark, root, _PERIOD)
 
 
 class Publisher:
