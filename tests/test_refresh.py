@@ -1,6 +1,7 @@
 """The media refresh: one fault per check, its sources, and what it leaves in its output folder."""
 
 import json
+import re
 import shutil
 from dataclasses import replace
 from datetime import date, datetime
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 from tests.support import assert_same_table, bag, csv_files, csv_rows, file_states
 from tidemill.cli import main
 from tidemill.plans.media import duckdb_sql, queries, warehouse, weekly
-from tidemill.plans.media.extract import pull_extract
+from tidemill.plans.media.extract import pull_extract, quarter_rows
 from tidemill.plans.media.quarters import HISTORY, fiscal_quarter
 from tidemill.plans.media.refresh import MediaRefresh, MediaSources
 from tidemill.sources.csv_files import write_csv
@@ -75,6 +76,58 @@ def test_reports_do_not_outlive_their_cause(spark, sources, output):
     assert all(map(csv_rows, reports))
     assert MediaRefresh(spark, sources(), output).run(**REQUEST).status == "success"
     assert not any(map(csv_rows, reports))
+    assert [len(header) for (header,) in csv_files(reports[1])] == [10]
+
+
+def test_a_check_on_its_own_empties_the_evidence_of_a_fixed_quarter(spark, sources, data_dir, output):
+    evidence = f"{output}/evidence/missing_product_codes/period=FY22Q1"
+    queries.check_missing_product_codes(spark, data_dir(ad_delivery=sources({"product_code": None}).delivery), output)
+    assert len(csv_rows(evidence)) == 1
+    queries.check_missing_product_codes(spark, data_dir(ad_delivery=sources().delivery), output)
+    assert csv_rows(evidence) == []
+
+
+def test_delivery_that_arrives_after_the_checks_is_not_published(spark, sources, output, monkeypatch):
+    late, weekly_rows = quarter_rows(sources({"product_code": None, "impressions": 0}).delivery), weekly.weekly_rows
+    monkeypatch.setattr(weekly, "weekly_rows", lambda _, *others: weekly_rows(late, *others))
+    outcome = MediaRefresh(spark, sources(), output).run(**REQUEST)
+    assert (outcome.status, outcome.message) == ("pending", "the delivery changed after it was checked")
+    assert not Path(output, "load").exists()
+
+
+def test_a_backfill_reads_whole_rows_only_of_the_quarters_that_need_them(spark, sources, data_dir, output, scans_of):
+    weeks = [{"bda_start_week": each.first_day, "bda_end_week": each.first_day} for each in HISTORY[1:4]]
+    inputs = sources(weeks[0] | {"product_code": "P9"}, weeks[1], weeks[1] | {"buy": "other"}, weeks[2])
+    inputs = replace(inputs, delivery=f"{data_dir(ad_delivery=inputs.delivery)}/ad_delivery.parquet")
+    assert [each.stopped_at for each in MediaRefresh(spark, inputs, output).backfill(HISTORY[:4])] == [None, 9, 5, None]
+    wide = [re.findall(r"20\d\d-\d\d-\d\d", scan) for scan in scans_of("ad_delivery") if "campaign_name" in scan]
+    assert sorted(wide) == [["2021-06-14", "2021-09-12", "2022-03-14", "2022-06-12"], ["2021-09-13", "2021-12-12"]]
+
+
+def test_further_hierarchy_columns_are_published_and_bad_ids_reported(spark, sources, tmp_path, output):
+    headings = "campaign_id,Event_Key,Event_Name,Hispanic,Campaign,Chapter,Brand_chapter,MT_brand, Region ,buy,dma"
+    lines = ["1,E,a,b,c,d,e,f, north,old,", "1,E,a,b,c,d,e,f,north,new,", "1,E,a,b,c,d,e,f,south,,y", '"1,002",E,,,,,,,,,']
+    (tmp_path / "hierarchy.csv").write_text("\n".join([headings, *lines]))
+    inputs = replace(sources(), hierarchy=str(tmp_path / "hierarchy.csv"))
+    outcome = MediaRefresh(spark, inputs, output, further_columns=True).run(**REQUEST)
+
+    assert outcome.rows.columns[-4:] == ["Region", "dma_y", "tactic", "refresh_qtr"]
+    load, review = (csv_rows(f"{output}/{copy}/period=FY22Q1") for copy in ("load", "review"))
+    assert sorted((row["Region"], row["dma_x"], row["dma_y"]) for row in load) == [("north", "X", ""), ("south", "X", "y")]
+    assert load == review and (outcome.doubled_impressions, outcome.null_counts["dma_y"]) == (10, 1)
+    assert [row["campaign_id"] for row in csv_rows(f"{output}/unreadable_hierarchy_rows")] == ["1,002"]
+
+
+def test_nulls_that_the_hierarchy_leaves_are_counted(spark, sources, frame, data_dir):
+    unlisted = {"campaign_id": 2, "buy": "y", "impressions": 3}
+    folder = data_dir(
+        ad_delivery=sources({"dma": "y"}, unlisted).delivery,
+        product_map=frame(SCHEMAS["product_map"], ("P1", "Brand", "FY22Q1")),
+        campaign_hierarchy=frame(SCHEMAS["campaign_hierarchy"], (1, "E", " ", "b", "c", None, *"efgh")),
+    )
+    counts = {row.column_name: (row[0], *row[2:]) for row in queries.published_null_counts(spark, folder).collect()}
+    assert len(counts) == 26 and counts["dma"] == ("FY22Q1", 3, 0, 0, 0)
+    assert (counts["event_name"], counts["chapter"]) == (("FY22Q1", 3, 1, 3, 1), ("FY22Q1", 3, 3, 23, 2))
 
 
 def test_a_dry_run_reports_on_a_published_quarter_without_touching_it(spark, sources, output):

@@ -34,8 +34,13 @@ def suggest_chapters(delivery: DataFrame, hierarchy: DataFrame) -> DataFrame:
 
     share = F.col("row_count") / F.col("campaign_rows")
     words = materialize(join_on(_word_counts(texts), campaigns, ["campaign_id"]).withColumn("share", share))
-    suggestions = _count_votes(words, _train(words.where(is_known & ~F.col("held_out"))))
-    return join_on(campaigns.drop("campaign_rows"), suggestions, ["campaign_id"], "left")
+    is_training = is_known & ~F.col("held_out")
+    suggestions = _count_votes(words, _train(words.where(is_training)))
+    voted = join_on(campaigns.drop("campaign_rows"), suggestions, ["campaign_id"], "left")
+
+    # A campaign without any known word gets the commonest chapter, as if by a word that all campaigns share.
+    common = _train(campaigns.where(is_training).selectExpr("'' AS word", "known_chapter", "1D AS share")).first()
+    return voted.fillna({"suggested_chapter": common.chapter, "confidence": common.precision}) if common else voted
 
 
 def held_out_accuracy(suggestions: DataFrame) -> DataFrame:
@@ -52,12 +57,9 @@ def _known_chapters(hierarchy: DataFrame) -> DataFrame:
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
-    """Count the delivery rows of each campaign that hold each word.
-
-    Every row also holds the empty word, whose weak vote for the commonest chapter decides if no other is known.
-    """
+    """Count the delivery rows of each campaign that hold each word."""
     words = F.split(F.lower(F.concat_ws(" ", *TEXT_COLUMNS)), r"[^\p{L}\p{N}]+")
-    listed = texts.withColumn("word", F.explode(F.array_union(words, F.lit([""]))))
+    listed = texts.withColumn("word", F.explode(F.array_except(words, F.lit([""]))))
     return group_sum(listed, ["campaign_id", "word"], "row_count")
 
 

@@ -23,7 +23,8 @@ from tidemill.plans.media.mappings import BRAND_NAME
 from tidemill.plans.media.quarters import QUARTER, Quarter, quarter_labels
 from tidemill.runtime import materialize, run_together
 from tidemill.sources.csv_files import write_csv
-from tidemill.sources.publishing import write_periods
+from tidemill.sources.publishing import write_periods, written_periods
+from tidemill.sources.storage import is_plain_name
 
 ARGUMENTS_CHECK = 1
 ROW_COUNT_CHECK = 8
@@ -76,10 +77,12 @@ def products_keep_row_count(placements: DataFrame, products: DataFrame) -> Check
     return Check(ROW_COUNT_CHECK, "product_map_row_count", Severity.STOP, findings)
 
 
-def brand_names_present(placements: DataFrame, products: DataFrame, evidence: DataFrame) -> Check:
-    """Check 9: every delivery row gets a brand name. Its ``evidence`` needs whole rows, from ``unbranded_rows``."""
+def brand_names_present(placements: DataFrame, products: DataFrame, evidence: DataFrame | None = None) -> Check:
+    """Check 9: every delivery row gets a brand name. ``unbranded_rows`` gives it whole rows as ``evidence``."""
     findings = quality.check_enriched(_cleaned(placements), QUARTER, products, "product_code", BRAND_NAME, "row_count")
-    return Check(9, "missing_brand_names", Severity.STOP, Findings(findings.violations, evidence))
+    if evidence is not None:
+        findings = Findings(findings.violations, evidence)
+    return Check(9, "missing_brand_names", Severity.STOP, findings)
 
 
 def unbranded_rows(rows: DataFrame, products: DataFrame) -> DataFrame:
@@ -121,20 +124,27 @@ def evidence_folder(output: str, check: Check) -> str:
     return f"{output}/evidence/{check.name}"
 
 
+def reported_before(spark: SparkSession, folder: str, quarters: Sequence[Quarter]) -> set[str]:
+    """Find the quarters that have an earlier run's report, which must be emptied if its cause is gone."""
+    return {quarter.label for quarter in quarters}.intersection(written_periods(spark, folder))
+
+
 def run_check(check: Check, quarters: Sequence[Quarter], output: str, editions: DataFrame | None = None) -> DataFrame:
     """Run one check on its own, write its evidence and return it.
 
     ``<output>/reports/<check>`` tells which of the ``quarters`` passed, or which of the product map's ``editions``
-    if those are given.
+    if those are given. The evidence that an earlier run left for one that passes now is emptied.
     """
     spark = check.findings.evidence.sparkSession
     summary = quality.gate([check], quarter_labels(spark, quarters) if editions is None else editions)
     results = (check.findings.evidence, summary.drop("gate_open"))
     evidence, report = run_together(spark, [partial(materialize, result) for result in results])
     failures = report.where(~F.col("passed") & F.col(QUARTER).isin([quarter.label for quarter in quarters]))
-    failed_quarters = [row[QUARTER] for row in failures.collect()]
+    folder = evidence_folder(output, check)
+    earlier = reported_before(spark, folder, quarters) if editions is None else written_periods(spark, folder)
+    due = {*(row[QUARTER] for row in failures.collect()), *filter(is_plain_name, earlier)}
     writes = [
-        partial(write_periods, evidence, evidence_folder(output, check), QUARTER, failed_quarters),
+        partial(write_periods, evidence, folder, QUARTER, due),
         partial(write_csv, report, f"{output}/reports/{check.name}"),
     ]
     run_together(spark, writes)

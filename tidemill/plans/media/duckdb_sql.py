@@ -172,7 +172,9 @@ NULL_KEY_LOSSES = f"""{QUARTER_TABLES}
 SELECT refresh_qtr, column_name, count(*) AS row_count, {_IMPRESSIONS},
        {total("if(null_count = 1, impressions, 0)")} AS recoverable_impressions
 FROM (SELECT refresh_qtr, impressions, COLUMNS({_KEYS}) IS NULL,
-             {" + ".join(f"({key} IS NULL)::INT" for key in _KEYS)} AS null_count FROM delivered)
+             {" + ".join(f"({key} IS NULL)::INT" for key in _KEYS)} AS null_count
+      FROM delivered SEMI JOIN (FROM products WHERE new_bda_brand_names IS NOT NULL)
+          ON edition = refresh_qtr AND map_code = {trimmed("product_code")})
 UNPIVOT (is_null FOR column_name IN ({", ".join(_KEYS)}))
 WHERE is_null GROUP BY ALL"""
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from tidemill.operators.filters import drop_blank_rows
 from tidemill.plans.media.quarters import QUARTER, Quarter
 from tidemill.sources.tables import Source, is_csv, open_source
 
+log = logging.getLogger(__name__)
+
 BRAND_NAME = "new_bda_brand_names"
 PRODUCT_COLUMNS = ["map_code", BRAND_NAME]
 PRODUCT_ENCODING = "latin-1"
@@ -53,11 +56,29 @@ def open_products(spark: SparkSession, source: Source, quarters: Sequence[Quarte
     return rename(cleaned, {"map_code": "product_code"})
 
 
-def open_hierarchy(spark: SparkSession, source: Source) -> DataFrame:
-    """Open and clean the hierarchy: a non-null ``campaign_id`` and the seven attributes, with repeats kept."""
-    current = drop_if_present(trim_headers(open_source(spark, source, "campaign_hierarchy")), STALE_HIERARCHY_COLUMNS)
-    named = rename(current, {heading: name for name, heading in HIERARCHY_HEADINGS.items()})
-    hierarchy = project(named, list(HIERARCHY_HEADINGS))
+def open_hierarchy(spark: SparkSession, source: Source, further_columns: bool = False) -> DataFrame:
+    """Open and clean the hierarchy: a non-null ``campaign_id`` and the seven attributes, with repeats kept.
+
+    With ``further_columns``, all other columns but the two stale ones follow. For the rows of a CSV file whose id can't
+    be read, see ``unreadable_hierarchy_rows``.
+    """
+    named = _named_hierarchy(spark, source, further_columns)
+    further = [name for name in named.columns if name not in HIERARCHY_HEADINGS]
+    if further and not further_columns:
+        log.warning("the hierarchy's further columns are left out: %s", ", ".join(further))
+    hierarchy = project(named, [*HIERARCHY_HEADINGS, *(further if further_columns else [])])
     if is_csv(source):
         hierarchy = hierarchy.withColumn("campaign_id", parse_identifier(trim("campaign_id")))
     return trim_strings(hierarchy.where("campaign_id IS NOT NULL"))
+
+
+def unreadable_hierarchy_rows(spark: SparkSession, csv_path: str) -> DataFrame:
+    """List, as they are written, the rows of a hierarchy file that are left out because their id is no number."""
+    rows = _named_hierarchy(spark, csv_path).where("campaign_id IS NOT NULL")
+    return rows.where(parse_identifier(trim("campaign_id")).isNull())
+
+
+def _named_hierarchy(spark: SparkSession, source: Source, all_columns: bool = False) -> DataFrame:
+    opened = trim_headers(open_source(spark, source, "campaign_hierarchy", all_columns=all_columns))
+    current = drop_if_present(opened, STALE_HIERARCHY_COLUMNS)
+    return rename(current, {heading: name for name, heading in HIERARCHY_HEADINGS.items()})

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.operators.filters import within_period
 from tidemill.runtime import small_frame
 from tidemill.sources.storage import plain_name
 
@@ -65,17 +64,27 @@ def quarter_labels(spark: SparkSession, quarters: Sequence[Quarter]) -> DataFram
 
 
 def quarters_of_row(quarters: Sequence[Quarter]) -> Column:
-    """Give a delivery row an array with each quarter's label if its week lies wholly in that quarter, else null."""
+    """List the labels of the quarters that a delivery row's week lies wholly in."""
     if len({quarter.label for quarter in quarters}) < len(quarters):
         raise ValueError("a quarter is named twice, which would double its rows")
-    label_if_inside = "if(bda_start_week >= DATE '{first_day}' AND bda_end_week <= DATE '{last_day}', '{label}', NULL)"
-    return F.expr(f"array({', '.join(label_if_inside.format(**asdict(quarter)) for quarter in quarters)})")
+    labels = (f"if({_lies_within(each.first_day, each.last_day)}, '{each.label}', '')" for each in quarters)
+    return F.expr(f"array_remove(array({', '.join(labels)}), '')")
 
 
 def in_quarters(delivery: DataFrame, quarters: Sequence[Quarter]) -> DataFrame:
     """Label each row with every quarter that its week lies wholly in; a week across a quarter's end is dropped.
 
-    One scan serves all quarters, and the bounds of the whole period reach that scan.
+    One scan serves all quarters. The bounds of each unbroken run of them reach that scan, so it skips what lies between.
     """
-    rows = within_period(delivery, "bda_start_week", "bda_end_week", *whole_period(quarters))
-    return rows.withColumn(QUARTER, F.explode(quarters_of_row(quarters))).where(F.col(QUARTER).isNotNull())
+    runs: list[list[date]] = []
+    for quarter in sorted(quarters, key=lambda quarter: quarter.first_day):
+        if runs and (quarter.first_day - runs[-1][1]).days <= 1:
+            runs[-1][1] = max(runs[-1][1], quarter.last_day)
+        else:
+            runs.append([quarter.first_day, quarter.last_day])
+    rows = delivery.where(" OR ".join(_lies_within(*run) for run in runs))
+    return rows.withColumn(QUARTER, F.explode(quarters_of_row(quarters)))
+
+
+def _lies_within(first_day: date, last_day: date) -> str:
+    return f"bda_start_week >= DATE '{first_day}' AND bda_end_week <= DATE '{last_day}'"

@@ -18,6 +18,7 @@ from tidemill.operators.aggregates import distinct_values
 from tidemill.operators.filters import rows_missing
 from tidemill.operators.merge import arrived_before
 from tidemill.operators.quality import Check, gate
+from tidemill.operators.reshape import stack
 from tidemill.plans.media import audits, chapters, checks, reports, sketches, warehouse, weekly
 from tidemill.plans.media.drill import rehearse_restart
 from tidemill.plans.media.extract import placements, pull_extract, quarter_rows, quarterly_extracts
@@ -54,7 +55,7 @@ def media_refresh(
     Returns the published rows, or none if a check stops the run or the quarter was published before. ``MediaRefresh``
     tells why, and its module lists what is written.
     """
-    return _refreshed_rows(_refresh(spark, data_dir, output), quarter)
+    return _refresh(spark, data_dir, output).rows_of(quarter)
 
 
 def hierarchy_exceptions(
@@ -65,7 +66,7 @@ def hierarchy_exceptions(
     One row per refreshed row without an event key, also written to ``exceptions``. This is a dry run of the refresh and
     publishes nothing.
     """
-    return weekly.exceptions(_refreshed_rows(_refresh(spark, data_dir, output, dry_run=True), quarter))
+    return weekly.exceptions(_refresh(spark, data_dir, output, dry_run=True).rows_of(quarter))
 
 
 def media_refresh_backfill(
@@ -83,6 +84,19 @@ def media_refresh_backfill(
     return small_frame(spark, rows, schema)
 
 
+def published_null_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None, quarters: Quarters = HISTORY
+) -> DataFrame:
+    """Show which attributes the quarters that pass would be published without. This is a dry run of the backfill.
+
+    One row per such quarter and published column, with the rows, impressions and campaigns that lack it.
+    """
+    outcomes = _refresh(spark, data_dir, output, dry_run=True).backfill(quarters)
+    passed = {quarter: each.rows for quarter, each in zip(quarters, outcomes, strict=True) if each.rows is not None}
+    published = stack([small_frame(spark, [], weekly.PUBLISHED_SCHEMA), *passed.values()])
+    return weekly.null_report(published, quarter_labels(spark, list(passed)))
+
+
 def media_refresh_restart(spark: SparkSession, data_dir: str, quarter: Quarter = FIRST_QUARTER) -> DataFrame:
     """Rehearse wrong, stopped and repeated refreshes, to see that each quarter is published once.
 
@@ -239,9 +253,9 @@ def refresh_reconciliation(spark: SparkSession, data_dir: str, quarters: Quarter
 def null_key_losses(spark: SparkSession, data_dir: str, quarters: Quarters = HISTORY) -> DataFrame:
     """Tell which key columns' nulls cost each quarter's refresh its impressions, and what fixing each would save.
 
-    One row per quarter and key column that has nulls.
+    One row per quarter and key column, over the rows whose fate in ``refresh_reconciliation`` is ``null_key``.
     """
-    return reports.losses_by_key(_rows(spark, data_dir, quarters))
+    return reports.losses_by_key(_rows(spark, data_dir, quarters), _products(spark, data_dir, quarters))
 
 
 def straddling_weeks(spark: SparkSession, data_dir: str, quarters: Quarters = HISTORY) -> DataFrame:
@@ -327,7 +341,8 @@ def approx_campaigns_per_market(
     ``ALL`` of them, typically within 1%.
     """
     path = f"{output or work_folder(spark, 'market_sketches')}/market_sketches"
-    stored = replace_partitions(sketches.market_sketches(_rows(spark, data_dir, quarters)), path, QUARTER)
+    fresh = sketches.market_sketches(_rows(spark, data_dir, quarters))
+    stored = replace_partitions(fresh, path, QUARTER, [quarter.label for quarter in quarters])
     return sketches.campaigns_per_market(stored)
 
 
@@ -381,8 +396,3 @@ def _run_check(spark: SparkSession, check: Check, quarters: Quarters, output: st
 
 def _refresh(spark: SparkSession, data_dir: str, output: str | None, dry_run: bool = False) -> MediaRefresh:
     return MediaRefresh(spark, MediaSources.from_folder(data_dir), output or work_folder(spark, "refresh"), dry_run)
-
-
-def _refreshed_rows(refresh: MediaRefresh, quarter: Quarter) -> DataFrame:
-    outcome = refresh.run(start_date=quarter.first_day, end_date=quarter.last_day, refresh_qtr=quarter.label)
-    return small_frame(refresh.spark, [], weekly.PUBLISHED_SCHEMA) if outcome.rows is None else outcome.rows

@@ -12,12 +12,14 @@ Under its output folder, each with a folder per quarter:
     The outcome of each check.
 ``evidence/<check>``
     What a failed check found.
+
+If the hierarchy is a CSV file, ``unreadable_hierarchy_rows`` lists its rows whose campaign id is no number.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import StrEnum
 from functools import partial
@@ -29,11 +31,12 @@ from tidemill.operators.filters import filter_equals
 from tidemill.operators.quality import Severity, gate
 from tidemill.plans.media import checks, weekly
 from tidemill.plans.media.extract import open_delivery, placements, quarter_rows
-from tidemill.plans.media.mappings import open_hierarchy, open_products
+from tidemill.plans.media.mappings import open_hierarchy, open_products, unreadable_hierarchy_rows
 from tidemill.plans.media.quarters import QUARTER, Quarter, parse_period, quarter_labels, whole_period
-from tidemill.runtime import materialize, run_together
-from tidemill.sources.publishing import Publisher, write_periods, written_periods
-from tidemill.sources.tables import Source, table_path
+from tidemill.runtime import materialize, materialize_as_table, run_together
+from tidemill.sources.csv_files import write_csv
+from tidemill.sources.publishing import Publisher, write_periods
+from tidemill.sources.tables import Source, is_csv, table_path
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +47,7 @@ class Status(StrEnum):
     """How the refresh of a quarter ended."""
 
     SUCCESS = "success"
-    PENDING = "pending"  # held until someone has corrected the delivery
+    PENDING = "pending"  # held until someone has corrected the delivery, or until it stops changing
     FAILED = "failed"  # wrong arguments, no delivery, a faulty product map, or published before
     ERROR = "error"  # the product map would have multiplied rows
 
@@ -54,6 +57,7 @@ class Outcome:
     """The result of refreshing a quarter, with the first failed check or else the ``rows`` handed over for publishing.
 
     Delivery rows with a null key are lost, and impressions are doubled where a campaign has several hierarchy rows.
+    ``null_counts`` tells, for each column that may be null, how many published rows lack it; that only warns.
     """
 
     refresh_qtr: str | None
@@ -66,6 +70,7 @@ class Outcome:
     lost_rows: int = 0
     lost_impressions: int = 0
     doubled_impressions: int = 0
+    null_counts: Mapping[str, int] = field(default_factory=dict)
     rows: DataFrame | None = field(default=None, repr=False, compare=False)
 
 
@@ -97,7 +102,8 @@ class MediaRefresh:
     """Refreshes quarters into an output folder.
 
     A ``dry_run`` checks and reports, even on a published quarter, but publishes nothing. ``keep_null_keys`` publishes
-    the rows with a null in a key, which are otherwise left out. A ``publisher`` can put the two copies elsewhere.
+    the rows with a null in a key, which are otherwise left out. ``further_columns`` publishes whatever columns the
+    hierarchy has beyond its seven attributes. A ``publisher`` can put the two copies elsewhere.
     """
 
     def __init__(
@@ -107,6 +113,7 @@ class MediaRefresh:
         output: str,
         dry_run: bool = False,
         keep_null_keys: bool = False,
+        further_columns: bool = False,
         publisher: Publisher | None = None,
     ) -> None:
         self.spark = spark
@@ -114,6 +121,7 @@ class MediaRefresh:
         self.output = output
         self.dry_run = dry_run
         self.keep_null_keys = keep_null_keys
+        self.further_columns = further_columns
         self.publisher = publisher or Publisher(spark, f"{output}/load", f"{output}/review")
 
     def run(self, /, **arguments: Any) -> Outcome:
@@ -127,6 +135,13 @@ class MediaRefresh:
             return _logged(Outcome(None, Status.FAILED, checks.ARGUMENTS_CHECK, str(error)))
         return self.backfill([quarter])[0]
 
+    def rows_of(self, quarter: Quarter) -> DataFrame:
+        """Refresh one quarter and return the rows handed over for publishing, which are none if it was stopped."""
+        if (rows := self.backfill([quarter])[0].rows) is not None:
+            return rows
+        delivery, products, hierarchy = self._sources([quarter])
+        return weekly.publishable(weekly.weekly_rows(quarter_rows(delivery, [quarter]), products, hierarchy)).limit(0)
+
     def backfill(self, quarters: Sequence[Quarter]) -> list[Outcome]:
         """Refresh several quarters in shared scans of the delivery, and return their outcomes in order.
 
@@ -151,14 +166,20 @@ class MediaRefresh:
 
         (rows, outcomes), *_ = run_together(self.spark, [partial(self._prepare, inputs, passing), *reports])
         # Publishing comes last: once a quarter is published, nothing of its run can be missing.
-        if not self.dry_run:
-            self.publisher.publish(rows, QUARTER, [quarter.label for quarter in passing])
+        ready = [outcome.refresh_qtr for outcome in outcomes if outcome.status == Status.SUCCESS]
+        if ready and not self.dry_run:
+            self.publisher.publish(rows.where(rows[QUARTER].isin(ready)), QUARTER, ready)
         return [*outcomes, *stopped.values()]
 
+    def _sources(self, quarters: Sequence[Quarter]) -> tuple[DataFrame, DataFrame, DataFrame]:
+        return (
+            open_delivery(self.spark, self.sources.delivery, *whole_period(quarters)),
+            open_products(self.spark, self.sources.products, quarters),
+            open_hierarchy(self.spark, self.sources.hierarchy, self.further_columns),
+        )
+
     def _open(self, quarters: Sequence[Quarter]) -> _Inputs:
-        delivery = open_delivery(self.spark, self.sources.delivery, *whole_period(quarters))
-        products = open_products(self.spark, self.sources.products, quarters)
-        hierarchy = open_hierarchy(self.spark, self.sources.hierarchy)
+        delivery, products, hierarchy = self._sources(quarters)
         # The hand-kept product map is pinned, so that an edit during the run can't slip past the checks.
         shared = (products, placements(quarter_rows(delivery, quarters)))
         pinned_products, summary = run_together(self.spark, [partial(materialize, table) for table in shared])
@@ -167,11 +188,11 @@ class MediaRefresh:
     def _check(self, inputs: _Inputs, quarters: Sequence[Quarter]) -> tuple[dict[str, Outcome], list[Callable]]:
         """Run checks 2 to 9 as one query. Return the quarters that they stop, and the writes that report on them."""
         labels = quarter_labels(self.spark, quarters)
-        unbranded = checks.unbranded_rows(quarter_rows(inputs.delivery, quarters), inputs.products)
+        brand_names = checks.brand_names_present(inputs.placements, inputs.products)
         all_checks = [
             *checks.gate_checks(inputs.placements, inputs.products, labels),
             checks.products_keep_row_count(inputs.placements, inputs.products),
-            checks.brand_names_present(inputs.placements, inputs.products, unbranded),
+            brand_names,
         ]
         summary = materialize(gate(all_checks, labels))
         results = summary.collect()
@@ -180,31 +201,42 @@ class MediaRefresh:
         for check in all_checks:
             folder = checks.evidence_folder(self.output, check)
             failed = {row[QUARTER] for row in results if row.check_no == check.number and not row.passed}
-            if due := failed | self._reported_before(folder, quarters):
-                reports.append(partial(write_periods, check.findings.evidence, folder, QUARTER, due))
+            if due := failed | checks.reported_before(self.spark, folder, quarters):
+                evidence = _unbranded(inputs, quarters, failed) if check is brand_names else check.findings.evidence
+                reports.append(partial(write_periods, evidence, folder, QUARTER, due))
+        if is_csv(self.sources.hierarchy):
+            unreadable = unreadable_hierarchy_rows(self.spark, self.sources.hierarchy)
+            reports.append(partial(write_csv, unreadable, f"{self.output}/unreadable_hierarchy_rows"))
         return _stopped_quarters(results), reports
 
     def _prepare(self, inputs: _Inputs, quarters: Sequence[Quarter]) -> tuple[DataFrame, list[Outcome]]:
         """Build the rows of quarters that passed, write their exception reports and count what they hold."""
         delivered = quarter_rows(inputs.delivery, quarters)
-        totals = materialize(weekly.weekly_rows(delivered, inputs.products, inputs.hierarchy, self.keep_null_keys))
+        totals = weekly.weekly_rows(delivered, inputs.products, inputs.hierarchy, self.keep_null_keys)
+        totals = materialize_as_table(totals)
         rows = weekly.publishable(totals)
 
         def write_exceptions() -> None:
             folder = f"{self.output}/exceptions"
-            outdated = self._reported_before(folder, quarters)
-            write_periods(weekly.exceptions(rows, QUARTER), folder, QUARTER, outdated, keep_period=False)
-
-        tallies, _ = run_together(self.spark, [weekly.tallies(totals, inputs.placements).collect, write_exceptions])
-        counts = {tally[QUARTER]: tally.asDict() for tally in tallies}
-        return rows, [
-            Outcome(status=Status.SUCCESS, rows=filter_equals(rows, QUARTER, quarter.label), **counts[quarter.label])
-            for quarter in quarters
-        ]
+            outdated = checks.reported_before(self.spark, folder, quarters)
+            exceptions = weekly.exceptions(totals.where("_complete"), QUARTER)
+            write_periods(exceptions, folder, QUARTER, outdated, keep_period=False)
+
+        def outcome(as_checked: bool, **counts: Any) -> Outcome:
+            if not as_checked:
+                return Outcome(counts[QUARTER], Status.PENDING, message="the delivery changed after it was checked")
+            return Outcome(status=Status.SUCCESS, rows=filter_equals(rows, QUARTER, counts[QUARTER]), **counts)
+
+        counting = weekly.tallies(totals, inputs.placements, weekly.nullable_columns(totals, self.keep_null_keys))
+        tallies, _ = run_together(self.spark, [counting.collect, write_exceptions])
+        return rows, [outcome(**tally.asDict(recursive=True)) for tally in tallies]
+
 
-    def _reported_before(self, folder: str, quarters: Sequence[Quarter]) -> set[str]:
-        """Find the quarters that have an earlier run's report, which must be emptied if its cause is gone."""
-        return {quarter.label for quarter in quarters}.intersection(written_periods(self.spark, folder))
+def _unbranded(inputs: _Inputs, quarters: Sequence[Quarter], failed: set[str]) -> DataFrame:
+    """Give the whole rows behind check 9. That takes a wide scan, so only the quarters that failed it are read."""
+    failing = [quarter for quarter in quarters if quarter.label in failed]
+    rows = quarter_rows(inputs.delivery, failing) if failing else quarter_rows(inputs.delivery.limit(0), quarters)
+    return checks.unbranded_rows(rows, inputs.products)
 
 
 def _requested_quarter(arguments: dict[str, Any]) -> Quarter:
@@ -230,5 +262,6 @@ def _status(failure: Row) -> Status:
 
 
 def _logged(outcome: Outcome) -> Outcome:
-    log.log(logging.INFO if outcome.status == Status.SUCCESS else logging.WARNING, "%s", outcome)
+    is_clean = outcome.status == Status.SUCCESS and not any(outcome.null_counts.values())
+    log.log(logging.INFO if is_clean else logging.WARNING, "%s", outcome)
     return outcome

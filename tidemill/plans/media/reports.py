@@ -49,19 +49,20 @@ def straddling_spans(delivery: DataFrame, quarters: Sequence[Quarter]) -> DataFr
     """Total the agency's delivery of the spans that overlap the quarters but lie wholly in none of them."""
     first_day, last_day = whole_period(quarters)
     overlaps = (F.col("bda_end_week") >= first_day) & (F.col("bda_start_week") <= last_day)
-    unplaced = agency_rows(delivery).where(overlaps & F.array_max(quarters_of_row(quarters)).isNull())
+    unplaced = agency_rows(delivery).where(overlaps & (F.size(quarters_of_row(quarters)) == 0))
     return count_and_sum(unplaced, ["bda_start_week", "bda_end_week"], "impressions")
 
 
-def losses_by_key(rows: DataFrame) -> DataFrame:
-    """Tell, per quarter, how much delivery each key column loses to its nulls.
+def losses_by_key(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Break the ``null_key`` fate of each quarter down by key column; rows without a brand name never get that far.
 
     A row with several nulls counts under each. ``recoverable_impressions`` are those of the rows with no other null,
     which filling this one column would bring back.
     """
     names = ", ".join(f"if({key} IS NULL, '{key}', NULL)" for key in EXTRACT_KEYS)
     return (
-        rows.where(~all_filled(EXTRACT_KEYS))
+        with_brand_names(rows.where(~all_filled(EXTRACT_KEYS)), products)
+        .where(F.col(BRAND_NAME).isNotNull())
         .withColumn("null_keys", F.expr(f"array_compact(array({names}))"))
         .withColumn("column_name", F.explode("null_keys"))
         .groupBy(QUARTER, "column_name")

@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from tidemill.functions.numbers import total
-from tidemill.functions.text import normalize_label
-from tidemill.operators.aggregates import regroup_except
-from tidemill.operators.columns import project, trim_strings, with_constants
+from tidemill.functions.text import column, normalize_label
+from tidemill.operators.aggregates import count_and_sum, regroup_except, zero_filled
+from tidemill.operators.columns import drop_if_present, project, rename, trim_strings, with_constants
 from tidemill.operators.filters import all_filled
-from tidemill.operators.joins import enrich_lookup
+from tidemill.operators.joins import enrich_lookup, join_on
 from tidemill.operators.quality import exception_report
 from tidemill.operators.reshape import stack
 from tidemill.plans.media.extract import EXTRACT_KEYS
-from tidemill.plans.media.mappings import BRAND_NAME, HIERARCHY_ATTRIBUTES
+from tidemill.plans.media.mappings import BRAND_NAME, HIERARCHY_ATTRIBUTES, HIERARCHY_HEADINGS
 from tidemill.plans.media.quarters import QUARTER
 
 # The label that tells these impressions from those of other media in the warehouse.
 TACTIC = "DCM"
 
-_COLUMNS = [*sorted([*EXTRACT_KEYS, BRAND_NAME]), "impressions", *HIERARCHY_ATTRIBUTES, "tactic", QUARTER]
+_CONSTANTS = ["tactic", QUARTER]
+_COLUMNS = [*sorted([*EXTRACT_KEYS, BRAND_NAME]), "impressions", *HIERARCHY_ATTRIBUTES, *_CONSTANTS]
 _TYPES = {"bda_end_week": DateType, "bda_start_week": DateType, "campaign_id": LongType, "impressions": LongType}
 PUBLISHED_SCHEMA = StructType([StructField(name, _TYPES.get(name, StringType)()) for name in _COLUMNS])
 
@@ -30,40 +33,87 @@ def weekly_rows(rows: DataFrame, products: DataFrame, hierarchy: DataFrame, keep
     """Clean ``quarter_rows``, total them by week, and add the brand name and the hierarchy.
 
     Cleaning comes first, so the wide rows are grouped once. Totals with a null key stay for now, so that what they
-    lose can be told, but count as ``complete`` only with ``keep_null_keys``. A campaign with several hierarchy rows
-    is multiplied.
+    lose can be told, but count as ``_complete`` only with ``keep_null_keys``. A campaign with several hierarchy rows
+    is multiplied, and all copies but one are marked as ``_doubled``. A further column of the hierarchy whose name is
+    taken gets the suffix ``_y``, except that the two constants simply replace theirs.
     """
     cleaned = trim_strings(rows.select(QUARTER, *EXTRACT_KEYS, "impressions"), keep=[QUARTER, "dma"]).withColumns(
-        {"dma": normalize_label("dma"), "delivery_rows": F.lit(1)}
+        {"dma": normalize_label("dma"), "_delivery_rows": F.lit(1)}
     )
-    totals = regroup_except(cleaned, ["impressions", "delivery_rows"], keep_null_keys=True)
-    marked = totals.withColumn("complete", all_filled(EXTRACT_KEYS) | F.lit(keep_null_keys))
+    totals = regroup_except(cleaned, ["impressions", "_delivery_rows"], keep_null_keys=True)
+    marked = totals.withColumn("_complete", all_filled(EXTRACT_KEYS) | F.lit(keep_null_keys))
     branded = enrich_lookup(marked, products, [QUARTER, "product_code"])
     # An incomplete total gives up its id, so that the hierarchy can't multiply the loss.
-    matchable = branded.withColumn("campaign_id", F.when(F.col("complete"), F.col("campaign_id")))
-    return with_constants(enrich_lookup(matchable, hierarchy, ["campaign_id"]), {"tactic": TACTIC})
+    matchable = branded.withColumn("campaign_id", F.when(F.col("_complete"), F.col("campaign_id")))
+
+    further = [name for name in hierarchy.columns if name not in HIERARCHY_HEADINGS]
+    entries = drop_if_present(hierarchy.distinct(), [name for name in further if name.lower() in _CONSTANTS])
+    entries = rename(entries, {name: f"{name}_y" for name in further if name.lower() in _COLUMNS})
+    in_campaign = Window.partitionBy("campaign_id").orderBy(*map(column, entries.columns))
+    entries = entries.withColumn("_doubled", F.row_number().over(in_campaign) > 1)
+    return with_constants(join_on(matchable, entries, ["campaign_id"], "left"), {"tactic": TACTIC})
 
 
 def publishable(weekly: DataFrame) -> DataFrame:
-    """Keep the complete ``weekly_rows``, in the published columns."""
-    return project(weekly.where("complete"), PUBLISHED_SCHEMA.names)
+    """Keep the complete ``weekly_rows``, in the published columns; further ones come before the two constants.
 
+    A delivery column gets the suffix ``_x`` if the hierarchy has one of the same name.
+    """
+    further = [name for name in weekly.columns if name not in (*_COLUMNS, "_delivery_rows", "_complete", "_doubled")]
+    clashes = {name.lower().removesuffix("_y") for name in further if name.endswith("_y")} - set(HIERARCHY_HEADINGS)
+    rows = project(weekly.where("_complete"), [*_COLUMNS[: -len(_CONSTANTS)], *further, *_CONSTANTS])
+    return rename(rows, {name: f"{name}_x" for name in clashes.intersection(_COLUMNS)})
 
-def tallies(weekly: DataFrame, placements: DataFrame) -> DataFrame:
+
+def tallies(weekly: DataFrame, placements: DataFrame, nullable: Sequence[str]) -> DataFrame:
     """Reconcile each quarter's ``weekly_rows`` with the delivery that its ``placements`` sum up.
 
-    What is published is what was delivered, less what is lost to null keys, plus what the hierarchy doubles.
+    What is published is what was delivered, less what is lost to null keys, plus what the hierarchy doubles. The two
+    come from separate scans, and ``as_checked`` tells that they agree. ``null_counts`` maps each ``nullable`` column
+    to the number of published rows that lack it.
     """
-    kept, lost = F.col("complete"), ~F.col("complete")
-    both = stack([weekly, placements.selectExpr(QUARTER, "impressions AS delivered")])
+    kept, lost, doubled = F.col("_complete"), ~F.col("_complete"), F.col("_doubled").eqNullSafe(True)
+    both = stack([weekly, placements.selectExpr(QUARTER, "row_count AS _checked_rows", "impressions AS _checked")])
+    same_rows = total(F.when(~doubled, F.col("_delivery_rows"))) == total("_checked_rows")
+    same_impressions = total(F.when(~doubled, F.col("impressions"))) == total("_checked")
+    nulls = [F.count_if(kept & column(name).isNull()).alias(name) for name in nullable]
     return both.groupBy(QUARTER).agg(
         F.count_if(kept).alias("published_rows"),
         total(F.when(kept, F.col("impressions"))).alias("published_impressions"),
         F.count_if(kept & F.col("event_key").isNull()).alias("exception_rows"),
-        total(F.when(lost, F.col("delivery_rows"))).alias("lost_rows"),
+        total(F.when(lost, F.col("_delivery_rows"))).alias("lost_rows"),
         total(F.when(lost, F.col("impressions"))).alias("lost_impressions"),
-        (total("impressions") - total("delivered")).alias("doubled_impressions"),
+        total(F.when(doubled, F.col("impressions"))).alias("doubled_impressions"),
+        F.struct(*nulls).alias("null_counts"),
+        (same_rows & same_impressions).alias("as_checked"),
+    )
+
+
+def nullable_columns(weekly: DataFrame, keep_null_keys: bool) -> list[str]:
+    """Name the columns in which a published row can be null: the hierarchy's, and with ``keep_null_keys`` the keys."""
+    filled = {"impressions", BRAND_NAME, *_CONSTANTS, *([] if keep_null_keys else EXTRACT_KEYS)}
+    return [name for name in weekly.columns if name not in filled and not name.startswith("_")]
+
+
+def null_report(published: DataFrame, quarters: DataFrame) -> DataFrame:
+    """Count the rows, impressions and campaigns that lack each published column, for each of the ``quarters``."""
+    names = _COLUMNS[: -len(_CONSTANTS)]
+    is_null = F.array(*(F.col(name).isNull() for name in names)).alias("is_null")
+    patterns = count_and_sum(published.select("*", is_null), [QUARTER, "campaign_id", "is_null"], "impressions")
+    cells = patterns.select(
+        QUARTER,
+        "campaign_id",
+        "row_count",
+        "impressions",
+        F.inline(F.arrays_zip(F.lit(names).alias("column_name"), "is_null")),
+    )
+    counts = cells.groupBy(QUARTER, "column_name").agg(
+        F.sum("row_count").alias("row_count"),
+        total(F.when(F.col("is_null"), F.col("row_count"))).alias("null_count"),
+        total(F.when(F.col("is_null"), F.col("impressions"))).alias("null_impressions"),
+        F.count_distinct(F.when(F.col("is_null"), F.col("campaign_id"))).alias("null_campaigns"),
     )
+    return zero_filled(counts, quarters.withColumn("column_name", F.explode(F.lit(names))))
 
 
 def exceptions(published: DataFrame, *more_columns: str) -> DataFrame:

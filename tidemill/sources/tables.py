@@ -60,12 +60,13 @@ def open_source(
     name: str,
     encoding: str = "utf-8",
     parameters: Mapping[str, Any] | None = None,
+    all_columns: bool = False,
 ) -> DataFrame:
     """Open the input ``name`` wherever it is kept.
 
     A SQL query has its ``:markers`` bound to ``parameters``, which are never pasted into its text. A path ending
     in ``.csv`` is read as text, with trimmed headers and missing-value tokens as null. Any other path is Parquet,
-    and a bare name is a table or view in the catalog.
+    and a bare name is a table or view in the catalog. Parquet is read in its declared columns, or in ``all_columns``.
     """
     if not isinstance(source, str):
         return source
@@ -74,7 +75,7 @@ def open_source(
     if is_csv(source):
         return trim_headers(read_csv_strings(spark, source, encoding))
     if "/" in source or source.endswith(".parquet"):
-        return _read_parquet(spark, source, name)
+        return spark.read.parquet(source) if all_columns else _read_parquet(spark, source, name)
     return spark.table(source)
 
 
