@@ -12,7 +12,7 @@ from tidemill.plans.enrollment import accounts, duckdb_sql, merges, queries
 from tidemill.plans.enrollment.facts import FactStore
 from tidemill.plans.enrollment.tables import CLIENTS, USERS
 from tidemill.sources.storage import Storage
-from tidemill.sources.tables import load_table
+from tidemill.sources.tables import SCHEMAS, load_table
 from tidemill.sources.versioned import VersionedTable
 
 REPEATABLE_LOADS = {
@@ -88,6 +88,34 @@ def test_a_strict_load_writes_all_or_nothing(spark, frame, output):
     assert file_states(output) == files
 
 
+def test_a_strict_load_of_bad_users_leaves_no_clients_behind(spark, frame, data_dir, output):
+    folder = data_dir(
+        client_orgs=frame(SCHEMAS["client_orgs"], (1, "a", True)),
+        user_details=frame(SCHEMAS["user_details"], (*"abcd", 1, None), (*"efgh", 2, None)),
+    )
+    with pytest.raises(ConstraintViolation, match="1 unknown_client"):
+        queries.load_users(spark, folder, output, strict=True)
+    assert not Path(output).exists()
+
+
+@pytest.mark.parametrize(
+    ("query", "wide_scans"),
+    [(queries.load_enrollment_fact, 1), (queries.deploy_declared_tables, 1), (queries.merge_enrollment_restatements, 2)],
+)
+def test_a_load_reads_the_whole_feed_once(spark, typical, scans_of, query, wide_scans):
+    query(spark, typical.folder)
+    assert sum("stability_index" in scan for scan in scans_of("enrollment_feed")) == wide_scans
+
+
+def test_one_changed_user_is_one_written_row(spark, typical, output):
+    feed, clients = (load_table(spark, typical.folder, name) for name in ("user_details", "client_orgs"))
+    table = merges.current_users_table(spark, f"{output}/users")
+    merges.merge_users(feed, clients, table, f"{output}/rejects")
+    users = table.read().count()
+    merges.merge_users(table.read().limit(1).select(*feed.columns), clients, table, f"{output}/rejects")
+    assert (table.read().count(), sum(map(len, parquet_files(table.path, "user_id")))) == (users, users + 1)
+
+
 def test_a_restatement_leaves_other_months_untouched(spark, typical, output):
     feed, table = load_table(spark, typical.folder, "enrollment_feed"), merges.current_enrollment_table(spark, output)
     merges.merge_restatements(feed, table, f"{output}/rejects")

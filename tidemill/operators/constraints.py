@@ -75,6 +75,24 @@ def conform(feed: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     gain ``misfits``: the ``column_name``, ``bad_value`` and ``reason`` of each cell that doesn't fit. Columns that
     the table doesn't declare pass through, and a missing one is an error.
     """
+    has_misfit, misfits, numbers = _conformity(feed, spec)
+    return feed.where(~has_misfit).withColumns(numbers), feed.where(has_misfit).withColumn("misfits", misfits)
+
+
+def flag_misfits(feed: DataFrame, spec: TableSpec) -> DataFrame:
+    """Give both sides of ``conform`` as one table, so that a single pass can store them.
+
+    A row that ``fits`` has its typed cells. Any other has null numbers, and all that ``conform`` tells of it in the
+    struct ``rejected``.
+    """
+    has_misfit, misfits, numbers = _conformity(feed, spec)
+    typed = {name: F.when(F.col("fits"), number) for name, number in numbers.items()}
+    rejected = F.when(~F.col("fits"), F.struct(*map(quote_name, feed.columns), misfits.alias("misfits")))
+    return feed.withColumn("fits", ~has_misfit).withColumns({**typed, "rejected": rejected})
+
+
+def _conformity(feed: DataFrame, spec: TableSpec) -> tuple[Column, Column, dict[str, Column]]:
+    """Give the test for a misfit, the list of a row's misfits, and the typed numbers of a row that has none."""
     require_columns(feed, spec.columns)
     alike = defaultdict(list)
     for field in spec.fields:
@@ -83,7 +101,7 @@ def conform(feed: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     misfits = F.concat(*map(_misfits, alike.values()))
     has_misfit = ~reduce(and_, map(_plainly_fits, alike.values())) & (F.size(misfits) > 0)
     numbers = {field.name: _as_number(field) for field in spec.fields if field.data_type != "string"}
-    return feed.where(~has_misfit).withColumns(numbers), feed.where(has_misfit).withColumn("misfits", misfits)
+    return has_misfit, misfits, numbers
 
 
 def _as_number(field: Field) -> Column:

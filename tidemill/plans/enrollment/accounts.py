@@ -23,21 +23,50 @@ def load_clients(feed: DataFrame, clients: Table, quarantine: str, strict: bool
     The other rows are written under ``quarantine``. In ``strict`` mode they raise ``ConstraintViolation`` instead,
     and nothing is written.
     """
-    return _load(load_outcomes(feed, CLIENTS, clients.read()), CLIENTS, clients, quarantine, strict)
+    outcomes = _judged(load_outcomes(feed, CLIENTS, clients.read()), CLIENTS, strict)
+    return _stored(outcomes, CLIENTS, clients, quarantine)
 
 
-def load_users(feed: DataFrame, users: Table, clients: Table, quarantine: str, strict: bool = False) -> DataFrame:
-    """Load users as ``load_clients`` loads clients. A user's client, if any, must be in ``clients`` already."""
-    return _load(load_outcomes(feed, USERS, users.read(), clients.read()), USERS, users, quarantine, strict)
+def load_users(
+    feed: DataFrame,
+    users: Table,
+    clients: Table,
+    quarantine: str,
+    strict: bool = False,
+    client_feed: DataFrame | None = None,
+) -> DataFrame:
+    """Load users as ``load_clients`` loads clients. A user's client, if any, must be a loaded one.
+
+    A ``client_feed`` is loaded first. Both feeds are judged before either is written, so a strict load that fails for
+    its users leaves no clients behind.
+    """
+    known = clients.read()
+    if client_feed is not None:
+        client_outcomes = _judged(load_outcomes(client_feed, CLIENTS, known), CLIENTS, strict)
+        known = known.unionByName(_loaded(client_outcomes).select(*known.columns))
+    outcomes = _judged(load_outcomes(feed, USERS, users.read(), known), USERS, strict)
+    if client_feed is not None:
+        _stored(client_outcomes, CLIENTS, clients, quarantine)
+    return _stored(outcomes, USERS, users, quarantine)
 
 
-def _load(outcomes: DataFrame, spec: TableSpec, table: Table, quarantine: str, strict: bool) -> DataFrame:
+def _judged(outcomes: DataFrame, spec: TableSpec, strict: bool) -> DataFrame:
     outcomes = materialize(outcomes)
-    is_loaded = F.col("outcome") == LOADED
-    rejected = outcomes.where(~is_loaded)
-    if strict and (violations := sorted(count_by(rejected, ["outcome"]).collect())):
+    if strict and (violations := sorted(count_by(_rejected(outcomes), ["outcome"]).collect())):
         raise ConstraintViolation(f"{spec.name}: " + ", ".join(f"{rows} {outcome}" for outcome, rows in violations))
+    return outcomes
+
+
+def _stored(outcomes: DataFrame, spec: TableSpec, table: Table, quarantine: str) -> DataFrame:
     # The table comes last: once it has the rows, running the load again would take them all for duplicates.
-    write_table(rejected, f"{quarantine}/{spec.name}")
-    table.append(order_by_keys(outcomes.where(is_loaded), [spec.primary_key]))
+    write_table(_rejected(outcomes), f"{quarantine}/{spec.name}")
+    table.append(order_by_keys(_loaded(outcomes), [spec.primary_key]))
     return outcomes
+
+
+def _loaded(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where(F.col("outcome") == LOADED)
+
+
+def _rejected(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where(F.col("outcome") != LOADED)

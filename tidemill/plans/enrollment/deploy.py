@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tidemill.operators.aggregates import count_by
 from tidemill.operators.columns import fill_column
-from tidemill.operators.constraints import conform
+from tidemill.operators.constraints import flag_misfits
 from tidemill.operators.joins import join_on
 from tidemill.operators.ordering import order_by_keys
 from tidemill.operators.reshape import stack
-from tidemill.plans.enrollment.accounts import load_clients, load_users
+from tidemill.plans.enrollment.accounts import load_users
 from tidemill.plans.enrollment.dimensions import load_dimensions
 from tidemill.plans.enrollment.merges import merge_terminated_plans, terminated_plans_table
 from tidemill.plans.enrollment.tables import (
@@ -27,7 +27,7 @@ from tidemill.plans.enrollment.tables import (
     TERMINATED_PLANS,
     USERS,
 )
-from tidemill.runtime import run_together, small_frame
+from tidemill.runtime import materialize_as_table, run_together, small_frame
 from tidemill.sources.catalog import CatalogTable, create_tables
 from tidemill.sources.parquet_files import write_table
 from tidemill.sources.tables import load_table
@@ -57,24 +57,23 @@ def deploy(spark: SparkSession, feeds: Feeds, namespace: str, output: str) -> li
     tables = create_tables(spark, namespace, f"{output}/tables", ALL_TABLES)
     quarantine = f"{output}/quarantine"
 
-    def load_accounts() -> None:
-        load_clients(feeds.clients, tables[CLIENTS], quarantine)
-        load_users(feeds.users, tables[USERS], tables[CLIENTS], quarantine)
+    def load_facts() -> None:
+        flagged = materialize_as_table(flag_misfits(feeds.enrollment, FACT))
+        tables[FACT].append(flagged.where("fits"))
+        write_table(flagged.where("NOT fits").select("rejected.*"), f"{quarantine}/{FACT.name}")
 
     def load_terminated_plans() -> None:
         statuses = terminated_plans_table(spark, f"{output}/plan_statuses")
         merge_terminated_plans(feeds.enrollment, statuses, f"{quarantine}/{TERMINATED_PLANS.name}")
         tables[TERMINATED_PLANS].append(order_by_keys(statuses.read(), [TERMINATED_PLANS.primary_key]))
 
-    typed, misfits = conform(feeds.enrollment, FACT)
     dimensions = {dimension: tables[dimension.spec] for dimension in FEED_DIMENSIONS}
     loads = [
-        load_accounts,
+        load_facts,
+        partial(load_users, feeds.users, tables[USERS], tables[CLIENTS], quarantine, client_feed=feeds.clients),
         load_terminated_plans,
         partial(load_dimensions, feeds.enrollment, dimensions, f"{quarantine}/dimensions"),
         partial(load_dimensions, feeds.regions, {SALES_REGION: tables[SALES_REGION.spec]}, f"{quarantine}/regions"),
-        partial(tables[FACT].append, typed),
-        partial(write_table, misfits, f"{quarantine}/{FACT.name}"),
     ]
     run_together(spark, loads)
     return list(tables.values())

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.operators.aggregates import count_by
-from tidemill.operators.constraints import MISFITS_TYPE, conform
+from tidemill.operators.constraints import MISFITS_TYPE, conform, flag_misfits
 from tidemill.operators.merge import ARRIVAL
 from tidemill.plans.enrollment.tables import FACT
-from tidemill.runtime import run_together
 from tidemill.sources.parquet_files import write_table
 from tidemill.sources.storage import plain_name
 
@@ -28,23 +25,25 @@ class FactStore:
     """The fact table and its quarantine under one folder.
 
     The table has no key that could tell a repeated row from a repeated load. Each load therefore has a name and a
-    partition of its own, and running it again, finished or stopped, replaces that partition.
+    partition of its own, and running it again, finished or stopped, replaces that partition. A load reads, tests and
+    writes the feed once, with the rows that fit apart from the others; those few are then copied to the quarantine.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.fact_path = f"{folder}/fact"
+        self.loads_path = f"{folder}/loads"
         self.quarantine_path = f"{folder}/quarantine"
 
     def load(self, feed: DataFrame, load_name: str) -> None:
         """Store the rows that fit and quarantine the others. A feed that lacks one of the 32 columns is an error."""
         partition = f"load={plain_name(load_name)}"
-        parts = zip(conform(feed, FACT), (self.fact_path, self.quarantine_path), strict=True)
-        run_together(self.spark, [partial(write_table, rows, f"{path}/{partition}") for rows, path in parts])
+        flagged = write_table(flag_misfits(feed, FACT), f"{self.loads_path}/{partition}", partition_by=["fits"])
+        write_table(flagged.where("NOT fits").select("rejected.*"), f"{self.quarantine_path}/{partition}")
 
     def facts(self) -> DataFrame:
         """Read the typed rows of all loads. ``loaded_at`` is null where a feed came without it."""
-        return self._read(self.fact_path, f"{FACT.schema}, {ARRIVAL} timestamp_ntz")
+        flagged = self._read(self.loads_path, f"{FACT.schema}, {ARRIVAL} timestamp_ntz, fits boolean")
+        return flagged.where("fits").drop("fits")
 
     def quarantined(self) -> DataFrame:
         """Read the quarantined rows of all loads."""

@@ -61,8 +61,8 @@ def load_enrollment_fact(
 ) -> DataFrame:
     """Turn the all-text enrollment feed into typed facts, without letting a bad cell fail the load.
 
-    Returns the stored table ``fact``; rows with a misfit are in ``quarantine``. Running a ``load_name`` again replaces
-    that load, and a new name adds to the table.
+    Returns the facts stored in ``loads``; rows with a misfit are in ``quarantine``. Running a ``load_name`` again
+    replaces that load, and a new name adds to the table.
     """
     store = FactStore(spark, output or work_folder(spark, "enrollment"))
     store.load(project(_feed(spark, data_dir), FACT.columns), load_name)
@@ -114,10 +114,9 @@ def load_users(spark: SparkSession, data_dir: str, output: str | None = None, st
     """
     output = output or work_folder(spark, "accounts")
     clients, users = _account_table(spark, output, CLIENTS), _account_table(spark, output, USERS)
-    if clients.is_new():
-        load_client_orgs(spark, data_dir, output, strict)
+    client_feed = load_table(spark, data_dir, "client_orgs") if clients.is_new() else None
     feed = load_table(spark, data_dir, "user_details")
-    return accounts.load_users(feed, users, clients, f"{output}/quarantine", strict)
+    return accounts.load_users(feed, users, clients, f"{output}/quarantine", strict, client_feed)
 
 
 def upsert_users(
