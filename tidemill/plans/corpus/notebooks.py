@@ -6,6 +6,10 @@ This is done in Python because Spark's JSON functions can't tell a null from an
 from __future__ import annotations
 
 import json
+import re
+import uuid
+from decimal import Decimal
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -13,6 +17,9 @@ from pyspark.sql import functions as F
 
 LICENCE_KEY = "license"
 
+# A number that Python can't hold travels through the rewrite as a string with this mark before its text.
+_VERBATIM = uuid.uuid4().hex
+
 
 def stamp_json(text: Column, notice: str, key: str = LICENCE_KEY, dry_run: bool = False) -> Column:
     """Give a struct of the ``stamped_text`` of a notebook that lacks ``metadata.<key>``, or the ``reason`` it is bad.
@@ -33,7 +40,9 @@ def _stamp_notebook(text: str | None, notice: str, key: str, dry_run: bool) -> t
     if text is None:
         return None, None
     try:
-        notebook = json.loads(text)
+        notebook = json.loads(
+            text, parse_float=partial(_number, float), parse_int=partial(_number, int), parse_constant=_refuse_constant
+        )
         match notebook:
             case {"metadata": dict(metadata)} if key in metadata:
                 return None, None
@@ -48,5 +57,19 @@ def _stamp_notebook(text: str | None, notice: str, key: str, dry_run: bool) -> t
         rewritten = "" if dry_run else json.dumps(notebook, indent=4, ensure_ascii=False)
     except (ValueError, RecursionError) as error:
         return None, f"not valid JSON: {error}"
+    rewritten = re.sub(f'"{_VERBATIM}([^"]+)"', r"\1", rewritten)
     # Half a surrogate pair is valid in JSON but not in UTF-8, so it has to stay escaped.
     return rewritten.encode(errors="backslashreplace").decode(), None
+
+
+def _number(kind: type[float | int], text: str) -> float | int | str:
+    """Read a JSON number, or keep its text if writing it back would change its value."""
+    try:
+        value = kind(text)
+        return value if repr(value) == text or Decimal(repr(value)) == Decimal(text) else _VERBATIM + text
+    except (ValueError, ArithmeticError):
+        return _VERBATIM + text
+
+
+def _refuse_constant(name: str) -> None:
+    raise ValueError(f"{name} is not a JSON value")
