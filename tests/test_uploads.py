@@ -14,7 +14,11 @@ from tests.support import bag, csv_rows
 from tests.workbook_builder import sheet_xml, workbook
 from tidemill.plans.uploads import queries
 from tidemill.plans.uploads.feeds import READERS, read_workbooks
+from tidemill.plans.uploads.inbox import Inbox
+from tidemill.plans.uploads.schemas import typed_file
 from tidemill.sources.grids import read_folder
+from tidemill.sources.storage import Storage
+from tidemill.sources.tables import SCHEMAS
 
 TOKENS = ["", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan"]
 DECIMAL = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", re.ASCII)
@@ -180,5 +184,72 @@ def test_a_folder_reads_like_the_table(spark, typical, tmp_path, feed):
     for file in files.collect():
         (tmp_path / file.file_path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / file.file_path).write_bytes(file.file_bytes)
-    from_folder = READERS[feed](read_folder(spark, str(tmp_path)).where(f"feed = '{feed}'")).rows
+    from_folder = READERS[feed](read_folder(spark, str(tmp_path / "inbox")).where(f"feed = '{feed}'")).rows
     assert bag(from_folder.drop("file_path")) == bag(READERS[feed](files).rows.drop("file_path"))
+
+
+# Made up for the tests below: each file with its outcome, stored rows and bad values.
+INBOX = {
+    "product_map/a.csv": (b"map_code,new_bda_brand_names\nP1,Caf\xe9\n", "loaded", 1, 0),
+    "product_map/2024/b.csv": (b"map_code,new_bda_brand_names\nP2,Ol\xe9\nP2,x\n", "loaded", 2, 0),
+    "product_map/_draft.csv": (b"map_code,new_bda_brand_names\n", "loaded", 0, 0),
+    "product_map/.old/empty.csv": (b"", "empty", 0, 0),
+    "hierarchy/h.csv": (",".join(HIERARCHY).encode() + b"\n1,E,,,,,,\nx,E,,,,,,\nx,E,,,,,,\n", "loaded", 1, 2),
+    "benefits/cut.csv": (b'bid_id,Year\n"A', "unreadable", 0, 0),
+    "benefits/short.csv": (b"bid_id,Year\nA,2024\n", "incomplete", 0, 0),
+    "prevalence/p.csv": (b"State,County,a,b,c\nS,X,1.5,*,NA\n", "loaded", 3, 1),
+    "workbook/part.xlsx": (workbook({"uf": sheet_xml(["Index", "pos_add_ben"], [1, "pos_1"])}), "incomplete", 1, 0),
+    "workbook/other.xlsx": (workbook({"notes": ""}), "incomplete", 0, 0),
+    "workbook/broken.xlsx": (b"PK", "unreadable", 0, 0),
+    "Hierarchy/empty.csv": (b"", "unknown_feed", 0, 0),
+}
+
+
+@pytest.fixture
+def inbox_table(frame):
+    return frame(SCHEMAS["uploaded_files"], *((path, path.split("/")[0], file[0]) for path, file in INBOX.items()))
+
+
+def test_a_folder_has_its_empty_hidden_and_nested_files(spark, inbox_table, tmp_path):
+    for path, (content, *_) in INBOX.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(content)
+    found = read_folder(spark, str(tmp_path)).collect()
+    assert bag((path.removeprefix(f"{tmp_path}/"), *rest) for path, *rest in found) == bag(inbox_table)
+
+
+def test_every_file_is_ingested_once_even_after_a_stop(spark, inbox_table, data_dir, output, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    queries.ingest_upload_inbox(spark, data_dir(uploaded_files=inbox_table.limit(1)), output)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Storage, "create_text", stop)
+        queries.ingest_upload_inbox(spark, data_dir(uploaded_files=inbox_table), output)
+    assert Inbox(spark, output).rows("product_map").count() == 1
+
+    for _ in range(2):
+        manifest = queries.ingest_upload_inbox(spark, data_dir(), output)
+        assert bag(manifest) == bag((path, path.split("/")[0], *file[1:]) for path, file in INBOX.items())
+    assert bag(Inbox(spark, output).rows("product_map").select("new_bda_brand_names")) == bag([["Café"], ["Olé"], "x"])
+
+
+def test_cells_are_typed_by_their_column_in_their_own_file(spark, frame, data_dir, output):
+    files = {"a": "n, x ,pbp_b19b_states_ehc_uf\n007,1,01\n\n +8 ,.5e1,NA\n,,\n", "b": "n\n 1\n*\n", "c": "", "d": "n\n"}
+    table = frame(SCHEMAS["uploaded_files"], *((path, "benefits", text.encode()) for path, text in files.items()))
+    rows = queries.read_files_with_inferred_types(spark, data_dir(uploaded_files=table), output)
+    columns = [(1, "n", "bigint"), (2, "x", "double"), (3, "pbp_b19b_states_ehc_uf", "string")]
+    expected = [
+        ("a", number, *column, *(value if kind == column[2] else None for kind in ("bigint", "double", "string")))
+        for number, record in enumerate([(7, 1.0, "01"), (8, 5.0, None), (None, None, None)], start=1)
+        for column, value in zip(columns, record, strict=True)
+    ]
+    expected += [("b", number, 1, "n", "string", None, None, cell) for number, cell in ((1, " 1"), (2, "*"))]
+    assert bag(rows) == bag(expected)
+    assert [row["file_path"] for row in csv_rows(f"{output}/problems")] == ["c"]
+
+    own = typed_file(table, "a", keep_text=["n"])
+    assert own.dtypes == [("n", "string"), ("x", "double"), ("pbp_b19b_states_ehc_uf", "bigint")]
+    assert bag(own) == bag([("007", 1.0, 1), (" +8 ", 5.0, None), (None, None, None)])
+    with pytest.raises(ValueError, match="c: unreadable"):
+        typed_file(table, "c")

@@ -27,6 +27,7 @@ from tidemill.plans.media.refresh import ARGUMENTS, MediaRefresh, MediaSources,
 from tidemill.plans.profiling import queries as profiling_queries
 from tidemill.plans.uploads import queries as upload_queries
 from tidemill.plans.uploads.feeds import READERS
+from tidemill.plans.uploads.inbox import Inbox
 from tidemill.plans.uploads.schemas import file_schemas
 from tidemill.runtime import build_session
 from tidemill.sources.grids import read_folder
@@ -103,11 +104,13 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--hierarchy", required=True, help=f"a .csv file, {_TABLE}")
     refresh.add_argument("--dry-run", action="store_true", help="check and report, but publish nothing")
     refresh.add_argument("--keep-null-keys", action="store_true", help="also publish rows with a null in a key")
+    refresh.add_argument("--further-columns", action="store_true", help="also publish the hierarchy's other columns")
 
     read = add_command("read", _read)
     read.add_argument("feed", choices=READERS)
     read.add_argument("folder")
     add_command("infer", _infer).add_argument("folder", help="holds a folder of files per feed")
+    add_command("ingest", _ingest).add_argument("folder", help="holds a folder of files per feed")
 
     run = commands.add_parser("run", help="Run a query on a folder of Parquet tables; 'run --help' lists them.")
     queries = run.add_subparsers(required=True, metavar="QUERY")
@@ -151,7 +154,8 @@ def _score(spark: SparkSession, arguments: Namespace) -> None:
 def _refresh(spark: SparkSession, arguments: Namespace) -> int:
     """Check and publish one quarter of impressions, and print the outcome as JSON."""
     sources = MediaSources(arguments.delivery, arguments.products, arguments.hierarchy)
-    refresh = MediaRefresh(spark, sources, arguments.output, arguments.dry_run, arguments.keep_null_keys)
+    options = (arguments.dry_run, arguments.keep_null_keys, arguments.further_columns)
+    refresh = MediaRefresh(spark, sources, arguments.output, *options)
     outcome = refresh.run(**{name: getattr(arguments, name) for name in ARGUMENTS})
     print(json.dumps({field.name: getattr(outcome, field.name) for field in fields(outcome) if field.repr}))
     return int(outcome.status != Status.SUCCESS)
@@ -166,3 +170,8 @@ def _read(spark: SparkSession, arguments: Namespace) -> None:
 def _infer(spark: SparkSession, arguments: Namespace) -> None:
     """Describe the columns of every uploaded CSV file in a Parquet table."""
     write_table(file_schemas(read_folder(spark, arguments.folder)), f"{arguments.output}/file_schemas")
+
+
+def _ingest(spark: SparkSession, arguments: Namespace) -> None:
+    """Store the rows of every uploaded file that is new, and note each file in the manifest."""
+    Inbox(spark, arguments.output).ingest(read_folder(spark, arguments.folder)).groupBy("feed", "outcome").count().show()

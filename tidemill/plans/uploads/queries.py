@@ -5,11 +5,14 @@ Reports go to ``output``, or to a new folder in the cluster's shared folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.operators.filters import filter_equals
 from tidemill.plans.uploads.feeds import READERS
-from tidemill.plans.uploads.schemas import file_schemas
+from tidemill.plans.uploads.inbox import Inbox
+from tidemill.plans.uploads.schemas import MASK_COLUMNS, file_schemas, typed_cells
 from tidemill.runtime import work_folder
 from tidemill.sources.tables import load_table
 
@@ -65,6 +68,27 @@ def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_schemas(load_table(spark, data_dir, "uploaded_files"))
 
 
+def read_files_with_inferred_types(
+    spark: SparkSession, data_dir: str, output: str | None = None, keep_text: Sequence[str] = MASK_COLUMNS
+) -> DataFrame:
+    """Read the uploaded CSV files without a declared schema.
+
+    One row per file, record and column, with the cell under the type that holds its whole column in that file. The
+    columns in ``keep_text`` stay text. Files that can't be read are listed in ``problems``.
+    """
+    reading = typed_cells(load_table(spark, data_dir, "uploaded_files"), keep_text)
+    return reading.write_reports(output or work_folder(spark, "typed_uploads"))
+
+
+def ingest_upload_inbox(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Take each uploaded file into the stored table of its feed, once, and account for all of them.
+
+    Returns the ``manifest``: one row per file with its ``outcome``, its ``stored_rows`` and its ``bad_values``.
+    """
+    inbox = Inbox(spark, output or work_folder(spark, "inbox"))
+    return inbox.ingest(load_table(spark, data_dir, "uploaded_files"))
+
+
 def _read_feed(spark: SparkSession, data_dir: str, feed: str, output: str | None) -> DataFrame:
     files = filter_equals(load_table(spark, data_dir, "uploaded_files"), "feed", feed)
     return READERS[feed](files).write_reports(output or work_folder(spark, f"{feed}_uploads"))

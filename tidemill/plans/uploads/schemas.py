@@ -1,25 +1,89 @@
-"""Inferring the schema of each uploaded CSV file on its own, to show drift between submissions."""
+"""Inferring the schema of each uploaded CSV file on its own, to show drift and to read its cells typed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.numbers import narrowest_type
 from tidemill.functions.text import trim
+from tidemill.operators.filters import filter_equals
+from tidemill.operators.joins import join_on
+from tidemill.plans.benefits.programmes import MASK_HEADING_PREFIX
 from tidemill.plans.media.mappings import PRODUCT_ENCODING
+from tidemill.plans.uploads.feeds import Reading
+from tidemill.runtime import materialize
 from tidemill.sources.grids import cell_at, csv_blocks
 
+# Masks look like numbers, but have leading zeros and may exceed 64 bits.
+MASK_COLUMNS = (f"{MASK_HEADING_PREFIX}*",)
+
 
 def file_schemas(files: DataFrame) -> DataFrame:
     """Describe every column of every CSV file in a table of ``file_path``, ``feed`` and ``file_bytes``.
 
     ``loses_zeros`` marks a column of codes that a numeric reading would damage.
     """
+    return _describe_columns(_blocks(files))
+
+
+def typed_cells(files: DataFrame, keep_text: Collection[str] = MASK_COLUMNS) -> Reading:
+    """Give every cell of every CSV file as a value of the type inferred for its column in that file.
+
+    The columns in ``keep_text`` stay text; a name that ends in ``*`` stands for all that start so. Text is untouched,
+    and typing never turns a cell null. Files that can't be read are listed in ``problems``.
+    """
+    blocks = _typed_blocks(files, keep_text)
+    records = blocks.select("file_path", "columns", F.inline("records"))
+    cells = records.select("file_path", "row_no", "cells", F.inline("columns"))
+    cell, kind = cell_at(F.col("column_no") - 1), F.col("inferred_type")
+    rows = cells.select(
+        "file_path",
+        (F.col("row_no") - 1).cast("bigint").alias("record_no"),
+        "column_no",
+        "column_name",
+        kind,
+        *(F.when(kind == name, _as_type(cell, name)).alias(f"{name}_value") for name in ("bigint", "double", "string")),
+    )
+    return Reading(rows, {"problems": blocks.where("problem IS NOT NULL").select("file_path", "problem")})
+
+
+def typed_file(files: DataFrame, file_path: str, keep_text: Collection[str] = MASK_COLUMNS) -> DataFrame:
+    """Read one CSV file as a table of its own columns, typed as by ``typed_cells``; a ``ValueError`` tells why not."""
+    blocks = _typed_blocks(filter_equals(files, "file_path", file_path), keep_text)
+    problem, columns = blocks.select("problem", "columns").first() or ("no such CSV file", None)
+    if problem:
+        raise ValueError(f"{file_path}: {problem}")
+    values = [_as_type(cell_at(F.lit(number - 1)), kind).alias(name) for number, name, kind in columns]
+    return blocks.select(F.inline("records")).select(*values)
+
+
+def _as_type(cell: Column, kind: str) -> Column:
+    return cell if kind == "string" else trim(cell).cast(kind)
+
+
+def _blocks(files: DataFrame) -> DataFrame:
     encoding = F.when(F.col("feed") == "product_map", PRODUCT_ENCODING).otherwise("utf-8-sig")
+    return csv_blocks(files.where("feed != 'workbook'"), encoding)
+
+
+def _typed_blocks(files: DataFrame, keep_text: Collection[str]) -> DataFrame:
+    """Parse the files once, and give each block the ``columns`` of its file, so that no cell has to be shuffled."""
+    blocks, name = materialize(_blocks(files)), F.col("column_name")
+    matches = [name.startswith(each[:-1]) if each.endswith("*") else name == each for each in keep_text]
+    kind = F.when(reduce(or_, matches, F.lit(False)), "string").otherwise(F.col("inferred_type"))
+    columns = F.sort_array(F.collect_list(F.struct("column_no", name, kind.alias("inferred_type"))))
+    by_file = _describe_columns(blocks).groupBy("file_path").agg(columns.alias("columns"))
+    return join_on(blocks, by_file, ["file_path"], "left")
+
+
+def _describe_columns(blocks: DataFrame) -> DataFrame:
     cells = (
-        csv_blocks(files.where("feed != 'workbook'"), encoding)
-        .select("file_path", "header", F.inline_outer("records"))
+        blocks.select("file_path", "header", F.inline_outer("records"))
         .select("*", F.posexplode("header").alias("place", "column_name"))
         .withColumn("cell", trim(cell_at(F.col("place"))))
     )

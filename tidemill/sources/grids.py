@@ -9,20 +9,25 @@ from __future__ import annotations
 
 import csv
 import io
+import posixpath
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import batched, chain
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tidemill.functions.text import MISSING_TOKENS, null_if_missing, trim
+from tidemill.runtime import small_frame
+from tidemill.sources.storage import Storage, file_system
 
 # A sheet's name, its header, and its records with their numbers.
 type Sheet = tuple[str | None, Sequence[str], Iterable[tuple[int, Sequence[str | None]]]]
 
 _RECORDS_PER_BLOCK = 2000
+_BYTES_PER_TASK = 64 << 20
 _LONGEST_CELL = 2**31 - 1
 _BLOCK = pa.schema(
     {
@@ -37,12 +42,29 @@ _BLOCK = pa.schema(
 
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """List the files under a path with their bytes. A file's ``feed`` is the name of the folder that it is in.
+    """Give every file at or under a path with its bytes. Its ``feed`` is the first folder below the path, or empty.
 
-    Spark passes over empty files and names that start with ``.`` or ``_``.
+    Spark's own readers pass over empty files and names that start with ``.`` or ``_``, so the driver lists the names
+    and tasks fetch the bytes. Only the checksum that Hadoop keeps beside a local file is left out.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.selectExpr("path AS file_path", "split_part(path, '/', -2) AS feed", "content AS file_bytes")
+    location = Storage(spark).absolute(path)
+    system, root = file_system(location)
+    top = system.get_file_info(root)
+    found = [top] if top.is_file else system.get_file_info(FileSelector(root, recursive=True))
+    checksums = {f"{posixpath.dirname(file.path)}/.{file.base_name}.crc" for file in found}
+    files = [file for file in found if file.is_file and file.path not in checksums]
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = file_system(location)
+        for name in chain.from_iterable(batch["name"].to_pylist() for batch in batches):
+            with system.open_input_file(root + name) as stream:
+                yield pa.record_batch({"name": [name], "file_bytes": [stream.read()]})
+
+    tasks = max(sum(file.size for file in files) // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    names = small_frame(spark, [(file.path.removeprefix(root),) for file in files], "name string")
+    fetched = names.repartition(max(1, min(tasks, len(files)))).mapInArrow(fetch, "name string, file_bytes binary")
+    feed = F.regexp_extract("name", "^/([^/]+)/", 1)
+    return fetched.select(F.concat(F.lit(path.rstrip("/")), "name").alias("file_path"), feed.alias("feed"), "file_bytes")
 
 
 def read_blocks(files: DataFrame, read_sheets: Callable[..., Iterable[Sheet]], *arguments: Column) -> DataFrame:

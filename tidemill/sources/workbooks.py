@@ -35,9 +35,8 @@ def _read_workbook(content: bytes, wanted: frozenset[str]) -> list[Sheet]:
             sheets = list(_read_sheets(archive, wanted))
     except _DAMAGE as error:
         raise ValueError(f"not a whole workbook ({error})") from error
-    if not sheets:
-        raise ValueError("the workbook has none of the wanted sheets")
-    return sheets
+    # A nameless, empty sheet stands for a sound workbook that has none of the wanted ones.
+    return sheets or [(None, [], [])]
 
 
 def _read_sheets(archive: zipfile.ZipFile, wanted: frozenset[str]) -> Iterator[Sheet]:
