@@ -4,25 +4,30 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable
-from itertools import batched
+from functools import partial
+from itertools import batched, chain, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tidemill.llm.batches import pack_rows, unpack_rows
+from tidemill.llm.batches import bounds_of, pack_rows, unpack_rows
 
 END_ID = 0
 
 # Ids travel as binary values of little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
 
-# A worker remembers the ids of this many chunks of at most this many characters: about 70 MB.
-_CACHED_CHUNKS, _CACHED_CHUNK_LENGTH = 500_000, 32
-_CHUNKS_PER_CALL = 2048
+# A worker remembers the ids of this many chunks of at most this many bytes: about 90 MB.
+_CACHED_CHUNKS, _CACHED_CHUNK_BYTES = 600_000, 32
+_CHUNKS_PER_RUN, _RUNS_PER_CALL = 32, 128
+
+_BLANK = ord(" ")
 
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -52,7 +57,7 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str | None) -> Callable[
 class Encoder:
     """Gives exactly the tokenizer's ids, but encodes a frequent word only once.
 
-    A byte-level tokenizer never merges across the blank that opens a word, or across a line break that follows one.
+    A byte-level tokenizer never merges across the blank that opens a word, or a letter with other ASCII after it.
     Texts are cut into chunks at those places and the chunks' ids are cached. Other tokenizers get whole texts.
     """
 
@@ -69,39 +74,62 @@ class Encoder:
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
-            and not any(t["lstrip"] or t["rstrip"] or t["content"].split() != [t["content"]] for t in added)
+            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in added)
         )
-        self._opens_word = np.arange(256) > ord(" ")
+        self._added_tokens = re.compile(b"|".join(re.escape(token["content"].encode()) for token in added) or b"^$")
+        self._opens_word = np.arange(256) > _BLANK
         self._opens_word[[*_WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False
 
+        # A byte-level vocabulary spells each byte as one character.
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        sizes.update({token["id"]: len(token["content"].encode()) for token in added})
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode texts without nulls, each followed by ``END_ID``; return all ids and the bounds of the texts."""
-        data, text_bounds = unpack_rows(texts, "u1")
-        chunk_bounds = self._chunk_bounds(data, text_bounds)
-        chunks = pack_rows(data, chunk_bounds).view(pa.string()).dictionary_encode()
-        ids, id_bounds = unpack_rows(self._ids_of(chunks.dictionary).take(chunks.indices), ID_TYPE)
-        bounds = id_bounds[np.searchsorted(chunk_bounds, text_bounds)]
+        ids, bounds = self._by_chunks(texts) if self._splits_at_words else self._whole(texts)
         return np.insert(ids, bounds[1:], END_ID), bounds + np.arange(len(bounds))
 
-    def _chunk_bounds(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        lists = [each.ids for each in self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(lists), ID_TYPE), bounds_of([len(ids) for ids in lists])
+
+    def _by_chunks(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, text_bounds = unpack_rows(texts, "u1")
         cut = np.zeros(len(data) + 1, bool)
+        cut[:-2] = (data[:-1] == _BLANK) & self._opens_word[data[1:]]
+        is_letter = (data | 0x20) - ord("a") < 26
+        cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+        for token in self._added_tokens.finditer(data):
+            cut[token.start() + 1 : token.end()] = False
         cut[text_bounds] = True
-        if self._splits_at_words:
-            blanks = np.flatnonzero(data[:-1] == ord(" "))
-            cut[blanks[self._opens_word[data[blanks + 1]]]] = True
-            line_ends = np.flatnonzero(data[1:] == ord("\n"))
-            cut[line_ends[(data[line_ends] > ord(" ")) & (data[line_ends] < 0x80)] + 1] = True
-        return np.flatnonzero(cut)
-
-    def _ids_of(self, distinct_chunks: pa.Array) -> pa.Array:
-        chunks = distinct_chunks.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._cache.get, chunks))
+
+        chunk_bounds = np.flatnonzero(cut)
+        chunks = pack_rows(data, chunk_bounds).dictionary_encode()
+        ids, id_bounds = unpack_rows(self._cached_ids(chunks.dictionary).take(chunks.indices), ID_TYPE)
+        return ids, id_bounds[np.searchsorted(chunk_bounds, text_bounds)]
+
+    def _cached_ids(self, chunks: pa.Array) -> pa.Array:
         if len(self._cache) > _CACHED_CHUNKS:
-            self._cache = {chunk: ids for chunk, ids in zip(chunks, encoded, strict=True) if ids is not None}
-        for places in batched([place for place, ids in enumerate(encoded) if ids is None], _CHUNKS_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast([chunks[place] for place in places], add_special_tokens=False)
-            for place, encoding in zip(places, encodings, strict=True):
-                encoded[place] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(chunks[place]) <= _CACHED_CHUNK_LENGTH:
-                    self._cache[chunks[place]] = encoded[place]
-        return pa.array(encoded, pa.large_binary())
+            # Common chunks turn up early, so the older half is the one to keep.
+            self._cache = dict(islice(self._cache.items(), _CACHED_CHUNKS // 2))
+        keys = chunks.to_numpy(zero_copy_only=False)
+        known = pa.array(list(map(self._cache.get, keys)), pa.binary())
+        if not known.null_count:
+            return known
+        is_new = known.is_null().to_numpy(zero_copy_only=False)
+        fresh = self._fresh_ids(chunks.filter(is_new))
+        is_short = pc.binary_length(chunks).to_numpy()[is_new] <= _CACHED_CHUNK_BYTES
+        self._cache.update(zip(keys[is_new][is_short], fresh.to_numpy(zero_copy_only=False)[is_short], strict=True))
+        return pc.replace_with_mask(known, is_new, fresh)
+
+    def _fresh_ids(self, chunks: pa.Array) -> pa.Array:
+        """Encode many chunks a call, run together where that changes nothing, and part the ids by their bytes."""
+        data, bounds = unpack_rows(chunks, "u1")
+        starts = bounds[:-1]
+        joins = (data[starts] == _BLANK) & self._opens_word[data[np.minimum(starts + 1, bounds[1:] - 1)]]
+        joins[::_CHUNKS_PER_RUN] = False
+        runs = pack_rows(data, np.append(starts[~joins], len(data))).view(pa.string()).to_pylist()
+        encode = partial(self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
+        ids = np.concatenate([np.array(encode([list(held)])[0].ids, ID_TYPE) for held in batched(runs, _RUNS_PER_CALL)])
+        return pack_rows(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
