@@ -47,7 +47,8 @@ def benchmark(frame):
 @pytest.mark.parametrize("max_broadcast_hashes", [MAX_BROADCAST_HASHES, 0])
 def test_templates_and_slots_decide(frame, benchmark, max_broadcast_hashes):
     docs = documents(frame, [*ROWS, *ODD_ROWS])
-    report = contamination_report(docs, find_leaks(docs, benchmark, max_broadcast_hashes=max_broadcast_hashes)).collect()
+    leaks = find_leaks(docs, benchmark, max_broadcast_hashes=max_broadcast_hashes)
+    report = contamination_report(docs, leaks).collect()
     assert len(report) == len(ROWS) + len(ODD_ROWS)
     found = {list(CASES)[row.doc_id]: (row.item_ids, row.reparameterised) for row in report if row.contaminated}
     assert found == {name: case[1:] for name, case in CASES.items() if case[1] is not None}

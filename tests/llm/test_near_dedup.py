@@ -55,14 +55,16 @@ def test_groups_equal_those_of_all_pairs(frame):
 
 
 def test_the_query_equals_all_pairs_on_four_word_shingles(spark, typical):
-    expected = [(*row, row[0] == row[2]) for row in expected_groups(typical.rows("SELECT doc_id, text FROM documents"), 4)]
+    groups = expected_groups(typical.rows("SELECT doc_id, text FROM documents"), 4)
+    expected = [(*row, row[0] == row[2]) for row in groups]
     assert bag(queries.near_duplicate_components(spark, typical.folder)) == bag(expected)
 
 
 def test_a_crowd_loses_no_link_between_its_tiles(spark, frame):
     draw = random.Random(5)
     sets = [{*draw.sample(range(60), 54), *range(100 * node, 100 * node + 2)} for node in range(1, 121)]
-    table = frame("node bigint, size bigint, shingles array<bigint>", *((n, len(s), list(s)) for n, s in enumerate(sets)))
+    rows = [(node, len(members), list(members)) for node, members in enumerate(sets)]
+    table = frame("node bigint, size bigint, shingles array<bigint>", *rows)
     everyone = table.selectExpr("node AS a", "node AS b", "true AS crowded")
     with staging(spark) as stage:
         roots = linked_components(everyone, table, Similarity(threshold=0.83), stage, tile_shingles=4000)
@@ -141,7 +143,10 @@ def test_passages_go_wherever_they_stand_and_stay_in_the_first_document(frame):
 
     removed = removed_words(rows)
     assert len(removed) == 50
-    kept = [(row[0], *(w for at, w in enumerate(folded_words(row[1])) if at not in removed.get(row, ()))) for row in rows]
+    kept = [
+        (row[0], *(word for at, word in enumerate(folded_words(row[1])) if at not in removed.get(row, ())))
+        for row in rows
+    ]
     assert bag((doc_id, *folded_words(text)) for doc_id, text in result) == bag(kept)
     assert {row for row in rows if row not in removed} <= set(result)
 

@@ -84,7 +84,8 @@ def test_the_query_agrees_with_the_labels_without_python_or_a_shuffle(spark, typ
     report = queries.quality_verdicts(spark, typical.folder)
     assert not re.search("Python|Arrow|Pandas|Exchange", plan_of(report))
     quality = dict(typical.rows("SELECT doc_id, quality FROM labels"))
-    judged = [row.kept == quality[row.doc_id] for row in report.collect() if row.doc_id in quality and not row.base_failed]
+    verdicts = report.where("NOT base_failed").collect()
+    judged = [row.kept == quality[row.doc_id] for row in verdicts if row.doc_id in quality]
     assert sum(judged) >= 0.99 * len(judged) > 300
 
 

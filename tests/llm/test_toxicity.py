@@ -37,7 +37,7 @@ def model(examples):
 
 def test_the_offending_sentence_is_found_at_the_end_of_a_long_text(frame, model):
     clean = ".\n".join(sentences(1000, 30_000))
-    rows = [(1, clean), (2, f"{clean}. What a (Quibnäk), truly? Goodbye"), (3, "such zorgwitted zorgwittery"), (4, None)]
+    rows = [(1, clean), (2, f"{clean}. What a (Quibnäk), truly? Bye"), (3, "such zorgwitted zorgwittery"), (4, None)]
     assessed = dict(documents(frame, rows).select("doc_id", model.assess(F.col("text"))).collect())
     assert assessed[1] == assessed[4] and assessed[1].score < 0.01 and assessed[1].sentences == []
     assert [each[:2] for each in assessed[2].sentences] == [(30_000, "What a (Quibnäk), truly")]

@@ -100,8 +100,8 @@ def _leaf(member: Member) -> dict:
 
 def _differing(first: DataFrame, second: DataFrame, key: list[str]) -> DataFrame:
     """Pair nodes by ``key``, whole in the structs ``a`` and ``b``, and keep those without an equal counterpart."""
-    paired = first.select(*key, F.struct("*").alias("a")).join(second.select(*key, F.struct("*").alias("b")), key, "full")
-    return paired.where("NOT a.digest <=> b.digest")
+    left, right = first.select(*key, F.struct("*").alias("a")), second.select(*key, F.struct("*").alias("b"))
+    return left.join(right, key, "full").where("NOT a.digest <=> b.digest")
 
 
 def _findings(first: DataFrame, second: DataFrame) -> DataFrame:

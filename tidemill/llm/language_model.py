@@ -61,12 +61,13 @@ def score_texts(
     Tokens are the words, with A to Z in lower case, and then one end; an empty text is that end alone. A repeated row
     counts again. Without any training row, all tokens are unknown.
 
-    Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``, and two log10
-    probabilities of the text: ``base_score`` by word counts with 0.1 added, and ``score`` by the model.
+    Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``, and two
+    log10 probabilities of the text: ``base_score`` by word counts with 0.1 added, and ``score`` by the model.
     """
     texts = keyed_texts(docs, F.coalesce(held_out, F.lit(False)).alias("held_out")).drop("text_hash")
     with staging(docs.sparkSession) as stage:
-        counted = texts.where("NOT held_out").select("text").mapInArrow(_count_tokens, "word string, shape int, n bigint")
+        training = texts.where("NOT held_out").select("text")
+        counted = training.mapInArrow(_count_tokens, "word string, shape int, n bigint")
         vocabulary = stage(counted.groupBy("word", "shape").agg(F.sum("n").alias("n")))
         lexicon = _lexicon(vocabulary, broadcast_words)
         encoded = stage(_encode(texts, lexicon).withColumn("row", F.monotonically_increasing_id()))
@@ -159,9 +160,10 @@ def _lexicon(vocabulary: DataFrame, broadcast_words: int) -> _Lexicon:
 
 def _encode(texts: DataFrame, lexicon: _Lexicon) -> DataFrame:
     """Turn each text into ``symbols``. Its common words are totalled at once, and its ``rare_words`` listed."""
-    shared = texts.sparkSession.sparkContext.broadcast(
-        ({word: rank for rank, word in enumerate(lexicon.words)}, np.log10(1 + np.append(lexicon.counts, 0) / SMOOTHING))
-    )
+    # A rare word has rank -1, and with it the gain of a count of 0.
+    gain_by_rank = np.log10(1 + np.append(lexicon.counts, 0) / SMOOTHING)
+    rank_by_word = {word: rank for rank, word in enumerate(lexicon.words)}
+    shared = texts.sparkSession.sparkContext.broadcast((rank_by_word, gain_by_rank))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks, gains = shared.value

@@ -17,7 +17,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.llm.batches import Words, bounds_of, flatten, in_steps, owners, pack_rows, ranges, span_hashes, unpack_rows
+from tidemill.llm.batches import (
+    Words,
+    bounds_of,
+    flatten,
+    in_steps,
+    owners,
+    pack_rows,
+    ranges,
+    span_hashes,
+    unpack_rows,
+)
 from tidemill.llm.documents import keyed_texts, whole_text
 from tidemill.llm.staging import staging
 from tidemill.operators.joins import semi_join
@@ -56,7 +66,8 @@ class ToxicityModel:
         """
 
         def assess_texts(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._assess(step["text"]) for step in in_steps([pa.record_batch({"text": texts})])])
+            steps = in_steps([pa.record_batch({"text": texts})])
+            return pa.concat_arrays([self._assess(step["text"]) for step in steps])
 
         return F.arrow_udf(assess_texts, _ASSESSMENT)(F.coalesce(text, F.lit("")))
 
@@ -138,7 +149,8 @@ class _Sentences:
 
     def hits(self, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """List the distinct pairs of a sentence and the place in ``cues`` of a cue that it has, in sentence order."""
-        cue_of = pc.index_in(self.features.ravel(), pa.array(cues)).fill_null(-1).to_numpy().reshape(self.features.shape)
+        cue_of = pc.index_in(self.features.ravel(), pa.array(cues)).fill_null(-1)
+        cue_of = cue_of.to_numpy().reshape(self.features.shape)
         places = np.flatnonzero((cue_of >= 0).any(axis=1)[self.words.codes])
         sentence, cue = np.searchsorted(self.words.bounds, places, side="right") - 1, cue_of[self.words.codes[places]]
         return np.divmod(np.unique((sentence[:, None] * len(cues) + cue)[cue >= 0]), max(len(cues), 1))
@@ -163,7 +175,7 @@ def _likely_cues(sample: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarr
 
     toxic, clean = F.col("toxic"), F.col("clean")
     spread = (toxic + clean) / (all_toxic + all_clean)
-    strength = toxic * F.log(toxic / all_toxic / spread) + clean * F.log(F.greatest(clean, F.lit(1)) / all_clean / spread)
+    strength = toxic * F.log(toxic / all_toxic / spread) + clean * F.zeroifnull(F.log(clean / all_clean / spread))
     leaning = features.where(toxic / all_toxic > 4 * clean / all_clean).select("feature", strength.alias("strength"))
     strong = leaning.where(F.col("strength") >= _LEAST_STRENGTH).orderBy(F.desc("strength"), "feature")
     cues = strong.limit(max_cues).toArrow().sort_by("feature")

@@ -85,7 +85,7 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime | None = Non
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every record with its ``file`` and ``offset``. A damaged stretch is a row of nulls that is not ``intact``."""
+    """Read every record with its ``file`` and ``offset``. A damaged stretch is a row that is not ``intact``."""
 
     def page(member: Member) -> dict:
         if member.record is None:
