@@ -115,6 +115,7 @@ def test_a_notebook_keeps_numbers_that_no_float_can_hold(spark, frame, data_dir)
     texts = {"a.ipynb": f'{{"n": [{", ".join(numbers)}]}}', "b.ipynb": '{"a":NaN}', "c.ipynb": '{"a":-Infinity}'}
     folder = data_dir(source_files=frame("file_path string, file_text string", *texts.items()))
     stamped, *failed = sorted(queries.stamp_notebooks(spark, folder).collect())
-    assert json.loads(stamped.new_text, parse_float=str, parse_int=str) == {"n": numbers, "metadata": {"license": NOTICE}}
+    as_written = json.loads(stamped.new_text, parse_float=str, parse_int=str)
+    assert as_written == {"n": numbers, "metadata": {"license": NOTICE}}
     assert stamped.new_text.count('"') == 8
     assert [tuple(row) for row in failed] == [(path, "failed", texts[path]) for path in ("b.ipynb", "c.ipynb")]

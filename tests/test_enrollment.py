@@ -99,12 +99,16 @@ def test_a_strict_load_of_bad_users_leaves_no_clients_behind(spark, frame, data_
 
 
 @pytest.mark.parametrize(
-    ("query", "wide_scans"),
-    [(queries.load_enrollment_fact, 1), (queries.deploy_declared_tables, 1), (queries.merge_enrollment_restatements, 2)],
+    ("query", "loads"),
+    [
+        (queries.load_enrollment_fact, 1),
+        (queries.deploy_declared_tables, 1),
+        (queries.merge_enrollment_restatements, 2),
+    ],
 )
-def test_a_load_reads_the_whole_feed_once(spark, typical, scans_of, query, wide_scans):
+def test_a_load_reads_the_whole_feed_once(spark, typical, scans_of, query, loads):
     query(spark, typical.folder)
-    assert sum("stability_index" in scan for scan in scans_of("enrollment_feed")) == wide_scans
+    assert sum("stability_index" in scan for scan in scans_of("enrollment_feed")) == loads
 
 
 def test_one_changed_user_is_one_written_row(spark, typical, output):

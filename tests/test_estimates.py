@@ -110,7 +110,8 @@ def test_clusters_of_many_distinct_designs_do_not_depend_on_partitioning(frame):
 def test_rare_designs_get_their_clusters_when_all_common_ones_lie_in_one(spark, frame, data_dir, output):
     rng = np.random.default_rng(3)
     common = np.repeat(np.arange(1100), 3)
-    rare = np.concatenate([high << 11 | rng.choice(2048, 1400, replace=False) for high in (15, 51, 85, 240, 300, 455, 510)])
+    families = (15, 51, 85, 240, 300, 455, 510)
+    rare = np.concatenate([family << 11 | rng.choice(2048, 1400, replace=False) for family in families])
     masks = [(str(n), "ssbci", 2024, 1, f"{mask:b}") for n, mask in enumerate([*common, *rare])]
     folder = data_dir(plan_benefits=frame(SCHEMAS["plan_benefits"], *masks))
     rows = benefits.cluster_plan_benefits(spark, folder, output).collect()

@@ -106,14 +106,15 @@ def test_a_backfill_reads_whole_rows_only_of_the_quarters_that_need_them(spark,
 
 def test_further_hierarchy_columns_are_published_and_bad_ids_reported(spark, sources, tmp_path, output):
     headings = "campaign_id,Event_Key,Event_Name,Hispanic,Campaign,Chapter,Brand_chapter,MT_brand, Region ,buy,dma"
-    lines = ["1,E,a,b,c,d,e,f, north,old,", "1,E,a,b,c,d,e,f,north,new,", "1,E,a,b,c,d,e,f,south,,y", '"1,002",E,,,,,,,,,']
-    (tmp_path / "hierarchy.csv").write_text("\n".join([headings, *lines]))
+    lines = ["1,E,a,b,c,d,e,f, north,old,", "1,E,a,b,c,d,e,f,north,new,", "1,E,a,b,c,d,e,f,south,,y"]
+    (tmp_path / "hierarchy.csv").write_text("\n".join([headings, *lines, '"1,002",E,,,,,,,,,']))
     inputs = replace(sources(), hierarchy=str(tmp_path / "hierarchy.csv"))
     outcome = MediaRefresh(spark, inputs, output, further_columns=True).run(**REQUEST)
 
     assert outcome.rows.columns[-4:] == ["Region", "dma_y", "tactic", "refresh_qtr"]
     load, review = (csv_rows(f"{output}/{copy}/period=FY22Q1") for copy in ("load", "review"))
-    assert sorted((row["Region"], row["dma_x"], row["dma_y"]) for row in load) == [("north", "X", ""), ("south", "X", "y")]
+    published = sorted((row["Region"], row["dma_x"], row["dma_y"]) for row in load)
+    assert published == [("north", "X", ""), ("south", "X", "y")]
     assert load == review and (outcome.doubled_impressions, outcome.null_counts["dma_y"]) == (10, 1)
     assert [row["campaign_id"] for row in csv_rows(f"{output}/unreadable_hierarchy_rows")] == ["1,002"]
 

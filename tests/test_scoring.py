@@ -120,8 +120,9 @@ def test_uploaded_files_score_like_the_same_rows_in_the_table(spark, any_data):
 def test_each_submission_is_scored_alone_and_unlisted_plans_are_reported(spark, frame, data_dir, output):
     header, mask = "bid_id,Year,pbp_vbid_group_id,pbp_b19b_states_ehc_uf\n", "1".ljust(14, "0")
     files = {"one": f"A,2024,1,{mask}\nB,2024,1,{mask}", "two": f"A,2024,1,{mask}\nA,2024,2,{mask}\nA,next,1,{mask}"}
+    uploads = [(name, "benefits", (header + text).encode()) for name, text in files.items()]
     folder = data_dir(
-        uploaded_files=frame(SCHEMAS["uploaded_files"], *((n, "benefits", (header + t).encode()) for n, t in files.items())),
+        uploaded_files=frame(SCHEMAS["uploaded_files"], *uploads),
         plan_benefits=frame(SCHEMAS["plan_benefits"]),
         plan_landscape=frame(SCHEMAS["plan_landscape"], ("A", "S", "X", None)),
         mapping_sheets=frame(SCHEMAS["mapping_sheets"], ("uf", 1, "pos_1", None), ("main data", 1, None, "a")),

@@ -235,7 +235,8 @@ def test_every_file_is_ingested_once_even_after_a_stop(spark, inbox_table, data_
 
 
 def test_cells_are_typed_by_their_column_in_their_own_file(spark, frame, data_dir, output):
-    files = {"a": "n, x ,pbp_b19b_states_ehc_uf\n007,1,01\n\n +8 ,.5e1,NA\n,,\n", "b": "n\n 1\n*\n", "c": "", "d": "n\n"}
+    mixed = "n, x ,pbp_b19b_states_ehc_uf\n007,1,01\n\n +8 ,.5e1,NA\n,,\n"
+    files = {"a": mixed, "b": "n\n 1\n*\n", "c": "", "d": "n\n"}
     table = frame(SCHEMAS["uploaded_files"], *((path, "benefits", text.encode()) for path, text in files.items()))
     rows = queries.read_files_with_inferred_types(spark, data_dir(uploaded_files=table), output)
     columns = [(1, "n", "bigint"), (2, "x", "double"), (3, "pbp_b19b_states_ehc_uf", "string")]

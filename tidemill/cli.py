@@ -174,4 +174,5 @@ def _infer(spark: SparkSession, arguments: Namespace) -> None:
 
 def _ingest(spark: SparkSession, arguments: Namespace) -> None:
     """Store the rows of every uploaded file that is new, and note each file in the manifest."""
-    Inbox(spark, arguments.output).ingest(read_folder(spark, arguments.folder)).groupBy("feed", "outcome").count().show()
+    manifest = Inbox(spark, arguments.output).ingest(read_folder(spark, arguments.folder))
+    manifest.groupBy("feed", "outcome").count().show()

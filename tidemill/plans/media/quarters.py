@@ -74,7 +74,7 @@ def quarters_of_row(quarters: Sequence[Quarter]) -> Column:
 def in_quarters(delivery: DataFrame, quarters: Sequence[Quarter]) -> DataFrame:
     """Label each row with every quarter that its week lies wholly in; a week across a quarter's end is dropped.
 
-    One scan serves all quarters. The bounds of each unbroken run of them reach that scan, so it skips what lies between.
+    One scan serves all quarters. It gets the bounds of each unbroken run of them, and so skips what lies between.
     """
     runs: list[list[date]] = []
     for quarter in sorted(quarters, key=lambda quarter: quarter.first_day):

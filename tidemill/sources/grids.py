@@ -63,8 +63,8 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
     tasks = max(sum(file.size for file in files) // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
     names = small_frame(spark, [(file.path.removeprefix(root),) for file in files], "name string")
     fetched = names.repartition(max(1, min(tasks, len(files)))).mapInArrow(fetch, "name string, file_bytes binary")
-    feed = F.regexp_extract("name", "^/([^/]+)/", 1)
-    return fetched.select(F.concat(F.lit(path.rstrip("/")), "name").alias("file_path"), feed.alias("feed"), "file_bytes")
+    file_path, feed = F.concat(F.lit(path.rstrip("/")), "name"), F.regexp_extract("name", "^/([^/]+)/", 1)
+    return fetched.select(file_path.alias("file_path"), feed.alias("feed"), "file_bytes")
 
 
 def read_blocks(files: DataFrame, read_sheets: Callable[..., Iterable[Sheet]], *arguments: Column) -> DataFrame:
