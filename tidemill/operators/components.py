@@ -2,11 +2,13 @@
 
 The method alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
 Beyond" (2014), whose number of passes grows with the logarithm of a component's size, not with its diameter.
-After each pass every task also collapses the edges that it holds, which settles small components early.
+After each pass every task also collapses the edges that it holds. Tasks are filled with as many edges as they can
+hold, so small components settle early and a small graph needs no pass at all.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import batched
 
@@ -22,18 +24,21 @@ _EDGES = "graph string, node bigint, root bigint"
 
 # A task collapses this many Arrow batches at a time: two million edges at Spark's default batch size.
 _BATCHES_IN_MEMORY = 200
+EDGES_PER_TASK = 1_000_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Find the least node of each component.
 
     ``edges`` has three columns without nulls: a text label that keeps separate graphs apart, and two bigint nodes.
     The result has ``graph``, ``node`` and ``root`` for every node that isn't the least of its component.
     """
     pairs = edges.toDF("graph", "a", "b").where("a != b")
-    current = _collapse(pairs.selectExpr("graph", "greatest(a, b) AS node", "least(a, b) AS root"))
+    current = materialize_as_table(pairs.selectExpr("graph", "greatest(a, b) AS node", "least(a, b) AS root"))
+    tasks = max(1, math.ceil(current.count() / edges_per_task))
+    current = _collapse(current, tasks)
     while not _is_settled(current):
-        current = _collapse(_small_star(_large_star(current)))
+        current = _collapse(_small_star(_large_star(current)).distinct(), tasks)
     return current
 
 
@@ -65,8 +70,8 @@ def _is_settled(edges: DataFrame) -> bool:
     return degrees.where("points AND degree > 1").isEmpty()
 
 
-def _collapse(edges: DataFrame) -> DataFrame:
-    return materialize_as_table(edges.distinct().mapInPandas(_collapse_batches, _EDGES))
+def _collapse(edges: DataFrame, tasks: int) -> DataFrame:
+    return materialize_as_table(edges.coalesce(tasks).mapInPandas(_collapse_batches, _EDGES))
 
 
 def _collapse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
