@@ -68,8 +68,8 @@ class Banding:
         colliding = stage(join_on(entries, entries.groupBy("bucket").count().where("count > 1"), ["bucket"]))
         few = colliding.where(F.col("count") <= self.bucket_size)
         pairs = few.join(few.selectExpr("bucket", "a AS b"), "bucket").where("a < b")
-        crowded = colliding.where(F.col("count") > self.bucket_size)
-        return pairs.selectExpr("a", "b", "false AS crowded").union(crowded.selectExpr("a", "a", "true")).distinct()
+        crowded = colliding.where(F.col("count") > self.bucket_size).selectExpr("a", "a", "true")
+        return stage(pairs.selectExpr("a", "b", "false AS crowded").union(crowded).distinct())
 
 
 def repeated_passages(

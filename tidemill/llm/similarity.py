@@ -68,7 +68,8 @@ class CandidateIndex(Protocol):
     def candidates(self, nodes: DataFrame, stage: Stage) -> DataFrame:
         """From ``node``, ``size`` and ``signature``, give pairs ``a``, ``b`` and whether ``a`` is ``crowded``.
 
-        Nodes that collide must be paired, or both be crowded. A crowded node may be paired with itself.
+        Nodes that collide must be paired, or both be crowded. A crowded node may be paired with itself. The result is
+        read several times.
         """
 
 
@@ -88,7 +89,7 @@ def similarity_classes(
     equal_sets = sketches.where("size > 0").groupBy("digest", "size", "signature")
     nodes = stage(equal_sets.agg(F.min("node").alias("node")))
 
-    candidates = stage(index.candidates(nodes, stage))
+    candidates = index.candidates(nodes, stage)
     involved = candidates.select(F.explode(F.array("a", "b")).alias("node"))
     sets = stage(fetch_shingle_sets(docs, semi_join(sketches, involved, ["node"]), similarity.shingle_words))
 
@@ -107,7 +108,7 @@ def linked_components(
     links = _verified(candidates.select("a", "b").union(best_hubs), sets, similarity)
 
     edges = links.select(F.lit("links"), "a", "b").union(hubs.select(F.lit("crowds"), "node", "hub.node"))
-    roots = connected_components(stage(edges.toDF("graph", "a", "b")))
+    roots = connected_components(edges)
     components, crowds = roots.where("graph = 'links'"), roots.where("graph = 'crowds'")
 
     members = crowds.selectExpr("root AS crowd", "explode(array(node, root)) AS node").distinct()
