@@ -35,7 +35,7 @@ CASES = {
     "any other numbers": ("Total: " + ", ".join(map(str, range(100, 400))), None, False),
     "too short to tell": ("too few tokens", None, False),
 }
-ROWS = [(n, " ".join([*prose(n, 20), text, *prose(-n - 1, 20)])) for n, (text, _, _) in enumerate(CASES.values())]
+ROWS = [(n, " ".join([*prose(n, 250), text, *prose(-n - 1, 20)])) for n, (text, _, _) in enumerate(CASES.values())]
 
 
 @pytest.fixture

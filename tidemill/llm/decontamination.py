@@ -6,6 +6,8 @@ hash, and a match counts if the document fills the item's slots consistently.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ MIN_ITEM_TOKENS = 5
 # Up to this many 8-byte window hashes are broadcast, to drop all other windows of the corpus before any shuffle.
 MAX_BROADCAST_HASHES = 8_000_000
 
+_BLOCK_WINDOWS = 256
+_SLOTS = _NUMBER, _UNIT, _NAME = "<number>", "<unit>", "<name>"
 _TOKEN = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥°]"
 
 # English words for numbers, and words and signs for units of length, mass, volume, time, speed, money and ratio.
@@ -60,10 +64,9 @@ def find_leaks(
         windows = _windows(_with_template(texts))
         if hashes <= max_broadcast_hashes:
             windows = windows.join(F.broadcast(items.select("hash").distinct()), "hash", "left_semi")
-        found = windows.select(*DOCUMENT_KEY, "hash", "at", _window_of("tokens").alias("found"))
+        found = windows.select(*DOCUMENT_KEY, "hash", _values_hash(), "at", _window_of("tokens").alias("found"))
 
-        matches = join_on(found, items, ["hash"]).withColumn("verbatim", F.col("found") == F.col("expected"))
-        leaks = _coverage(matches.where("verbatim OR mostly_words"))
+        leaks = _coverage(join_on(found, items, ["hash", "values_hash"]))
         return materialize(leaks.where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(min_matched))))
 
 
@@ -94,9 +97,9 @@ def _with_template(texts: DataFrame) -> DataFrame:
     def placeholder(written: Column, token: Column) -> Column:
         is_name = (written != token) & written.rlike(r"^\p{Lu}\p{M}*\p{Ll}")
         return (
-            F.when(token.isin(_NUMBERS) | ((token >= "0") & (token < ":")), "<number>")
-            .when(token.isin(_UNITS), "<unit>")
-            .when(is_name, "<name>")
+            F.when(token.isin(_NUMBERS) | ((token >= "0") & (token < ":")), _NUMBER)
+            .when(token.isin(_UNITS), _UNIT)
+            .when(is_name, _NAME)
             .otherwise(token)
         )
 
@@ -109,18 +112,35 @@ def _with_template(texts: DataFrame) -> DataFrame:
 
 
 def _windows(templates: DataFrame) -> DataFrame:
-    """Give a row for each window of ``width`` tokens, with its start ``at`` (from 1) and its template's ``hash``."""
-    last = F.size("template") - F.col("width") + 1
-    starts = templates.withColumn("at", F.explode(F.when(last >= 1, F.sequence(F.lit(1), last))))
-    return starts.withColumn("hash", F.xxhash64(_window_of("template")))
+    """Give a row for each window of ``width`` tokens, with its start ``at`` (from 1) and its template's ``hash``.
+
+    Texts are first cut into overlapping blocks, so that no row carries all the tokens of a very long one.
+    """
+
+    def starts(step: int) -> Column:
+        last = F.size("template") - F.col("width") + 1
+        return F.when(last >= 1, F.sequence(F.lit(1), last, F.lit(step)))
+
+    def block(first: Column) -> Column:
+        length = _BLOCK_WINDOWS + F.col("width") - 1
+        return F.struct(first.alias("first"), *(F.slice(name, first, length).alias(name) for name in arrays))
+
+    arrays = ("template", "tokens")
+    others = [name for name in templates.columns if name not in arrays]
+    blocks = templates.select(*others, F.inline(F.transform(starts(_BLOCK_WINDOWS), block)))
+    windows = blocks.withColumn("in_block", F.explode(starts(1)))
+    at = F.col("first") + F.col("in_block") - 1
+    return windows.withColumns({"at": at, "hash": F.xxhash64(_window_of("template"))})
 
 
 def _window_of(name: str) -> Column:
-    return F.slice(name, F.col("at"), F.col("width"))
+    return F.slice(name, F.col("in_block"), F.col("width"))
 
 
-def _is_slot(token: Column) -> Column:
-    return token.startswith("<")
+def _values_hash() -> Column:
+    """Hash the tokens of a window that is mostly slots, so that it joins its copies and not every table or list."""
+    plain_words = F.size(reduce(F.array_remove, _SLOTS, _window_of("template")))
+    return F.when(2 * plain_words < F.col("width"), F.xxhash64(_window_of("tokens"))).alias("values_hash")
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -136,11 +156,11 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
         "item_hash",
         "item_tokens",
         "hash",
+        _values_hash(),
         "width",
         F.col("at").alias("item_at"),
         _window_of("template").alias("kind"),
         _window_of("tokens").alias("expected"),
-        (2 * F.size(F.filter(_window_of("template"), _is_slot)) <= F.col("width")).alias("mostly_words"),
     ).distinct()
 
 
@@ -151,14 +171,14 @@ def _coverage(matches: DataFrame) -> DataFrame:
     cells = matches.select(
         *pair,
         (F.col("at") - F.col("item_at")).alias("shift"),
-        "verbatim",
+        (F.col("found") == F.col("expected")).alias("verbatim"),
         F.inline(F.arrays_zip(places, "kind", "expected", "found")),
     )
 
     def distinct(where: Column, *values: str) -> Column:
         return F.size(F.collect_set(F.when(where, F.struct(*values))))
 
-    is_slot, is_name = _is_slot(F.col("kind")), F.col("kind") == "<name>"
+    is_slot, is_name = F.col("kind").isin(*_SLOTS), F.col("kind") == _NAME
     equal_stay_equal = distinct(is_slot, "expected", "found") == distinct(is_slot, "expected")
     names_stay_apart = distinct(is_name, "expected", "found") == distinct(is_name, "found")
     consistent = equal_stay_equal & names_stay_apart
