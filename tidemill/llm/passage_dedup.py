@@ -48,7 +48,7 @@ class Banding:
 
     @classmethod
     def tuned(cls, threshold: float, recall: float = BAND_RECALL, max_hashes: int = 64) -> Banding:
-        """Choose the longest bands, and the fewest, that make a pair at ``threshold`` collide with chance ``recall``."""
+        """Choose the longest and then the fewest bands in which a pair at ``threshold`` has the wanted ``recall``."""
         for rows in range(max_hashes, 0, -1):
             for bands in range(1, max_hashes // rows + 1):
                 if 1 - (1 - threshold**rows) ** bands >= recall:
@@ -132,7 +132,8 @@ def _colliding_windows(docs: DataFrame, width: int, stage: Stage) -> DataFrame:
     id_hash = F.xxhash64("doc_id")
     shared = runs.groupBy("band").agg((F.min(id_hash) != F.max(id_hash)).alias("shared")).where("shared")
     colliding = join_on(runs, shared, ["band"], "left_semi")
-    requests = stage(colliding.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("band", "start", "windows")).alias("runs")))
+    listed = F.collect_set(F.struct("band", "start", "windows"))
+    requests = stage(colliding.groupBy(*DOCUMENT_KEY).agg(listed.alias("runs")))
     schema = f"{KEY_SCHEMA}, band bigint, start int, content bigint"
     return fetch_texts(docs, requests).mapInArrow(partial(_hash_windows, width=width), schema)
 

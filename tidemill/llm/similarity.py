@@ -7,8 +7,8 @@ do so with a bounded number for each, and calls the other nodes crowded. Those l
    that could be linked into a common bucket. Overlapping buckets form a crowd.
 2. Each node is compared with the most typical node of its buckets. That connects a large group of near copies with
    one comparison per member.
-3. Nodes that this leaves outside their crowd's largest component are compared with the whole crowd, in tiles of
-   bounded size that give back only a spanning set of links.
+3. Buckets that this leaves connected are done. In what remains of a crowd, the nodes outside the largest component are
+   compared with all others, in tiles of bounded size that give back only a spanning set of links.
 """
 
 from __future__ import annotations
@@ -101,7 +101,7 @@ def similarity_classes(
 def linked_components(
     candidates: DataFrame, sets: DataFrame, similarity: Similarity, stage: Stage, tile_shingles: int = TILE_SHINGLES
 ) -> DataFrame:
-    """Connect the candidates that are linked, and all linked crowded nodes; give the ``root`` of each other ``node``."""
+    """Follow the links of candidates and of crowded nodes; give a ``root`` to each ``node`` that reaches a lesser."""
     crowded = semi_join(sets, candidates.where("crowded").selectExpr("a AS node"), ["node"])
     hubs = stage(_bucket_hubs(stage(_prefixes(crowded, similarity))))
     best_hubs = hubs.groupBy("node").agg(F.max("hub")["node"])
@@ -111,8 +111,7 @@ def linked_components(
     roots = connected_components(edges)
     components, crowds = roots.where("graph = 'links'"), roots.where("graph = 'crowds'")
 
-    members = crowds.selectExpr("root AS crowd", "explode(array(node, root)) AS node").distinct()
-    members = _follow(members.withColumn("component", F.col("node")), "component", components)
+    members = _follow(_unsettled(hubs, components).withColumn("crowd", F.col("node")), "crowd", crowds)
     members = stage(join_on(members, sets.select("node", "size"), ["node"]))
     further = stage(_links_in_tiles(members, sets, similarity, tile_shingles))
     if further.isEmpty():
@@ -169,6 +168,14 @@ def _bucket_hubs(prefixes: DataFrame) -> DataFrame:
     return hopeful.select("node", "hub").distinct()
 
 
+def _unsettled(hubs: DataFrame, components: DataFrame) -> DataFrame:
+    """List each ``node`` that shares a hub with one of another ``component``."""
+    members = hubs.selectExpr("hub.node AS hub", "explode(array(node, hub.node)) AS node")
+    members = _follow(members.withColumn("component", F.col("node")), "component", components)
+    mixed = members.groupBy("hub").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
+    return join_on(members, mixed, ["hub"], "left_semi").select("node", "component").distinct()
+
+
 def _links_in_tiles(members: DataFrame, sets: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     """Link the components of each crowd. A link between two of them has an end outside the largest."""
     parts = members.groupBy("crowd", "component").agg(F.sum(F.col("size") + _SET_OVERHEAD).alias("weight"))
@@ -177,18 +184,16 @@ def _links_in_tiles(members: DataFrame, sets: DataFrame, similarity: Similarity,
         F.ceil((F.sum("weight") - F.max("weight")) / tile_shingles).alias("rows"),
         F.ceil(F.sum("weight") / tile_shingles).alias("columns"),
     )
-    placed = join_on(members, grids.where("rows > 0"), ["crowd"]).selectExpr(
-        "crowd",
-        "node",
-        "component",
-        "transform(sequence(0, rows - 1), row -> row * columns + pmod(xxhash64(node), columns)) AS own_column",
-        """if(component = largest, array(),
-              transform(sequence(0, columns - 1), column -> pmod(xxhash64(node), rows) * columns + column)) AS own_row""",
-    )
-    copies = join_on(placed, sets.drop("size"), ["node"]).select(
-        "crowd", "component", "shingles", "own_row", F.explode(F.array_union("own_row", "own_column")).alias("tile")
-    )
-    tiles = copies.withColumn("probes", F.array_contains("own_row", F.col("tile"))).drop("own_row")
+    # A node probes the tiles of its own row, unless it is in the largest component, and is probed in its own column.
+    rows, columns, draw = F.col("rows"), F.col("columns"), F.xxhash64("node")
+    in_row = F.transform(F.sequence(F.lit(0), columns - 1), lambda column: F.pmod(draw, rows) * columns + column)
+    in_column = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: row * columns + F.pmod(draw, columns))
+    is_outside = F.col("component") != F.col("largest")
+    placed = join_on(join_on(members, grids.where("rows > 0"), ["crowd"]), sets.drop("size"), ["node"])
+    reached = F.when(is_outside, F.array_union(in_row, in_column)).otherwise(in_column)
+    tiles = placed.withColumn("tile", F.explode(reached))
+    probes = is_outside & (F.expr("tile div columns") == F.pmod(draw, rows))
+    tiles = tiles.select("crowd", "tile", "component", "shingles", probes.alias("probes"))
     return tiles.groupBy("crowd", "tile").applyInArrow(lambda tile: _tile_links(tile, similarity), "a bigint, b bigint")
 
 
