@@ -7,6 +7,8 @@ null and repeated ids are carried along, and an empty table stays empty.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from tidemill.llm.packing import cut_pieces, pack_pieces
 from tidemill.llm.queries import training_labels
 from tidemill.llm.staging import store
 from tidemill.llm.toxicity import drop_toxic, train_toxicity_model
-from tidemill.runtime import work_folder
+from tidemill.runtime import build_session, work_folder
 from tidemill.sources.tables import load_table
 
 
@@ -72,3 +74,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn the documents of a data folder into packed training sequences.")
+    parser.add_argument("data_dir", help="holds the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="gets a new table for each stage")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data_dir, arguments.output_dir)
