@@ -210,6 +210,14 @@ def inbox_table(frame):
     return frame(SCHEMAS["uploaded_files"], *((path, path.split("/")[0], file[0]) for path, file in INBOX.items()))
 
 
+def test_a_large_file_is_streamed_but_gives_nothing_if_its_end_is_broken(frame):
+    sound = b"map_code,new_bda_brand_names\n" + b"P,Brand\n" * 50_000
+    files = frame("file_path string, file_bytes binary", ("sound", sound), ("cut", sound + b'P,"Bra'))
+    reading = READERS["product_map"](files)
+    assert dict(reading.rows.groupBy("file_path").count().collect()) == {"sound": 50_000}
+    assert [row.file_path for row in reading.reports["problems"].collect()] == ["cut"]
+
+
 def test_a_folder_has_its_empty_hidden_and_nested_files(spark, inbox_table, tmp_path):
     for path, (content, *_) in INBOX.items():
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)

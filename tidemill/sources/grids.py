@@ -11,7 +11,7 @@ import csv
 import io
 import posixpath
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import batched, chain
+from itertools import batched, chain, islice
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector
@@ -26,7 +26,7 @@ from tidemill.sources.storage import Storage, file_system
 # A sheet's name, its header, and its records with their numbers.
 type Sheet = tuple[str | None, Sequence[str], Iterable[tuple[int, Sequence[str | None]]]]
 
-_RECORDS_PER_BLOCK = 2000
+_RECORDS_PER_BLOCK, _BLOCKS_IN_MEMORY = 2000, 16
 _BYTES_PER_TASK = 64 << 20
 _LONGEST_CELL = 2**31 - 1
 _BLOCK = pa.schema(
@@ -70,14 +70,20 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
 def read_blocks(files: DataFrame, read_sheets: Callable[..., Iterable[Sheet]], *arguments: Column) -> DataFrame:
     """Split files into blocks with ``read_sheets(file_bytes, *arguments)``.
 
-    If that raises a ``ValueError``, the file gives no records at all, only a block with the ``problem``.
+    If that raises a ``ValueError``, the file gives no records at all, only a block with the ``problem``. A file with
+    too many blocks to hold is therefore parsed twice: once to see that it is sound, and once to stream them.
     """
 
+    def parse(path: str, inputs: Sequence[object]) -> Iterator[pa.RecordBatch]:
+        return (block for sheet in read_sheets(*inputs) for block in _sheet_blocks(path, sheet))
+
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, *inputs in zip(*batch.to_pydict().values(), strict=True):
                 try:
-                    blocks = [block for sheet in read_sheets(*inputs) for block in _sheet_blocks(path, sheet)]
+                    parsed = parse(path, inputs)
+                    held = list(islice(parsed, _BLOCKS_IN_MEMORY))
+                    blocks = parse(path, inputs) if sum(1 for _ in parsed) else held
                 except (ValueError, OverflowError) as error:
                     blocks = [_block(file_path=path, block_no=0, problem=f"unreadable: {error}")]
                 yield from blocks
