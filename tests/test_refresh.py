@@ -119,6 +119,17 @@ def test_further_hierarchy_columns_are_published_and_bad_ids_reported(spark, sou
     assert [row["campaign_id"] for row in csv_rows(f"{output}/unreadable_hierarchy_rows")] == ["1,002"]
 
 
+def test_null_key_losses_leave_out_rows_that_have_no_brand_name_either(spark, sources, frame, data_dir):
+    faults = [{"dma": None}, {"dma": None, "client_code": None}, {"dma": None, "product_code": "P9"}]
+    folder = data_dir(
+        ad_delivery=sources(*faults, {"product_code": None}).delivery,
+        product_map=frame(SCHEMAS["product_map"], ("P1", "Brand", "FY22Q1")),
+    )
+    losses = queries.null_key_losses(spark, folder).drop("refresh_qtr")
+    assert bag(losses) == bag([("dma", 2, 20, 10), ("client_code", 1, 10, 0)])
+    assert queries.refresh_reconciliation(spark, folder).where("fate = 'null_key'").first().impressions == 20
+
+
 def test_nulls_that_the_hierarchy_leaves_are_counted(spark, sources, frame, data_dir):
     unlisted = {"campaign_id": 2, "buy": "y", "impressions": 3}
     folder = data_dir(
