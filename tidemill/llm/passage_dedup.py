@@ -3,8 +3,9 @@
 Paragraphs whose bands collide are verified by exact Jaccard similarity and clustered by connected components.
 
 A passage that was pasted into the middle of a paragraph, or runs over a line break, is no paragraph of its own. Each
-window of words is therefore banded as well, with a single MinHash that neighbouring windows mostly share. Only windows
-that collide are compared, for equality. No verbatim repeat of a window's length escapes that.
+window of words is therefore banded as well, with a single MinHash that neighbouring windows mostly share. Such a run
+of windows is compared with those that it collides with, for equality: as a whole, and window by window only where runs
+differ. No verbatim repeat of a window's length escapes that.
 """
 
 from __future__ import annotations
@@ -20,14 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.llm.batches import Words, bounds_of, changes, flatten, in_steps, owners, ranges, span_hashes
-from tidemill.llm.documents import (
-    DOCUMENT_KEY,
-    KEY_SCHEMA,
-    fetch_texts,
-    join_verdicts,
-    kept_items,
-    keyed_texts,
-)
+from tidemill.llm.documents import DOCUMENT_KEY, KEY_SCHEMA, fetch_texts, join_verdicts, kept_items, keyed_texts
 from tidemill.llm.minhash import SYMBOL_BYTES, Passages
 from tidemill.llm.similarity import Similarity, similarity_classes
 from tidemill.llm.staging import Stage, staging
@@ -37,6 +31,9 @@ from tidemill.runtime import materialize
 MIN_PASSAGE_WORDS = 50
 BAND_RECALL = 0.999
 
+_SPANS = f"{KEY_SCHEMA}, band bigint, start int, end int, content bigint"
+_IS_SOURCE = "doc_id <=> source_doc_id"
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -91,10 +88,9 @@ def repeated_passages(
     with staging(spark) as stage:
         banding = Banding.tuned(similarity.threshold, recall)
         classes = similarity_classes(docs, partial(_paragraphs, min_words=min_words), similarity, banding, stage)
-        paragraphs = materialize(_later_copies(classes, ["label"]).distinct())
+        paragraphs = materialize(_later_copies(_with_source(classes, ["label"])).distinct())
     with staging(spark) as stage:
-        windows = stage(_colliding_windows(docs, min_words, stage)).withColumn("end", F.col("start") + min_words)
-        return materialize(_merged(paragraphs.unionByName(_later_copies(windows, ["band", "content"]))))
+        return materialize(_merged(paragraphs.unionByName(_repeated_windows(docs, min_words, stage))))
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame, list_column: str | None = None) -> DataFrame:
@@ -125,17 +121,20 @@ def _paragraphs(texts: pa.Array, min_words: int) -> Passages:
     return Passages(by_text, row, by_line.bounds[line] - first, by_line.bounds[line + 1] - first)
 
 
-def _colliding_windows(docs: DataFrame, width: int, stage: Stage) -> DataFrame:
-    """List the windows whose ``band`` occurs under several ids, with a hash of their whole ``content``."""
-    schema = f"{KEY_SCHEMA}, band bigint, start int, windows int"
-    runs = stage(keyed_texts(docs).mapInArrow(partial(_band_windows, width=width), schema))
+def _repeated_windows(docs: DataFrame, width: int, stage: Stage) -> DataFrame:
+    """Find the windows, and whole runs of them, that a document with a smaller id has verbatim."""
+    runs = stage(keyed_texts(docs).mapInArrow(partial(_band_windows, width=width), _SPANS))
     id_hash = F.xxhash64("doc_id")
-    shared = runs.groupBy("band").agg((F.min(id_hash) != F.max(id_hash)).alias("shared")).where("shared")
-    colliding = join_on(runs, shared, ["band"], "left_semi")
-    listed = F.collect_set(F.struct("band", "start", "windows"))
-    requests = stage(colliding.groupBy(*DOCUMENT_KEY).agg(listed.alias("runs")))
-    schema = f"{KEY_SCHEMA}, band bigint, start int, content bigint"
-    return fetch_texts(docs, requests).mapInArrow(partial(_hash_windows, width=width), schema)
+    bands = runs.groupBy("band").agg(
+        (F.min(id_hash) != F.max(id_hash)).alias("collides"), (F.min("content") != F.max("content")).alias("varies")
+    )
+    colliding = _with_source(stage(join_on(runs, bands.where("collides"), ["band"])), ["band", "content"])
+
+    # Later copies of a run go whole, so only its first holder has to meet the other runs of its band.
+    firsts = colliding.where(f"varies AND {_IS_SOURCE}").groupBy(*DOCUMENT_KEY)
+    requests = stage(firsts.agg(F.collect_set(F.struct("band", "start", "end")).alias("runs")))
+    windows = stage(fetch_texts(docs, requests).mapInArrow(partial(_split_runs, width=width), _SPANS))
+    return _later_copies(colliding).unionByName(_later_copies(_with_source(windows, ["band", "content"])))
 
 
 def _band_windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -144,19 +143,37 @@ def _band_windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
     for batch in in_steps(batches):
         words = Words.of(batch["text"])
         firsts = np.arange(max(len(words.codes) - shingle_words + 1, 0))
-        shingles = span_hashes(words.hashes(), firsts, firsts + shingle_words)
+        hashes = words.hashes()
+        shingles = span_hashes(hashes, firsts, firsts + shingle_words)
         counts = np.maximum(np.diff(words.bounds) - width + 1, 0)
         row, start = owners(counts), ranges(0, counts)
         band = _sliding_minimum(shingles, width - shingle_words + 1)[words.bounds[row] + start]
         heads = np.flatnonzero(changes(band, row))
-        yield pa.record_batch(
-            {
-                **{name: batch[name].take(row[heads]) for name in DOCUMENT_KEY},
-                "band": band[heads],
-                "start": start[heads].astype(np.int32),
-                "windows": np.diff(heads, append=len(band)).astype(np.int32),
-            }
-        )
+        ends = start[heads] + np.diff(heads, append=len(band)) + width - 1
+        yield _spans(batch, Passages(words, row[heads], start[heads], ends), band[heads], hashes)
+
+
+def _split_runs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in in_steps(batches):
+        words = Words.of(batch["text"])
+        runs, counts = flatten(batch["runs"])
+        band, start, end = (field.to_numpy() for field in runs.flatten())
+        windows = end - start - width + 1
+        row, start = np.repeat(owners(counts), windows), ranges(start, windows)
+        yield _spans(batch, Passages(words, row, start, start + width), np.repeat(band, windows), words.hashes())
+
+
+def _spans(batch: pa.RecordBatch, spans: Passages, band: np.ndarray, word_hashes: np.ndarray) -> pa.RecordBatch:
+    first = spans.words.bounds[spans.row]
+    return pa.record_batch(
+        {
+            **{name: batch[name].take(spans.row) for name in DOCUMENT_KEY},
+            "band": band,
+            "start": spans.start.astype(np.int32),
+            "end": spans.end.astype(np.int32),
+            "content": span_hashes(word_hashes, first + spans.start, first + spans.end),
+        }
+    )
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -166,28 +183,13 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _hash_windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in in_steps(batches):
-        words = Words.of(batch["text"])
-        runs, counts = flatten(batch["runs"])
-        band, start, windows = (field.to_numpy() for field in runs.flatten())
-        row, start = np.repeat(owners(counts), windows), ranges(start, windows)
-        first = words.bounds[row] + start
-        yield pa.record_batch(
-            {
-                **{name: batch[name].take(row) for name in DOCUMENT_KEY},
-                "band": np.repeat(band, windows),
-                "start": start.astype(np.int32),
-                "content": span_hashes(words.hashes(), first, first + width),
-            }
-        )
-
-
-def _later_copies(passages: DataFrame, class_key: list[str]) -> DataFrame:
-    """Keep the passages whose class has one under a smaller id."""
-    classes = passages.groupBy(*class_key).agg(F.min("doc_id").alias("source_doc_id"), F.count("*").alias("members"))
-    sourced = join_on(passages, classes.where("members > 1"), class_key)
-    return sourced.where("NOT doc_id <=> source_doc_id").select(*DOCUMENT_KEY, "start", "end", "source_doc_id")
+def _with_source(passages: DataFrame, class_key: list[str]) -> DataFrame:
+    """Add ``source_doc_id``, the least id under which a passage's class occurs."""
+    return join_on(passages, passages.groupBy(*class_key).agg(F.min("doc_id").alias("source_doc_id")), class_key)
+
+
+def _later_copies(passages: DataFrame) -> DataFrame:
+    return passages.where(f"NOT ({_IS_SOURCE})").select(*DOCUMENT_KEY, "start", "end", "source_doc_id")
 
 
 def _merged(passages: DataFrame) -> DataFrame:
