@@ -1,6 +1,7 @@
 """WARC files must give their pages back, and an audit must name exactly what was done to a replica."""
 
 import gzip
+import io
 import random
 import shutil
 from datetime import UTC, datetime
@@ -10,7 +11,7 @@ import pytest
 from tests.support import bag
 from tidemill.llm import fixity
 from tidemill.llm.fixity import FixityTree, audit_replicas, compare_trees
-from tidemill.llm.warc import read_warc, write_warc
+from tidemill.llm.warc import archive_ranges, members, read_warc, write_warc
 from tidemill.runtime import small_frame
 
 SCHEMA = "page_id bigint, url string, html string, offset string"
@@ -83,6 +84,51 @@ def test_every_kind_of_damage_is_located(spark, archive, tree, tmp_path):
     assert bag(findings.select("file", "offset", "url", "first", "second")) == bag(expected)
 
 
+def test_lost_and_inserted_bytes_are_told_from_the_records_that_they_move(spark, archive, tree, tmp_path):
+    replica = shutil.copytree(archive, tmp_path / "replica")
+    grown, shrunk, doubled = (records_of(spark, archive, number) for number in range(3))
+    at, start, end, last = grown[5].offset, shrunk[7].offset, shrunk[8].offset, doubled[-1].offset
+    size = (replica / doubled[0].file).stat().st_size
+    change(replica / grown[0].file, lambda data: data[:at] + b"rubbish" + data[at:])
+    change(replica / shrunk[0].file, lambda data: data[:start] + data[end:])
+    change(replica / doubled[0].file, lambda data: data + data[last:])
+
+    findings = compare_trees(tree, FixityTree.build(spark, str(replica), str(tmp_path / "tree")))
+    assert findings.dtypes == compare_trees(tree, tree).dtypes
+    assert bag(findings.select("file", "offset", "url", "first", "second", "records", "shift")) == bag(
+        [
+            (grown[0].file, at, None, "absent", "damaged", 1, None),
+            (grown[0].file, at, grown[5].url, "intact", "moved", len(grown) - 5, 7),
+            (shrunk[0].file, start, shrunk[7].url, "intact", "absent", 1, None),
+            (shrunk[0].file, end, shrunk[8].url, "intact", "moved", len(shrunk) - 8, start - end),
+            (doubled[0].file, size, doubled[-1].url, "absent", "intact", 1, None),
+        ]
+    )
+
+
+def test_a_large_file_is_shared_out_among_tasks_and_keeps_its_root(spark, archive, tree, tmp_path):
+    assert archive_ranges(spark, str(archive), 150_000).rdd.getNumPartitions() > 20
+    assert bag(read_warc(spark, str(archive), 150_000).select("page_id", "url", "html")) == bag(PAGES)
+    assert FixityTree.build(spark, str(archive), str(tmp_path / "tree"), 150_000).root() == tree.root()
+
+
+@pytest.mark.parametrize("range_bytes", [999, 20_000, 70_001, 10**7])
+@pytest.mark.parametrize("flips", [0, 4, 200])
+def test_ranges_give_the_members_of_one_pass_despite_damage_and_nested_archives(range_bytes, flips):
+    draw = random.Random(flips)
+    nested = b"".join(gzip.compress(draw.randbytes(2000), mtime=0) for _ in range(80))
+    contents = [nested if number % 100 == 50 else draw.randbytes(3000) for number in range(300)]
+    data = b"".join(gzip.compress(content, compresslevel=0, mtime=0) for content in contents)
+    for at in draw.sample(range(len(data)), flips):
+        data = flipped(data, at)
+
+    parts = [list(members(io.BytesIO(data), at, at + range_bytes)) for at in range(0, len(data), range_bytes)]
+    whole = list(members(io.BytesIO(data)))
+    assert [member for part in parts for member in part] == whole
+    assert sum(member.length for member in whole) == len(data)
+    assert flips or (len(whole) == len(contents) and max(map(len, parts)) <= range_bytes // 3000 + 23)
+
+
 def test_only_the_branch_of_a_damaged_record_is_compared(spark, archive, tree, tmp_path, monkeypatch):
     replica = shutil.copytree(archive, tmp_path / "replica")
     change(replica / "part-00001.warc.gz", lambda data: flipped(data, 100_000))

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.llm.staging import staging, store
-from tidemill.llm.warc import Member, scan_archive
-from tidemill.runtime import materialize, shared_folder
+from tidemill.llm.warc import RANGE_BYTES, Member, scan_archive
+from tidemill.runtime import materialize, shared_folder, small_frame
 from tidemill.sources.storage import Storage
 
 # The way from the root to a record: one of 1,024 shelves of files, the file, an offset range of 16 MiB, one of 64 KiB,
@@ -27,6 +27,8 @@ _PATH = {
 }
 _STEPS = list(_PATH)
 _LEAF = "offset bigint, length bigint, digest binary, intact boolean, record_id string, url string"
+_FINDINGS = """file string, offset bigint, record_id string, url string, first string, first_length bigint,
+    second string, second_length bigint, records bigint, shift bigint"""
 
 
 @dataclass(frozen=True)
@@ -37,12 +39,13 @@ class FixityTree:
     folder: str
 
     @classmethod
-    def build(cls, spark: SparkSession, archive: str, folder: str) -> FixityTree:
+    def build(cls, spark: SparkSession, archive: str, folder: str, range_bytes: int = RANGE_BYTES) -> FixityTree:
         """Hash every stored byte of the files under ``archive`` into a tree in the new ``folder``.
 
         A leaf is a record or a damaged stretch. A parent hashes the places and digests of its children in order.
         """
-        leaves = scan_archive(spark, archive, _leaf, _LEAF).withColumns({s: F.expr(e) for s, e in _PATH.items()})
+        path = {step: F.expr(value) for step, value in _PATH.items()}
+        leaves = scan_archive(spark, archive, _leaf, _LEAF, range_bytes).withColumns(path)
         level = store(leaves, f"{folder}/depth-{len(_STEPS)}")
         for depth in reversed(range(len(_STEPS))):
             children = F.sort_array(F.collect_list(F.struct(_STEPS[depth], "digest")))
@@ -64,18 +67,23 @@ def compare_trees(first: FixityTree, second: FixityTree) -> DataFrame:
 
     A row has ``file``, ``offset``, the ``record_id`` and ``url`` from a sound copy, and for the ``first`` and the
     ``second`` replica what it has there: 'intact', 'damaged' or 'absent', with the length in ``first_length`` and
-    ``second_length``. Two intact copies differ in content. Records are matched by offset, so one that moved is absent
-    from each side in turn, and one that begins inside a damaged stretch is absent.
+    ``second_length``. Two intact copies differ in content, and a record that begins inside a damaged stretch is absent.
+
+    Bytes that are lost or inserted push all later records of a file out of place. Sound records that lie the same
+    ``shift`` of bytes further on in the second replica are one finding, 'moved', which names the first of them and
+    gives the number of ``records`` and their total length. Any other finding is one record and has no shift.
     """
     if first.root() == second.root():
-        return materialize(_findings(*(tree.nodes(len(_STEPS)).limit(0) for tree in (first, second))))
+        return small_frame(first.spark, [], _FINDINGS)
     with staging(first.spark) as stage:
         sides = first.nodes(1), second.nodes(1)
         for depth in range(1, len(_STEPS)):
             key = _STEPS[:depth]
             suspects = stage(_differing(*sides, key).select(*key))
             sides = [tree.nodes(depth + 1).join(suspects, key, "left_semi") for tree in (first, second)]
-        return materialize(_findings(*sides))
+        differing = stage(_differing(*sides, _STEPS))
+        moved = stage(_moved_records(differing))
+        return materialize(_changes(differing, moved).unionByName(_moved_runs(moved), allowMissingColumns=True))
 
 
 def audit_replicas(spark: SparkSession, first: str, second: str) -> DataFrame:
@@ -104,9 +112,34 @@ def _differing(first: DataFrame, second: DataFrame, key: list[str]) -> DataFrame
     return left.join(right, key, "full").where("NOT a.digest <=> b.digest")
 
 
-def _findings(first: DataFrame, second: DataFrame) -> DataFrame:
+def _moved_records(differing: DataFrame) -> DataFrame:
+    """Find the sound records that both copies of a file hold at different offsets. Of equal ones, the first counts."""
+
+    def records(side: str) -> DataFrame:
+        leaves = differing.where(f"{side}.intact").select(f"{side}.*")
+        return leaves.groupBy("file", "digest").agg(F.min(F.struct("offset", "length", "record_id", "url")).alias(side))
+
+    return records("a").join(records("b"), ["file", "digest"]).selectExpr("file", "a.*", "b.offset - a.offset AS shift")
+
+
+def _moved_runs(moved: DataFrame) -> DataFrame:
+    runs = moved.groupBy("file", "shift").agg(
+        F.min(F.struct("offset", "record_id", "url")).alias("head"),
+        F.sum("length").alias("first_length"),
+        F.sum("length").alias("second_length"),
+        F.count("*").alias("records"),
+    )
+    return runs.selectExpr("* EXCEPT (head)", "head.*", "'intact' AS first", "'moved' AS second")
+
+
+def _changes(differing: DataFrame, moved: DataFrame) -> DataFrame:
+    """Describe the places that still differ once the moved records are taken off both sides."""
+    for side, offset in {"a": "offset", "b": "offset + shift"}.items():
+        places = moved.selectExpr("file", f"{offset} AS offset", "true AS has_moved")
+        marked = differing.join(places, ["file", "offset"], "left")
+        differing = marked.withColumn(side, F.when(F.col("has_moved").isNull(), F.col(side))).drop("has_moved")
     state = "CASE WHEN {0}.intact THEN 'intact' WHEN NOT {0}.intact THEN 'damaged' ELSE 'absent' END".format
-    return _differing(first, second, _STEPS).selectExpr(
+    return differing.where("a IS NOT NULL OR b IS NOT NULL").selectExpr(
         "file",
         "offset",
         "coalesce(a.record_id, b.record_id) AS record_id",
@@ -115,4 +148,5 @@ def _findings(first: DataFrame, second: DataFrame) -> DataFrame:
         "a.length AS first_length",
         f"{state('b')} AS second",
         "b.length AS second_length",
+        "1L AS records",
     )

@@ -1,6 +1,7 @@
 """Writing and reading WARC 1.1 archives in their usual form, with one gzip member per record.
 
 Tasks stream the files through Arrow's file systems, so a folder must be local and shared, or on HDFS, S3 or GCS.
+Files are read in byte ranges, so one that holds much of an archive is shared out among many tasks.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ import gzip
 import hashlib
 import io
 import re
+import sys
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -28,10 +30,15 @@ from pyspark.sql.types import StructType
 from tidemill.runtime import materialize
 from tidemill.sources.storage import Storage, file_system
 
+RANGE_BYTES = 128 << 20
+
 _GZIP_MAGIC = b"\x1f\x8b\x08"
-_BUFFER_BYTES, _READ_BYTES, _TASK_BYTES = 4 << 20, 8 << 10, 256 << 20
+_BUFFER_BYTES, _READ_BYTES = 4 << 20, 8 << 10
 _RECORDS_PER_BATCH = 1000
 
+# The most bytes that DEFLATE stores unchanged in one block.
+_STORED_BLOCK_BYTES = 65_535
+
 
 @dataclass(frozen=True)
 class Record:
@@ -84,7 +91,7 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime | None = Non
     return materialize(files)
 
 
-def read_warc(spark: SparkSession, folder: str) -> DataFrame:
+def read_warc(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Read every record with its ``file`` and ``offset``. A damaged stretch is a row that is not ``intact``."""
 
     def page(member: Member) -> dict:
@@ -99,49 +106,65 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
             "html": member.record.block.decode(errors="replace") if "content-type" in headers else None,
         }
 
-    return scan_archive(spark, folder, page, "offset bigint, intact boolean, page_id bigint, url string, html string")
+    schema = "offset bigint, intact boolean, page_id bigint, url string, html string"
+    return scan_archive(spark, folder, page, schema, range_bytes)
+
 
+def scan_archive(
+    spark: SparkSession, folder: str, describe: Callable[[Member], dict], schema: str, range_bytes: int = RANGE_BYTES
+) -> DataFrame:
+    """Give ``file`` and the columns of ``schema``, as ``describe`` fills them, for each member of each file.
 
-def scan_archive(spark: SparkSession, folder: str, describe: Callable[[Member], dict], schema: str) -> DataFrame:
-    """Give ``file`` and the columns of ``schema``, as ``describe`` fills them, for each member of each file."""
+    A task reads about ``range_bytes``, which has no bearing on the result.
+    """
     location = Storage(spark).absolute(folder)
     columns = StructType.fromDDL(f"file string, {schema}")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = file_system(location)
-        for name in chain.from_iterable(batch["file"].to_pylist() for batch in batches):
+        for name, start in (row.values() for batch in batches for row in batch.to_pylist()):
             with io.BufferedReader(system.open_input_file(f"{root}/{name}"), _BUFFER_BYTES) as stream:
-                rows = ({"file": name, **describe(member)} for member in members(stream))
+                rows = ({"file": name, **describe(member)} for member in members(stream, start, start + range_bytes))
                 for held in batched(rows, _RECORDS_PER_BATCH):
                     yield pa.RecordBatch.from_pylist(list(held), to_arrow_schema(columns))
 
-    return archive_files(spark, folder).mapInArrow(scan, columns)
+    return archive_ranges(spark, folder, range_bytes).mapInArrow(scan, columns)
 
 
-def archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """List each ``file`` ending in ``.warc.gz`` by its path below ``folder``, spread over tasks by the total size."""
+def archive_ranges(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Cut the ``.warc.gz`` files into ranges, spread over tasks: a ``file`` below ``folder`` and a ``start`` in it."""
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    listing = reader.load(folder)
-    files, size = listing.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
-    tasks = max(1, min(files, max(size // _TASK_BYTES, spark.sparkContext.defaultParallelism)))
     below = F.col("path").substr(F.lit(len(Storage(spark).absolute(folder)) + 2), F.length("path"))
-    return listing.select(below.alias("file")).repartitionByRange(tasks, "file")
+    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(range_bytes))
+    ranges = reader.load(folder).select(below.alias("file"), F.explode(starts).alias("start"), "length")
+    held = F.least(F.col("length") - F.col("start"), F.lit(range_bytes))
+    count, size = ranges.agg(F.count("*"), F.zeroifnull(F.sum(held))).first()
+    tasks = max(1, min(count, max(size // range_bytes, spark.sparkContext.defaultParallelism)))
+    return ranges.select("file", "start").repartitionByRange(tasks, "file", "start")
+
 
+def members(stream: BinaryIO, start: int = 0, end: int = sys.maxsize) -> Iterator[Member]:
+    """Cover a file with its gzip members and the damaged stretches between them, without gaps.
 
-def members(stream: BinaryIO) -> Iterator[Member]:
-    """Cover a file with its gzip members and the damaged stretches between them, without gaps."""
-    size, offset, covered = stream.seek(0, io.SEEK_END), 0, 0
-    while offset < size:
+    Inside the file, ``start`` and ``end`` both move on to the next safe cut. Adjoining ranges therefore give the same
+    members as one pass over the file.
+    """
+    size = stream.seek(0, io.SEEK_END)
+    offset = covered = _next_cut(stream, start, min(end, size)) if start else 0
+    if offset >= end:
+        return
+    end = _next_cut(stream, end, size)
+    while offset < end:
         if (inflated := _inflate(stream, offset)) is None:
-            offset = _next_magic(stream, offset + 1, size)
+            offset = _next_magic(stream, offset + 1, end)
             continue
-        content, end = inflated
+        content, reached = inflated
         if covered < offset:
             yield _member(stream, covered, offset, None)
-        yield _member(stream, offset, end, _parse_record(content))
-        offset = covered = end
-    if covered < size:
-        yield _member(stream, covered, size, None)
+        yield _member(stream, offset, reached, _parse_record(content))
+        offset = covered = reached
+    if covered < end:
+        yield _member(stream, covered, end, None)
 
 
 def _resource_record(page: dict, record_id: uuid.UUID, date: str) -> bytes:
@@ -184,6 +207,20 @@ def _inflate(stream: BinaryIO, offset: int) -> tuple[bytes, int] | None:
     return (b"".join(parts), stream.tell() - len(inflater.unused_data)) if inflater.eof else None
 
 
+def _next_cut(stream: BinaryIO, offset: int, limit: int) -> int:
+    """Find where sound members next run on for more than a stored block, or give ``limit`` if not before it.
+
+    A record may hold a gzip file whose bytes lie unchanged in the archive, but never for so long a stretch.
+    """
+    while (cut := _next_magic(stream, offset, limit)) < limit:
+        reached = cut
+        while inflated := _inflate(stream, reached):
+            if (reached := inflated[1]) - cut > _STORED_BLOCK_BYTES:
+                return cut
+        offset = reached + 1
+    return limit
+
+
 def _next_magic(stream: BinaryIO, offset: int, size: int) -> int:
     for start in range(offset, size, _READ_BYTES):
         stream.seek(start)
