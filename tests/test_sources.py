@@ -17,6 +17,7 @@ from tidemill.runtime import run_together, shared_folder, small_frame, work_fold
 from tidemill.sources.csv_files import read_csv, read_csv_strings, read_written_csv, stage_and_retype, write_csv
 from tidemill.sources.parquet_files import write_table
 from tidemill.sources.publishing import Publisher, write_periods
+from tidemill.sources.tables import on_all_cores
 from tidemill.sources.versioned import FoldedTable, VersionedTable
 
 SPARK_FAILURE = (PySparkException, Py4JJavaError)
@@ -172,3 +173,14 @@ def test_upserts_write_little_more_than_what_they_change(spark, output):
     assert table.version().notes == {"batch": 29} and len(table.version().folders[""]) <= 8
     # Rewriting the table each time would take ten times the changed rows.
     assert sum(map(len, parquet_files(output, "key"))) < 3 * 30 * 500
+
+
+def test_only_a_table_of_too_few_files_is_dealt_out_to_all_cores(spark, tmp_path, monkeypatch):
+    few, many = (str(tmp_path / name) for name in ("100% few", "many"))
+    spark.range(0, 800, 1, 1).selectExpr("0 AS same").write.parquet(few)
+    spark.range(0, 800, 1, 4).write.parquet(many)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    dealt = on_all_cores(spark.read.parquet(few)).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert [rows for _, rows in dealt.collect()] == [100] * 8
+    for table in (spark.read.parquet(many), spark.range(5)):
+        assert on_all_cores(table) is table

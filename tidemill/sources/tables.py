@@ -5,15 +5,20 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.operators.columns import trim_headers
 from tidemill.sources.csv_files import read_csv_strings
+from tidemill.sources.storage import Storage
 
 # A DataFrame, the name of a catalog table, a SQL query, or the path of Parquet or CSV files.
 type Source = DataFrame | str
 
+# The usual size of a Parquet row group, which is the least that one task can read.
+_ROW_GROUP_BYTES = 128 << 20
+
 # Tables that aren't listed take their columns from their files: the prevalence table has one per condition, and
 # the enrollment feed is checked against the fact table when it is loaded.
 SCHEMAS = {
@@ -49,6 +54,20 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _read_parquet(spark, table_path(data_dir, name), name)
 
 
+def on_all_cores(df: DataFrame) -> DataFrame:
+    """Deal rows out evenly if their files would leave most cores idle, before work that outweighs a shuffle.
+
+    A table with enough files or row groups is left as it lies, so what is shuffled is bounded by the cluster's size.
+    Dealing needs no key, so none can be hot, and Spark sorts a task's rows first, so a retry deals them alike.
+    """
+    spark, files = df.sparkSession, df.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) < cores / 2:
+        return df
+    row_groups = sum(1 + Storage(spark).size(unquote(file)) // _ROW_GROUP_BYTES for file in files)
+    return df.repartition(cores) if row_groups < cores / 2 else df
+
+
 def is_csv(source: Source) -> bool:
     """Tell whether a source is a CSV file, or a folder or pattern of them."""
     return isinstance(source, str) and source.rstrip("/").lower().endswith(".csv")
