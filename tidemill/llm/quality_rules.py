@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemill.llm.documents import once, whole_text
 from tidemill.llm.staging import staging
+from tidemill.sources.tables import on_all_cores
 
 SAMPLE_DOCUMENTS = 2000
 REPEAT_WINDOW = 5
@@ -213,7 +214,8 @@ def quality_report(docs: DataFrame, rules: Sequence[Rule] = STYLE_RULES) -> Data
         "n_dup_lines": duplicate_lines(text),
         "n_repeat_words": repeated_words(found),
     }
-    measured = docs.select("doc_id", whole_text().alias("text")).withColumn("words", words(text)).withColumns(measures)
+    texts = on_all_cores(docs.select("doc_id", whole_text().alias("text")))
+    measured = texts.withColumn("words", words(text)).withColumns(measures)
     base_failed = _too_short(F.col("n_words")) | _repetitive(F.col("n_repeat_words"), F.col("n_words"))
     kept = F.when(base_failed, False).otherwise(_first_rejection(cascade, text, found).isNull())
     return measured.select("doc_id", *measures, base_failed.alias("base_failed"), kept.alias("kept"))
