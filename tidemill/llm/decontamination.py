@@ -15,6 +15,7 @@ from tidemill.llm.documents import DOCUMENT_KEY, keyed_texts, whole_text, withou
 from tidemill.llm.staging import staging
 from tidemill.operators.joins import join_on
 from tidemill.runtime import materialize
+from tidemill.sources.tables import on_all_cores
 
 WINDOW_TOKENS = 8
 MIN_MATCHED_TOKENS = 13
@@ -60,8 +61,8 @@ def find_leaks(
         items = stage(_item_windows(benchmark, window))
         hashes, widths = items.agg(F.count_distinct("hash"), F.collect_set("width")).first()
 
-        texts = keyed_texts(docs).withColumn("width", F.explode(F.lit(sorted(widths)).cast("array<int>")))
-        windows = _windows(_with_template(texts))
+        templates = _with_template(on_all_cores(keyed_texts(docs)))
+        windows = _windows(templates.withColumn("width", F.explode(F.lit(sorted(widths)).cast("array<int>"))))
         if hashes <= max_broadcast_hashes:
             windows = windows.join(F.broadcast(items.select("hash").distinct()), "hash", "left_semi")
         found = windows.select(*DOCUMENT_KEY, "hash", _values_hash(), "at", _window_of("tokens").alias("found"))
