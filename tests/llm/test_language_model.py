@@ -14,7 +14,7 @@ from tests.llm.corpus import ODD_ROWS, documents, folded_words, prose
 from tidemill.llm import queries
 from tidemill.llm.batches import bounds_of
 from tidemill.llm.hidden_markov import HiddenMarkovModel
-from tidemill.llm.language_model import score_texts
+from tidemill.llm.language_model import LanguageModel, score_texts
 
 SEQUENCES = [[0], [3, 1, 1, 2, 0], [2, 2], [1, 0, 3, 3]]
 
@@ -106,3 +106,16 @@ def test_without_training_rows_every_token_is_unknown(frame, rows):
     scores = score_texts(documents(frame, rows), F.lit(True), iterations=1).collect()
     assert_base(scores, base_rows(rows, lambda _: True))
     assert all(math.isfinite(row.score) for row in scores)
+
+
+def test_a_stored_model_scores_new_texts_as_if_they_had_been_held_out(spark, frame, output):
+    draw, words = random.Random(4), prose(4, 300)
+    rows = [(100_000 + n, " ".join(draw.choices(words, k=n))) for n in range(80)]
+    training, new = rows[:60], [*rows[60:], *ODD_ROWS]
+    is_new = ~F.col("doc_id").between(100_000, 100_059) | F.col("doc_id").isNull()
+    together = score_texts(documents(frame, [*training, *new]), is_new, 3, 2).where("held_out").drop("held_out")
+
+    LanguageModel.train(documents(frame, training), output, 3, 2)
+    apart = LanguageModel(spark, output).score(documents(frame, new))
+    for got, wanted in zip(*(df.orderBy("doc_id", "n_tokens").collect() for df in (apart, together)), strict=True):
+        assert got[:4] == wanted[:4] and got[4:] == pytest.approx(wanted[4:], rel=1e-5)

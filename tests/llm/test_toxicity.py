@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_ROWS, documents, id_and_text, prose
 from tests.support import bag
 from tidemill.llm import queries
-from tidemill.llm.toxicity import drop_toxic, train_toxicity_model
+from tidemill.llm.toxicity import ToxicityModel, drop_toxic, train_toxicity_model
 from tidemill.runtime import small_frame
 
 # Made up for the test: nonsense that stands in for insults.
@@ -56,6 +56,13 @@ def test_clean_rows_stay_with_all_their_columns(frame, model):
     assert bag(id_and_text(drop_toxic(docs, model))) == bag(ODD_ROWS)
 
 
+def test_a_saved_model_judges_alike(spark, frame, model, output):
+    model.save(spark, output)
+    both = [each.assess(F.col("text")) for each in (model, ToxicityModel.load(spark, output))]
+    assessed = documents(frame, [(1, "you vexwump"), *ODD_ROWS]).select(*both).collect()
+    assert all(before == after for before, after in assessed) and any(after.sentences for _, after in assessed)
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_a_bounded_sample_is_the_same_for_any_partitioning(examples):
     docs, labels = examples

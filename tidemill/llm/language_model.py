@@ -16,15 +16,16 @@ from itertools import accumulate, repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.llm.batches import Words, bounds_of, in_steps, pack_rows, span_hashes, unpack_rows
 from tidemill.llm.documents import keyed_texts
 from tidemill.llm.hidden_markov import HiddenMarkovModel
-from tidemill.llm.staging import staging
+from tidemill.llm.staging import staging, store
 from tidemill.operators.joins import join_on
-from tidemill.runtime import materialize
+from tidemill.runtime import materialize, small_frame
+from tidemill.sources.tables import on_all_cores
 
 STATES, ITERATIONS = 12, 6
 SMOOTHING = 0.1
@@ -36,6 +37,7 @@ BROADCAST_WORDS, _BROADCAST_WORD_BYTES = 300_000, 64
 # The token that closes every text. No word is empty.
 _END = ""
 _SYMBOL_TYPE = "<u2"
+_PROBABILITIES = "start array<double>, transitions array<array<double>>, emissions array<array<double>>"
 
 
 @dataclass(frozen=True)
@@ -48,6 +50,38 @@ class _Lexicon:
     tokens: int
     distinct: int
 
+    @property
+    def shares(self) -> np.ndarray:
+        return self.masses / self.masses.sum()
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """A model that is stored in ``folder``: train it once on a trusted corpus, and score any other by it later."""
+
+    spark: SparkSession
+    folder: str
+
+    @classmethod
+    def train(cls, docs: DataFrame, folder: str, states: int = STATES, iterations: int = ITERATIONS) -> LanguageModel:
+        """Learn from all rows, as ``score_texts`` does, and store word counts and probabilities in a new folder."""
+        spark, texts = docs.sparkSession, _texts(docs, held_out=F.lit(False))
+        lexicon = _lexicon(store(_vocabulary(texts), f"{folder}/vocabulary"), BROADCAST_WORDS)
+        with staging(spark) as stage:
+            model = baum_welch(stage(_encode(texts, lexicon).select("symbols")), lexicon.shares, states, iterations)
+        probabilities = [table.tolist() for table in (model.start, model.transitions, model.emissions)]
+        store(small_frame(spark, [probabilities], _PROBABILITIES), f"{folder}/probabilities")
+        return cls(spark, folder)
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """Score every row as ``score_texts`` scores one that is held out."""
+        model = HiddenMarkovModel(*map(np.array, self.spark.read.parquet(f"{self.folder}/probabilities").first()))
+        vocabulary = self.spark.read.parquet(f"{self.folder}/vocabulary")
+        lexicon = _lexicon(vocabulary, BROADCAST_WORDS)
+        with staging(self.spark) as stage:
+            encoded = stage(_encode(_texts(docs, held_out=F.lit(True)), lexicon))
+            return materialize(_scores(encoded, vocabulary, lexicon, model).drop("held_out"))
+
 
 def score_texts(
     docs: DataFrame,
@@ -64,34 +98,13 @@ def score_texts(
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``, and two
     log10 probabilities of the text: ``base_score`` by word counts with 0.1 added, and ``score`` by the model.
     """
-    texts = keyed_texts(docs, F.coalesce(held_out, F.lit(False)).alias("held_out")).drop("text_hash")
+    texts = _texts(docs, held_out)
     with staging(docs.sparkSession) as stage:
-        training = texts.where("NOT held_out").select("text")
-        counted = training.mapInArrow(_count_tokens, "word string, shape int, n bigint")
-        vocabulary = stage(counted.groupBy("word", "shape").agg(F.sum("n").alias("n")))
+        vocabulary = stage(_vocabulary(texts))
         lexicon = _lexicon(vocabulary, broadcast_words)
-        encoded = stage(_encode(texts, lexicon).withColumn("row", F.monotonically_increasing_id()))
-        model = baum_welch(encoded.where("NOT held_out"), lexicon.masses / lexicon.masses.sum(), states, iterations)
-
-        # A known word weighs this much more than an unknown one, in the base and within its symbol alike.
-        gain = F.log10(1 + F.col("n") / SMOOTHING)
-        rare = join_on(encoded.select("row", F.explode("rare_words").alias("word")), vocabulary, ["word"])
-        known = rare.groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(gain).alias("rare_gain"))
-        scored = _forward_scores(encoded.drop("rare_words"), model, lexicon.masses).join(known, "row", "left")
-
-        n_tokens = F.col("n_tokens")
-        weight = F.col("common_gain") + F.coalesce("rare_gain", F.lit(0.0)) + n_tokens * math.log10(SMOOTHING)
-        total_weight = lexicon.tokens + SMOOTHING * (lexicon.distinct + 1)
-        scores = scored.select(
-            "doc_id",
-            "held_out",
-            "n_tokens",
-            (F.col("n_common") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-            F.lit(lexicon.tokens).cast("long").alias("train_tokens"),
-            (weight - n_tokens * math.log10(total_weight)).alias("base_score"),
-            (weight + F.col("symbol_score")).alias("score"),
-        )
-        return materialize(scores)
+        encoded = stage(_encode(texts, lexicon))
+        model = baum_welch(encoded.where("NOT held_out"), lexicon.shares, states, iterations)
+        return materialize(_scores(encoded, vocabulary, lexicon, model))
 
 
 def baum_welch(sequences: DataFrame, shares: np.ndarray, states: int, iterations: int) -> HiddenMarkovModel:
@@ -105,6 +118,37 @@ def baum_welch(sequences: DataFrame, shares: np.ndarray, states: int, iterations
     return model
 
 
+def _texts(docs: DataFrame, held_out: Column) -> DataFrame:
+    return on_all_cores(keyed_texts(docs, F.coalesce(held_out, F.lit(False)).alias("held_out")).drop("text_hash"))
+
+
+def _vocabulary(texts: DataFrame) -> DataFrame:
+    counted = texts.where("NOT held_out").select("text").mapInArrow(_count_tokens, "word string, shape int, n bigint")
+    return counted.groupBy("word", "shape").agg(F.sum("n").alias("n"))
+
+
+def _scores(encoded: DataFrame, vocabulary: DataFrame, lexicon: _Lexicon, model: HiddenMarkovModel) -> DataFrame:
+    """Add up what the symbols of stored ``encoded`` texts and the counts of their words give."""
+    # A known word weighs this much more than an unknown one, in the base and within its symbol alike.
+    gain = F.log10(1 + F.col("n") / SMOOTHING)
+    rare = join_on(encoded.select("row", F.explode("rare_words").alias("word")), vocabulary, ["word"])
+    known = rare.groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(gain).alias("rare_gain"))
+    scored = _forward_scores(encoded.drop("rare_words"), model, lexicon.masses).join(known, "row", "left")
+
+    n_tokens = F.col("n_tokens")
+    weight = F.col("common_gain") + F.coalesce("rare_gain", F.lit(0.0)) + n_tokens * math.log10(SMOOTHING)
+    total_weight = lexicon.tokens + SMOOTHING * (lexicon.distinct + 1)
+    return scored.select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        (F.col("n_common") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        F.lit(lexicon.tokens).cast("long").alias("train_tokens"),
+        (weight - n_tokens * math.log10(total_weight)).alias("base_score"),
+        (weight + F.col("symbol_score")).alias("score"),
+    )
+
+
 def _expected_counts(sequences: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = model.no_counts()
@@ -187,11 +231,12 @@ def _encode(texts: DataFrame, lexicon: _Lexicon) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(
+    encoded = texts.mapInArrow(
         encode,
         """doc_id bigint, held_out boolean, n_tokens bigint, n_common bigint, common_gain double, symbols binary,
         rare_words array<string>""",
     )
+    return encoded.withColumn("row", F.monotonically_increasing_id())
 
 
 def _forward_scores(encoded: DataFrame, model: HiddenMarkovModel, masses: np.ndarray) -> DataFrame:

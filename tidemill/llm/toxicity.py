@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemill.llm.batches import (
@@ -29,8 +29,9 @@ from tidemill.llm.batches import (
     unpack_rows,
 )
 from tidemill.llm.documents import keyed_texts, whole_text
-from tidemill.llm.staging import staging
+from tidemill.llm.staging import staging, store
 from tidemill.operators.joins import semi_join
+from tidemill.runtime import small_frame
 
 TOXIC_SCORE = 0.7
 OFFENDING_SCORE = 0.5
@@ -58,6 +59,17 @@ class ToxicityModel:
     weights: np.ndarray
     leak: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        """Read a model that ``save`` stored."""
+        cues, weights, leak = spark.read.parquet(folder).first()
+        return cls(np.array(cues, np.int64), np.array(weights, np.float64), leak)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder, so that later crawls are judged by the same one."""
+        row = (self.cues.tolist(), self.weights.tolist(), self.leak)
+        store(small_frame(spark, [row], "cues array<bigint>, weights array<double>, leak double"), folder)
+
     def assess(self, text: Column) -> Column:
         """Give a struct with a text's ``score`` from 0 to 1, and its ``sentences`` that score 0.5 or more.
 
