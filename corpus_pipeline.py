@@ -20,6 +20,7 @@ from tidemill.llm.queries import training_labels
 from tidemill.llm.staging import store
 from tidemill.llm.toxicity import drop_toxic, train_toxicity_model
 from tidemill.runtime import build_session, work_folder
+from tidemill.sources.storage import Storage
 from tidemill.sources.tables import load_table
 
 
@@ -67,12 +68,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written under the stage's name and read back for the next."""
-    folder = output_dir or work_folder(spark, "corpus_pipeline")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written under the stage's name and read back for the next.
+
+    A table gets that name only when it is complete. With ``resume``, a run over the same input goes on after the stages
+    that an earlier one finished in ``output_dir``. Any other table in a stage's place raises ``FileExistsError`` at
+    once, so no result rests on an outdated predecessor.
+    """
+    storage, folder = Storage(spark), output_dir or work_folder(spark, "corpus_pipeline")
+    stored = [storage.exists(f"{folder}/{name}") for name, _ in STAGES]
+    finished = [*stored, False].index(False) if resume else 0
+    if any(stored[finished:]):
+        raise FileExistsError(f"{folder} holds the table of a stage that has to be run")
+
     docs = load_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
+    for number, (name, stage) in enumerate(STAGES):
+        if number >= finished:
+            with storage.scratch_folder(folder) as drafts:
+                store(stage(spark, docs, sf_dir), f"{drafts}/{name}")
+                storage.rename(f"{drafts}/{name}", f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
@@ -80,5 +95,6 @@ if __name__ == "__main__":
     parser = ArgumentParser(description="Turn the documents of a data folder into packed training sequences.")
     parser.add_argument("data_dir", help="holds the tables documents, labels and benchmark")
     parser.add_argument("output_dir", help="gets a new table for each stage")
+    parser.add_argument("--resume", action="store_true", help="go on after the stages that an earlier run finished")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.data_dir, arguments.output_dir)
+    run(build_session("corpus-pipeline"), arguments.data_dir, arguments.output_dir, arguments.resume)

@@ -41,3 +41,21 @@ def test_every_stage_works_on_what_the_one_before_kept(spark, typical, output):
     assert clean.items() < unique.items() and not any(item in text for item in items for text in clean.values())
     assert {piece.doc_id for piece in pieces} == clean.keys()
     assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("_scratch-*"))
+
+
+def test_a_stopped_run_goes_on_after_its_finished_stages(spark, typical, output, monkeypatch):
+    def run_with(resume, **conditions):
+        stages = [(name, lambda _, docs, __, test=test: docs.where(test)) for name, test in conditions.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, typical.folder, output, resume)
+
+    stop = "assert_true(doc_id < 0, 'stopped') IS NULL"
+    with pytest.raises(Exception, match="stopped"):
+        run_with(False, first="doc_id < 10", second=stop)
+    assert [path.name for path in Path(output).iterdir()] == ["first"]
+    with pytest.raises(FileExistsError):
+        run_with(False, first="true", second="true")
+    with pytest.raises(FileExistsError):
+        run_with(True, earlier="true", first="true")
+    assert bag(run_with(True, first=stop, second="doc_id > 7").select("doc_id")) == bag([(8,), (9,)])
+    assert run_with(True, first=stop, second=stop).count() == 2
