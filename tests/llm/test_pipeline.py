@@ -20,6 +20,8 @@ def test_a_filter_lets_odd_but_clean_rows_through(spark, frame, typical, name, r
 
 
 def test_every_stage_works_on_what_the_one_before_kept(spark, typical, output):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    of_other_jobs = set(shared.glob("_scratch-*"))
     pieces = corpus_pipeline.run(spark, typical.folder, output).collect()
     stored = [spark.read.parquet(f"{output}/{name}") for name in FILTERS]
     assert all(table.dtypes == spark.read.parquet(f"{typical.folder}/documents.parquet").dtypes for table in stored)
@@ -40,7 +42,7 @@ def test_every_stage_works_on_what_the_one_before_kept(spark, typical, output):
     items = [text for (text,) in typical.rows("SELECT text FROM benchmark")]
     assert clean.items() < unique.items() and not any(item in text for item in items for text in clean.values())
     assert {piece.doc_id for piece in pieces} == clean.keys()
-    assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("_scratch-*"))
+    assert set(shared.glob("_scratch-*")) <= of_other_jobs and not list(Path(output).glob("_scratch-*"))
 
 
 def test_a_stopped_run_goes_on_after_its_finished_stages(spark, typical, output, monkeypatch):
