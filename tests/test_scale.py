@@ -2,12 +2,13 @@
 
 import re
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, parquet_files
-from tidemill.operators.aggregates import duplicate_rows
+from tidemill.operators.aggregates import duplicate_rows, group_sum, sum_in_parts
 from tidemill.operators.constraints import foreign_key_violations, load_outcomes
 from tidemill.operators.joins import enrich_lookup
 from tidemill.operators.ordering import number_rows
@@ -18,6 +19,7 @@ from tidemill.plans.benefits.scoring import listing_scores, score_positions
 from tidemill.plans.corpus.stamping import stamp_files
 from tidemill.plans.enrollment.tables import CLIENTS
 from tidemill.plans.media import queries as media
+from tidemill.plans.media.extract import EXTRACT_KEYS
 from tidemill.runtime import materialize
 from tidemill.sources.parquet_files import write_clustered
 from tidemill.sources.tables import load_table
@@ -52,6 +54,36 @@ def hot(spark, settings):
     return spark.range(ROWS, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Size the tasks of a sum in parts for thousands of rows, as they otherwise are for millions."""
+    monkeypatch.setattr("tidemill.operators.aggregates._TASK_ROWS", 2_000)
+    monkeypatch.setattr("tidemill.operators.aggregates._CROWDED_BUCKET_ROWS", 500)
+
+
+@pytest.fixture
+def delivery(spark):
+    """Give one week's made-up delivery of 10 campaigns in 100 markets each, every row twice, all without a target."""
+    cells = dict.fromkeys(EXTRACT_KEYS, "'x'") | {
+        "campaign_id": "id % 10",
+        "buy": "string(id % 10)",
+        "dma": "string(id % 1000)",
+        "brand": "'x_OMD'",
+        "bda_start_week": "DATE '2021-06-14'",
+        "bda_end_week": "DATE '2021-06-20'",
+        "campaign_target": "string(NULL)",
+        "impressions": "1L",
+    }
+    return spark.range(2_000).selectExpr(*(f"{cell} AS {name}" for name, cell in cells.items()))
+
+
+def groups_whole_rows_in_the_scan(plan):
+    """Tell whether the tasks that read the delivery also keep a hash table of its wide keys."""
+    before_scan, _ = re.split(r"FileScan.*ad_delivery", plan, maxsplit=1)
+    scan_stage = before_scan.rpartition("Exchange hashpartitioning")[2]
+    return re.search(r"Aggregate.*campaign_name", scan_stage) is not None
+
+
 def largest_partition(df):
     """Count the rows of the largest task. Every column is read, so that none is pruned from the plan."""
     tasks = df.select(F.spark_partition_id().alias("task"), F.hash("*").alias("cells")).groupBy("task")
@@ -87,6 +119,43 @@ def test_group_totals_are_exact_and_spread_without_adaptive_execution(hot, setti
     assert largest_partition(repeats) < ROWS / 10
 
 
+@pytest.mark.usefixtures("small_tasks")
+@pytest.mark.parametrize(
+    ("key", "text"),
+    [("hash(text)", "text"), ("key % 1", "text"), ("nullif(key, 0)", "if(key = 0, NULL, text)")],
+    ids=["no hot key", "one key with many texts", "exact copies"],
+)
+def test_a_sum_in_parts_is_exact_and_no_task_sums_many_rows(hot, settings, key, text):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    amount = "if(key % 5 = 1, NULL, decimal(ascii(text)))"
+    rows, keys, parts = hot.selectExpr(f"{key} AS key", f"{text} AS text", f"{amount} AS n"), ["key", "text"], []
+
+    def summed(part, by):
+        parts.append(part)
+        return group_sum(part, by, "n")
+
+    sums, expected = sum_in_parts(rows, keys, ["key"], summed), group_sum(rows, keys, "n")
+    assert (sums.schema, bag(sums)) == (expected.schema, bag(expected))
+    assert max(largest_partition(part) for part in parts if not part.isEmpty()) < ROWS / 10
+
+
+def test_a_sum_in_parts_refuses_to_split_its_groups(hot):
+    with pytest.raises(ValueError, match="only by keys"):
+        sum_in_parts(hot, ["text"], ["key"], partial(group_sum, measure="key"))
+
+
+@pytest.mark.parametrize("query", [media.extract_null_counts, media.media_extract])
+def test_an_extract_is_not_summed_by_the_tasks_that_read_it(spark, delivery, data_dir, plan_of, query):
+    assert not groups_whole_rows_in_the_scan(plan_of(query(spark, data_dir(ad_delivery=delivery))))
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_nulls_are_counted_once_in_a_crowded_campaign_week(spark, delivery, data_dir):
+    crowded = delivery.withColumn("campaign_id", F.expr("if(campaign_id < 7, NULL, campaign_id)"))
+    counts = media.extract_null_counts(spark, data_dir(ad_delivery=crowded)).where("any_null").drop("any_null")
+    assert bag(counts) == bag([("FY22Q1", "campaign_id", 1000, 700), ("FY22Q1", "campaign_target", 1000, 1000)])
+
+
 def test_a_hot_county_is_scored_by_many_tasks(spark, typical, hot):
     listings = hot.selectExpr("'S' AS state_name", "string(key) AS county", "text AS bid_id", "2024 AS plan_year")
     inputs = replace(ScoringInputs.from_folder(spark, typical.folder), listings=materialize(listings))

@@ -1,8 +1,9 @@
-"""Sums, counts and repeats. Each task aggregates before the shuffle, so no one task gets all rows of a hot key."""
+"""Sums, counts and repeats. A hot key is aggregated in parts first, so no one task gets all of its rows."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,12 +18,54 @@ from tidemill.operators.joins import join_on
 _HOT_GROUP_ROWS = 1_000
 _MAX_HOT_GROUPS = 10_000
 
+_BUCKETS = 1 << 16
+_CROWDED_BUCKET_ROWS = 50_000
+_TASK_ROWS = 200_000
+_MAX_TASK_ROWS = 1_000_000
+# By default Spark streams a shuffle into at most this many partitions. For more, each task buffers what it sends.
+_STREAMED_PARTITIONS = 200
+
+# Sums a table by the given keys, with the same result if it was applied to parts of the table before.
+type Summation = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 def group_sum(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
     """Sum a measure as SQL does: null keys form groups, and a group without values gives null."""
     return df.groupBy(*map(quote_name, keys)).agg(F.sum(column(measure)).alias(measure))
 
 
+def sum_in_parts(df: DataFrame, keys: Sequence[str], deal_by: Sequence[str], summed: Summation) -> DataFrame:
+    """Give ``summed(df, keys)`` in tasks of a bounded size, for wide keys that seldom repeat.
+
+    Summed where it is read, a compressed file would unfold into one task's hash table of nearly all its rows. The rows
+    are therefore dealt out first, by the few narrow ``keys`` that ``deal_by`` names. Those are counted at once, in a
+    fixed number of buckets, to tell how many tasks it takes. The rows of a crowded bucket are dealt by all keys
+    instead, and salted by the partition that they came from for a first sum, which spreads even exact copies.
+    """
+    if not set(deal_by) <= set(keys):
+        raise ValueError(f"rows can be dealt only by keys of the sum, not by {sorted(set(deal_by) - set(keys))}")
+    bucket = f"pmod(xxhash64({', '.join(map(quote_name, deal_by))}), {_BUCKETS})"
+    sizes = dict(count_by(df.selectExpr(f"{bucket} AS bucket"), ["bucket"]).collect())
+    crowded = {number: size for number, size in sizes.items() if size > _CROWDED_BUCKET_ROWS}
+    all_rows, crowded_rows = sum(sizes.values()), sum(crowded.values())
+    if not crowded:
+        return summed(_dealt(df, deal_by, all_rows), keys)
+
+    is_crowded = F.expr(f"{bucket} IN ({', '.join(map(str, crowded))})")
+    sums = summed(_dealt(df.where(~is_crowded), deal_by, all_rows - crowded_rows), keys)
+    salted, salted_keys = df.where(is_crowded).withColumn("_salt", F.spark_partition_id()), [*keys, "_salt"]
+    subtotals = summed(_dealt(salted, salted_keys, crowded_rows), salted_keys).drop("_salt")
+    # A sum of decimal sums would otherwise come out in a wider type.
+    return sums.union(summed(_dealt(subtotals, keys, crowded_rows), keys).to(sums.schema))
+
+
+def _dealt(df: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle rows by their keys to enough tasks. Tasks may grow up to a limit if that keeps the shuffle streamed."""
+    streamed = min(ceil(row_count / _TASK_ROWS), _STREAMED_PARTITIONS)
+    tasks = max(streamed, ceil(row_count / _MAX_TASK_ROWS), df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(tasks, *map(quote_name, keys))
+
+
 def sum_complete_keys(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
     """Sum a measure over the rows that have every key; a group without values gives 0."""
     return df.where(all_filled(keys)).groupBy(*map(quote_name, keys)).agg(total(measure).alias(measure))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemill.operators.aggregates import group_sum
+from tidemill.operators.aggregates import group_sum, sum_in_parts
 from tidemill.operators.filters import filter_patterns, within_period
 from tidemill.plans.media.quarters import HISTORY, QUARTER, Quarter, in_quarters, parse_period
 from tidemill.sources.csv_files import read_csv
@@ -40,6 +41,9 @@ EXTRACT_KEYS = [
     "product_code_brand_name",
 ]
 
+# Whole rows are dealt to tasks by these keys: they are cheap to count, and rows that share them compress well together.
+CAMPAIGN_WEEK = ["campaign_id", "bda_start_week"]
+
 
 def open_delivery(spark: SparkSession, source: Source, first_day: date, last_day: date) -> DataFrame:
     """Open the delivery facts. A SQL source may refer to the period as ``:start_date`` and ``:end_date``."""
@@ -59,16 +63,21 @@ def quarter_rows(delivery: DataFrame, quarters: Sequence[Quarter] = HISTORY) ->
     return in_quarters(agency_rows(delivery), quarters)
 
 
+def sum_impressions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sum delivery rows into an extract, whose ``keys`` are the seventeen and any labels added to them."""
+    return sum_in_parts(rows, keys, CAMPAIGN_WEEK, partial(group_sum, measure="impressions"))
+
+
 def pull_extract(spark: SparkSession, source: Source, start_date: date | str, end_date: date | str) -> DataFrame:
     """Sum the agency's impressions in a period over the seventeen keys, which are taken exactly as delivered."""
     period = parse_period(start_date, end_date)
     rows = within_period(open_delivery(spark, source, *period), "bda_start_week", "bda_end_week", *period)
-    return group_sum(agency_rows(rows), EXTRACT_KEYS, "impressions")
+    return sum_impressions(agency_rows(rows), EXTRACT_KEYS)
 
 
 def quarterly_extracts(rows: DataFrame) -> DataFrame:
     """Make the extract of every quarter among ``quarter_rows``."""
-    return group_sum(rows, [QUARTER, *EXTRACT_KEYS], "impressions")
+    return sum_impressions(rows, [QUARTER, *EXTRACT_KEYS])
 
 
 def placements(rows: DataFrame) -> DataFrame:
