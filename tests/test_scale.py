@@ -19,10 +19,13 @@ from tidemill.plans.benefits.scoring import listing_scores, score_positions
 from tidemill.plans.corpus.stamping import stamp_files
 from tidemill.plans.enrollment.tables import CLIENTS
 from tidemill.plans.media import queries as media
-from tidemill.plans.media.extract import EXTRACT_KEYS
+from tidemill.plans.media.checks import unbranded_rows
+from tidemill.plans.media.extract import EXTRACT_KEYS, quarter_rows
+from tidemill.plans.media.mappings import open_hierarchy, open_products
+from tidemill.plans.media.weekly import weekly_rows
 from tidemill.runtime import materialize
 from tidemill.sources.parquet_files import write_clustered
-from tidemill.sources.tables import load_table
+from tidemill.sources.tables import SCHEMAS, load_table
 
 ROWS = 90_000
 
@@ -77,6 +80,15 @@ def delivery(spark):
     return spark.range(2_000).selectExpr(*(f"{cell} AS {name}" for name, cell in cells.items()))
 
 
+@pytest.fixture
+def mappings(frame):
+    """Give the delivery's product code two brand names, and its campaign 0 three events."""
+    return {
+        "product_map": frame(SCHEMAS["product_map"], ("x", "A", "FY22Q1"), ("x", "B", "FY22Q1")),
+        "campaign_hierarchy": frame(SCHEMAS["campaign_hierarchy"], *((0, event, *"abcdefgh") for event in "EFG")),
+    }
+
+
 def groups_whole_rows_in_the_scan(plan):
     """Tell whether the tasks that read the delivery also keep a hash table of its wide keys."""
     before_scan, _ = re.split(r"FileScan.*ad_delivery", plan, maxsplit=1)
@@ -156,6 +168,37 @@ def test_nulls_are_counted_once_in_a_crowded_campaign_week(spark, delivery, data
     assert bag(counts) == bag([("FY22Q1", "campaign_id", 1000, 700), ("FY22Q1", "campaign_target", 1000, 1000)])
 
 
+def test_join_row_counts_are_not_grouped_by_the_reading_tasks(
+    spark, delivery, mappings, data_dir, plan_of, monkeypatch
+):
+    plans = []
+
+    def stored(df):
+        plans.append(plan_of(df))
+        return materialize(df)
+
+    monkeypatch.setattr("tidemill.plans.media.checks.materialize", stored)
+    counts = media.check_join_row_counts(spark, data_dir(ad_delivery=delivery, **mappings))
+    grown = counts.where("NOT passed").drop("passed")
+    assert bag(grown) == bag([("FY22Q1", "product_map", 1000, 2000), ("FY22Q1", "hierarchy", 1000, 1200)])
+    assert list(map(groups_whole_rows_in_the_scan, plans)) == [False]
+
+
+@pytest.mark.parametrize(
+    "step",
+    [weekly_rows, lambda rows, products, _: unbranded_rows(rows, products.limit(0))],
+    ids=["weekly totals", "unbranded rows"],
+)
+def test_a_refresh_deals_whole_rows_out_before_summing(spark, delivery, mappings, data_dir, plan_of, monkeypatch, step):
+    rows = quarter_rows(load_table(spark, data_dir(ad_delivery=delivery), "ad_delivery"))
+    lookups = open_products(spark, mappings["product_map"]), open_hierarchy(spark, mappings["campaign_hierarchy"])
+    sums = step(rows, *lookups)
+    assert not groups_whole_rows_in_the_scan(plan_of(sums))
+    # Once every campaign week counts as crowded, the same sums are made in two steps.
+    monkeypatch.setattr("tidemill.operators.aggregates._CROWDED_BUCKET_ROWS", 1)
+    assert bag(step(rows, *lookups)) == bag(sums) != {}
+
+
 def test_a_hot_county_is_scored_by_many_tasks(spark, typical, hot):
     listings = hot.selectExpr("'S' AS state_name", "string(key) AS county", "text AS bid_id", "2024 AS plan_year")
     inputs = replace(ScoringInputs.from_folder(spark, typical.folder), listings=materialize(listings))

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.text import trim
 from tidemill.operators import quality
-from tidemill.operators.aggregates import count_by, group_sum, zero_filled
+from tidemill.operators.aggregates import count_by, zero_filled
 from tidemill.operators.columns import rename, trim_strings, with_constants
 from tidemill.operators.quality import Check, Findings, Severity
 from tidemill.operators.reshape import stack
-from tidemill.plans.media.extract import EXTRACT_KEYS
+from tidemill.plans.media.extract import EXTRACT_KEYS, sum_impressions
 from tidemill.plans.media.mappings import BRAND_NAME
 from tidemill.plans.media.quarters import QUARTER, Quarter, quarter_labels
 from tidemill.runtime import materialize, run_together
@@ -90,7 +90,7 @@ def unbranded_rows(rows: DataFrame, products: DataFrame) -> DataFrame:
     coded = rows.withColumn("map_code", trim("product_code"))
     entries = rename(products, {"product_code": "map_code"})
     offending = quality.check_enriched(coded, QUARTER, entries, "map_code", BRAND_NAME).evidence
-    extract = group_sum(offending, [QUARTER, *EXTRACT_KEYS, "reason"], "impressions")
+    extract = sum_impressions(offending, [QUARTER, *EXTRACT_KEYS, "reason"])
     return _cleaned(extract.select(QUARTER, *EXTRACT_KEYS, "impressions", "reason"))
 
 

@@ -140,7 +140,7 @@ class MediaRefresh:
         if (rows := self.backfill([quarter])[0].rows) is not None:
             return rows
         delivery, products, hierarchy = self._sources([quarter])
-        return weekly.publishable(weekly.weekly_rows(quarter_rows(delivery, [quarter]), products, hierarchy)).limit(0)
+        return weekly.publishable(weekly.weekly_rows(quarter_rows(delivery.limit(0), [quarter]), products, hierarchy))
 
     def backfill(self, quarters: Sequence[Quarter]) -> list[Outcome]:
         """Refresh several quarters in shared scans of the delivery, and return their outcomes in order.

@@ -10,13 +10,13 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from tidemill.functions.numbers import total
 from tidemill.functions.text import column, normalize_label
-from tidemill.operators.aggregates import count_and_sum, regroup_except, zero_filled
+from tidemill.operators.aggregates import count_and_sum, regroup_except, sum_in_parts, zero_filled
 from tidemill.operators.columns import drop_if_present, project, rename, trim_strings, with_constants
 from tidemill.operators.filters import all_filled
 from tidemill.operators.joins import enrich_lookup, join_on
 from tidemill.operators.quality import exception_report
 from tidemill.operators.reshape import stack
-from tidemill.plans.media.extract import EXTRACT_KEYS
+from tidemill.plans.media.extract import CAMPAIGN_WEEK, EXTRACT_KEYS
 from tidemill.plans.media.mappings import BRAND_NAME, HIERARCHY_ATTRIBUTES, HIERARCHY_HEADINGS
 from tidemill.plans.media.quarters import QUARTER
 
@@ -40,7 +40,7 @@ def weekly_rows(rows: DataFrame, products: DataFrame, hierarchy: DataFrame, keep
     cleaned = trim_strings(rows.select(QUARTER, *EXTRACT_KEYS, "impressions"), keep=[QUARTER, "dma"]).withColumns(
         {"dma": normalize_label("dma"), "_delivery_rows": F.lit(1)}
     )
-    totals = regroup_except(cleaned, ["impressions", "_delivery_rows"], keep_null_keys=True)
+    totals = sum_in_parts(cleaned, [QUARTER, *EXTRACT_KEYS], CAMPAIGN_WEEK, _totals)
     marked = totals.withColumn("_complete", all_filled(EXTRACT_KEYS) | F.lit(keep_null_keys))
     branded = enrich_lookup(marked, products, [QUARTER, "product_code"])
     # An incomplete total gives up its id, so that the hierarchy can't multiply the loss.
@@ -120,3 +120,8 @@ def exceptions(published: DataFrame, *more_columns: str) -> DataFrame:
     """List the published rows whose campaign has no event key, in the columns that the hierarchy's keepers need."""
     names = ["product_code_brand_name", "campaign_id", "buy", *HIERARCHY_ATTRIBUTES, *more_columns]
     return exception_report(published, "event_key", names)
+
+
+def _totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    measures = ["impressions", "_delivery_rows"]
+    return regroup_except(project(rows, [*keys, *measures]), measures, keep_null_keys=True)
